@@ -36,7 +36,19 @@ from speciesmill.streaming import progress, records, serving, worker
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (dataset, pictures, training, workflow, evaluation, tracking, registry, scoring, requests, monitoring, environments)
+_BATCH = (
+    dataset,
+    pictures,
+    training,
+    workflow,
+    evaluation,
+    tracking,
+    registry,
+    scoring,
+    requests,
+    monitoring,
+    environments,
+)
 _STREAMING = (worker, progress, serving, records)
 
 
@@ -66,14 +78,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="speciesmill", description="Spark jobs for the life cycle of a picture classifier.")
+    parser = argparse.ArgumentParser(
+        prog="speciesmill", description="Spark jobs for the life cycle of a picture classifier."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument("--tables", nargs="+", required=True, help="folders; the first that has a table supplies it")
+        command.add_argument(
+            "--tables", nargs="+", required=True, help="folders; the first that has a table supplies it"
+        )
         command.add_argument("--output", help="folder for the job's tables, and for its result under results/")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print (default: 20)")
         for option, (hint, default) in _options(job).items():

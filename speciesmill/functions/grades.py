@@ -23,7 +23,9 @@ PREVIEW_LENGTH = 20
 def confidence_band(confidence: Column) -> Column:
     """'high', 'medium' or 'low', by the percentage rounded half up."""
     percent = 100 * confidence
-    return F.when(percent >= HIGH_PERCENT - 0.5, "high").when(percent >= MEDIUM_PERCENT - 0.5, "medium").otherwise("low")
+    return (
+        F.when(percent >= HIGH_PERCENT - 0.5, "high").when(percent >= MEDIUM_PERCENT - 0.5, "medium").otherwise("low")
+    )
 
 
 def quality(accuracy: Column) -> Column:
@@ -40,7 +42,9 @@ def overfit(val_accuracy: Column, test_accuracy: Column) -> Column:
 
 
 def preview(text: Column) -> Column:
-    return F.when(F.length(text) > PREVIEW_LENGTH, F.concat(text.substr(1, PREVIEW_LENGTH), F.lit("..."))).otherwise(text)
+    return (
+        F.when(F.length(text) > PREVIEW_LENGTH, F.concat(text.substr(1, PREVIEW_LENGTH), F.lit("..."))).otherwise(text)
+    )
 
 
 def display_name(class_name: Column) -> Column:

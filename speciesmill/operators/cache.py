@@ -31,7 +31,11 @@ BANDS = 1024
 
 
 def label_calls(
-    calls: DataFrame, call_id: str, called_at: str, lifetime_seconds: int = LIFETIME_SECONDS, hot: Sequence[str] | None = None
+    calls: DataFrame,
+    call_id: str,
+    called_at: str,
+    lifetime_seconds: int = LIFETIME_SECONDS,
+    hot: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per distinct call: `image_hash`, its id and time, `hit`, and when its entry was `written_at`.
 
@@ -88,7 +92,12 @@ def _label_hot_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
     entries = (
         _label_whole_pictures(survivors, lifetime)
         .where("reached")
-        .select("image_hash", F.explode(F.array(period, period + 1)).alias("period"), F.col("id").alias("writer"), "last_reached")
+        .select(
+            "image_hash",
+            F.explode(F.array(period, period + 1)).alias("period"),
+            F.col("id").alias("writer"),
+            "last_reached",
+        )
     )
     return (
         lookup(calls.withColumn("period", period), entries, ["image_hash", "period"], "inner")
@@ -130,7 +139,9 @@ def _follow_chains(in_order: DataFrame, lifetime: int) -> DataFrame:
             marked = batch.select(["image_hash", "id", "at"]).append_column("reached", pa.array(reached[inherited:]))
             yield marked.append_column("last_reached", pa.array(last_reached[inherited:]))
 
-    return map_batches(in_order, follow, "image_hash string, id bigint, at bigint, reached boolean, last_reached bigint")
+    return map_batches(
+        in_order, follow, "image_hash string, id bigint, at bigint, reached boolean, last_reached bigint"
+    )
 
 
 def _changes(column: pa.ChunkedArray) -> np.ndarray:

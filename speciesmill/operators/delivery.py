@@ -66,7 +66,9 @@ def _paired(store: DataFrame, delivered: DataFrame) -> DataFrame:
 def upload_actions(store: DataFrame, delivered: DataFrame) -> DataFrame:
     """What merging does to each key of the dataset, with the length and digest of the content it ends up with."""
     old, new = F.col("stored"), F.col("delivered")
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "created").when(old == new, "unchanged").otherwise("replaced")
+    action = (
+        F.when(new.isNull(), "kept").when(old.isNull(), "created").when(old == new, "unchanged").otherwise("replaced")
+    )
     return (
         _paired(store.where(F.col("object_key") != MANIFEST_KEY), delivered)
         .select("object_key", F.coalesce(new, old).alias("result"), action.alias("action"))
@@ -108,5 +110,7 @@ def _counts_by_split(files: DataFrame, **conditions: Column) -> DataFrame:
         files.withColumn("split", own_split)
         .agg(*map(row_of, SPLITS))
         .select(F.inline(F.array(*SPLITS)), all_match.alias("all_match"))
-        .select("split", *conditions, (F.col("source_files") == F.col("target_files")).alias("counts_match"), "all_match")
+        .select(
+            "split", *conditions, (F.col("source_files") == F.col("target_files")).alias("counts_match"), "all_match"
+        )
     )

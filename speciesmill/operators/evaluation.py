@@ -36,11 +36,13 @@ def _judged(outputs: DataFrame, *columns: str) -> DataFrame:
         "loss": F.when(usable, cross_entropy(logits, own, F.col("greatest"))),
         "classes_above": F.when(usable, classes_above(logits, own)),
     }
-    return outputs.select("*", F.inline(F.array(extremes))).withColumns(verdicts).select("output_id", *columns).distinct()
+    return (
+        outputs.select("*", F.inline(F.array(extremes))).withColumns(verdicts).select("output_id", *columns).distinct()
+    )
 
 
 def epoch_accuracy_loss(outputs: DataFrame) -> DataFrame:
-    """Per pass: accuracy in percent, and the mean over batches of each batch's mean loss; zeros if nothing is usable."""
+    """Per pass: accuracy in percent, and the mean of its batches' mean losses; zeros if nothing is usable."""
     batches = (
         _judged(outputs, *PASS, "batch_no", "correct", "loss")
         .groupBy(*PASS, "batch_no")

@@ -19,7 +19,15 @@ from speciesmill.operators.calls import (
     with_species_names,
 )
 from speciesmill.operators.joins import lookup
-from speciesmill.operators.ordered import Running, Slices, first_rows, row_position, running_max, running_sum, with_running
+from speciesmill.operators.ordered import (
+    Running,
+    Slices,
+    first_rows,
+    row_position,
+    running_max,
+    running_sum,
+    with_running,
+)
 from speciesmill.session import checkpoint
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -56,7 +64,9 @@ def serving_counters(log: DataFrame, lifetime_seconds: int = LIFETIME_SECONDS) -
     return (
         traffic.join(cache, "day", "left")
         .fillna(0, ["cache_hits", "cache_misses"])
-        .select("day", "requests", "errors", "error_rate", "cache_hits", "cache_misses", "hit_rate", "avg_response_time_ms")
+        .select(
+            "day", "requests", "errors", "error_rate", "cache_hits", "cache_misses", "hit_rate", "avg_response_time_ms"
+        )
     )
 
 
@@ -141,7 +151,9 @@ def rolling_confidence(log: DataFrame, calls: int = 100) -> DataFrame:
 
     A client's calls are averaged in blocks; the tail of each block is also lent to the next one.
     """
-    numbered = with_running(_client_calls(log), ["client_id"], ["predicted_at", "prediction_id"], call_no=row_position())
+    numbered = with_running(
+        _client_calls(log), ["client_id"], ["predicted_at", "prediction_id"], call_no=row_position()
+    )
     call_no, block_size = F.col("call_no"), 100 * calls
     own_block = floor_div(call_no, block_size)
     in_block = Window.partitionBy("client_id", "block").orderBy(call_no)
@@ -187,7 +199,9 @@ def version_in_use(log: DataFrame, production_spans: DataFrame) -> DataFrame:
     ).withColumn("minute", start_of("predicted_at", MINUTE))
     counted = (
         lookup(calls, eventful.distinct(), ["model_version", "minute"])
-        .groupBy("model_version", F.when(F.col("eventful"), F.col("predicted_at")).otherwise(F.col("minute")).alias("at"))
+        .groupBy(
+            "model_version", F.when(F.col("eventful"), F.col("predicted_at")).otherwise(F.col("minute")).alias("at")
+        )
         .agg(
             F.count("*").alias("calls"),
             F.count_if("error").alias("errors"),

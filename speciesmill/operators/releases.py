@@ -34,7 +34,9 @@ def gate(versions: DataFrame, metrics: DataFrame, bar: float = STAGING_BAR) -> D
     """Each unstaged version with its run's final accuracy, and Staging as its `new_stage` if that exceeds the bar."""
     accuracy = F.col(FINAL_ACCURACY)
     return lookup(versions.where(F.col("stage") == UNSTAGED), last_values(metrics, FINAL_ACCURACY), ["run_id"]).select(
-        *VERSION, "run_id", accuracy.alias("val_accuracy"), F.when(accuracy > bar, STAGING).otherwise(UNSTAGED).alias("new_stage")
+        *VERSION, "run_id", accuracy.alias("val_accuracy"), F.when(
+            accuracy > bar, STAGING
+        ).otherwise(UNSTAGED).alias("new_stage")
     )
 
 

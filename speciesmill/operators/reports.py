@@ -41,7 +41,7 @@ def _highest_versions(versions: DataFrame, *also_by: str) -> DataFrame:
 
 
 def verify_latest_runs(runs: DataFrame, metrics: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per experiment: its latest run of any status, that run's key metrics and grades, and the model's newest version."""
+    """Per experiment: its latest run of any status with its key metrics and grades, and the newest version."""
     accuracy = F.col(FINAL_ACCURACY)
     return (
         latest_runs(runs)
@@ -116,7 +116,9 @@ def _report_text() -> Column:
 def version_lineage(versions: DataFrame, runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each version with the run that trained it; the run's columns are null if it is not on record."""
     sources = runs.select(
-        "run_id", "experiment", F.col("status").alias("run_status"), _started_at(), param("base_model").alias("base_model")
+        "run_id", "experiment", F.col("status").alias("run_status"), _started_at(), param("base_model").alias(
+            "base_model"
+        )
     ).join(last_values(metrics, "val_accuracy"), "run_id", "left")
     found = F.col("experiment").isNotNull().alias("run_found")
     return lookup(versions, sources, ["run_id"]).select(*VERSION, "stage", "run_id", found, *sources.columns[1:])
@@ -124,7 +126,9 @@ def version_lineage(versions: DataFrame, runs: DataFrame, metrics: DataFrame) ->
 
 def unregistered_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Successful runs that no register event names, and whether the registry knows their experiment's model."""
-    models = registrations(events).select(F.col("model_name").alias("experiment"), F.lit(True).alias("known")).distinct()
+    models = (
+        registrations(events).select(F.col("model_name").alias("experiment"), F.lit(True).alias("known")).distinct()
+    )
     missing = runs.where(succeeded()).join(registered_runs(events), "run_id", "left_anti")
     return lookup(missing, models, ["experiment"]).select(
         "run_id", "experiment", _started_at(), F.col("known").isNotNull().alias("model_known")

@@ -29,7 +29,9 @@ STATUS_LIFETIME_SECONDS = DAY
 def parse(messages: DataFrame) -> DataFrame:
     """Add `request_id`, `image_urls` and the `reason` why the message is not valid, null if it is."""
     body = F.col("body")
-    members = F.struct(as_text(body["request_id"]).alias("request_id"), as_texts(body["image_urls"]).alias("image_urls"))
+    members = F.struct(
+        as_text(body["request_id"]).alias("request_id"), as_texts(body["image_urls"]).alias("image_urls")
+    )
     reason = (
         F.when(body.isNull(), "not_object")
         .when(F.col("request_id").isNull(), "bad_request_id")
@@ -140,7 +142,7 @@ def completions(events: DataFrame) -> DataFrame:
 
 
 def backlog(events: DataFrame) -> DataFrame:
-    """Per minute with a change: requests `opened` by their first queueing, `closed` by the next completion, still open."""
+    """Per minute: requests `opened` by their first queueing, `closed` by the next completion, and still open."""
     queued = events.where(F.col("status") == "queued")
     openings = queued.groupBy("request_id").agg(F.min("event_at").alias("opened_at"))
     closings = (
@@ -174,16 +176,15 @@ def latest_statuses(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def reported_statuses(statuses: DataFrame, lifetime_seconds: int = STATUS_LIFETIME_SECONDS) -> DataFrame:
-    """Add `expired`, judged at the latest update of all, and what a client is told: "processing" if nothing is known."""
+    """Add `expired`, as of the latest update of all, and what a client is told: "processing" if nothing is known."""
     now = statuses.agg(F.max("updated_at")).scalar()
-    known = F.when(~F.col("expired"), F.col("last_status"))
-    return statuses.withColumn("expired", (plus_seconds("updated_at", lifetime_seconds) <= now).eqNullSafe(True)).withColumn(
-        "reported_status", F.coalesce(known, F.lit("processing"))
-    )
+    expired = (plus_seconds("updated_at", lifetime_seconds) <= now).eqNullSafe(True)
+    told = F.coalesce(F.when(~F.col("expired"), F.col("last_status")), F.lit("processing"))
+    return statuses.withColumn("expired", expired).withColumn("reported_status", told)
 
 
 def milestones(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Submissions and completions on one time line per `request_id`. Only a submission has a message and an estimate."""
+    """Submissions and completions on one time line per `request_id`. Only a submission has a message."""
     submitted = requests.select(
         "request_id", F.col("appended_at").alias("at"), *MESSAGE, estimated_seconds().alias("estimated_seconds")
     )

@@ -76,7 +76,9 @@ def epoch_batches(images: DataFrame, epochs: int = EPOCHS, batch_size: int = BAT
     )
 
 
-def augmentation_plan(images: DataFrame, augmentation: Augmentation, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
+def augmentation_plan(
+    images: DataFrame, augmentation: Augmentation, epochs: int = EPOCHS, seed: int = SEED
+) -> DataFrame:
     """Each image's key once per `epoch`, with the parameters that training draws for it."""
     draws = augmentation.draws("object_key", F.col("epoch"), seed)
     return _per_epoch(images, epochs).withColumn("draws", draws).select("object_key", "epoch", "draws.*")

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speciesmill.functions.numbers import to_number
 from speciesmill.arrow import rows_of
+from speciesmill.functions.numbers import to_number
 from speciesmill.operators.joins import lookup
 from speciesmill.operators.ordered import SLICE, Slices, row_position, running_min
 from speciesmill.operators.runs import curves, param
@@ -117,7 +117,10 @@ def plateau_schedule(metrics: DataFrame, runs: DataFrame, rule: PlateauRule) ->
                 before.append(schedule.rate)
                 schedule.observe(loss)
                 after.append(schedule.rate)
-            rates = {"learning_rate": pa.array(before, pa.float64()), "next_learning_rate": pa.array(after, pa.float64())}
+            rates = {
+                "learning_rate": pa.array(before, pa.float64()),
+                "next_learning_rate": pa.array(after, pa.float64()),
+            }
             yield pa.record_batch({"run_id": batch["run_id"], "step": batch["step"], **rates})
 
     replayed = map_batches(

@@ -66,7 +66,11 @@ def top_predictions(pictures: DataFrame, model: Network, count: int) -> DataFram
 
 def distinct_pictures(uploads: DataFrame) -> DataFrame:
     """Each `image_hash` with its `content`, once. Copies are already dropped in the task that reads them."""
-    return uploads.dropna(subset="content").select(F.md5("content").alias("image_hash"), "content").dropDuplicates(["image_hash"])
+    return (
+        uploads.dropna(subset="content")
+        .select(F.md5("content").alias("image_hash"), "content")
+        .dropDuplicates(["image_hash"])
+    )
 
 
 def probability_maps(pictures: DataFrame, model: Network) -> DataFrame:
@@ -128,7 +132,9 @@ def evaluate_models(images: DataFrame, models: Sequence[Network]) -> DataFrame:
     own = F.get(probabilities, label)
     return (
         readable(with_outputs(images.select("class_name", "content"), columns))
-        .select(_one_row_per_model([verdict(*pair) for pair in columns.items()], "probabilities: array<double>, label: int"))
+        .select(
+            _one_row_per_model([verdict(*pair) for pair in columns.items()], "probabilities: array<double>, label: int")
+        )
         .groupBy("model_version")
         .agg(
             F.count("*").alias("images"),

@@ -45,7 +45,9 @@ def _known_variables(environments: DataFrame) -> DataFrame:
     members = environments.select("environment_id", parse_document(F.col("variables_json"), VARIABLES).alias("members"))
     # A parsed map keeps repeated names and finds the first; turned around, it finds the last.
     newest_first = members.select(
-        "environment_id", F.reverse(F.map_keys("members")).alias("names"), F.reverse(F.map_values("members")).alias("texts")
+        "environment_id", F.reverse(F.map_keys("members")).alias("names"), F.reverse(
+            F.map_values("members")
+        ).alias("texts")
     )
     texts = (F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in _KNOWN)
 
@@ -84,7 +86,9 @@ def _finding(name: str) -> Column:
 def assess(environments: DataFrame) -> DataFrame:
     """Per environment: its typed settings (null if malformed), its `tracking_uri` and an array of `findings`."""
     host = F.coalesce(F.nullif("text.TRACKING_HOST", F.lit("")), F.lit("localhost"))
-    tracking_uri = F.coalesce(F.nullif("text.TRACKING_URI", F.lit("")), F.format_string(f"http://%s:{TRACKING_PORT}", host))
+    tracking_uri = F.coalesce(
+        F.nullif("text.TRACKING_URI", F.lit("")), F.format_string(f"http://%s:{TRACKING_PORT}", host)
+    )
     found = F.array_compact(F.array(*(_finding(name) for name in _KNOWN if name != "TRACKING_HOST")))
     return _known_variables(environments).select(
         "environment_id", "setting.*", tracking_uri.alias("tracking_uri"), found.alias("findings")
@@ -146,7 +150,9 @@ def merge_export(documents: DataFrame, stored: DataFrame | None = None) -> DataF
         return F.try_variant_get(entry, f"$.{name}", "string")
 
     old = F.transform(F.map_entries("variables"), lambda entry, n: offer(entry["key"], entry["value"], n, False))
-    new = F.transform("export.entries", lambda entry, n: offer(member(entry, "key"), member(entry, "text_value"), n, True))
+    new = F.transform(
+        "export.entries", lambda entry, n: offer(member(entry, "key"), member(entry, "text_value"), n, True)
+    )
     exported = F.col("exported")
     offers = documents.select("environment_id", F.inline(F.flatten(F.array_compact(F.array(old, new))))).where(
         ~exported | ((F.col("name") != "") & (F.col("value") != ""))

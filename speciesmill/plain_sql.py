@@ -14,7 +14,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statements() -> dict[str, str]:
     """A self-contained statement per job name, over views named like the tables."""
-    sources = (source for package in ("plans", "streaming") for source in (files(__package__) / package / "sql").iterdir())
+    sources = (
+        source for package in ("plans", "streaming") for source in (files(__package__) / package / "sql").iterdir()
+    )
     texts = {source.name.removesuffix(".sql"): source.read_text("utf-8") for source in sources if source.is_file()}
     return {name: _with_terms(texts[name]) for name in sorted(texts)}
 

@@ -100,7 +100,7 @@ def dataset_index(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def class_map(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Number the dataset's classes, and write the numbering as JSON: `class_indices` by name, `class_names` by index."""
+    """Number the dataset's classes; write the numbering as JSON, `class_indices` by name and `class_names` back."""
     out = Output(spark, output)
     classes = dataset.class_numbers(read_images(spark, tables))
     side_by_side(
@@ -128,7 +128,9 @@ def dataset_manifest(
     document = dataset.manifest(read_images(spark, tables), name, version).select("document")
     path = Output(spark, output).save_json("manifest", document)
     return spark.read.json(path, dataset.MANIFEST_SCHEMA, mode="FAILFAST").select(
-        *(f"statistics.{part}_images" for part in (*dataset.SPLITS, "total")), "statistics.num_classes", "species", "paths"
+        *(
+            f"statistics.{part}_images" for part in (*dataset.SPLITS, "total")
+        ), "statistics.num_classes", "species", "paths"
     )
 
 
@@ -158,7 +160,9 @@ def cap_per_class(spark: SparkSession, tables: Tables, *, limit: int = 50) -> Da
     return sampling.cap_per_class(_keys(spark, tables), limit)
 
 
-def stratified_split(spark: SparkSession, tables: Tables, *, share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, tables: Tables, *, share: float = HELD_OUT_SHARE, seed: int = SEED
+) -> DataFrame:
     """Hold out an exact share of each class for validation, at random but the same on every run."""
     split = sampling.stratified_split(_keys(spark, tables), share, seed)
     return split.select("object_key", "class_name", "class_size", "val_size", "subset")

@@ -15,7 +15,9 @@ def _assessed(spark: SparkSession, tables: Tables) -> DataFrame:
     return settings.assess(read_table(spark, tables, "environments"))
 
 
-def config_import(spark: SparkSession, tables: Tables, output: str | None = None, *, exports: str | None = None) -> DataFrame:
+def config_import(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, exports: str | None = None
+) -> DataFrame:
     """Merge each environment's secret store export into its variables, creating new names and updating known ones.
 
     The exports are those of the `environments` table in the tables, or in the tables folder `exports`. They are
@@ -36,7 +38,8 @@ def config_import(spark: SparkSession, tables: Tables, output: str | None = None
         )
     actions = variables.select("action").union(broken.select(F.lit("Error")))
     counted = {"created": "Created", "updated": "Updated", "errors": "Error"}
-    out.save("import_counts", actions.agg(*(F.count_if(F.col("action") == action).alias(name) for name, action in counted.items())))
+    counts = (F.count_if(F.col("action") == action).alias(name) for name, action in counted.items())
+    out.save("import_counts", actions.agg(*counts))
     return variables
 
 

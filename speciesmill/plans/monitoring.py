@@ -58,7 +58,9 @@ def rolling_confidence(spark: SparkSession, tables: Tables, *, calls: int = 100)
     return monitoring.rolling_confidence(_log(spark, tables), calls)
 
 
-def recent_predictions(spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER, count: int = 10) -> DataFrame:
+def recent_predictions(
+    spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER, count: int = 10
+) -> DataFrame:
     """Give each client's latest predictions, newest first."""
     return monitoring.recent_predictions(_log(spark, tables), classifier_files(spark, tables, model_name), count)
 

@@ -73,7 +73,9 @@ def online_scoring_cached(
     """
     out = Output(spark, output)
     model = load_served_model(spark, tables, model_name)
-    responses = out.save("responses", scoring.cached_responses(read_table(spark, tables, "uploads"), model, cache_seconds))
+    responses = out.save(
+        "responses", scoring.cached_responses(read_table(spark, tables, "uploads"), model, cache_seconds)
+    )
     out.save("prediction_cache", scoring.cache_entries(responses, cache_seconds))
     return responses.drop("received_at")
 
@@ -90,7 +92,9 @@ def evaluate_model_versions(
     models = load_classifiers(spark, tables, model_name, versions)
     results = checkpoint(scoring.evaluate_models(stored_images(spark, tables, "class_name", split="test"), models))
     logged_as = {"accuracy": "test_accuracy", "loss": "test_loss", "top5_accuracy": "test_top_k_accuracy"}
-    metrics = results.withColumnsRenamed(logged_as).unpivot("model_version", list(logged_as.values()), "metric", "metric_value")
+    metrics = results.withColumnsRenamed(logged_as).unpivot(
+        "model_version", list(logged_as.values()), "metric", "metric_value"
+    )
     Output(spark, output).save("version_metrics", metrics.select(F.lit(model_name).alias("model_name"), "*"))
     return results
 

@@ -78,7 +78,7 @@ def training_dashboard(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def verify_latest_runs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Check each experiment's latest run: key metrics, newest version, quality and overfitting; write `verifications`."""
+    """Check each experiment's latest run: metrics, newest version, quality and overfitting; write `verifications`."""
     verified = reports.verify_latest_runs(_runs(spark, tables), _metrics(spark, tables), _versions(spark, tables))
     return Output(spark, output).save("verifications", verified)
 

@@ -82,7 +82,8 @@ def train_staged_model(
 
     def assign(images: DataFrame) -> DataFrame:
         in_test = F.col("split") == "test"
-        return sampling.leading_split(images.where(~in_test)).unionByName(images.where(in_test).withColumn("subset", F.lit(TEST)))
+        tests = images.where(in_test).withColumn("subset", F.lit(TEST))
+        return sampling.leading_split(images.where(~in_test)).unionByName(tests)
 
     tracker = Tracker(Output(spark, output))
     images = read_images(spark, tables).where(F.col("split") != "val")
@@ -106,7 +107,15 @@ def train_staged_model(
         steps.stored_verdicts(tracker, run.run_id)
         .where(F.col("subset") != TRAINING)
         .withColumn("accuracy", accuracy.cast("double"))
-        .select("object_key", "subset", "class_name", "predicted_class", "confidence", "accuracy", *_version_columns(version))
+        .select(
+            "object_key",
+            "subset",
+            "class_name",
+            "predicted_class",
+            "confidence",
+            "accuracy",
+            *_version_columns(version),
+        )
     )
 
 
@@ -125,7 +134,9 @@ def train_best_checkpoint(
     Returns the logged history, with accuracies in percent.
     """
     tracker = Tracker(Output(spark, output))
-    images = numbered_images(read_table(spark, tables, "bucket_objects")).withColumn("class_name", F.col("label").cast("string"))
+    images = numbered_images(read_table(spark, tables, "bucket_objects")).withColumn(
+        "class_name", F.col("label").cast("string")
+    )
     subset = F.when(F.col("split") == "train", TRAINING).otherwise(VALIDATION)
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", subset), (TRAINING, VALIDATION), TILT_AND_COLOUR)
     frozen = load_backbone(spark, tables, backbone)
@@ -134,7 +145,9 @@ def train_best_checkpoint(
     steps.train(tracker, run, dataset, recipe, settings, percent=True)
 
     counts = ("train_samples", "val_samples")
-    logged = tracker.runs.read(run.run_id).select(*(param(name).alias(name) for name in (*counts, "kept_epoch"))).first()
+    logged = (
+        tracker.runs.read(run.run_id).select(*(param(name).alias(name) for name in (*counts, "kept_epoch"))).first()
+    )
     return curves(tracker.metrics.read(run.run_id), *CURVES, "learning_rate").select(
         F.col("step").cast("int").alias("epoch"),
         *(F.lit(logged[name]).cast("bigint").alias(name) for name in counts),
@@ -171,9 +184,15 @@ def grid_search_training(
             runs = search(tracker, sweep, dataset, trials, load_backbones(spark, tables, backbones), settings)
         tracker.log(sweep.run_id, runs)
 
-    shown = {"final_train_accuracy": "train_accuracy", "final_val_accuracy": "val_accuracy", "final_val_loss": "val_loss"}
+    shown = {
+        "final_train_accuracy": "train_accuracy",
+        "final_val_accuracy": "val_accuracy",
+        "final_val_loss": "val_loss",
+    }
     winner = tracker.tags.read(sweep.run_id).where(F.col("tag_key") == sweeps.WINNER_TAG).select("run_id").scalar()
-    board = tracker.runs.read(sweep.run_id).join(last_values(tracker.metrics.read(sweep.run_id), *shown), "run_id", "left").select(
+    results = last_values(tracker.metrics.read(sweep.run_id), *shown)
+    logged = tracker.runs.read(sweep.run_id).join(results, "run_id", "left")
+    board = logged.select(
         param("trial").cast("int").alias("trial"),
         *hyperparameters(),
         *(param(name).cast("bigint").alias(name) for name in ("train_samples", "val_samples")),
@@ -203,8 +222,9 @@ def fit_softmax_head(
     frozen = load_backbone(spark, tables, backbone)
     images = read_images(spark, tables, "train")
     run = Run(identity(images, "softmax", experiment, backbone, penalty, max_iterations), experiment, "softmax")
+    dataset = Dataset(images, lambda rows: rows.withColumn("subset", F.lit(TRAINING)))
     try:
-        examples = steps.prepare(tracker, run.run_id, Dataset(images, lambda rows: rows.withColumn("subset", F.lit(TRAINING))), [frozen])
+        examples = steps.prepare(tracker, run.run_id, dataset, [frozen])
     except EmptyDatasetError:
         return small_frame(spark, [], columns)
 

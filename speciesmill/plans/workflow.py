@@ -98,9 +98,15 @@ class _Workflow:
 
     def verify(self) -> None:
         verified = checkpoint(reports.verify_latest_runs(*self._records()))
-        sound = (F.col("status") == "FINISHED") & F.col("final_train_loss").isNotNull() & (F.col("model_stage") == PRODUCTION)
+        sound = (
+            (F.col("status") == "FINISHED")
+            & F.col("final_train_loss").isNotNull()
+            & (F.col("model_stage") == PRODUCTION)
+        )
         if verified.where(sound).isEmpty():
-            raise JobError(f"Run {self.run.run_id} is not on record as finished, with metrics and a version in Production.")
+            raise JobError(
+                f"Run {self.run.run_id} is not on record as finished, with metrics and a version in Production."
+            )
         self.tracker.save_table(self.run.run_id, "verification", verified)
 
     def report(self) -> None:
@@ -126,7 +132,9 @@ class _Workflow:
         run_id = self.run.run_id
         events = read_table(self.spark, self.tracker.output.location, "registry_events")
         versions = current_versions(events.where(F.col("model_name") == self.run.experiment))
-        return self.tracker.runs.read(run_id), self.tracker.metrics.read(run_id), versions.where(F.col("run_id") == run_id)
+        return self.tracker.runs.read(run_id), self.tracker.metrics.read(run_id), versions.where(
+            F.col("run_id") == run_id
+        )
 
     def _record(self, stage: str, entry: str, **outcome: str) -> None:
         row = {**vars(self.run), "stage": stage, "ended_at": datetime.now(timezone.utc), **outcome}

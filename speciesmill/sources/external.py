@@ -65,7 +65,9 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def as_records(messages: DataFrame) -> DataFrame:
     """Keyed by the message, so that a consumer or log compaction can drop what a restart sends twice."""
-    return messages.select(F.concat_ws("-", "msg_partition", "msg_offset").alias("key"), F.col("payload").alias("value"))
+    return messages.select(
+        F.concat_ws("-", "msg_partition", "msg_offset").alias("key"), F.col("payload").alias("value")
+    )
 
 
 def append_to_database(rows: DataFrame, url: str, table: str, connections: int = 16) -> None:
@@ -90,7 +92,9 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
         return error.code, None
 
 
-def download(urls: DataFrame, timeout_ms: int, get: Callable[[str, float], tuple[int, bytes | None]] = http_get) -> DataFrame:
+def download(
+    urls: DataFrame, timeout_ms: int, get: Callable[[str, float], tuple[int, bytes | None]] = http_get
+) -> DataFrame:
     """Fetch each `image_url` from the executors, as rows of `web_images`. A failure is a row without a status."""
     schema = StructType.fromDDL(TABLES["web_images"])
     arrow_schema = to_arrow_schema(schema)
@@ -100,7 +104,9 @@ def download(urls: DataFrame, timeout_ms: int, get: Callable[[str, float], tuple
             for batch in batches:
                 for start in range(0, len(batch), DOWNLOADS_AT_ONCE):
                     wanted = batch["image_url"].slice(start, DOWNLOADS_AT_ONCE).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(partial(_answer, get, timeout_ms), wanted)), arrow_schema)
+                    yield pa.RecordBatch.from_pylist(
+                        list(pool.map(partial(_answer, get, timeout_ms), wanted)), arrow_schema
+                    )
 
     # URLs are small but slow, so Spark's own sizing by bytes would give them too few tasks.
     spread_out = urls.select("image_url").repartition(urls.sparkSession.sparkContext.defaultParallelism, "image_url")

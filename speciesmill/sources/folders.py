@@ -18,18 +18,23 @@ from speciesmill.sources import files
 # File systems allow 255 bytes per name.
 _NAME_LENGTH = 240
 
+# A wildcard, and the ending of an unfinished copy.
+_SPECIAL_TO_HADOOP = {"*": "%2A", "._COPYING_": "._COPYING%5F"}
+
 
 def escape(path: Column) -> Column:
     """A path that every file system stores and Spark lists, for any object key.
 
     Names are URL-encoded, which frees "~" and "!" for use as marks. A "~" goes before a name that is empty or would
-    be hidden, and after one that could otherwise be both a file and a folder, or pass for an unfinished copy.
-    A long name continues one level further down after "!/~". Ordinary paths stay as they are.
+    be hidden. Another goes after a folder with a dot and a file without one, so that no name is both. A long name
+    continues one level further down after "!/~". Ordinary paths stay as they are.
     """
-    path = F.replace(F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/")), F.lit("*"), F.lit("%2A"))
+    path = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
+    for special, harmless in _SPECIAL_TO_HADOOP.items():
+        path = F.replace(path, F.lit(special), F.lit(harmless))
     path = F.regexp_replace(path, r"(?<![^/])(?=[._/]|\z)", "~")
     dotted_folder, undotted_file = r"[^/.]*\.[^/]*(?=/)", r"[^/.]+\z"
-    path = F.regexp_replace(path, rf"(?<![^/])(?:{dotted_folder}|{undotted_file})|_COPYING_\z", "$0~")
+    path = F.regexp_replace(path, rf"(?<![^/])(?:{dotted_folder}|{undotted_file})", "$0~")
     return F.regexp_replace(path, rf"[^/]{{{_NAME_LENGTH}}}(?=[^/])", "$0!/~")
 
 

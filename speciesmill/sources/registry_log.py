@@ -12,7 +12,13 @@ from speciesmill.operators.releases import in_production
 from speciesmill.sources.catalog import Tables
 from speciesmill.sources.sinks import Output
 
-_DETAILS = {"run_id": "string", "stage": "string", "archive_existing": "boolean", "tag_key": "string", "text_value": "string"}
+_DETAILS = {
+    "run_id": "string",
+    "stage": "string",
+    "archive_existing": "boolean",
+    "tag_key": "string",
+    "text_value": "string",
+}
 
 
 def event(event_type: str, **details: Column | str | bool | None) -> Column:
@@ -39,7 +45,9 @@ class RegistryLog:
 
     def versions(self, model_name: str | None = None) -> DataFrame:
         """The versions that exist now, of one model or all."""
-        return current_versions(self.events if model_name is None else self.events.where(F.col("model_name") == model_name))
+        return current_versions(
+            self.events if model_name is None else self.events.where(F.col("model_name") == model_name)
+        )
 
     def record(self, versions: DataFrame, *events: Column) -> None:
         """Append the events, in order, for each of the versions: all of them or none, after everything in the log."""

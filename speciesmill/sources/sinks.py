@@ -91,9 +91,8 @@ class KeyedTable:
             changes = self._present(self._latest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id)))))
         publish(self.spark, self.path, f"batch={batch_id}", changes.write.parquet)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current when the given micro-batch began."""
-        batches = [n for n in files.numbers_in(self.spark, self.path, "batch") if before is None or n < before]
+    def read(self) -> DataFrame:
+        batches = files.numbers_in(self.spark, self.path, "batch")
         if not batches:
             return small_frame(self.spark, [], self.schema)
         last_whole = batches[-1] - batches[-1] % self.WHOLE_EVERY

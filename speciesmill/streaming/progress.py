@@ -66,8 +66,12 @@ def request_turnaround_stream(
     def update(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
         arrived = history.read(batch_id)
-        first, last = (micros or 0 for micros in arrived.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first())
-        earliest, latest, horizon = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach))
+        first, last = (
+            micros or 0 for micros in arrived.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
+        )
+        earliest, latest, horizon = (
+            F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach)
+        )
         nearby = history.read().where(F.col("at").between(earliest, horizon))
         relevant = nearby.where(requests.is_completion() | (F.col("at") <= latest))
         affected = lookup(relevant, arrived.select("request_id").distinct(), ["request_id"], "left_semi")

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from speciesmill.operators.joins import lookup
 from speciesmill.operators.registry import current_versions, model_summaries
 from speciesmill.operators.runs import latest_values
-from speciesmill.session import side_by_side
 from speciesmill.sources.catalog import Tables
 from speciesmill.sources.schemas import TABLES
 from speciesmill.sources.sinks import Output
-from speciesmill.streaming.runner import Pace, run_stream, table_stream
+from speciesmill.streaming.runner import Pace, run_stream, run_streams, table_stream
 
 MODELS = "model_name string, versions bigint, latest_version bigint, production_version bigint, staging_version bigint"
 
 
-def metric_ingest_stream(spark: SparkSession, tables: Tables, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def metric_ingest_stream(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Append logged metrics to `metric_history`, and keep each run's last value of each in `latest_metrics`.
 
     A late row for an earlier step is counted, but never replaces a later step.
@@ -27,15 +28,13 @@ def metric_ingest_stream(spark: SparkSession, tables: Tables, output: str | None
     latest = latest_values(logged)
     history = out.journal("metric_history", TABLES["run_metrics"])
     table = out.keyed("latest_metrics", latest.schema, ["run_id", "metric"])
-    side_by_side(
-        spark,
-        lambda: run_stream(logged, out, "metric_history", pace, history.append),
-        lambda: run_stream(latest, out, "latest_metrics", pace, table.upsert),
-    )
+    run_streams(out, pace, metric_history=(logged, history.append), latest_metrics=(latest, table.upsert))
     return table.read()
 
 
-def registry_state_stream(spark: SparkSession, tables: Tables, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def registry_state_stream(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Follow the registry's log, keeping in `current_models` which version of each model scorers should load.
 
     A late event can change what every later one did. So the events that bear on stages are kept in `stage_events`,
@@ -52,5 +51,7 @@ def registry_state_stream(spark: SparkSession, tables: Tables, output: str | Non
         table.upsert(model_summaries(versions.unionByName(touched, allowMissingColumns=True)), batch_id)
 
     events = table_stream(spark, tables, "registry_events", pace)
-    run_stream(events.where(F.col("event_type").isin("register", "transition", "delete")), out, "current_models", pace, update)
+    run_stream(
+        events.where(F.col("event_type").isin("register", "transition", "delete")), out, "current_models", pace, update
+    )
     return table.read()

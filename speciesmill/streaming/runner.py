@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from speciesmill.session import ship_package
+from speciesmill.session import checkpoint, ship_package
 from speciesmill.sources import files
 from speciesmill.sources.catalog import Tables, table_path
 from speciesmill.sources.schemas import TABLES
@@ -69,19 +69,38 @@ def once_each(stream: DataFrame, key: Sequence[str], event_time: str, pace: Pace
 
 def run_stream(stream: DataFrame, output: Output, name: str, pace: Pace, on_batch: OnBatch) -> None:
     """Run a stream to the end of its input or, if the pace says so, for ever."""
+    run_streams(output, pace, **{name: (stream, on_batch)})
+
+
+def run_streams(output: Output, pace: Pace, **streams: tuple[DataFrame, OnBatch]) -> None:
+    """Run named streams side by side. If one fails, all are stopped."""
     trigger = {"processingTime": pace.follow} if pace.follow else {"availableNow": True}
-    with running(stream, output, name, on_batch, **trigger) as query:
-        query.awaitTermination()
+    with ExitStack() as started:
+        active = [
+            started.enter_context(running(stream, output, name, on_batch, **trigger))
+            for name, (stream, on_batch) in streams.items()
+        ]
+        while active:
+            active = [query for query in active if not query.awaitTermination(1)]
 
 
 @contextmanager
 def running(stream: DataFrame, output: Output, name: str, on_batch: OnBatch, **trigger) -> Iterator[StreamingQuery]:
     """A started query that hands each micro-batch's new or changed rows to `on_batch`, and is stopped on leaving."""
-    spark = stream.sparkSession
+    spark, location = stream.sparkSession, f"{output.location}/checkpoints/{name}"
+    may_be_repeated = files.exists(spark, location)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_repeated
+        if may_be_repeated:
+            # A sink that has this batch already will not read it, but Spark saves state only for a batch that is read.
+            batch, may_be_repeated = checkpoint(batch), False
+        on_batch(batch, batch_id)
+
     ship_package(spark)
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
     with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{output.location}/checkpoints/{name}").start()
+        query = writer.option("checkpointLocation", location).start()
     try:
         yield query
     finally:

@@ -72,7 +72,9 @@ def cache_stream(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         alive = entries.read(batch_id - 1)
-        outcomes.append(cache.label_further_calls(batch, alive, "prediction_id", "predicted_at", cache_seconds), batch_id)
+        outcomes.append(
+            cache.label_further_calls(batch, alive, "prediction_id", "predicted_at", cache_seconds), batch_id
+        )
         written = outcomes.read(batch_id).where(~F.col("hit")).select(*alive.columns).union(alive)
         now = written.agg(F.max("written_at")).scalar()
         entries.append(written.where(plus_seconds("written_at", cache_seconds) > now), batch_id)

@@ -82,7 +82,9 @@ class Worker:
         side_by_side(
             batch.sparkSession,
             lambda: self.predictions.append(fetched.where(loaded).select(*position, *PREDICTION, *stamps), batch_id),
-            lambda: self.failed_urls.append(fetched.where(~loaded).select(*position, "outcome", "http_status"), batch_id),
+            lambda: self.failed_urls.append(
+                fetched.where(~loaded).select(*position, "outcome", "http_status"), batch_id
+            ),
             lambda: self.invalid_messages.append(requests.rejected(parsed), batch_id),
         )
 

@@ -70,7 +70,8 @@ class Examples:
                 raise EmptyDatasetError(f"There is no readable image for {subset}.")
         trained = {row.class_name: row[TRAINING] for row in counts if row[TRAINING]}
         pixel_bytes = sum(3 * net.image_size**2 for net in backbones if pixels_of(net) in rows.columns)
-        return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes + sum(8 * net.width for net in backbones))
+        feature_bytes = sum(8 * net.width for net in backbones)
+        return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes + feature_bytes)
 
     def shard_count(self, subset: str) -> int:
         """Shards, and rows per shard, both grow with the root of the row count. The cluster's size plays no role."""
@@ -87,14 +88,18 @@ class Examples:
 
         Gives `predicted_class`, its `confidence`, the `loss`, and the number of `classes_above` the row's own.
         """
-        heads = [(features_of(backbone), backbone.width, model.layers[len(backbone.layers) :]) for backbone, model in models]
+        heads = [
+            (features_of(backbone), backbone.width, model.layers[len(backbone.layers) :]) for backbone, model in models
+        ]
         labels = ["object_key", "class_name", "subset"]
 
         def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, (column, width, layers) in enumerate(heads):
                     numbered = batch.select(labels).append_column("model", pa.repeat(number, len(batch)))
-                    yield numbered.append_column("probabilities", to_lists(forward(layers, to_matrix(batch[column], width))))
+                    yield numbered.append_column(
+                        "probabilities", to_lists(forward(layers, to_matrix(batch[column], width)))
+                    )
 
         inputs = self.rows.select(*labels, *sorted({column for column, _, _ in heads}))
         schema = "object_key string, class_name string, subset string, model bigint, probabilities array<double>"

@@ -127,8 +127,12 @@ def fit(
         cached(examples.sharded(TRAINING, *map(training_input, backbones.values()))) as training_rows,
         cached(examples.sharded(VALIDATION, *map(features_of, backbones.values()))) as validation_rows,
     ):
-        training = _Shards(training_rows, examples.shard_count(TRAINING), examples.classes, backbones, settings.seed, augmentation)
-        validation = _Shards(validation_rows, examples.shard_count(VALIDATION), examples.classes, backbones, settings.seed)
+        training = _Shards(
+            training_rows, examples.shard_count(TRAINING), examples.classes, backbones, settings.seed, augmentation
+        )
+        validation = _Shards(
+            validation_rows, examples.shard_count(VALIDATION), examples.classes, backbones, settings.seed
+        )
         everyone = _start(training, recipes, settings.seed)
         for epoch in range(settings.epochs):
             learners = [fitted for fitted in everyone if fitted.learning]
@@ -160,8 +164,10 @@ class _Shards:
         self.seed, self.augmentation = seed, augmentation
         self.shared = rows.sparkSession.sparkContext.broadcast((classes, backbones))
 
-    def total(self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], epoch: int | None = None) -> list[np.ndarray]:
-        """Add up, place by place, the vectors that each shard gives. With an epoch, shards are shuffled and augmented."""
+    def total(
+        self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], epoch: int | None = None
+    ) -> list[np.ndarray]:
+        """Add up, place by place, the vectors that each shard gives. An epoch shuffles and augments the rows."""
         rows, shared = self.rows, self.shared
         if epoch is not None:
             rows = rows.sortWithinPartitions(epoch_ticket(F.lit(epoch), self.seed), "object_key")
@@ -187,11 +193,14 @@ def _add_up(partial_sums: DataFrame, shards: int) -> list[np.ndarray]:
         grouped = partial_sums.groupBy("place", floor_div(F.col("shard"), FAN_IN))
         partial_sums, shards = grouped.applyInArrow(_add_group, _PARTIAL_SUMS), math.ceil(shards / FAN_IN)
     last = partial_sums.toArrow()
-    return [_sum_in_order(last.filter(pc.field("place") == place)) for place in range(pc.max(last["place"]).as_py() + 1)]
+    places = sorted(last["place"].unique().to_pylist())
+    return [_sum_in_order(last.filter(pc.field("place") == place)) for place in places]
 
 
 def _add_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    return pa.table({"place": [key[0].as_py()], "shard": [key[1].as_py()], "vector": to_lists(_sum_in_order(group)[None])})
+    return pa.table(
+        {"place": [key[0].as_py()], "shard": [key[1].as_py()], "vector": to_lists(_sum_in_order(group)[None])}
+    )
 
 
 def _sum_in_order(group: pa.Table) -> np.ndarray:
@@ -254,7 +263,9 @@ def _learn(training: _Shards, learners: Sequence[Fitted], epoch: int, settings:
             for uri, head, optimiser, random, totals in copies:
                 for start in range(0, len(labels), settings.batch_size):
                     rows = slice(start, start + settings.batch_size)
-                    gradient, probabilities = head.gradient(optimiser.parameters, features[uri][rows], labels[rows], random)
+                    gradient, probabilities = head.gradient(
+                        optimiser.parameters, features[uri][rows], labels[rows], random
+                    )
                     optimiser.step(gradient)
                     totals += tally(probabilities, labels[rows])
         return [np.concatenate([totals, totals[0] * optimiser.parameters]) for _, _, optimiser, _, totals in copies]

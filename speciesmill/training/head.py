@@ -80,7 +80,8 @@ class Head:
         error = probabilities / len(labels)
         error[np.arange(len(labels)), labels] -= 1 / len(labels)
         gradient = np.empty_like(parameters)
-        for (weights, _), (inputs, gate), (of_weights, of_bias) in reversed(list(zip(layers, trail, self.split(gradient)))):
+        last_first = reversed(list(zip(layers, trail, self.split(gradient))))
+        for (weights, _), (inputs, gate), (of_weights, of_bias) in last_first:
             of_weights[:], of_bias[:] = inputs.T @ error, error.sum(axis=0)
             error = error @ weights.T * gate
         return gradient, probabilities

@@ -33,22 +33,30 @@ def _training_points(examples: Examples, backbone: Network) -> DataFrame:
     )
 
 
-def fit_softmax(examples: Examples, backbone: Network, penalty: float, max_iterations: int) -> tuple[Layer, list[float]]:
+def fit_softmax(
+    examples: Examples, backbone: Network, penalty: float, max_iterations: int
+) -> tuple[Layer, list[float]]:
     """Minimise mean cross-entropy plus `penalty` times the squared weights; also return each iteration's objective."""
     if len(examples.classes) == 1:
         return Layer(np.zeros((1, backbone.width)), np.zeros(1), "softmax"), [0.0]
-    solver = LogisticRegression(family="multinomial", regParam=2 * penalty, standardization=False, maxIter=max_iterations)
+    solver = LogisticRegression(
+        family="multinomial", regParam=2 * penalty, standardization=False, maxIter=max_iterations
+    )
     model = solver.fit(_training_points(examples, backbone))
     layer = Layer(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), "softmax")
     return layer, list(model.summary.objectiveHistory)
 
 
-def prove_forest(tracker: Tracker, run: Run, dataset: Dataset, backbone: Network, trees: int, depth: int, seed: int) -> None:
+def prove_forest(
+    tracker: Tracker, run: Run, dataset: Dataset, backbone: Network, trees: int, depth: int, seed: int
+) -> None:
     """Train and save a forest, load it back, store its `verdicts`, and note its test scores on the run."""
     examples = prepare(tracker, run.run_id, dataset, [backbone])
     describe_data(run, examples, backbone)
     run.params.update(model_type="RandomForest", trees=trees, max_depth=depth, seed=seed)
-    trained = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_training_points(examples, backbone))
+    trained = (
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_training_points(examples, backbone))
+    )
 
     importances = trained.featureImportances.toArray().tolist()
     tracker.save_json(run.run_id, "feature_importances", {f"feature_{n}": value for n, value in enumerate(importances)})

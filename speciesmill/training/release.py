@@ -28,12 +28,16 @@ def release(
     log has it.
     """
     spark = output.spark
-    log, model_files = side_by_side(spark, lambda: RegistryLog(output, tables), lambda: output.continued(tables, "model_files"))
+    log, model_files = side_by_side(
+        spark, lambda: RegistryLog(output, tables), lambda: output.continued(tables, "model_files")
+    )
     known = registrations(log.events).where(F.col("model_name") == model.name)
     own_version = F.min(F.when(F.col("run_id") == run_id, F.col("model_version")))
     highest, registered = known.agg(F.max("model_version"), own_version).first()
     number = (highest or 0) + 1 if registered is None else registered
-    version = small_frame(spark, [{"model_name": model.name, "model_version": number}], "model_name string, model_version bigint")
+    version = small_frame(
+        spark, [{"model_name": model.name, "model_version": number}], "model_name string, model_version bigint"
+    )
 
     def as_logged() -> Row:
         for found in log.versions(model.name).where(F.col("model_version") == number).collect():

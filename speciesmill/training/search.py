@@ -27,8 +27,12 @@ def search(
     by_name = {backbone.uri.removeprefix(BACKBONE_PREFIX): backbone for backbone in backbones}
     runs, recipes = {}, {}
     for trial in trials:
-        run = runs[trial] = Run(f"{sweep.run_id}-{trial.trial:03d}", sweep.experiment, trial.name, sweep_id=sweep.run_id)
-        run.params.update(trial=trial.trial, base_model=trial.backbone, learning_rate=trial.learning_rate, dropout=trial.dropout)
+        run = runs[trial] = Run(
+            f"{sweep.run_id}-{trial.trial:03d}", sweep.experiment, trial.name, sweep_id=sweep.run_id
+        )
+        run.params.update(
+            trial=trial.trial, base_model=trial.backbone, learning_rate=trial.learning_rate, dropout=trial.dropout
+        )
         steps.describe_data(run, examples, by_name.get(trial.backbone))
         if trial.backbone in by_name:
             recipes[trial] = Recipe(by_name[trial.backbone], trial.learning_rate, dropout=(trial.dropout,))

@@ -87,7 +87,11 @@ class Tracker:
             for run in runs
             for (name, step), value in run.metrics.items()
         ]
-        tags = [{"run_id": run.run_id, "tag_key": key, "tag_value": str(value)} for run in runs for key, value in run.tags.items()]
+        tags = [
+            {"run_id": run.run_id, "tag_key": key, "tag_value": str(value)}
+            for run in runs
+            for key, value in run.tags.items()
+        ]
         for journal, rows in ((self.metrics, metrics), (self.tags, tags), (self.runs, [run.as_row() for run in runs])):
             if rows:
                 journal.append(small_frame(self.spark, rows, journal.schema).coalesce(1), entry)
