@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.arrow import to_lists, to_matrix
+from speciesmill.arrow import to_matrix
 from speciesmill.errors import EmptyDatasetError, JobError
-from speciesmill.functions.numbers import share
-from speciesmill.functions.scores import best_class, classes_above, log_loss, texts
 from speciesmill.imaging.network import Network, forward
 from speciesmill.operators.pictures import with_outputs
 from speciesmill.operators.sampling import TEST, TRAINING, VALIDATION
 from speciesmill.session import map_batches
+from speciesmill.training.head import Score, tally
 
 SUBSETS = (TRAINING, VALIDATION, TEST)
 
@@ -83,47 +84,53 @@ class Examples:
         chosen = self.rows.where(F.col("subset") == subset).select("object_key", "class_name", *dict.fromkeys(columns))
         return chosen.repartition(self.shard_count(subset), "object_key")
 
-    def verdicts(self, models: Sequence[tuple[Network, Network]]) -> DataFrame:
-        """Every row as judged by every (backbone, classifier built on it), which is numbered from 0 in `model`.
-
-        Gives `predicted_class`, its `confidence`, the `loss`, and the number of `classes_above` the row's own.
-        """
-        heads = [
-            (features_of(backbone), backbone.width, model.layers[len(backbone.layers) :]) for backbone, model in models
-        ]
+    def verdicts(self, backbone: Network, model: Network) -> DataFrame:
+        """Every row's key, class and subset, with the `predicted_class` and `confidence` of a model on this backbone."""
+        classify, classes = _head_of(backbone, model), self.classes
         labels = ["object_key", "class_name", "subset"]
 
-        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                probabilities = classify(batch)
+                named = batch.select(labels).append_column(
+                    "predicted_class", pa.array(classes).take(probabilities.argmax(axis=1))
+                )
+                yield named.append_column("confidence", pa.array(probabilities.max(axis=1)))
+
+        schema = "object_key string, class_name string, subset string, predicted_class string, confidence double"
+        return map_batches(self.rows.select(*labels, features_of(backbone)), predict, schema)
+
+    def scores(self, models: Sequence[tuple[Network, Network]]) -> list[dict[str, Score]]:
+        """For each (backbone, model on it), its score on every subset. One pass serves all models."""
+        classifiers, classes = [_head_of(*pair) for pair in models], self.classes
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, (column, width, layers) in enumerate(heads):
-                    numbered = batch.select(labels).append_column("model", pa.repeat(number, len(batch)))
-                    yield numbered.append_column(
-                        "probabilities", to_lists(forward(layers, to_matrix(batch[column], width)))
-                    )
-
-        inputs = self.rows.select(*labels, *sorted({column for column, _, _ in heads}))
-        schema = "object_key string, class_name string, subset string, model bigint, probabilities array<double>"
-        probabilities, classes = F.col("probabilities"), texts(self.classes)
-        own = F.col("own")
-        return (
-            map_batches(inputs, classify, schema)
-            .withColumn("own", F.get(probabilities, F.array_position(classes, F.col("class_name")).cast("int") - 1))
-            .select(
-                *labels,
-                "model",
-                F.get(classes, best_class(probabilities)).alias("predicted_class"),
-                F.array_max(probabilities).alias("confidence"),
-                log_loss(own).alias("loss"),
-                F.when(own.isNotNull(), classes_above(probabilities, own)).alias("classes_above"),
-            )
-        )
-
-
-def scores(verdicts: DataFrame) -> dict[tuple[int, str], dict[str, float]]:
-    """Accuracy, loss and top-5 accuracy for each model number and subset that has rows."""
-    totals = verdicts.groupBy("model", "subset").agg(
-        share(F.col("predicted_class") == F.col("class_name")).alias("accuracy"),
-        F.avg("loss").alias("loss"),
-        share((F.col("classes_above") < 5).eqNullSafe(True)).alias("top_k_accuracy"),
-    )
-    return {(row.model, row.subset): {name: row[name] for name in totals.columns[2:]} for row in totals.collect()}
+                labels = class_numbers(batch, classes)
+                members = {subset: np.asarray(pc.equal(batch["subset"], subset)) for subset in SUBSETS}
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"model": number, "subset": subset, **tally(probabilities[within], labels[within])._asdict()}
+                        for number, probabilities in enumerate(classify(batch) for classify in classifiers)
+                        for subset, within in members.items()
+                    ]
+                )
+
+        inputs = self.rows.select("class_name", "subset", *sorted({features_of(backbone) for backbone, _ in models}))
+        schema = ", ".join(["model bigint", "subset string", *(f"{name} double" for name in Score._fields)])
+        scores = [dict.fromkeys(SUBSETS, Score()) for _ in models]
+        summed = map_batches(inputs, count, schema).groupBy("model", "subset").sum(*Score._fields)
+        for number, subset, *totals in summed.collect():
+            scores[number][subset] = Score(*totals)
+        return scores
+
+
+def class_numbers(batch: pa.RecordBatch, classes: Sequence[str]) -> np.ndarray:
+    """The position of each row's `class_name` among the classes, or -1."""
+    return pc.index_in(batch["class_name"], pa.array(classes)).fill_null(-1).to_numpy()
+
+
+def _head_of(backbone: Network, model: Network) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The model's probabilities from a batch's stored features, without running the backbone again."""
+    column, width, layers = features_of(backbone), backbone.width, model.layers[len(backbone.layers) :]
+    return lambda batch: forward(layers, to_matrix(batch[column], width))

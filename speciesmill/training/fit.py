@@ -28,8 +28,8 @@ from speciesmill.imaging.pixels import augment, scale
 from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDATION, epoch_ticket
 from speciesmill.operators.schedules import LEARNING_RATE, PlateauRule, Schedule
 from speciesmill.session import cached, map_batches
-from speciesmill.training.examples import Examples, features_of, pixels_of
-from speciesmill.training.head import Adam, Head, tally, whitening_matrix
+from speciesmill.training.examples import Examples, class_numbers, features_of, pixels_of
+from speciesmill.training.head import Adam, Head, Score, tally, whitening_matrix
 
 # The most vectors that one task, or the application itself, adds up at once.
 FAN_IN = 32
@@ -139,8 +139,8 @@ def fit(
             if not learners:
                 break
             trained = _learn(training, learners, epoch, settings)
-            for fitted, on_training, on_validation in zip(learners, trained, _validate(validation, learners)):
-                fitted.close_epoch(Epoch(fitted.schedule.rate, *on_training, *on_validation))
+            for fitted, seen, unseen in zip(learners, trained, _validate(validation, learners)):
+                fitted.close_epoch(Epoch(fitted.schedule.rate, seen.loss, seen.accuracy, unseen.loss, unseen.accuracy))
     return everyone
 
 
@@ -208,7 +208,7 @@ def _sum_in_order(group: pa.Table) -> np.ndarray:
 
 
 def _labelled(batch: pa.RecordBatch, classes: Sequence[str], backbones: dict[str, Network]) -> tuple[dict, np.ndarray]:
-    labels = pc.index_in(batch["class_name"], pa.array(classes)).fill_null(-1).to_numpy()
+    labels = class_numbers(batch, classes)
     if "draws" not in batch.schema.names:
         return {uri: to_matrix(batch[features_of(net)], net.width) for uri, net in backbones.items()}, labels
     features = {}
@@ -250,43 +250,46 @@ def _start(training: _Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitt
     return list(map(started, recipes))
 
 
-def _learn(training: _Shards, learners: Sequence[Fitted], epoch: int, settings: Settings) -> list[tuple[float, float]]:
-    """Take the learners through one epoch, and return each one's training loss and accuracy."""
-    states = [(fitted.recipe.backbone.uri, fitted.head, fitted.parameters, fitted.schedule.rate) for fitted in learners]
+def _learn(training: _Shards, learners: Sequence[Fitted], epoch: int, settings: Settings) -> list[Score]:
+    """Take the learners through one epoch, and return how each did on the way."""
+    heads = [(fitted.recipe.backbone.uri, fitted.head) for fitted in learners]
+    starts = [(fitted.parameters, fitted.schedule.rate) for fitted in learners]
 
     def descend(batches: Labelled, shard: int) -> list[np.ndarray]:
-        copies = [
-            (uri, head, Adam(parameters, rate), np.random.default_rng([settings.seed, epoch, shard]), np.zeros(3))
-            for uri, head, parameters, rate in states
-        ]
+        optimisers, scores = [Adam(*start) for start in starts], [Score()] * len(heads)
+        randoms = [np.random.default_rng([abs(settings.seed), epoch, shard]) for _ in heads]
         for features, labels in batches:
-            for uri, head, optimiser, random, totals in copies:
-                for start in range(0, len(labels), settings.batch_size):
-                    rows = slice(start, start + settings.batch_size)
+            for start in range(0, len(labels), settings.batch_size):
+                rows = slice(start, start + settings.batch_size)
+                for n, (uri, head) in enumerate(heads):
                     gradient, probabilities = head.gradient(
-                        optimiser.parameters, features[uri][rows], labels[rows], random
+                        optimisers[n].parameters, features[uri][rows], labels[rows], randoms[n]
                     )
-                    optimiser.step(gradient)
-                    totals += tally(probabilities, labels[rows])
-        return [np.concatenate([totals, totals[0] * optimiser.parameters]) for _, _, optimiser, _, totals in copies]
+                    optimisers[n].step(gradient)
+                    scores[n] = scores[n].plus(tally(probabilities, labels[rows]))
+        weighted = (
+            score.samples * optimiser.parameters.astype(np.float64) for score, optimiser in zip(scores, optimisers)
+        )
+        return [np.array(scores), *weighted]
 
-    results = training.total(descend, epoch)
-    for fitted, summed in zip(learners, results):
-        fitted.parameters = summed[3:] / summed[0]
-    return [_loss_and_accuracy(*summed[:3]) for summed in results]
+    totals, *weighted_sums = training.total(descend, epoch)
+    scores = _as_scores(totals)
+    for fitted, score, weighted_sum in zip(learners, scores, weighted_sums):
+        fitted.parameters = weighted_sum / score.samples
+    return scores
 
 
-def _validate(validation: _Shards, learners: Sequence[Fitted]) -> list[tuple[float | None, float | None]]:
+def _validate(validation: _Shards, learners: Sequence[Fitted]) -> list[Score]:
     states = [(fitted.recipe.backbone.uri, fitted.head, fitted.parameters) for fitted in learners]
 
-    def judge(batches: Labelled, shard: int) -> np.ndarray:
-        totals = np.zeros((len(states), 3))
+    def evaluate(batches: Labelled, shard: int) -> list[np.ndarray]:
+        totals = np.array([Score()] * len(states))
         for features, labels in batches:
             totals += [tally(head.probabilities(parameters, features[uri]), labels) for uri, head, parameters in states]
-        return totals
+        return [totals]
 
-    return [_loss_and_accuracy(*totals) for totals in validation.total(judge)]
+    return _as_scores(*validation.total(evaluate))
 
 
-def _loss_and_accuracy(rows: float, loss: float, right: float) -> tuple[float | None, float | None]:
-    return (float(loss / rows), float(right / rows)) if rows else (None, None)
+def _as_scores(totals: np.ndarray) -> list[Score]:
+    return [Score(*row) for row in totals.reshape(-1, len(Score._fields)).tolist()]

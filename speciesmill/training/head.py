@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -68,9 +69,9 @@ class Head:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the batch's mean cross-entropy under dropout, and the probabilities it was taken at."""
         layers, trail = self.split(parameters), []
-        values = self.whitened(features)
+        values = self.whitened(features).astype(parameters.dtype)
         for depth, ((weights, bias), dropped) in enumerate(zip(layers, self.dropout)):
-            gate = (random.random(values.shape) >= dropped) / (1 - dropped) if dropped else 1.0
+            gate = (random.random(values.shape) >= dropped).astype(values.dtype) / (1 - dropped) if dropped else 1.0
             if depth:
                 gate = gate * (values > 0)
             trail.append((values * gate, gate))
@@ -104,19 +105,50 @@ def whitening_matrix(within_classes: np.ndarray, overall: np.ndarray, samples: f
     return axes / np.sqrt(variances + damping) @ axes.T
 
 
-def tally(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Rows, summed cross-entropy and right answers. Label -1 stands for a class that the head does not have."""
-    own = np.where(labels >= 0, probabilities[np.arange(len(labels)), labels], 0.0)
-    loss = -np.log(np.maximum(own, PROBABILITY_FLOOR)).sum()
-    return np.array([len(labels), loss, (probabilities.argmax(axis=1) == labels).sum()])
+class Score(NamedTuple):
+    """Totals over some rows, which add up across batches and tasks. The means are None without rows."""
+
+    samples: float = 0.0
+    summed_loss: float = 0.0
+    correct: float = 0.0
+    in_top_five: float = 0.0
+
+    def plus(self, other: Score) -> Score:
+        return Score(*(mine + theirs for mine, theirs in zip(self, other)))
+
+    @property
+    def loss(self) -> float | None:
+        return self.summed_loss / self.samples if self.samples else None
+
+    @property
+    def accuracy(self) -> float | None:
+        return self.correct / self.samples if self.samples else None
+
+    @property
+    def top_five_accuracy(self) -> float | None:
+        return self.in_top_five / self.samples if self.samples else None
+
+
+def tally(probabilities: np.ndarray, labels: np.ndarray) -> Score:
+    """Label -1 stands for a class that the head does not have, which is always wrong."""
+    known = labels >= 0
+    own = np.where(known, probabilities[np.arange(len(labels)), labels], 0.0)
+    loss = -np.log(np.maximum(own, PROBABILITY_FLOOR))
+    in_top_five = known & ((probabilities > own[:, None]).sum(axis=1) < 5)
+    return Score(
+        *map(float, (len(labels), loss.sum(), (probabilities.argmax(axis=1) == labels).sum(), in_top_five.sum()))
+    )
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015) with its usual decay rates, moving its own copy of the parameters."""
+    """The optimiser of Kingma and Ba (2015) with its usual decay rates, moving its own copy of the parameters.
+
+    The copy is in single precision, which halves the time of a step.
+    """
 
     def __init__(self, parameters: np.ndarray, rate: float):
-        self.parameters, self.rate, self.steps = parameters.copy(), rate, 0
-        self.mean, self.mean_square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self.parameters, self.rate, self.steps = parameters.astype(np.float32), rate, 0
+        self.mean, self.mean_square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1

@@ -9,7 +9,6 @@ from speciesmill.operators.runs import FINAL_ACCURACY
 from speciesmill.operators.sweeps import NEW_BEST_TAG, WINNER_TAG, Trial
 from speciesmill.sources.models import BACKBONE_PREFIX
 from speciesmill.training import steps
-from speciesmill.training.examples import scores
 from speciesmill.training.fit import Recipe, Settings, fit
 from speciesmill.training.tracking import Run, Tracker
 
@@ -47,10 +46,10 @@ def search(
         else:
             models[trial] = fitted.network()
 
-    scored = scores(examples.verdicts([(recipes[trial].backbone, model) for trial, model in models.items()]))
+    scored = examples.scores([(recipes[trial].backbone, model) for trial, model in models.items()])
     winner, best = None, 0.0
-    for number, trial in enumerate(models):
-        results = steps.final_metrics(scored, number)
+    for trial, scores in zip(models, scored):
+        results = steps.final_metrics(scores)
         runs[trial].measure(results)
         runs[trial].tags[NEW_BEST_TAG] = (results[FINAL_ACCURACY] or 0.0) > best
         if runs[trial].tags[NEW_BEST_TAG]:

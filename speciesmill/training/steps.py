@@ -17,8 +17,9 @@ from speciesmill.operators.sampling import TEST, TRAINING, VALIDATION, stratifie
 from speciesmill.session import side_by_side
 from speciesmill.sources.catalog import Tables, spread
 from speciesmill.sources.models import BACKBONE_PREFIX
-from speciesmill.training.examples import Examples, extract, scores
+from speciesmill.training.examples import Examples, extract
 from speciesmill.training.fit import Fitted, Recipe, Settings, fit
+from speciesmill.training.head import Score
 from speciesmill.training.release import release
 from speciesmill.training.tracking import Run, Tracker
 
@@ -30,7 +31,7 @@ FINAL_METRICS = {
     "final_val_loss": (VALIDATION, "loss"),
     "test_accuracy": (TEST, "accuracy"),
     "test_loss": (TEST, "loss"),
-    "test_top_k_accuracy": (TEST, "top_k_accuracy"),
+    "test_top_k_accuracy": (TEST, "top_five_accuracy"),
 }
 
 
@@ -97,8 +98,8 @@ def describe_fit(run: Run, fitted: Fitted, settings: Settings) -> None:
         run.measure({"best_val_accuracy": kept.val_accuracy, "best_val_loss": kept.val_loss})
 
 
-def final_metrics(scored: Mapping[tuple[int, str], Mapping[str, float]], model: int = 0) -> dict[str, float | None]:
-    return {name: scored.get((model, subset), {}).get(score) for name, (subset, score) in FINAL_METRICS.items()}
+def final_metrics(by_subset: Mapping[str, Score]) -> dict[str, float | None]:
+    return {name: getattr(by_subset[subset], mean) for name, (subset, mean) in FINAL_METRICS.items()}
 
 
 def train(
@@ -121,8 +122,13 @@ def train(
         if percent:
             run.metrics.update({key: 100 * value for key, value in run.metrics.items() if key[0].endswith("accuracy")})
         tracker.save_model(run, fitted.network())
-        verdicts = examples.verdicts([(recipe.backbone, tracker.load_model(run.run_id))])
-        run.measure(final_metrics(scores(tracker.save_table(run.run_id, "verdicts", verdicts))))
+        loaded = tracker.load_model(run.run_id)
+        [scores], _ = side_by_side(
+            tracker.spark,
+            lambda: examples.scores([(recipe.backbone, loaded)]),
+            lambda: tracker.save_table(run.run_id, "verdicts", examples.verdicts(recipe.backbone, loaded)),
+        )
+        run.measure(final_metrics(scores))
     tracker.log(run.run_id, [run])
 
 
