@@ -104,7 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _options(job: Job) -> dict[str, tuple[Any, Any]]:
     """The type and default of each of the job's keyword-only parameters."""
     hints = typing.get_type_hints(job)
-    return {name: (hints[name], default) for name, default in (job.__kwdefaults__ or {}).items()}
+    parameters = inspect.signature(job).parameters.values()
+    return {
+        option.name: (hints[option.name], option.default) for option in parameters if option.kind is option.KEYWORD_ONLY
+    }
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default: Any) -> None:
@@ -116,7 +119,12 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
         reading = {"type": typing.get_args(hint)[0], "nargs": "+"}
     else:
         reading = {"type": hint}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **reading)
+    need = (
+        {"required": True}
+        if default is inspect.Parameter.empty
+        else {"default": default, "help": f"default: {default}"}
+    )
+    command.add_argument(f"--{name.replace('_', '-')}", **reading, **need)
 
 
 def _keywords(job: Job, given: dict[str, Any]) -> dict[str, Any]:

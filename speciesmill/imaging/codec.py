@@ -1,6 +1,6 @@
 """Picture bytes to RGB arrays and back.
 
-Plain 8-bit PNG needs nothing but zlib. Every other format is handed to Pillow if the executors have it.
+Plain 8-bit PNG needs nothing but zlib. If the executors have Pillow, it takes every other format and large PNGs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ _FILTER_NONE, _FILTER_SUB, _FILTER_UP, _FILTER_AVERAGE, _FILTER_PAETH = range(5)
 
 # A few kilobytes can inflate to gigabytes; such a file must not take an executor down.
 MAX_PIXELS = 100_000_000
+_PILLOW_IS_FASTER_FROM = 64 * 64
 
 
 class UnreadablePicture(ValueError):
@@ -45,7 +46,7 @@ def decode_rgb(content: bytes | None) -> np.ndarray:
         raise UnreadablePicture("corrupt")
     if width * height > MAX_PIXELS:
         raise UnreadablePicture("oversized")
-    if depth != 8 or interlaced:
+    if depth != 8 or interlaced or (Image and width * height > _PILLOW_IS_FASTER_FROM):
         return _decode_with_pillow(content)
 
     samples = _SAMPLES[colour]

@@ -40,6 +40,11 @@ def scale(pictures: np.ndarray, scaling: str) -> np.ndarray:
     return values.reshape(count, height * width * channels)
 
 
+def stack_size(height: int, width: int) -> int:
+    """How many pictures to augment at once: about a million pixels, which bounds the memory it takes."""
+    return max(1, 1_000_000 // (height * width))
+
+
 def augment(pictures: np.ndarray, draws: Mapping[str, np.ndarray]) -> np.ndarray:
     """Apply to each of (n, height, width, 3) pictures its own drawn geometry, then its brightness and contrast."""
     per_picture = {name: np.asarray(values, np.float64)[:, None, None] for name, values in draws.items()}

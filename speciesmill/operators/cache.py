@@ -13,7 +13,8 @@ the survivors, whose number depends on the span of time and not on the traffic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.functions.clock import HOUR, MICROS_PER_SECOND, plus_seconds
+from speciesmill.functions.clock import HOUR, MICROS_PER_SECOND
 from speciesmill.functions.numbers import floor_div
-from speciesmill.operators.joins import hot_keys, lookup
-from speciesmill.session import checkpoint, map_batches
+from speciesmill.operators.joins import broadcast_if_small, hot_keys, lookup
+from speciesmill.session import map_batches
 
 LIFETIME_SECONDS = HOUR
-BANDS = 1024
 
 
 def label_calls(
@@ -35,12 +35,12 @@ def label_calls(
     call_id: str,
     called_at: str,
     lifetime_seconds: int = LIFETIME_SECONDS,
-    hot: Sequence[str] | None = None,
+    hot: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """One row per distinct call: `image_hash`, its id and time, `hit`, and when its entry was `written_at`.
 
-    Calls at one instant are taken in order of id. `hot` names the hashes to thin out; by default they are found
-    from a sample. The choice affects only the speed.
+    Calls at one instant are taken in order of id. `hot` has the hashes to thin out, with their rough numbers of
+    calls; by default they are found from a sample. The choice affects only the speed.
     """
     calls = calls.select("image_hash", call_id, called_at)
     if lifetime_seconds <= 0:
@@ -48,11 +48,13 @@ def label_calls(
 
     lifetime = lifetime_seconds * MICROS_PER_SECOND
     plain = calls.select("image_hash", F.col(call_id).alias("id"), F.unix_micros(called_at).alias("at"))
-    hot = hot_keys(plain, "image_hash") if hot is None else list(hot)
-    is_hot = F.col("image_hash").isin(hot)
+    hot = hot_keys(plain, "image_hash") if hot is None else hot
+    is_hot = F.col("image_hash").isin(list(hot))
     labelled = _label_whole_pictures(plain.where(~is_hot), lifetime)
     if hot:
-        labelled = labelled.unionByName(_label_hot_pictures(plain.where(is_hot).distinct(), lifetime))
+        # More bands make each band smaller but leave more survivors; this keeps the two about equal.
+        bands = math.ceil(math.sqrt(max(hot.values())) / 64)
+        labelled = labelled.unionByName(_label_hot_pictures(plain.where(is_hot), lifetime, bands))
     return labelled.select(
         "image_hash",
         F.col("id").alias(call_id),
@@ -65,11 +67,12 @@ def label_calls(
 def label_further_calls(
     calls: DataFrame, entries: DataFrame, call_id: str, called_at: str, lifetime_seconds: int = LIFETIME_SECONDS
 ) -> DataFrame:
-    """`label_calls` for distinct calls that meet a cache with `entries`, at most one `written_at` per `image_hash`."""
-    met = checkpoint(lookup(calls, entries, ["image_hash"]))
-    covered = (F.col(called_at) < plus_seconds("written_at", lifetime_seconds)).eqNullSafe(True)
-    afresh = label_calls(met.where(~covered), call_id, called_at, lifetime_seconds)
-    return afresh.unionByName(met.where(covered).withColumn("hit", F.lit(True)))
+    """`label_calls` for calls that meet a cache with `entries`, each an `image_hash` and when it was `written_at`."""
+    # Each entry takes part as the call that wrote it, under an id that comes before all others.
+    stand_in = -(2**63)
+    writers = entries.select("image_hash", F.lit(stand_in).alias(call_id), F.col("written_at").alias(called_at))
+    labelled = label_calls(writers.unionByName(calls.select(*writers.columns)), call_id, called_at, lifetime_seconds)
+    return labelled.where(F.col(call_id) != stand_in)
 
 
 def _label_whole_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
@@ -77,13 +80,13 @@ def _label_whole_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
     return _follow_chains(in_order.withColumns({"band": F.lit(0), "period": F.lit(0)}), lifetime)
 
 
-def _label_hot_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
+def _label_hot_pictures(calls: DataFrame, lifetime: int, bands: int) -> DataFrame:
     at = F.col("at")
     period = floor_div(at, lifetime)
     banded = (
         calls.groupBy("image_hash", "at")
         .agg(F.min("id").alias("id"))
-        .withColumns({"band": floor_div(F.pmod(at, F.lit(lifetime)), -(-lifetime // BANDS)), "period": period})
+        .withColumns({"band": floor_div(F.pmod(at, F.lit(lifetime)), math.ceil(lifetime / bands)), "period": period})
         .repartition("image_hash", "band")
         .sortWithinPartitions("image_hash", "band", "at")
     )
@@ -100,9 +103,10 @@ def _label_hot_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
         )
     )
     return (
-        lookup(calls.withColumn("period", period), entries, ["image_hash", "period"], "inner")
+        lookup(calls.withColumn("period", period), broadcast_if_small(entries), ["image_hash", "period"], "inner")
         .where((at - F.col("last_reached")).between(0, lifetime - 1))
         .select(*calls.columns, (F.col("id") == F.col("writer")).alias("reached"), "last_reached")
+        .distinct()
     )
 
 

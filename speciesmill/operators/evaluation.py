@@ -83,21 +83,27 @@ def confusion_matrix(outputs: DataFrame) -> DataFrame:
 
 
 def class_report(outputs: DataFrame) -> DataFrame:
-    return report_from_cells(_test_cells(outputs))
+    return _report(_test_cells(outputs), "run_id")
 
 
-def report_from_cells(cells: DataFrame) -> DataFrame:
-    """Precision, recall and F1 per run and class, with the run's plain and weighted mean of F1."""
+def report_by_name(predictions: DataFrame, group: str, predicted: str) -> DataFrame:
+    """The class report of rows that have their true `class_name`, and the predicted one in the given column."""
+    cells = predictions.groupBy(group, "class_name", predicted).count().toDF(group, "label", "predicted", "samples")
+    return _report(cells, group).withColumnRenamed("class_id", "class_name")
+
+
+def _report(cells: DataFrame, group: str) -> DataFrame:
+    """Precision, recall and F1 per group and class, with the group's plain and weighted mean of F1."""
     label, predicted, class_id = F.col("label"), F.col("predicted"), F.col("class_id")
     counted = {"support": label == class_id, "predicted": predicted == class_id, "correct": label == predicted}
-    support, correct, of_run = F.col("support"), F.col("correct"), Window.partitionBy("run_id")
+    support, correct, of_group = F.col("support"), F.col("correct"), Window.partitionBy(group)
     return (
         cells.withColumn("class_id", F.explode(F.array_distinct(F.array(label, predicted))))
-        .groupBy("run_id", "class_id")
+        .groupBy(group, "class_id")
         .agg(*(F.sum(F.when(holds, F.col("samples")).otherwise(0)).alias(name) for name, holds in counted.items()))
         .withColumn("precision", ratio_or_zero(correct, predicted))
         .withColumn("recall", ratio_or_zero(correct, support))
         .withColumn("f1", ratio_or_zero(2 * correct, support + predicted))
-        .withColumn("macro_f1", F.avg("f1").over(of_run))
-        .withColumn("weighted_f1", F.sum(F.col("f1") * support).over(of_run) / F.sum(support).over(of_run))
+        .withColumn("macro_f1", F.avg("f1").over(of_group))
+        .withColumn("weighted_f1", F.sum(F.col("f1") * support).over(of_group) / F.sum(support).over(of_group))
     )

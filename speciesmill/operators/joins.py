@@ -37,13 +37,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(kept) if kept.agg(fits_broadcast(F.to_json(F.struct("*")))).first()[0] else kept
 
 
-def hot_keys(rows: DataFrame, key: str, least_rows: int = 20_000, sampled: float = 0.01) -> list:
-    """The values of a column that would each fill over half a shuffle partition, as far as a sample tells.
+def hot_keys(rows: DataFrame, key: str, least_rows: int = 20_000, sampled: float = 0.01) -> dict:
+    """The values of a column that would each fill over half a shuffle partition, with their estimated row counts.
 
-    There are at most twice as many as there are partitions. Use them to choose a route for rows, never a result.
+    There are at most twice as many as there are partitions. They come from a sample, so use them to choose a route
+    for rows, never a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(sampled, seed=0).groupBy(key).count()
-    half_a_partition = counts.agg(F.sum("count") / (2 * partitions)).scalar()
-    hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(least_rows * sampled)))
-    return [row[key] for row in hot.collect()]
+    counts = rows.select(key).sample(sampled, seed=0).groupBy(key).agg((F.count("*") / sampled).alias("rows"))
+    half_a_partition = counts.agg(F.sum("rows") / (2 * partitions)).scalar()
+    return dict(counts.where(F.col("rows") > F.greatest(half_a_partition, F.lit(least_rows))).collect())

@@ -18,16 +18,8 @@ from speciesmill.operators.calls import (
     uses_cache,
     with_species_names,
 )
-from speciesmill.operators.joins import lookup
-from speciesmill.operators.ordered import (
-    Running,
-    Slices,
-    first_rows,
-    row_position,
-    running_max,
-    running_sum,
-    with_running,
-)
+from speciesmill.operators.joins import broadcast_if_small, lookup
+from speciesmill.operators.ordered import Running, first_rows, row_position, running_max, running_sum, with_running
 from speciesmill.session import checkpoint
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -71,18 +63,35 @@ def serving_counters(log: DataFrame, lifetime_seconds: int = LIFETIME_SECONDS) -
 
 
 def latency_percentiles(log: DataFrame) -> DataFrame:
-    """Exact percentiles, interpolated linearly. A day's distinct times are ranked across tasks, never held in one."""
-    timed = distinct_calls(log.where(is_timed()), _day(), F.col("processing_time_ms").alias("ms"))
-    slices = Slices.of(timed.groupBy("day", "ms").agg(F.count("*").alias("ties")), ["day"], ["ms"])
-    totals = slices.rows.groupBy("day").agg(F.sum("ties").alias("calls"))
-    ranked = lookup(slices.with_running(up_to=running_sum(F.col("ties"))).rows, totals, ["day"], "inner")
-
-    def percentile(q: float) -> Column:
-        position = q * (F.col("calls") - 1)
-        below, above = (F.min(F.when(F.col("up_to") > at, F.col("ms"))) for at in (F.floor(position), F.ceil(position)))
+    """Exact percentiles per day, interpolated linearly.
+
+    A histogram tells which few buckets hold the wanted ranks, and only the times in those are ranked. Buckets are
+    one percent wide, so a day has a bounded number of them whatever its traffic.
+    """
+    ms, up_to = F.col("processing_time_ms"), F.col("up_to")
+    timed = log.where(is_timed()).select("prediction_id", _day(), F.floor(100 * F.log1p(ms)).alias("bucket"), ms)
+    positions = {name: q * (F.col("calls") - 1) for name, q in PERCENTILES.items()}
+    ranks = F.array(*(nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)))
+
+    of_day = Window.partitionBy("day")
+    wanted_buckets = (
+        timed.distinct()
+        .groupBy("day", "bucket")
+        .count()
+        .withColumns({"calls": F.sum("count").over(of_day), "up_to": F.sum("count").over(of_day.orderBy("bucket"))})
+        .withColumn("faster", up_to - F.col("count"))
+        .where(F.exists(ranks, lambda rank: (F.col("faster") <= rank) & (rank < up_to)))
+        .select("day", "bucket", "calls", "faster")
+    )
+    candidates = lookup(timed, broadcast_if_small(wanted_buckets), ["day", "bucket"], "inner").distinct()
+    ties = candidates.groupBy(*wanted_buckets.columns, ms).count()
+    ranked = with_running(ties, ["day", "bucket"], [ms], up_to=running_sum(F.col("count")))
+
+    def percentile(position: Column) -> Column:
+        below, above = (F.min(F.when(F.col("faster") + up_to > nearest(position), ms)) for nearest in (F.floor, F.ceil))
         return below + (above - below) * (position - F.floor(position))
 
-    return ranked.groupBy("day", "calls").agg(*(percentile(q).alias(name) for name, q in PERCENTILES.items()))
+    return ranked.groupBy("day", "calls").agg(*(percentile(at).alias(name) for name, at in positions.items()))
 
 
 def estimated_latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

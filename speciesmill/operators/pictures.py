@@ -18,7 +18,7 @@ from speciesmill.arrow import to_lists, to_vectors
 from speciesmill.functions.draws import SEED, Augmentation
 from speciesmill.imaging.codec import UnreadablePicture, decode_rgb, encode_png
 from speciesmill.imaging.network import Network
-from speciesmill.imaging.pixels import augment
+from speciesmill.imaging.pixels import augment, stack_size
 from speciesmill.session import map_batches
 
 # How many rows are decoded before their results are sent on; it bounds a task's memory.
@@ -151,14 +151,14 @@ def augmented_variants(images: DataFrame, augmentation: Augmentation, variants:
     )
 
 
-def _render(pictures: list[np.ndarray], draws: Mapping[str, np.ndarray], pixels_at_once: int = 1 << 20) -> list[bytes]:
+def _render(pictures: list[np.ndarray], draws: Mapping[str, np.ndarray]) -> list[bytes]:
     """Augment and encode, taking small pictures of equal shape as one stack."""
     by_shape = defaultdict(list)
     for number, picture in enumerate(pictures):
         by_shape[picture.shape].append(number)
     files = {}
     for (height, width, _), numbers in by_shape.items():
-        step = max(1, pixels_at_once // (height * width))
+        step = stack_size(height, width)
         for start in range(0, len(numbers), step):
             chosen = numbers[start : start + step]
             own_draws = {name: values[chosen] for name, values in draws.items()}

@@ -203,7 +203,7 @@ def model_summaries(versions: DataFrame) -> DataFrame:
 
 
 def version_notes(events: DataFrame) -> DataFrame:
-    """The current `tags`, sorted by key, and the `description` of each existing version. A null value removes a tag."""
+    """Each existing version's `run_id`, `tags` sorted by key, and `description`. A null value removes a tag."""
     tag_key, text = F.col("tag_key"), F.col("last.text_value")
     last_notes = (
         events.where((_is("set_tag") & tag_key.isNotNull()) | _is("describe"))
@@ -216,7 +216,7 @@ def version_notes(events: DataFrame) -> DataFrame:
     tag = F.when(in_life & tag_key.isNotNull(), F.struct(tag_key, text.alias("tag_value")))
     return (
         lookup(last_notes, alive, VERSION, "right")
-        .groupBy(*VERSION)
+        .groupBy(*VERSION, "run_id")
         .agg(
             F.sort_array(F.collect_list(tag)).alias("tags"),
             F.max(F.when(in_life & tag_key.isNull(), text)).alias("description"),

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speciesmill.functions.clock import utc_day
 from speciesmill.operators.joins import lookup
-from speciesmill.operators.registry import ARCHIVED, PRODUCTION, STAGING, UNSTAGED, VERSION, registrations
-from speciesmill.operators.runs import FINAL_ACCURACY, last_values
+from speciesmill.operators.registry import (
+    ARCHIVED,
+    PRODUCTION,
+    STAGING,
+    UNSTAGED,
+    VERSION,
+    registrations,
+    version_notes,
+)
+from speciesmill.operators.runs import FINAL_ACCURACY, last_values, param
 
 STAGING_BAR = 0.75
 
@@ -76,3 +85,25 @@ def rollbacks(versions: DataFrame, to_version: int | None = None) -> DataFrame:
             F.when(target.isNull(), 0).otherwise(F.count_if(serving & ~eligible)).alias("archived_versions"),
         )
     )
+
+
+def missing_tags(events: DataFrame, runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The `tag_key` and `tag_value` of each standard tag that an existing version lacks and its run can supply."""
+
+    def accuracy(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.format_string("%.4f", name))
+
+    standard = {
+        "val_accuracy": accuracy(FINAL_ACCURACY),
+        "test_accuracy": accuracy("test_accuracy"),
+        "base_model": param("base_model"),
+        "training_date": utc_day(F.timestamp_millis("start_ms")).cast("string"),
+    }
+    offered = F.create_map(*(part for key, value in standard.items() for part in (F.lit(key), value)))
+    sources = runs.join(last_values(metrics, FINAL_ACCURACY, "test_accuracy"), "run_id", "left")
+    return (
+        lookup(version_notes(events), sources.select("run_id", offered.alias("offered")), ["run_id"], "inner")
+        .select(*VERSION, "tags", F.explode("offered").alias("tag_key", "tag_value"))
+        .where(F.col("tag_value").isNotNull() & ~F.array_contains("tags.tag_key", F.col("tag_key")))
+        .drop("tags")
+    )

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speciesmill.functions.clock import DAY, MINUTE, iso_text, plus_seconds, seconds_between, start_of
+from speciesmill.functions.clock import DAY, MINUTE, iso_text, plus_seconds, seconds_between, start_of, utc_day
 from speciesmill.functions.documents import as_text, as_texts, parse_document
 from speciesmill.functions.numbers import floor_div
 from speciesmill.imaging.network import Network
 from speciesmill.operators.joins import lookup
-from speciesmill.operators.ordered import running_min, running_sum, with_running
+from speciesmill.operators.ordered import running_max, running_min, running_sum, with_running
 from speciesmill.operators.pictures import with_problem
 from speciesmill.operators.scoring import with_predictions
 from speciesmill.sources.schemas import REQUEST_BODY
@@ -23,6 +23,7 @@ MESSAGE = ["msg_partition", "msg_offset"]
 FETCH_TIMEOUT_MS = 10_000
 SECONDS_PER_IMAGE = 2
 CHUNK_SIZE = 32
+STATUSES = ("queued", "processing", "completed")
 STATUS_LIFETIME_SECONDS = DAY
 
 
@@ -211,3 +212,27 @@ def turnaround(time_line: DataFrame, within_seconds: int = STATUS_LIFETIME_SECON
         .withColumn("on_time", F.col("turnaround_seconds") <= F.col("estimated_seconds"))
         .select(*MESSAGE, "request_id", "estimated_seconds", "completed_at", "turnaround_seconds", "on_time")
     )
+
+
+def worker_throughput(events: DataFrame) -> DataFrame:
+    """Per day and worker: requests started and completed, the wait before a start and the time to a completion.
+
+    Each is measured from the request's latest earlier step, so a request that is worked on twice counts twice.
+    """
+    status, at = F.col("status"), F.col("event_at")
+    steps = events.where(status.isin(*STATUSES)).distinct()
+    in_order = [at, F.array_position(F.lit(list(STATUSES)), status), "event_id"]
+    latest = {f"{step}_at": running_max(F.when(status == step, at)) for step in ("queued", "processing")}
+    working = F.when(status == "completed", seconds_between("processing_at", at))
+    return (
+        with_running(steps, ["request_id"], in_order, **latest)
+        .where(status != "queued")
+        .groupBy(utc_day(at).alias("day"), "worker")
+        .agg(
+            F.count_if(status == "processing").alias("started"),
+            F.count_if(status == "completed").alias("completed"),
+            F.avg(F.when(status == "processing", seconds_between("queued_at", at))).alias("mean_wait_seconds"),
+            F.avg(working).alias("mean_processing_seconds"),
+            F.max(working).alias("max_processing_seconds"),
+        )
+    )

@@ -141,6 +141,23 @@ def merge_export(documents: DataFrame, stored: DataFrame | None = None) -> DataF
 
     `stored` is the result of an earlier merge; its values count as newer than the environment's own.
     """
+    action = F.when(F.col("new").isNull(), "Kept").when(F.col("old").isNull(), "Created").otherwise("Updated")
+    return (
+        _old_and_new(documents, stored)
+        .select("environment_id", "name", F.coalesce("new", "old").alias("value"), action.alias("action"))
+        .dropna(subset="value")
+    )
+
+
+def compare_export(documents: DataFrame) -> DataFrame:
+    """For each exported name, whether the environment's variable is in_sync, stale or missing. No value is shown."""
+    old, new = F.col("old"), F.col("new")
+    state = F.when(old.isNull(), "missing").when(old == new, "in_sync").otherwise("stale")
+    return _old_and_new(documents).where(new.isNotNull()).select("environment_id", "name", state.alias("state"))
+
+
+def _old_and_new(documents: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per environment and name: the variable's `old` value and the export's `new` one, the last of each."""
 
     def offer(name: Column, value: Column, position: Column, exported: bool) -> Column:
         named = {"name": name, "value": value, "position": position, "exported": F.lit(exported)}
@@ -160,10 +177,7 @@ def merge_export(documents: DataFrame, stored: DataFrame | None = None) -> DataF
     if stored is not None:
         after_all = F.lit(2**31 - 1)
         offers = offers.unionByName(stored.withColumns({"position": after_all, "exported": F.lit(False)}))
-    last = offers.groupBy("environment_id", "name").agg(
+    return offers.groupBy("environment_id", "name").agg(
         F.max_by("value", F.when(~exported, F.col("position"))).alias("old"),
         F.max_by("value", F.when(exported, F.col("position"))).alias("new"),
     )
-    action = F.when(F.col("new").isNull(), "Kept").when(F.col("old").isNull(), "Created").otherwise("Updated")
-    merged = last.select("environment_id", "name", F.coalesce("new", "old").alias("value"), action.alias("action"))
-    return merged.dropna(subset="value")

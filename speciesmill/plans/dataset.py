@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,9 @@ def dataset_upload(
         lambda: out.save("bucket_objects", delivery.with_manifest(merged, manifest)),
         lambda: out.save_json("manifest", manifest.select("document")),
     )
-    out.save("upload_check", delivery.compare_counts(written, delivered))
+    check = out.save("upload_check", delivery.compare_counts(written, delivered))
+    for split in check.where(~F.col("counts_match")).select("split", "source_files", "target_files").collect():
+        logging.getLogger(__name__).warning("Split %s: %d files were delivered, but the store has %d.", *split)
     return delivery.upload_actions(store, delivered)
 
 
@@ -72,18 +76,34 @@ def split_reconciliation(
     return delivery.reconcile(store, _delivered(store, delivery_prefix, delivery_folder))
 
 
-def image_folder_scan(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Export the dataset as a tree of split and class folders, for tools that want files, and read the tree back.
+def _exported_tree(objects: DataFrame, out: Output) -> DataFrame:
+    """Write the dataset's files as a tree, check that a listing has them all, and return a scan of it."""
+    filled = dataset.files_under(objects, dataset.IMAGES_PREFIX).where(F.length("content") > 0)
+    written = 0
+
+    def export(path: str) -> None:
+        nonlocal written
+        written = write_folder(spread(filled.select("relative_path", "content")), path)
+
+    folder = out.snapshot("processed_images", export)
+    tree = scan_folder(out.spark, folder, escaped=True)
+    if tree.count() != written:
+        raise JobError(f"{folder} does not list the {written} files that were written to it.")
+    return tree
+
+
+def image_folder_scan(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Read a nested folder tree of files into a table of paths, lengths and digests.
 
-    The tree is listed before it is read, and the job fails unless the listing has every file that was written.
+    Without a `folder`, the store's dataset is first exported as a tree of split and class folders, for tools that
+    want files, and the result describes that export.
     """
-    objects = dataset.files_under(read_table(spark, tables, "bucket_objects"), dataset.IMAGES_PREFIX)
-    filled = spread(objects.where(F.length("content") > 0).select("relative_path", "content"))
-    written = []
-    folder = Output(spark, output).snapshot("processed_images", lambda path: written.append(write_folder(filled, path)))
-    tree = scan_folder(spark, folder, escaped=True)
-    if [tree.count()] != written:
-        raise JobError(f"{folder} does not list the {written[0]} files that were written to it.")
+    if folder:
+        tree = scan_folder(spark, folder)
+    else:
+        tree = _exported_tree(read_table(spark, tables, "bucket_objects"), Output(spark, output))
     return tree.select(
         "relative_path",
         F.length("content").cast("bigint").alias("content_bytes"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from speciesmill.operators import settings
 from speciesmill.session import cached, checkpoint, side_by_side
-from speciesmill.sources.catalog import Tables, read_table
+from speciesmill.sources.catalog import Tables, read_table, spread
 from speciesmill.sources.sinks import Output
 
 
 def _assessed(spark: SparkSession, tables: Tables) -> DataFrame:
-    return settings.assess(read_table(spark, tables, "environments"))
+    return settings.assess(spread(read_table(spark, tables, "environments")))
 
 
 def config_import(
@@ -30,7 +30,7 @@ def config_import(
         secrets = read_table(spark, exports, "environments").drop("variables_json")
         environments = environments.drop("secret_json").join(secrets, "environment_id", "full")
     stored = out.latest("variables", "environment_id bigint, name string, value string")
-    with cached(settings.read_documents(environments)) as documents:
+    with cached(settings.read_documents(spread(environments))) as documents:
         variables, broken = side_by_side(
             spark,
             lambda: out.save("variables", settings.merge_export(documents, stored)),
@@ -43,6 +43,11 @@ def config_import(
     return variables
 
 
+def config_sync_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Check, without revealing a value, whether each environment's variables equal its secret store's entries."""
+    return settings.compare_export(settings.read_documents(spread(read_table(spark, tables, "environments"))))
+
+
 def environment_validation(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Decide whether each environment allows a training run; write all `findings` and the `valid_settings`."""
     out = Output(spark, output)

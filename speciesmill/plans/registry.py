@@ -13,9 +13,12 @@ from speciesmill.errors import RegistryError
 from speciesmill.operators import registry, releases, reports
 from speciesmill.operators.registry import ARCHIVED, PRODUCTION, STAGING, VERSION
 from speciesmill.operators.runs import latest_runs, succeeded
+from speciesmill.operators.scoring import evaluate_models
 from speciesmill.session import checkpoint
-from speciesmill.sources.catalog import Tables, read_table
-from speciesmill.sources.registry_log import RegistryLog, confirm_alone_in_production, event, transition
+from speciesmill.sources.catalog import Tables, folders, read_table
+from speciesmill.sources.models import CLASSIFIER, load_classifiers, loadable_versions
+from speciesmill.sources.pictures import stored_images
+from speciesmill.sources.registry_log import RegistryLog, confirm_alone_in_production, event, one_version, transition
 from speciesmill.sources.sinks import Output
 
 
@@ -35,7 +38,7 @@ def latest_versions(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def version_tags(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give the current tags and description of every existing version."""
-    return registry.version_notes(_events(spark, tables))
+    return registry.version_notes(_events(spark, tables)).drop("run_id")
 
 
 def version_lineage(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -132,3 +135,74 @@ def production_rollback(
     log.record(restored, transition(PRODUCTION, archive_existing=True))
     confirm_alone_in_production(log.versions(model_name), restored)
     return rollbacks
+
+
+def staging_challenge(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, model_name: str = CLASSIFIER, margin: float = 0.0
+) -> DataFrame:
+    """Test the staged model against the served one, and promote it if its test accuracy is higher by over the margin.
+
+    Returns both evaluations, with each version's `stage` before and its `new_stage`.
+    """
+    out = Output(spark, output)
+    log = RegistryLog(out, tables)
+    current = [out.location, *folders(tables)]
+    by_stage = loadable_versions(spark, current, model_name)
+    served, staged = by_stage[PRODUCTION], by_stage.get(STAGING, by_stage[PRODUCTION])
+    models = load_classifiers(spark, current, model_name, [served, staged])
+    results = checkpoint(evaluate_models(stored_images(spark, tables, "class_name", split="test"), models))
+
+    accuracy = dict(results.select("model_version", "accuracy").collect())
+    is_served = F.col("model_version") == served
+    stage = new_stage = F.when(is_served, PRODUCTION).otherwise(STAGING)
+    if len(accuracy) == 2 and accuracy[staged] > accuracy[served] + margin:
+        winner = one_version(spark, model_name, staged)
+        log.record(winner, transition(PRODUCTION, archive_existing=True))
+        confirm_alone_in_production(log.versions(model_name), winner)
+        new_stage = F.when(is_served, ARCHIVED).otherwise(PRODUCTION)
+    return results.withColumns({"stage": stage, "new_stage": new_stage})
+
+
+def version_tag_backfill(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Give every version the accuracy, backbone and date tags that it lacks, from its run. No tag is overwritten."""
+    log = RegistryLog(Output(spark, output), tables)
+    runs, metrics = read_table(spark, tables, "training_runs"), read_table(spark, tables, "run_metrics")
+    added = checkpoint(releases.missing_tags(log.events, runs, metrics))
+    log.record(added, event("set_tag", tag_key=F.col("tag_key"), text_value=F.col("tag_value")))
+    return added
+
+
+def edit_version(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    model_name: str,
+    version: int,
+    stage: str | None = None,
+    archive_existing: bool = False,
+    tags: tuple[str, ...] = (),
+    description: str | None = None,
+    delete: bool = False,
+) -> DataFrame:
+    """Move, tag, describe or delete one version by hand, and return its model's versions afterwards.
+
+    A tag is given as KEY=VALUE; KEY alone removes it.
+    """
+    if stage not in (None, *registry.STAGES):
+        raise RegistryError(f"{stage} is none of the stages {', '.join(registry.STAGES)}.")
+    log = RegistryLog(Output(spark, output), tables)
+    if log.versions(model_name).where(F.col("model_version") == version).isEmpty():
+        raise RegistryError(f"{model_name} has no version {version}.")
+
+    parts = (tag.partition("=") for tag in tags)
+    events = [event("set_tag", tag_key=key, text_value=value if equals else None) for key, equals, value in parts]
+    if description is not None:
+        events.append(event("describe", text_value=description))
+    if stage is not None:
+        events.append(transition(stage, archive_existing))
+    if delete:
+        events.append(event("delete"))
+    if events:
+        log.record(one_version(spark, model_name, version), *events)
+    return log.versions(model_name).select(*VERSION, "run_id", "stage")

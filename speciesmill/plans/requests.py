@@ -51,3 +51,8 @@ def request_chunks(spark: SparkSession, tables: Tables, *, chunk_size: int = req
 def request_backlog(spark: SparkSession, tables: Tables) -> DataFrame:
     """Track minute by minute how many requests are still open: the signal for adding workers."""
     return requests.backlog(read_table(spark, tables, "status_events"))
+
+
+def worker_throughput(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Show per day how many requests each worker took on and finished, their wait and their working time."""
+    return requests.worker_throughput(read_table(spark, tables, "status_events"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from speciesmill.functions.draws import SEED
 from speciesmill.operators import scoring
 from speciesmill.operators.cache import LIFETIME_SECONDS
+from speciesmill.operators.evaluation import report_by_name
 from speciesmill.operators.pictures import readable, unreadable
 from speciesmill.operators.registry import PRODUCTION, STAGING
 from speciesmill.session import cached, checkpoint
@@ -99,6 +100,13 @@ def evaluate_model_versions(
     return results
 
 
+def served_class_report(spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER) -> DataFrame:
+    """Give the served model's precision, recall and F1 for each species on the test split."""
+    images = stored_images(spark, tables, "class_name", split="test")
+    predictions = readable(scoring.with_predictions(images, load_served_model(spark, tables, model_name)))
+    return report_by_name(predictions, "model_version", "species_name")
+
+
 def version_agreement(
     spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER, versions: list[int] | None = None
 ) -> DataFrame:

@@ -1,15 +1,4 @@
--- uses: variables
-WITH exports AS (
-  SELECT environment_id, json_extract(CASE WHEN json_valid(secret_json) THEN secret_json END, '$.entries[*]') AS entries
-  FROM environments
-),
-entries AS (
-  SELECT environment_id, json_extract_string(entry, '$.key') AS name,
-    arg_max(json_extract_string(entry, '$.text_value'), place) AS exported
-  FROM (SELECT environment_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM exports)
-  WHERE json_extract_string(entry, '$.key') <> '' AND json_extract_string(entry, '$.text_value') <> ''
-  GROUP BY ALL
-)
-SELECT environment_id, name, coalesce(exported, text) AS value,
-  CASE WHEN exported IS NULL THEN 'Kept' WHEN text IS NULL THEN 'Created' ELSE 'Updated' END AS action
-FROM variables FULL JOIN entries USING (environment_id, name)
+-- uses: variables, exported
+SELECT environment_id, name, coalesce(secret, text) AS value,
+  CASE WHEN secret IS NULL THEN 'Kept' WHEN text IS NULL THEN 'Created' ELSE 'Updated' END AS action
+FROM variables FULL JOIN exported USING (environment_id, name)

@@ -1,2 +1,2 @@
 -- The status events, each once, their times in UTC.
-SELECT DISTINCT event_id, request_id, status, timezone('UTC', event_at) AS event_at FROM status_events
+SELECT DISTINCT event_id, request_id, status, worker, timezone('UTC', event_at) AS event_at FROM status_events

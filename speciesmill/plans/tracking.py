@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speciesmill.operators import reports, runs, schedules, settings, sweeps
 from speciesmill.operators.registry import current_versions
-from speciesmill.sources.catalog import Tables, read_table
+from speciesmill.sources.catalog import Tables, read_table, spread
 from speciesmill.sources.sinks import Output
 
 
@@ -85,6 +85,6 @@ def verify_latest_runs(spark: SparkSession, tables: Tables, output: str | None =
 
 def training_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Report on every successful run of a valid environment, with a recommendation; write `training_reports`."""
-    valid = settings.passing_settings(settings.assess(read_table(spark, tables, "environments")))
+    valid = settings.passing_settings(settings.assess(spread(read_table(spark, tables, "environments"))))
     written = reports.training_reports(_runs(spark, tables), _metrics(spark, tables), _versions(spark, tables), valid)
     return Output(spark, output).save("training_reports", written)

@@ -211,17 +211,18 @@ def fit_softmax_head(
     experiment: str = "softmax-head",
     backbone: str = "small",
     penalty: float = 0.005,
-    max_iterations: int = 500,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Fit the classifier layer to convergence on the train split's frozen features, and return its weights per class.
 
-    The objective is the mean cross-entropy plus `penalty` times the sum of the squared weights.
+    The objective is the mean cross-entropy plus `penalty` times the sum of the squared weights. The solver stops
+    when its recent iterations together gain less than the share `tolerance` of the first objective.
     """
     columns = "class_name string, images bigint, weights array<double>, bias double, objective double"
     tracker = Tracker(Output(spark, output))
     frozen = load_backbone(spark, tables, backbone)
     images = read_images(spark, tables, "train")
-    run = Run(identity(images, "softmax", experiment, backbone, penalty, max_iterations), experiment, "softmax")
+    run = Run(identity(images, "softmax", experiment, backbone, penalty, tolerance), experiment, "softmax")
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", F.lit(TRAINING)))
     try:
         examples = steps.prepare(tracker, run.run_id, dataset, [frozen])
@@ -230,8 +231,8 @@ def fit_softmax_head(
 
     with tracker.attempt(run):
         steps.describe_data(run, examples, frozen)
-        run.params.update(optimizer="L-BFGS", penalty=penalty, max_iterations=max_iterations)
-        layer, objectives = mllib.fit_softmax(examples, frozen, penalty, max_iterations)
+        run.params.update(optimizer="L-BFGS", penalty=penalty, tolerance=tolerance)
+        layer, objectives = mllib.fit_softmax(examples, frozen, penalty, tolerance)
         for iteration, objective in enumerate(objectives):
             run.measure({"objective": objective}, iteration)
         tracker.save_model(run, frozen.with_head([layer], examples.classes))

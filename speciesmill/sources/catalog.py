@@ -24,15 +24,18 @@ Tables = str | Sequence[str]
 SNAPSHOT = "snapshot"
 
 
+def folders(tables: Tables) -> list[str]:
+    return [str(folder).rstrip("/") for folder in (tables if isinstance(tables, (list, tuple)) else [tables])]
+
+
 def table_path(spark: SparkSession, tables: Tables, name: str) -> str:
     """Where the table's rows lie; of a table kept in snapshots, the latest."""
-    folders = tables if isinstance(tables, (list, tuple)) else [tables]
-    for folder in folders:
-        path = f"{str(folder).rstrip('/')}/{name}.parquet"
+    for folder in folders(tables):
+        path = f"{folder}/{name}.parquet"
         if files.exists(spark, path):
             snapshots = files.numbers_in(spark, path, SNAPSHOT)
             return f"{path}/{SNAPSHOT}={snapshots[-1]}" if snapshots else path
-    raise JobError(f"There is no table {name} in {', '.join(map(str, folders))}.")
+    raise JobError(f"There is no table {name} in {', '.join(folders(tables))}.")
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speciesmill.errors import RegistryError
 from speciesmill.operators.ordered import row_position, with_running
 from speciesmill.operators.registry import VERSION, current_versions
 from speciesmill.operators.releases import in_production
-from speciesmill.sources.catalog import Tables
+from speciesmill.sources.catalog import Tables, small_frame
 from speciesmill.sources.sinks import Output
 
 _DETAILS = {
@@ -31,6 +31,11 @@ def transition(stage: str, archive_existing: bool = False) -> Column:
     return event("transition", stage=stage, archive_existing=archive_existing)
 
 
+def one_version(spark: SparkSession, model_name: str, version: int) -> DataFrame:
+    row = {"model_name": model_name, "model_version": version}
+    return small_frame(spark, [row], "model_name string, model_version bigint")
+
+
 class RegistryLog:
     """The log in an output folder, which starts as a copy of the one in the tables.
 

@@ -133,14 +133,14 @@ class Output:
     def journal(self, name: str, schema: StructType | str) -> Journal:
         return Journal(self.spark, f"{self.location}/{name}.parquet", schema)
 
-    def continued(self, tables: Tables, name: str) -> Journal:
-        """An input table as a journal here. The first use copies its rows as entry 0; the input is never changed."""
+    def continued(self, tables: Tables, name: str, keep: Column | str = "true") -> Journal:
+        """An input table as a journal here. The first use copies the rows to keep as entry 0; the input stays as is."""
         journal = self.journal(name, TABLES[name])
         if not journal.has(0):
             source = table_path(self.spark, tables, name)
             if files.qualified(self.spark, source).startswith(files.qualified(self.spark, journal.path)):
                 raise JobError(f"{source} cannot be appended to; choose an output folder other than the tables folder.")
-            journal.append(read_parquet(self.spark, TABLES[name], source), 0)
+            journal.append(read_parquet(self.spark, TABLES[name], source).where(keep), 0)
         return journal
 
     def keyed(

@@ -9,6 +9,7 @@ from speciesmill.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, plus_sec
 from speciesmill.functions.numbers import floor_div
 from speciesmill.operators import cache, monitoring
 from speciesmill.operators.calls import uses_cache
+from speciesmill.session import checkpoint
 from speciesmill.sources.catalog import Tables, read_table
 from speciesmill.sources.sinks import Output
 from speciesmill.streaming.runner import OnBatch, Pace, file_stream, once_each, run_stream, running, table_stream
@@ -80,10 +81,12 @@ def cache_stream(
         entries.append(written.where(plus_seconds("written_at", cache_seconds) > now), batch_id)
 
     if live:
-        calls = _cache_calls(table_stream(spark, tables, "prediction_log", pace))
-        run_stream(once_each(calls, ["prediction_id"], "predicted_at", pace), out, "cache", pace, serve)
+        calls = once_each(
+            _cache_calls(table_stream(spark, tables, "prediction_log", pace)), ["prediction_id"], "predicted_at", pace
+        )
+        run_stream(calls, out, "cache", pace, lambda batch, batch_id: serve(checkpoint(batch), batch_id))
     else:
-        _replay(_cache_calls(read_table(spark, tables, "prediction_log")), replay_days, out, pace, serve)
+        _replay(_cache_calls(read_table(spark, tables, "prediction_log")), replay_days, out, serve)
     hit = F.col("hit")
     return (
         outcomes.read()
@@ -96,17 +99,25 @@ def _cache_calls(log: DataFrame) -> DataFrame:
     return log.where(uses_cache()).select("image_hash", "prediction_id", "predicted_at")
 
 
-def _replay(calls: DataFrame, days: int, out: Output, pace: Pace, on_batch: OnBatch) -> None:
-    """Stream stored calls in order of time, by putting one span of days after another into an inbox."""
+def _replay(calls: DataFrame, days: int, out: Output, on_batch: OnBatch) -> None:
+    """Stream stored calls in order of time, by putting one span of days after another into an inbox.
+
+    The rows of one call share a span, and calls that an earlier run has fed in are left out.
+    """
+    inbox = out.journal("replayed_calls", CALLS)
+    first_entry = inbox.next_entry()
+    if first_entry:
+        calls = calls.join(inbox.read(), ["prediction_id", "predicted_at"], "left_anti")
     span = days * DAY * MICROS_PER_SECOND
     first_monday = 4 * DAY * MICROS_PER_SECOND
-    portions = calls.groupBy(floor_div(F.unix_micros("predicted_at") - first_monday, span)).count().collect()
-    inbox = out.journal("replayed_calls", CALLS)
-    stream = once_each(file_stream(out.spark, inbox.path, CALLS), ["prediction_id"], "predicted_at", pace)
-    with running(stream, out, "cache", on_batch, processingTime="0 seconds") as query:
-        for number, size in sorted(portions):
+    spans = calls.select(floor_div(F.unix_micros("predicted_at") - first_monday, span)).distinct().collect()
+
+    with running(
+        file_stream(out.spark, inbox.path, CALLS), out, "cache", on_batch, processingTime="0 seconds"
+    ) as query:
+        query.processAllAvailable()
+        for entry, (number,) in enumerate(sorted(spans), first_entry):
             start = first_monday + number * span
             bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            # With its size in the name, a portion that has grown since an earlier run is fed in again.
-            inbox.append(calls.where(F.col("predicted_at").between(*bounds)), f"{number}-{size}")
+            inbox.append(calls.where(F.col("predicted_at").between(*bounds)), entry)
             query.processAllAvailable()

@@ -85,7 +85,7 @@ class Examples:
         return chosen.repartition(self.shard_count(subset), "object_key")
 
     def verdicts(self, backbone: Network, model: Network) -> DataFrame:
-        """Every row's key, class and subset, with the `predicted_class` and `confidence` of a model on this backbone."""
+        """Each row's key, class and subset, with the `predicted_class` and `confidence` of a model on the backbone."""
         classify, classes = _head_of(backbone, model), self.classes
         labels = ["object_key", "class_name", "subset"]
 
@@ -102,6 +102,8 @@ class Examples:
 
     def scores(self, models: Sequence[tuple[Network, Network]]) -> list[dict[str, Score]]:
         """For each (backbone, model on it), its score on every subset. One pass serves all models."""
+        if not models:
+            return []
         classifiers, classes = [_head_of(*pair) for pair in models], self.classes
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

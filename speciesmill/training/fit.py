@@ -24,7 +24,7 @@ from speciesmill.errors import JobError
 from speciesmill.functions.draws import SEED, Augmentation
 from speciesmill.functions.numbers import floor_div
 from speciesmill.imaging.network import Network, forward
-from speciesmill.imaging.pixels import augment, scale
+from speciesmill.imaging.pixels import augment, scale, stack_size
 from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDATION, epoch_ticket
 from speciesmill.operators.schedules import LEARNING_RATE, PlateauRule, Schedule
 from speciesmill.session import cached, map_batches
@@ -177,7 +177,7 @@ class _Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = TaskContext.get().partitionId()
             with np.errstate(all="ignore"):
-                vectors = of_shard((_labelled(batch, *shared.value) for batch in batches), shard)
+                vectors = of_shard(_labelled(batches, *shared.value), shard)
             for place, vector in enumerate(vectors):
                 yield pa.record_batch({"place": [place], "shard": [shard], "vector": to_lists(vector.reshape(1, -1))})
 
@@ -207,15 +207,24 @@ def _sum_in_order(group: pa.Table) -> np.ndarray:
     return sum(vector.values.to_numpy() for vector in group.sort_by("shard")["vector"])
 
 
-def _labelled(batch: pa.RecordBatch, classes: Sequence[str], backbones: dict[str, Network]) -> tuple[dict, np.ndarray]:
-    labels = class_numbers(batch, classes)
-    if "draws" not in batch.schema.names:
-        return {uri: to_matrix(batch[features_of(net)], net.width) for uri, net in backbones.items()}, labels
-    features = {}
-    for uri, net in backbones.items():
-        pictures = augment(to_pictures(batch[pixels_of(net)], net.image_size), to_vectors(batch["draws"]))
-        features[uri] = forward(net.layers, scale(pictures, net.scaling))
-    return features, labels
+def _labelled(batches: Iterator[pa.RecordBatch], classes: Sequence[str], backbones: dict[str, Network]) -> Labelled:
+    for batch in batches:
+        read = _augmented_features if "draws" in batch.schema.names else _stored_features
+        yield {uri: read(batch, backbone) for uri, backbone in backbones.items()}, class_numbers(batch, classes)
+
+
+def _stored_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
+    return to_matrix(batch[features_of(backbone)], backbone.width)
+
+
+def _augmented_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
+    features, size = np.empty((len(batch), backbone.width)), backbone.image_size
+    step = stack_size(size, size)
+    for start in range(0, len(batch), step):
+        piece = batch.slice(start, step)
+        pictures = augment(to_pictures(piece[pixels_of(backbone)], size), to_vectors(piece["draws"]))
+        features[start : start + step] = forward(backbone.layers, scale(pictures, backbone.scaling))
+    return features
 
 
 def _start(training: _Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitted]:

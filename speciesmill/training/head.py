@@ -45,7 +45,7 @@ class Head:
         """Random hidden layers; without any, a softened linear discriminant, which is a fair classifier already."""
         parameters = np.zeros(self.parameter_count)
         *hidden, (last_weights, last_bias) = self.split(parameters)
-        random = np.random.default_rng(seed)
+        random = np.random.default_rng(abs(seed))
         for weights, _ in hidden:
             weights[:] = random.normal(0.0, np.sqrt(2 / len(weights)), weights.shape)
         if not hidden:

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from speciesmill.errors import JobError
 from speciesmill.functions.scores import texts
 from speciesmill.imaging.network import Layer, Network
-from speciesmill.operators.evaluation import report_from_cells
+from speciesmill.operators.evaluation import report_by_name
 from speciesmill.operators.sampling import TEST, TRAINING
+from speciesmill.session import checkpoint
 from speciesmill.training.examples import Examples, features_of
 from speciesmill.training.steps import Dataset, describe_data, prepare
 from speciesmill.training.tracking import Run, Tracker
 
+MAX_ITERATIONS = 1000
+
+# Thresholds tried per feature. What a forest shuffles is its split histograms, which grow with this number.
+FOREST_BINS = 16
+
 
 def _vector(backbone: Network) -> Column:
     return array_to_vector(F.col(features_of(backbone))).alias("features")
@@ -26,21 +32,19 @@ def _training_points(examples: Examples, backbone: Network) -> DataFrame:
     """The training subset in an order that depends on the keys alone, which makes a seeded fit repeatable."""
     label = (F.array_position(texts(examples.classes), F.col("class_name")) - 1).cast("double")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.classes))}}
-    return (
+    return checkpoint(
         examples.sharded(TRAINING, features_of(backbone))
         .sortWithinPartitions("object_key")
         .select(_vector(backbone), label.alias("label", metadata=nominal))
     )
 
 
-def fit_softmax(
-    examples: Examples, backbone: Network, penalty: float, max_iterations: int
-) -> tuple[Layer, list[float]]:
+def fit_softmax(examples: Examples, backbone: Network, penalty: float, tolerance: float) -> tuple[Layer, list[float]]:
     """Minimise mean cross-entropy plus `penalty` times the squared weights; also return each iteration's objective."""
     if len(examples.classes) == 1:
         return Layer(np.zeros((1, backbone.width)), np.zeros(1), "softmax"), [0.0]
     solver = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, maxIter=max_iterations
+        family="multinomial", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
     )
     model = solver.fit(_training_points(examples, backbone))
     layer = Layer(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), "softmax")
@@ -54,9 +58,8 @@ def prove_forest(
     examples = prepare(tracker, run.run_id, dataset, [backbone])
     describe_data(run, examples, backbone)
     run.params.update(model_type="RandomForest", trees=trees, max_depth=depth, seed=seed)
-    trained = (
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_training_points(examples, backbone))
-    )
+    grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, seed=seed)
+    trained = grower.fit(_training_points(examples, backbone))
 
     importances = trained.featureImportances.toArray().tolist()
     tracker.save_json(run.run_id, "feature_importances", {f"feature_{n}": value for n, value in enumerate(importances)})
@@ -72,8 +75,7 @@ def prove_forest(
     for changed in verdicts.where(F.col("before_saving") != F.col("predicted_class")).take(1):
         raise JobError(f"The forest predicts differently for {changed.object_key} after being saved and loaded.")
 
-    cells = verdicts.where(F.col("subset") == TEST).groupBy("subset", "class_name", "predicted_class").count()
-    report = report_from_cells(cells.toDF("run_id", "label", "predicted", "samples"))
+    report = report_by_name(verdicts.where(F.col("subset") == TEST), "subset", "predicted_class")
     totals = report.agg(
         (F.sum("correct") / F.sum("support")).alias("accuracy"),
         F.max("weighted_f1").alias("weighted_f1"),

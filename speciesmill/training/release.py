@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from speciesmill.errors import RegistryError
 from speciesmill.imaging.network import Network
 from speciesmill.operators.registry import PRODUCTION, UNSTAGED, registrations
-from speciesmill.session import side_by_side
-from speciesmill.sources.catalog import Tables, small_frame
+from speciesmill.sources.catalog import Tables
 from speciesmill.sources.models import as_model_file
-from speciesmill.sources.registry_log import RegistryLog, event, transition
+from speciesmill.sources.registry_log import RegistryLog, event, one_version, transition
 from speciesmill.sources.sinks import Output
 
 
@@ -28,16 +27,12 @@ def release(
     log has it.
     """
     spark = output.spark
-    log, model_files = side_by_side(
-        spark, lambda: RegistryLog(output, tables), lambda: output.continued(tables, "model_files")
-    )
+    log = RegistryLog(output, tables)
     known = registrations(log.events).where(F.col("model_name") == model.name)
     own_version = F.min(F.when(F.col("run_id") == run_id, F.col("model_version")))
     highest, registered = known.agg(F.max("model_version"), own_version).first()
     number = (highest or 0) + 1 if registered is None else registered
-    version = small_frame(
-        spark, [{"model_name": model.name, "model_version": number}], "model_name string, model_version bigint"
-    )
+    version = one_version(spark, model.name, number)
 
     def as_logged() -> Row:
         for found in log.versions(model.name).where(F.col("model_version") == number).collect():
@@ -48,7 +43,9 @@ def release(
         labels = (event("set_tag", tag_key=key, text_value=value) for key, value in tags.items())
         log.record(version, event("register", run_id=run_id), *labels, event("describe", text_value=description))
     numbered = replace(model, uri=f"models/{model.name}/{number}", version=number)
-    model_files.append(as_model_file(spark, numbered), f"run-{run_id}")
+    # A file that was saved under this number or a later one, but never registered, would be taken for that version.
+    clashing = (F.col("model_name") == model.name) & (F.col("model_version") >= number)
+    output.continued(tables, "model_files", ~clashing).append(as_model_file(spark, numbered), f"run-{run_id}")
     if stage != UNSTAGED and (registered is None or as_logged().stage == UNSTAGED):
         log.record(version, transition(stage, archive_existing=stage == PRODUCTION))
     return as_logged()

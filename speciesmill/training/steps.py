@@ -149,8 +149,8 @@ def register(tracker: Tracker, tables: Tables, run_id: str, base_model: str, res
         "test_accuracy": results.test_accuracy,
     }
     known = {name: f"{value:.4f}" for name, value in accuracies.items() if value is not None}
-    now = datetime.now(timezone.utc)
-    tags = {**known, "base_model": base_model, "training_date": now.isoformat(timespec="seconds")}
+    today = datetime.now(timezone.utc).date().isoformat()
+    tags = {**known, "base_model": base_model, "training_date": today}
     summary = ", ".join(f"{name} {value}" for name, value in known.items())
-    description = f"Trained on {now:%Y-%m-%d} on the {base_model} backbone: {summary}."
+    description = f"Trained on {today} on the {base_model} backbone: {summary}."
     return release(tracker.output, tables, tracker.load_model(run_id), run_id, stage, tags, description)

@@ -208,6 +208,7 @@ def status_events():
             {
                 "event_id": number,
                 "request_id": skewed([*REQUEST_IDS[:-10], "never-sent"]),
+                "worker": [None, "worker-1", "worker-2"][number % 3],
                 "status": pick("queued", "processing", "completed", "completed"),
                 "event_at": at(DAY // 2 * random.randrange(9) + pick(0, 0, 1e-6, -1e-6, 2, 6, 64)),
             }

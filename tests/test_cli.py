@@ -21,12 +21,9 @@ def keywords(job, *options):
     return cli._keywords(cli.all_jobs()[job], vars(cli.build_parser().parse_args([job, "--tables", "in", *options])))
 
 
-def test_every_job_takes_a_session_and_tables_and_defaults_the_rest():
+def test_every_job_takes_a_session_and_tables():
     for name, job in cli.all_jobs().items():
-        required = [
-            key for key, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty
-        ]
-        assert required == ["spark", "tables"], name
+        assert inspect.getfullargspec(job).args in (["spark", "tables"], ["spark", "tables", "output"]), name
     assert "train_and_promote" in cli.build_parser().format_help()
 
 

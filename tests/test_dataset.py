@@ -48,6 +48,8 @@ def test_a_delivery_can_be_a_folder_tree(spark, empty_tables, tmp_path, output):
         (folder / name).write_bytes(b"x")
     result = by("object_key", dataset.dataset_upload(spark, empty_tables, output, delivery_folder=str(folder)))
     assert set(result) == {"datasets/processed_images/val/pike/é 1%.png", "datasets/annotations/all.json"}
+    scanned = by("relative_path", dataset.image_folder_scan(spark, empty_tables, folder=str(folder)))
+    assert [path for path, row in scanned.items() if row["is_image"]] == ["processed_images/val/pike/é 1%.png"]
 
 
 @pytest.mark.parametrize("missing", ["processed_images", "annotations"])

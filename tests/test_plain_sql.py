@@ -1,31 +1,54 @@
 """Every job that has a plain SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from speciesmill.cli import all_jobs
 from speciesmill.plain_sql import statements
-from tests.helpers import assert_same, rows, run_sql
+from tests.helpers import LIKE_A_CLUSTER, assert_same, rows, run_sql, using_settings
 
 STATEMENTS = statements()
-JOBS = all_jobs()
+
+
+def run_selected(request, spark, tables):
+    """The future result of each job that a selected test wants from this fixture. Small jobs run best side by side."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda job: rows(job(spark, tables)), all_jobs()[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def service_results(request, spark, tables):
+    return run_selected(request, spark, tables)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    with using_settings(spark, LIKE_A_CLUSTER):
+        return run_selected(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_selected(request, spark, empty_tables)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_service_tables(spark, tables, name):
+def test_on_the_service_tables(service_results, tables, name):
     expected = run_sql(STATEMENTS[name], tables)
     assert expected
-    assert_same(rows(JOBS[name](spark, tables)), expected)
+    assert_same(service_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_groups_cut_across_tasks(spark, awkward_tables, name):
+def test_on_awkward_tables_with_groups_cut_across_tasks(awkward_results, awkward_tables, name):
     expected = run_sql(STATEMENTS[name], awkward_tables)
     assert expected
-    assert_same(rows(JOBS[name](spark, awkward_tables)), expected)
+    assert_same(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(STATEMENTS) - {"dataset_upload"}))
-def test_on_empty_tables(spark, empty_tables, name):
+def test_on_empty_tables(empty_results, empty_tables, name):
     """An upload refuses an empty delivery, which has a test of its own."""
-    assert_same(rows(JOBS[name](spark, empty_tables)), run_sql(STATEMENTS[name], empty_tables))
+    assert_same(empty_results[name].result(), run_sql(STATEMENTS[name], empty_tables))

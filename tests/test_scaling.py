@@ -93,14 +93,13 @@ def test_only_a_table_measured_to_be_small_is_broadcast(skewed, monkeypatch):
 
 def test_hot_keys_are_those_that_would_fill_a_partition(spark):
     keys = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("key"))
-    assert joins.hot_keys(keys, "key") == [-1]
-    assert joins.hot_keys(keys.where("key >= 0"), "key") == []
+    assert joins.hot_keys(keys, "key") == {-1: pytest.approx(100_000, rel=0.1)}
+    assert joins.hot_keys(keys.where("key >= 0"), "key") == {}
 
 
 @pytest.mark.parametrize("hot", [[], ["dense"], ["dense", "sparse", "ticks"]], ids=lambda hot: f"{len(hot)} hot")
 @pytest.mark.parametrize(("lifetime", "bands"), [(3600, 1024), (3600, 3), (7, 11)])
-def test_the_cache_is_exact_by_either_route(spark, monkeypatch, hot, lifetime, bands):
-    monkeypatch.setattr(cache, "BANDS", bands)
+def test_the_cache_is_exact_by_either_route(spark, hot, lifetime, bands):
     random, before_1970 = Random(bands), -1_741_000_000
     times = {
         "dense": lambda: random.uniform(0, 30 * lifetime),
@@ -112,7 +111,7 @@ def test_the_cache_is_exact_by_either_route(spark, monkeypatch, hot, lifetime, b
     records = [dict(zip(("image_hash", "made", "call"), call)) for call in calls + calls[:300]]
     log = small_frame(spark, records, "image_hash string, made timestamp, call bigint")
 
-    result = by("call", cache.label_calls(log, "call", "made", lifetime, hot))
+    result = by("call", cache.label_calls(log, "call", "made", lifetime, dict.fromkeys(hot, (64 * bands) ** 2)))
     assert {call: (row["hit"], row["written_at"]) for call, row in result.items()} == cache_labels(
         calls, timedelta(seconds=lifetime)
     )

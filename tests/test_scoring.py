@@ -131,6 +131,18 @@ def test_evaluate_model_versions(spark, scene, output):
     assert len(written(spark, output, "version_metrics")) == 3 * len(expected)
 
 
+def test_served_class_report(spark, scene):
+    tested = (image for image in scene.readable_images if image["split"] == "test")
+    pairs = [(image["class_name"], prediction(image["rgb"], scene.served)["species_name"]) for image in tested]
+    result = by("class_name", scoring.served_class_report(spark, scene.tables))
+    assert set(result) == {name for pair in pairs for name in pair}
+    for name, row in result.items():
+        support, predicted = (names.count(name) for names in zip(*pairs))
+        assert (row["support"], row["predicted"], row["correct"]) == (support, predicted, pairs.count((name, name)))
+        assert row["f1"] == pytest.approx(2 * row["correct"] / (support + predicted))
+        assert row["macro_f1"] == pytest.approx(fmean(other["f1"] for other in result.values()))
+
+
 def test_version_agreement(spark, scene):
     answers = {
         number: [prediction(row["rgb"], model) for row in scene.readable_uploads]

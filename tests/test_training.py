@@ -321,10 +321,12 @@ def test_forest(spark, tables, output):
     assert sum(importances.values()) == pytest.approx(1)
 
 
-def test_a_single_image_is_enough(spark, awkward_tables, tmp_path):
+def test_a_single_image_is_enough(spark, awkward_tables, tmp_path, output):
     tables = store(tmp_path, {"processed_images/train/pike/1.png": awkward.PICTURES[0]}, awkward_tables)
-    [row] = rows(training.train_and_promote(spark, tables, settings=BRIEF))
+    [row] = rows(training.train_and_promote(spark, tables, output, settings=BRIEF))
     assert list(row.values())[1:] == ["pike", "training", "pike", 1.0, None, 1, "Production"]
+    # The tables also hold an unregistered file with version 1, which must not be served in its place.
+    assert [row["confidence"] for row in rows(scoring.score_dataset(spark, [output, *tables]))] == [1.0]
     assert rows(training.train_staged_model(spark, tables, settings=BRIEF)) == []
     [row] = rows(training.fit_softmax_head(spark, tables))
     assert row == {"class_name": "pike", "images": 1, "weights": [0.0] * 9, "bias": 0.0, "objective": 0.0}
