@@ -67,6 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = all_jobs()[given["job"]]
     spark = build_session(given["job"])
     try:
+        if _writes(job) and not given["output"]:
+            given["output"] = Output(spark).location
+            print(f"Writing to {given['output']}")
         result = job(spark, given["tables"], **_keywords(job, given))
         if given["output"]:
             result = Output(spark, given["output"]).save(f"results/{given['job']}", result)
@@ -101,6 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _writes(job: Job) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def _options(job: Job) -> dict[str, tuple[Any, Any]]:
     """The type and default of each of the job's keyword-only parameters."""
     hints = typing.get_type_hints(job)
@@ -128,7 +135,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
 
 
 def _keywords(job: Job, given: dict[str, Any]) -> dict[str, Any]:
-    keywords = {"output": given["output"]} if "output" in inspect.signature(job).parameters else {}
+    keywords = {"output": given["output"]} if _writes(job) else {}
     for name, (hint, default) in _options(job).items():
         if dataclasses.is_dataclass(default):
             keywords[name] = hint(**{field.name: given[field.name] for field in dataclasses.fields(hint)})

@@ -19,3 +19,9 @@ class RegistryError(JobError):
 
 class InvalidEnvironmentError(JobError):
     """An environment's variables do not allow a training run."""
+
+
+def require_positive(**counts: int) -> None:
+    for name, count in counts.items():
+        if count < 1:
+            raise JobError(f"{name} must be at least 1, not {count}.")

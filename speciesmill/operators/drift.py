@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speciesmill.errors import require_positive
 from speciesmill.functions.clock import utc_day
 from speciesmill.operators.calls import distinct_calls, is_scored, with_species_names
 from speciesmill.session import checkpoint
@@ -23,6 +24,7 @@ def psi_term(share: Column, baseline_share: Column) -> Column:
 
 def _baseline_and_later(daily: DataFrame, baseline_days: int) -> tuple[DataFrame, DataFrame]:
     """Split daily totals after their first days. They are kept first, so that the log is read only once."""
+    require_positive(baseline_days=baseline_days)
     daily = checkpoint(daily)
     in_baseline = F.col("day") < F.date_add(daily.agg(F.min("day")).scalar(), baseline_days)
     return daily.where(in_baseline), daily.where(~in_baseline)

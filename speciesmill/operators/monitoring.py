@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speciesmill.errors import require_positive
 from speciesmill.functions.clock import HOUR, MINUTE, plus_seconds, seconds_between, start_of, utc_day
 from speciesmill.functions.grades import confidence_band
 from speciesmill.functions.numbers import floor_div, share
@@ -160,6 +161,7 @@ def rolling_confidence(log: DataFrame, calls: int = 100) -> DataFrame:
 
     A client's calls are averaged in blocks; the tail of each block is also lent to the next one.
     """
+    require_positive(calls=calls)
     numbered = with_running(
         _client_calls(log), ["client_id"], ["predicted_at", "prediction_id"], call_no=row_position()
     )

@@ -61,12 +61,16 @@ class Slices:
         ranged = grouped.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
         # The ranges come from a random sample, so every reader must see the same cut, also after a lost executor.
         frame = checkpoint(ranged)
-        return cls(frame, order, max(1, frame.rdd.getNumPartitions()))
+        return cls(frame, order, frame.rdd.getNumPartitions())
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE, GROUP)
 
+    def apart(self, frame: DataFrame) -> DataFrame:
+        """A frame derived from these rows, with each slice in a task of its own. Hashing would let slices collide."""
+        return frame.repartitionById(self.count, SLICE) if self.count > 1 else frame
+
     def with_running(self, **totals: Running) -> Slices:
         """Add a column for each total. A later call may build on the columns of an earlier one."""
         in_slice = Window.partitionBy(SLICE, GROUP).orderBy(*self.order)
@@ -74,8 +78,8 @@ class Slices:
             name: total.aggregate(total.value).over(in_slice.rowsBetween(Window.unboundedPreceding, -total.before))
             for name, total in totals.items()
         }
-        frame = self.frame.repartitionById(self.count, SLICE).withColumns(own)
-        if self.count == 1:
+        frame = self.apart(self.frame).withColumns(own)
+        if self.count <= 1:
             return replace(self, frame=frame)
 
         whole = {}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speciesmill.arrow import to_lists, to_vectors
+from speciesmill.errors import require_positive
 from speciesmill.functions.draws import SEED, Augmentation
 from speciesmill.imaging.codec import UnreadablePicture, decode_rgb, encode_png
 from speciesmill.imaging.network import Network
@@ -130,6 +131,7 @@ def augmented_variants(images: DataFrame, augmentation: Augmentation, variants:
 
     A variant keeps the original's size. Variant N uses the draws of epoch N.
     """
+    require_positive(variants=variants)
     all_draws = F.array(*(augmentation.draws("object_key", F.lit(variant), seed) for variant in range(variants)))
     planned = images.withColumn("draws", all_draws)
     schema = StructType([*planned.drop("content").schema, *StructType.fromDDL("content array<binary>")])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speciesmill.errors import require_positive
 from speciesmill.functions.clock import DAY, MINUTE, iso_text, plus_seconds, seconds_between, start_of, utc_day
 from speciesmill.functions.documents import as_text, as_texts, parse_document
 from speciesmill.functions.numbers import floor_div
@@ -128,6 +129,7 @@ def results(requests: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def chunks(requests: DataFrame, web: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Per request and chunk of URLs: the time spent fetching it, and the time since the request's start."""
+    require_positive(chunk_size=size)
     waits = web.select("image_url", F.least("elapsed_ms", F.lit(FETCH_TIMEOUT_MS)).alias("wait_ms"))
     so_far = Window.partitionBy(*MESSAGE).orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.errors import JobError
+from speciesmill.errors import JobError, require_positive
 from speciesmill.functions.draws import SEED, Augmentation, ticket
 from speciesmill.functions.numbers import floor_div
 from speciesmill.operators.joins import broadcast_if_small, lookup
@@ -67,6 +67,7 @@ def epoch_ticket(epoch: Column, seed: int = SEED) -> Column:
 
 def epoch_batches(images: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
     """Each image once per `epoch`, with its `position` from 0 in that epoch's shuffle and its `batch_no`."""
+    require_positive(batch_size=batch_size)
     drawn = _per_epoch(images, epochs).withColumn("_ticket", epoch_ticket(F.col("epoch"), seed))
     return (
         with_running(drawn, ["epoch"], ["_ticket", "object_key"], position=row_position())
@@ -85,8 +86,7 @@ def augmentation_plan(
 
 
 def _per_epoch(images: DataFrame, epochs: int) -> DataFrame:
-    if epochs < 1:
-        raise JobError(f"The number of epochs must be at least 1, not {epochs}.")
+    require_positive(epochs=epochs)
     return images.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
 
 

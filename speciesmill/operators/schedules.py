@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speciesmill.arrow import rows_of
+from speciesmill.errors import require_positive
 from speciesmill.functions.numbers import to_number
 from speciesmill.operators.joins import lookup
 from speciesmill.operators.ordered import SLICE, Slices, row_position, running_min
@@ -21,6 +22,8 @@ from speciesmill.session import map_batches
 LEARNING_RATE = 0.001
 STOPPING_PATIENCE = 3
 
+_STATE = "struct<rate: double, best: double, waited: bigint>"
+
 
 @dataclass(frozen=True)
 class PlateauRule:
@@ -69,6 +72,7 @@ class Schedule:
 
 def early_stopping(metrics: DataFrame, patience: int = STOPPING_PATIENCE) -> DataFrame:
     """Per run: where `patience` losses in a row without a new low would have stopped it, and its best epoch by then."""
+    require_positive(patience=patience)
     position, loss = F.col("position"), F.col("val_loss")
     lowest = running_min(F.when(loss.isNotNull(), F.struct(loss, position, "step")))
     slices = Slices.of(curves(metrics, "val_loss"), ["run_id"], ["step"])
@@ -105,7 +109,7 @@ def plateau_schedule(metrics: DataFrame, runs: DataFrame, rule: PlateauRule) ->
     if slices.count > 1:
         # Only a slice's first run can have begun earlier, so there are fewer states than slices.
         entered = slices.frame.join(F.broadcast(_entry_states(slices, rule)), [SLICE, "run_id"], "left")
-    in_order = entered.repartitionById(slices.count, SLICE).sortWithinPartitions("run_id", "step")
+    in_order = slices.apart(entered).sortWithinPartitions("run_id", "step")
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, schedule = None, None
@@ -131,9 +135,6 @@ def plateau_schedule(metrics: DataFrame, runs: DataFrame, rule: PlateauRule) ->
     return replayed.withColumn("reduced", F.col("next_learning_rate") < F.col("learning_rate"))
 
 
-_STATE = "struct<rate: double, best: double, waited: bigint>"
-
-
 def _entry_states(slices: Slices, rule: PlateauRule) -> DataFrame:
     """The schedule's state where a run crosses into a slice.
 
@@ -145,8 +146,7 @@ def _entry_states(slices: Slices, rule: PlateauRule) -> DataFrame:
     lowest_before = F.min(loss).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
     first_runs = slices.frame.where(F.col(SLICE) > 0).groupBy(SLICE).agg(F.min("run_id").alias("run_id"))
     outline = (
-        slices.frame.join(F.broadcast(first_runs.select("run_id")), "run_id", "left_semi")
-        .repartitionById(slices.count, SLICE)
+        slices.apart(slices.frame.join(F.broadcast(first_runs.select("run_id")), "run_id", "left_semi"))
         .withColumn("position", F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("telling", _may_be_progress(loss, lowest_before, rule) | F.lead("step").over(in_slice).isNull())
         .where("telling")

@@ -12,7 +12,7 @@ from speciesmill.functions.draws import GEOMETRY, SEED
 from speciesmill.functions.grades import display_name
 from speciesmill.operators import dataset, delivery, sampling
 from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, HELD_OUT_SHARE, TRAINING
-from speciesmill.session import side_by_side
+from speciesmill.session import checkpoint, side_by_side
 from speciesmill.sources.catalog import Tables, read_table, spread
 from speciesmill.sources.folders import scan_folder, write_folder
 from speciesmill.sources.models import CLASSIFIER, classifier_files
@@ -52,7 +52,7 @@ def dataset_upload(
     store = read_table(spark, tables, "bucket_objects")
     delivered = _delivered(store, delivery_prefix, delivery_folder)
     merged = delivery.merge(store, delivered)
-    manifest = dataset.manifest(dataset.dataset_images(merged), name, version)
+    manifest = checkpoint(dataset.manifest(dataset.dataset_images(merged), name, version))
     written, _ = side_by_side(
         spark,
         lambda: out.save("bucket_objects", delivery.with_manifest(merged, manifest)),

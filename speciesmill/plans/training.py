@@ -16,6 +16,7 @@ from speciesmill.errors import EmptyDatasetError
 from speciesmill.functions.draws import GEOMETRY, SEED, TILT_AND_COLOUR
 from speciesmill.operators import sampling, sweeps
 from speciesmill.operators.dataset import numbered_images
+from speciesmill.operators.joins import broadcast_if_small
 from speciesmill.operators.registry import PRODUCTION, STAGING, UNSTAGED
 from speciesmill.operators.releases import STAGING_BAR
 from speciesmill.operators.runs import CURVES, curves, hyperparameters, last_values, param, succeeded
@@ -44,14 +45,19 @@ def train_and_promote(
     experiment: str = CLASSIFIER,
     backbone: str = "small",
     settings: Settings = Settings(),
+    per_class: int | None = None,
 ) -> DataFrame:
     """The main training job: fit a softmax layer on a frozen backbone and put the model into Production.
 
     A fifth of each class validates. Earlier Production versions are archived. Returns the saved model's prediction
-    for every readable dataset image.
+    for every readable dataset image. For a quick, balanced run, `per_class` takes only each class's first images.
     """
     tracker = Tracker(Output(spark, output))
-    dataset = Dataset.stratified(read_images(spark, tables), settings.seed)
+    images = read_images(spark, tables)
+    if per_class is not None:
+        chosen = sampling.cap_per_class(images.select("object_key", "class_name"), per_class).select("object_key")
+        images = images.join(broadcast_if_small(chosen), "object_key", "left_semi")
+    dataset = Dataset.stratified(images, settings.seed)
     recipe = Recipe(load_backbone(spark, tables, backbone), settings.learning_rate)
     run = Run(identity(dataset.images, "training", experiment, backbone, settings), experiment, "training")
     steps.train(tracker, run, dataset, recipe, settings)
@@ -134,9 +140,8 @@ def train_best_checkpoint(
     Returns the logged history, with accuracies in percent.
     """
     tracker = Tracker(Output(spark, output))
-    images = numbered_images(read_table(spark, tables, "bucket_objects")).withColumn(
-        "class_name", F.col("label").cast("string")
-    )
+    numbered = numbered_images(read_table(spark, tables, "bucket_objects"))
+    images = numbered.withColumn("class_name", F.col("label").cast("string"))
     subset = F.when(F.col("split") == "train", TRAINING).otherwise(VALIDATION)
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", subset), (TRAINING, VALIDATION), TILT_AND_COLOUR)
     frozen = load_backbone(spark, tables, backbone)
@@ -145,9 +150,8 @@ def train_best_checkpoint(
     steps.train(tracker, run, dataset, recipe, settings, percent=True)
 
     counts = ("train_samples", "val_samples")
-    logged = (
-        tracker.runs.read(run.run_id).select(*(param(name).alias(name) for name in (*counts, "kept_epoch"))).first()
-    )
+    params = (param(name).alias(name) for name in (*counts, "kept_epoch"))
+    logged = tracker.runs.read(run.run_id).select(*params).first()
     return curves(tracker.metrics.read(run.run_id), *CURVES, "learning_rate").select(
         F.col("step").cast("int").alias("epoch"),
         *(F.lit(logged[name]).cast("bigint").alias(name) for name in counts),
@@ -215,8 +219,8 @@ def fit_softmax_head(
 ) -> DataFrame:
     """Fit the classifier layer to convergence on the train split's frozen features, and return its weights per class.
 
-    The objective is the mean cross-entropy plus `penalty` times the sum of the squared weights. The solver stops
-    when its recent iterations together gain less than the share `tolerance` of the first objective.
+    The objective is the mean cross-entropy plus `penalty` times the sum of the squared weights.
+    `tolerance` is that of MLlib's solver.
     """
     columns = "class_name string, images bigint, weights array<double>, bias double, objective double"
     tracker = Tracker(Output(spark, output))

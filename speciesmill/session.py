@@ -43,7 +43,14 @@ _applications_with_package: set[str] = set()
 
 def build_session(name: str = "speciesmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for these jobs. Results are the same in any other session, whatever its time zone."""
-    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if _on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not _on_one_machine(spark):
                 raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="speciesmill-"))
     return configured or context.getCheckpointDir()

@@ -68,44 +68,61 @@ class Journal:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table that a stream upserts into: of each key, the row of the latest micro-batch counts.
+class StreamTable:
+    """A table that a stream both writes and reads. With keys, the row of the latest micro-batch counts for each.
 
-    A micro-batch writes only the rows that it changed. Every `WHOLE_EVERY`-th writes the whole table instead,
-    so a reader never merges more than that many folders.
+    A micro-batch writes only its own rows, except that every 16th also takes in the 15 before it, every 256th the
+    255 before it, and so on. However long the stream runs, a reader opens few folders and a row is seldom rewritten.
     """
 
-    WHOLE_EVERY = 32
+    MERGE_EVERY = 16
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     deleted: Column | None = None
     """True for a row that stands for the removal of its key."""
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply at most one row per key. Call it for every micro-batch; a repeated one changes nothing."""
-        if batch_id and batch_id % self.WHOLE_EVERY == 0:
-            earlier = self.read().withColumn("batch", F.lit(batch_id - 1))
-            changes = self._present(self._latest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id)))))
-        publish(self.spark, self.path, f"batch={batch_id}", changes.write.parquet)
+        if self._reach(batch_id) > 1:
+            earlier = self._batches(after=batch_id - self._reach(batch_id), last=batch_id - 1)
+            rows = self._merged(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
+        publish(self.spark, self.path, f"batch={batch_id}", rows.write.parquet)
 
     def read(self) -> DataFrame:
-        batches = files.numbers_in(self.spark, self.path, "batch")
-        if not batches:
+        last = max(files.numbers_in(self.spark, self.path, "batch"), default=None)
+        if last is None:
             return small_frame(self.spark, [], self.schema)
-        last_whole = batches[-1] - batches[-1] % self.WHOLE_EVERY
-        folders = [f"{self.path}/batch={n}" for n in batches if n >= last_whole]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return self._present(self._latest(rows) if len(folders) > 1 else rows.drop("batch"))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "batch"]
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows if self.deleted is None else rows.where(~self.deleted)
+        return self.as_of(last)
+
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The table after a micro-batch that has been applied."""
+        rows = self._batches(after=-1, last=batch_id)
+        in_one_folder = self._reach(batch_id) > batch_id
+        current = rows.drop("batch") if in_one_folder else self._merged(rows)
+        return current if self.deleted is None else current.where(~self.deleted)
+
+    def _reach(self, batch_id: int) -> int:
+        """How many micro-batches, counting back from this one, its folder holds."""
+        reach = 1
+        while (batch_id + 1) % (reach * self.MERGE_EVERY) == 0:
+            reach *= self.MERGE_EVERY
+        return reach
+
+    def _batches(self, after: int, last: int) -> DataFrame:
+        folders = []
+        while last > after:
+            folders.append(f"{self.path}/batch={last}")
+            last -= self._reach(last)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows.drop("batch")
+        row = F.struct(*rows.drop("batch").columns)
+        return rows.groupBy(*self.keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
 
 
 class Output:
@@ -143,10 +160,10 @@ class Output:
             journal.append(read_parquet(self.spark, TABLES[name], source).where(keep), 0)
         return journal
 
-    def keyed(
-        self, name: str, schema: StructType | str, keys: Sequence[str], deleted: Column | None = None
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}.parquet", schema, keys, deleted)
+    def stream_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = (), deleted: Column | None = None
+    ) -> StreamTable:
+        return StreamTable(self.spark, f"{self.location}/{name}.parquet", schema, keys, deleted)
 
     def snapshot(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the next snapshot of a folder, and return that snapshot's path."""

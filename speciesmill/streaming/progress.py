@@ -9,6 +9,7 @@ from speciesmill.functions.clock import MICROS_PER_SECOND
 from speciesmill.operators import requests
 from speciesmill.operators.joins import lookup
 from speciesmill.operators.requests import MESSAGE, STATUS_LIFETIME_SECONDS
+from speciesmill.session import checkpoint
 from speciesmill.sources.catalog import Tables
 from speciesmill.sources.sinks import Output
 from speciesmill.streaming.runner import Pace, run_stream, table_stream
@@ -39,7 +40,7 @@ def request_status_stream(
     out = Output(spark, output)
     submitted, events = _requests_and_events(spark, tables, pace)
     latest = requests.latest_statuses(events, submitted)
-    table = out.keyed("request_status", latest.schema, ["request_id"])
+    table = out.stream_table("request_status", latest.schema, ["request_id"])
     run_stream(latest, out, "request_status", pace, table.upsert)
     return requests.reported_statuses(table.read(), lifetime_seconds)
 
@@ -59,20 +60,16 @@ def request_turnaround_stream(
     """
     out = Output(spark, output)
     arrivals = requests.milestones(*_requests_and_events(spark, tables, pace))
-    history = out.journal("request_milestones", arrivals.schema)
-    table = out.keyed("request_turnaround", TURNAROUND, MESSAGE)
+    history = out.stream_table("request_milestones", arrivals.schema)
+    table = out.stream_table("request_turnaround", TURNAROUND, MESSAGE)
     reach = within_seconds * MICROS_PER_SECOND
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        arrived = history.read(batch_id)
-        first, last = (
-            micros or 0 for micros in arrived.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
-        )
-        earliest, latest, horizon = (
-            F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach)
-        )
-        nearby = history.read().where(F.col("at").between(earliest, horizon))
+        arrived = checkpoint(batch)
+        history.upsert(arrived, batch_id)
+        first, last = arrived.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).fillna(0).first()
+        earliest, latest, horizon = (F.timestamp_micros(F.lit(at)) for at in (first - reach, last, last + reach))
+        nearby = history.as_of(batch_id).where(F.col("at").between(earliest, horizon))
         relevant = nearby.where(requests.is_completion() | (F.col("at") <= latest))
         affected = lookup(relevant, arrived.select("request_id").distinct(), ["request_id"], "left_semi")
         table.upsert(requests.turnaround(affected, within_seconds), batch_id)

@@ -27,7 +27,7 @@ def metric_ingest_stream(
     logged = table_stream(spark, tables, "run_metrics", pace)
     latest = latest_values(logged)
     history = out.journal("metric_history", TABLES["run_metrics"])
-    table = out.keyed("latest_metrics", latest.schema, ["run_id", "metric"])
+    table = out.stream_table("latest_metrics", latest.schema, ["run_id", "metric"])
     run_streams(out, pace, metric_history=(logged, history.append), latest_metrics=(latest, table.upsert))
     return table.read()
 
@@ -41,13 +41,13 @@ def registry_state_stream(
     and each micro-batch rebuilds the models that it touches. A model whose versions are all deleted loses its row.
     """
     out = Output(spark, output)
-    history = out.journal("stage_events", TABLES["registry_events"])
-    table = out.keyed("current_models", MODELS, ["model_name"], deleted=F.col("versions") == 0)
+    history = out.stream_table("stage_events", TABLES["registry_events"])
+    table = out.stream_table("current_models", MODELS, ["model_name"], deleted=F.col("versions") == 0)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        touched = history.read(batch_id).select("model_name").distinct()
-        versions = current_versions(lookup(history.read(), touched, ["model_name"], "left_semi"))
+        history.upsert(batch, batch_id)
+        touched = batch.select("model_name").distinct()
+        versions = current_versions(lookup(history.as_of(batch_id), touched, ["model_name"], "left_semi"))
         table.upsert(model_summaries(versions.unionByName(touched, allowMissingColumns=True)), batch_id)
 
     events = table_stream(spark, tables, "registry_events", pace)

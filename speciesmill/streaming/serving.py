@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speciesmill.errors import require_positive
 from speciesmill.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, plus_seconds
 from speciesmill.functions.numbers import floor_div
 from speciesmill.operators import cache, monitoring
@@ -23,7 +24,7 @@ def _calls(spark: SparkSession, tables: Tables, pace: Pace, *columns: str) -> Da
 
 
 def _keep_up_to_date(totals: DataFrame, out: Output, name: str, key: str, pace: Pace) -> DataFrame:
-    table = out.keyed(name, totals.schema, [key])
+    table = out.stream_table(name, totals.schema, [key])
     run_stream(totals, out, name, pace, table.upsert)
     return table.read()
 
@@ -104,6 +105,7 @@ def _replay(calls: DataFrame, days: int, out: Output, on_batch: OnBatch) -> None
 
     The rows of one call share a span, and calls that an earlier run has fed in are left out.
     """
+    require_positive(replay_days=days)
     inbox = out.journal("replayed_calls", CALLS)
     first_entry = inbox.next_entry()
     if first_entry:

@@ -8,31 +8,20 @@ parameters and totals ever leave the executors. Several heads can learn in the s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from speciesmill.arrow import to_lists, to_matrix, to_pictures, to_vectors
-from speciesmill.errors import JobError
+
+from speciesmill.errors import require_positive
 from speciesmill.functions.draws import SEED, Augmentation
-from speciesmill.functions.numbers import floor_div
-from speciesmill.imaging.network import Network, forward
-from speciesmill.imaging.pixels import augment, scale, stack_size
-from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDATION, epoch_ticket
+from speciesmill.imaging.network import Network
+from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDATION
 from speciesmill.operators.schedules import LEARNING_RATE, PlateauRule, Schedule
-from speciesmill.session import cached, map_batches
-from speciesmill.training.examples import Examples, class_numbers, features_of, pixels_of
+from speciesmill.training.examples import Examples
 from speciesmill.training.head import Adam, Head, Score, tally, whitening_matrix
-
-# The most vectors that one task, or the application itself, adds up at once.
-FAN_IN = 32
+from speciesmill.training.shards import Labelled, Shards
 
 
 @dataclass(frozen=True)
@@ -45,8 +34,7 @@ class Settings:
     seed: int = SEED
 
     def __post_init__(self):
-        if self.epochs < 1 or self.batch_size < 1:
-            raise JobError(f"Epochs and batch size must be at least 1, not {self.epochs} and {self.batch_size}.")
+        require_positive(epochs=self.epochs, batch_size=self.batch_size)
 
 
 class Epoch(NamedTuple):
@@ -121,18 +109,11 @@ def fit(
     examples: Examples, recipes: Sequence[Recipe], settings: Settings, augmentation: Augmentation | None = None
 ) -> list[Fitted]:
     """Train a head per recipe on the training subset. One that diverges gets an `error`; the others go on."""
-    backbones = {recipe.backbone.uri: recipe.backbone for recipe in recipes}
-    training_input = pixels_of if augmentation else features_of
+    backbones = [recipe.backbone for recipe in recipes]
     with (
-        cached(examples.sharded(TRAINING, *map(training_input, backbones.values()))) as training_rows,
-        cached(examples.sharded(VALIDATION, *map(features_of, backbones.values()))) as validation_rows,
+        Shards(examples, TRAINING, backbones, settings.seed, augmentation) as training,
+        Shards(examples, VALIDATION, backbones, settings.seed) as validation,
     ):
-        training = _Shards(
-            training_rows, examples.shard_count(TRAINING), examples.classes, backbones, settings.seed, augmentation
-        )
-        validation = _Shards(
-            validation_rows, examples.shard_count(VALIDATION), examples.classes, backbones, settings.seed
-        )
         everyone = _start(training, recipes, settings.seed)
         for epoch in range(settings.epochs):
             learners = [fitted for fitted in everyone if fitted.learning]
@@ -144,90 +125,7 @@ def fit(
     return everyone
 
 
-Labelled = Iterator[tuple[dict[str, np.ndarray], np.ndarray]]
-"""A shard, batch by batch: the features under each backbone's URI, and the class numbers."""
-
-
-class _Shards:
-    """Cached rows, one shard per partition, over which sums are taken."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        count: int,
-        classes: tuple[str, ...],
-        backbones: dict[str, Network],
-        seed: int,
-        augmentation: Augmentation | None = None,
-    ):
-        self.rows, self.count, self.classes, self.backbones = rows, count, classes, backbones
-        self.seed, self.augmentation = seed, augmentation
-        self.shared = rows.sparkSession.sparkContext.broadcast((classes, backbones))
-
-    def total(
-        self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], epoch: int | None = None
-    ) -> list[np.ndarray]:
-        """Add up, place by place, the vectors that each shard gives. An epoch shuffles and augments the rows."""
-        rows, shared = self.rows, self.shared
-        if epoch is not None:
-            rows = rows.sortWithinPartitions(epoch_ticket(F.lit(epoch), self.seed), "object_key")
-            if self.augmentation:
-                rows = rows.withColumn("draws", self.augmentation.draws("object_key", F.lit(epoch), self.seed))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = TaskContext.get().partitionId()
-            with np.errstate(all="ignore"):
-                vectors = of_shard(_labelled(batches, *shared.value), shard)
-            for place, vector in enumerate(vectors):
-                yield pa.record_batch({"place": [place], "shard": [shard], "vector": to_lists(vector.reshape(1, -1))})
-
-        return _add_up(map_batches(rows.drop("object_key"), run, _PARTIAL_SUMS), self.count)
-
-
-_PARTIAL_SUMS = "place bigint, shard bigint, vector array<double>"
-
-
-def _add_up(partial_sums: DataFrame, shards: int) -> list[np.ndarray]:
-    """Sum each place's vectors in a tree, always in the same order, so that the result is the same to the last bit."""
-    while shards > FAN_IN:
-        grouped = partial_sums.groupBy("place", floor_div(F.col("shard"), FAN_IN))
-        partial_sums, shards = grouped.applyInArrow(_add_group, _PARTIAL_SUMS), math.ceil(shards / FAN_IN)
-    last = partial_sums.toArrow()
-    places = sorted(last["place"].unique().to_pylist())
-    return [_sum_in_order(last.filter(pc.field("place") == place)) for place in places]
-
-
-def _add_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-    return pa.table(
-        {"place": [key[0].as_py()], "shard": [key[1].as_py()], "vector": to_lists(_sum_in_order(group)[None])}
-    )
-
-
-def _sum_in_order(group: pa.Table) -> np.ndarray:
-    return sum(vector.values.to_numpy() for vector in group.sort_by("shard")["vector"])
-
-
-def _labelled(batches: Iterator[pa.RecordBatch], classes: Sequence[str], backbones: dict[str, Network]) -> Labelled:
-    for batch in batches:
-        read = _augmented_features if "draws" in batch.schema.names else _stored_features
-        yield {uri: read(batch, backbone) for uri, backbone in backbones.items()}, class_numbers(batch, classes)
-
-
-def _stored_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
-    return to_matrix(batch[features_of(backbone)], backbone.width)
-
-
-def _augmented_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
-    features, size = np.empty((len(batch), backbone.width)), backbone.image_size
-    step = stack_size(size, size)
-    for start in range(0, len(batch), step):
-        piece = batch.slice(start, step)
-        pictures = augment(to_pictures(piece[pixels_of(backbone)], size), to_vectors(piece["draws"]))
-        features[start : start + step] = forward(backbone.layers, scale(pictures, backbone.scaling))
-    return features
-
-
-def _start(training: _Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitted]:
+def _start(training: Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitted]:
     """One pass for each backbone's class means and covariance, from which the heads are set up."""
     class_count = len(training.classes)
     widths = {uri: backbone.width for uri, backbone in training.backbones.items()}
@@ -259,7 +157,7 @@ def _start(training: _Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitt
     return list(map(started, recipes))
 
 
-def _learn(training: _Shards, learners: Sequence[Fitted], epoch: int, settings: Settings) -> list[Score]:
+def _learn(training: Shards, learners: Sequence[Fitted], epoch: int, settings: Settings) -> list[Score]:
     """Take the learners through one epoch, and return how each did on the way."""
     heads = [(fitted.recipe.backbone.uri, fitted.head) for fitted in learners]
     starts = [(fitted.parameters, fitted.schedule.rate) for fitted in learners]
@@ -288,7 +186,7 @@ def _learn(training: _Shards, learners: Sequence[Fitted], epoch: int, settings:
     return scores
 
 
-def _validate(validation: _Shards, learners: Sequence[Fitted]) -> list[Score]:
+def _validate(validation: Shards, learners: Sequence[Fitted]) -> list[Score]:
     states = [(fitted.recipe.backbone.uri, fitted.head, fitted.parameters) for fitted in learners]
 
     def evaluate(batches: Labelled, shard: int) -> list[np.ndarray]:

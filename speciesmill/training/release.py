@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from speciesmill.errors import RegistryError
+from speciesmill.functions.scores import texts
 from speciesmill.imaging.network import Network
 from speciesmill.operators.registry import PRODUCTION, UNSTAGED, registrations
 from speciesmill.sources.catalog import Tables
@@ -42,10 +43,23 @@ def release(
     if registered is None:
         labels = (event("set_tag", tag_key=key, text_value=value) for key, value in tags.items())
         log.record(version, event("register", run_id=run_id), *labels, event("describe", text_value=description))
-    numbered = replace(model, uri=f"models/{model.name}/{number}", version=number)
     # A file that was saved under this number or a later one, but never registered, would be taken for that version.
     clashing = (F.col("model_name") == model.name) & (F.col("model_version") >= number)
-    output.continued(tables, "model_files", ~clashing).append(as_model_file(spark, numbered), f"run-{run_id}")
+    model_files = output.continued(tables, "model_files", ~clashing)
+    descriptions = _inherited_descriptions(model_files.read(), model)
+    numbered = replace(model, uri=f"models/{model.name}/{number}", version=number, descriptions=descriptions)
+    model_files.append(as_model_file(spark, numbered), f"run-{run_id}")
     if stage != UNSTAGED and (registered is None or as_logged().stage == UNSTAGED):
         log.record(version, transition(stage, archive_existing=stage == PRODUCTION))
     return as_logged()
+
+
+def _inherited_descriptions(model_files: DataFrame, model: Network) -> tuple[str | None, ...]:
+    """Pictures say nothing about a species, so each class keeps the latest description that an earlier version had."""
+    described = (
+        model_files.where(F.col("model_name") == model.name)
+        .select("model_version", F.inline("classes"))
+        .where((F.col("description") != "") & F.array_contains(texts(model.classes), F.col("name")))
+    )
+    latest = dict(described.groupBy("name").agg(F.max_by("description", "model_version")).collect())
+    return tuple(map(latest.get, model.classes))

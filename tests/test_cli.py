@@ -49,3 +49,5 @@ def test_a_result_is_printed_and_saved(spark, run, tiny_tables, output, capsys):
 def test_a_refusal_is_one_line_and_a_failing_status(run, tiny_tables, capsys):
     assert run("register_from_run", "--tables", tiny_tables, "--run-id", "nobody") == 1
     assert capsys.readouterr().err == "register_from_run failed: There is no run nobody.\n"
+    assert run("rolling_confidence", "--tables", tiny_tables, "--calls", "0") == 1
+    assert capsys.readouterr().err == "rolling_confidence failed: calls must be at least 1, not 0.\n"

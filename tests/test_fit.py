@@ -5,7 +5,8 @@ import pytest
 
 from speciesmill.imaging.network import forward
 from speciesmill.plans import training
-from speciesmill.training import fit
+from speciesmill.training import shards
+from speciesmill.training.fit import Settings
 from speciesmill.training.head import Adam, Head, tally
 from tests.helpers import assert_same, rows
 
@@ -49,8 +50,8 @@ def test_adam_first_moves_by_the_rate_and_then_converges():
 
 def test_summing_shards_in_a_tree_changes_nothing(spark, awkward_tables, monkeypatch):
     def history():
-        return rows(training.train_best_checkpoint(spark, awkward_tables, settings=fit.Settings(epochs=2)))
+        return rows(training.train_best_checkpoint(spark, awkward_tables, settings=Settings(epochs=2)))
 
     flat = history()
-    monkeypatch.setattr(fit, "FAN_IN", 3)
+    monkeypatch.setattr(shards, "FAN_IN", 3)
     assert_same(history(), flat)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from speciesmill.errors import JobError
 from speciesmill.session import shared_folder
 from speciesmill.sources.catalog import read_table, small_frame
-from speciesmill.sources.sinks import KeyedTable, Output
-from tests.helpers import rows, written
+from speciesmill.sources.sinks import Output, StreamTable
+from tests.helpers import assert_same, rows, written
 
 
 def ids(result):
@@ -32,21 +32,22 @@ def test_a_new_snapshot_leaves_the_old_one_readable(spark, output):
     assert ids(first) == [0] and written(spark, output, "numbers") == [{"id": 7}]
 
 
-def test_upserts_and_deletions_across_compactions(spark, output, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 3)
-    table = Output(spark, output).keyed("pairs", "key string, value int", ["key"], deleted=F.col("value").isNull())
-    expected = {}
-    for batch_id, batch in enumerate(
-        [{"a": 1, "b": 1, "c": 1}, {"a": 2}, {"b": None}, {"a": 3}, {}, {"b": 4}, {"a": None}, {"d": 5}]
-    ):
-        for _ in range(2):
-            table.upsert(
-                small_frame(spark, [{"key": key, "value": value} for key, value in batch.items()], table.schema),
-                batch_id,
-            )
-        expected = {key: value for key, value in (expected | batch).items() if value is not None}
-        assert sorted((row["key"], row["value"]) for row in rows(table.read())) == sorted(expected.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=6", "batch=7"}
+def test_upserts_deletions_and_appends_across_merges(spark, output, monkeypatch):
+    monkeypatch.setattr(StreamTable, "MERGE_EVERY", 2)
+    schema = "key string, value int"
+    keyed = Output(spark, output).stream_table("keyed", schema, ["key"], deleted=F.col("value").isNull())
+    unkeyed = Output(spark, output).stream_table("unkeyed", schema)
+    batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2}, {"b": None}, {}, {"c": None}, {"b": 4}, {"a": None}, {}, {"d": 5}]
+    everything = []
+    for batch_id, batch in enumerate(batches):
+        changes = [{"key": key, "value": value} for key, value in batch.items()]
+        for table in (keyed, unkeyed, keyed, unkeyed):
+            table.upsert(small_frame(spark, changes, schema), batch_id)
+        everything += changes
+        latest = {row["key"]: row for row in everything}
+        assert_same(rows(keyed.read()), [row for row in latest.values() if row["value"] is not None])
+        assert_same(rows(unkeyed.read()), everything)
+    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"batch=7", "batch=8"}
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

@@ -27,7 +27,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 @pytest.fixture(autouse=True)
 def few_partitions_and_early_compaction(spark, monkeypatch):
-    monkeypatch.setattr(sinks.KeyedTable, "WHOLE_EVERY", 2)
+    monkeypatch.setattr(sinks.StreamTable, "MERGE_EVERY", 2)
     with using_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
 

@@ -98,6 +98,9 @@ def test_train_and_promote(spark, tables, output):
                 pytest.approx(row["confidence"]),
             )
 
+    described = [entry for entry in scene.classifiers[max(scene.classifiers)]["classes"] if entry["description"]]
+    assert described and all(entry in saved["classes"] for entry in described)
+
     [verified] = rows(tracking.verify_latest_runs(spark, output))
     assert verified["final_val_accuracy"] == pytest.approx(accuracy(result, "validation"))
     losses = logged(spark, output, "val_loss")
@@ -122,6 +125,13 @@ def test_validation_images_and_row_order_do_not_affect_the_model(spark, awkward_
     assert all(second[key]["confidence"] == first[key]["confidence"] for key in keys_in(first, "training"))
 
 
+def test_training_on_the_first_images_of_each_class(spark, awkward_tables):
+    result = by("object_key", training.train_and_promote(spark, awkward_tables, settings=BRIEF, per_class=50))
+    capped = {row["object_key"] for row in run_sql(statements()["cap_per_class"], awkward_tables)}
+    readable = {image["object_key"] for image in Scene(awkward_tables).readable_images}
+    assert set(result) == capped & readable != readable
+
+
 def test_a_job_stopped_after_any_write_finishes_without_a_second_version(spark, tiny_tables, output, monkeypatch):
     def publish_and_stop(*arguments, publish=sinks.publish):
         if publish(*arguments):
