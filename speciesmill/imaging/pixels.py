@@ -18,12 +18,14 @@ _LUMA = (0.299, 0.587, 0.114)
 def resize(rgb: np.ndarray, size: int) -> np.ndarray:
     """Resize to size x size; each new pixel takes the colour found under its centre."""
     height, width, _ = rgb.shape
-    return rgb[_sources(height, size)[:, None], _sources(width, size)]
+    return rgb.reshape(-1, 3).take(_sources(height, width, size), axis=0)
 
 
-@lru_cache(maxsize=4096)
-def _sources(length: int, size: int) -> np.ndarray:
-    return (2 * np.arange(size) + 1) * length // (2 * size)
+@lru_cache(maxsize=256)
+def _sources(height: int, width: int, size: int) -> np.ndarray:
+    centres = 2 * np.arange(size) + 1
+    rows, columns = centres * height // (2 * size), centres * width // (2 * size)
+    return rows[:, None] * width + columns
 
 
 def scale(pictures: np.ndarray, scaling: str) -> np.ndarray:

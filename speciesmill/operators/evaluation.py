@@ -17,7 +17,7 @@ from speciesmill.functions.scores import PROBABILITY_FLOOR, best_class, classes_
 PASS = ["run_id", "phase", "epoch"]
 
 
-def _judged(outputs: DataFrame, *columns: str) -> DataFrame:
+def _marked(outputs: DataFrame, *columns: str) -> DataFrame:
     """One row per output with the chosen columns, among them `predicted`, `correct`, `loss` and `classes_above`.
 
     These four are null if the output is not usable. Logits are reduced to them before repeated rows are removed,
@@ -44,7 +44,7 @@ def _judged(outputs: DataFrame, *columns: str) -> DataFrame:
 def epoch_accuracy_loss(outputs: DataFrame) -> DataFrame:
     """Per pass: accuracy in percent, and the mean of its batches' mean losses; zeros if nothing is usable."""
     batches = (
-        _judged(outputs, *PASS, "batch_no", "correct", "loss")
+        _marked(outputs, *PASS, "batch_no", "correct", "loss")
         .groupBy(*PASS, "batch_no")
         .agg(F.count("loss").alias("samples"), F.count_if("correct").alias("correct"), F.avg("loss").alias("loss"))
     )
@@ -59,7 +59,7 @@ def epoch_accuracy_loss(outputs: DataFrame) -> DataFrame:
 def heldout_metrics(outputs: DataFrame) -> DataFrame:
     """Per validation or test pass: accuracy, top-3 and top-5 accuracy (ties are hits) and floored log loss."""
     return (
-        _judged(outputs.where(F.col("phase").isin("val", "test")), *PASS, "correct", "loss", "classes_above")
+        _marked(outputs.where(F.col("phase").isin("val", "test")), *PASS, "correct", "loss", "classes_above")
         .dropna(subset="correct")
         .groupBy(*PASS)
         .agg(
@@ -73,8 +73,8 @@ def heldout_metrics(outputs: DataFrame) -> DataFrame:
 
 def _test_cells(outputs: DataFrame) -> DataFrame:
     """The non-empty cells of each run's confusion matrix. From here on a run has no more rows than classes allow."""
-    judged = _judged(outputs.where(F.col("phase") == "test"), "run_id", "label", "predicted")
-    return judged.dropna(subset="predicted").groupBy("run_id", "label", "predicted").agg(F.count("*").alias("samples"))
+    marked = _marked(outputs.where(F.col("phase") == "test"), "run_id", "label", "predicted")
+    return marked.dropna(subset="predicted").groupBy("run_id", "label", "predicted").agg(F.count("*").alias("samples"))
 
 
 def confusion_matrix(outputs: DataFrame) -> DataFrame:

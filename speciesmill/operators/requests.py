@@ -84,7 +84,7 @@ def requested_urls(requests: DataFrame) -> DataFrame:
     return requests.select(*MESSAGE, "request_id", F.posexplode("image_urls").alias("url_index", "image_url"))
 
 
-def judge_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
+def check_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
     """Per URL's answer: its `outcome`, `content_bytes` if that is "ok", and the model's prediction if one is given.
 
     Content that came with an error or too late is not decoded.
@@ -105,13 +105,13 @@ def judge_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
     decoded = with_predictions(received, model) if model else with_problem(received)
     loaded = F.col("problem").isNull()
     outcome = F.when(loaded, "ok").otherwise(F.coalesce("failure", F.lit("unreadable")))
-    judged = decoded.withColumns({"outcome": outcome, "content_bytes": F.when(loaded, F.col("content_bytes"))})
-    return judged.drop("failure", "problem")
+    checked = decoded.withColumns({"outcome": outcome, "content_bytes": F.when(loaded, F.col("content_bytes"))})
+    return checked.drop("failure", "problem")
 
 
-def with_answers(urls: DataFrame, judged: DataFrame) -> DataFrame:
-    """Give each requested position its URL's verdict. A URL is judged once, however often it is asked for."""
-    return lookup(urls, judged, ["image_url"]).fillna({"outcome": "no_answer"})
+def with_answers(urls: DataFrame, checked: DataFrame) -> DataFrame:
+    """Give each requested position its URL's verdict. A URL is checked once, however often it is asked for."""
+    return lookup(urls, checked, ["image_url"]).fillna({"outcome": "no_answer"})
 
 
 def results(requests: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def early_stopping(metrics: DataFrame, patience: int = STOPPING_PATIENCE) -> Dat
 
 
 def plateau_schedule(metrics: DataFrame, runs: DataFrame, rule: PlateauRule) -> DataFrame:
-    """Per run and step with a validation loss: the learning rate before and after the rule has judged that loss.
+    """Per run and step with a validation loss: the learning rate before and after the rule has seen that loss.
 
     A long run is cut into slices that are replayed in parallel, each from the state in which the run enters it.
     """

@@ -1,4 +1,4 @@
-"""Jobs that judge runs by the raw outputs they kept."""
+"""Jobs that assess runs by the raw outputs they kept."""
 
 from __future__ import annotations
 

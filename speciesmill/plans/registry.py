@@ -98,9 +98,9 @@ def promotion_gate(
 ) -> DataFrame:
     """Move unstaged versions to Staging if their final validation accuracy exceeds the bar. Nothing is archived."""
     log = RegistryLog(Output(spark, output), tables)
-    judged = checkpoint(releases.gate(log.versions(), read_table(spark, tables, "run_metrics"), bar))
-    log.record(judged.where(F.col("new_stage") == STAGING), transition(STAGING))
-    return judged
+    checked = checkpoint(releases.gate(log.versions(), read_table(spark, tables, "run_metrics"), bar))
+    log.record(checked.where(F.col("new_stage") == STAGING), transition(STAGING))
+    return checked
 
 
 def production_repair(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

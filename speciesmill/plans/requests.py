@@ -37,8 +37,8 @@ def batch_submission(spark: SparkSession, tables: Tables, output: str | None = N
 
 def fetch_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Say for every requested URL whether its picture could be fetched, and why not."""
-    judged = requests.judge_answers(spread(read_table(spark, tables, "web_images")))
-    return requests.with_answers(requests.requested_urls(_requests(spark, tables)), judged).select(
+    checked = requests.check_answers(spread(read_table(spark, tables, "web_images")))
+    return requests.with_answers(requests.requested_urls(_requests(spark, tables)), checked).select(
         *requests.MESSAGE, "url_index", "request_id", "image_url", "outcome", "http_status", "content_bytes"
     )
 

@@ -4,7 +4,9 @@ WITH binned AS (
   FROM calls
   WHERE scored
 ),
-days AS (SELECT day, count(*) AS calls, avg(confidence) AS mean_confidence FROM binned WHERE NOT in_baseline GROUP BY day),
+days AS (
+  SELECT day, count(*) AS calls, avg(confidence) AS mean_confidence FROM binned WHERE NOT in_baseline GROUP BY day
+),
 baseline AS (SELECT bin, count(*) / sum(count(*)) OVER () AS expected FROM binned WHERE in_baseline GROUP BY bin),
 shares AS (
   SELECT day, calls, mean_confidence, greatest(n / calls, 0.0001) AS p, greatest(expected, 0.0001) AS q

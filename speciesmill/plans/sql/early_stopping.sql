@@ -1,12 +1,12 @@
 -- uses: losses
-WITH judged AS (
+WITH marked AS (
   SELECT *, coalesce(loss < coalesce(min(loss) OVER earlier, 'inf'::DOUBLE), false) AS improves
   FROM losses
   WINDOW earlier AS (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 stalls AS (
   SELECT *, place >= 3 AND NOT bool_or(improves) OVER (PARTITION BY run_id ORDER BY step ROWS 2 PRECEDING) AS stalled
-  FROM judged
+  FROM marked
 ),
 ends AS (
   SELECT run_id, bool_or(stalled) AS stopped, coalesce(min(step) FILTER (stalled), max(step)) AS stop_step
@@ -17,5 +17,5 @@ SELECT run_id, stopped, stop_step,
   max(step) FILTER (improves AND step <= stop_step) AS best_step,
   min(loss) FILTER (step <= stop_step) AS best_val_loss,
   count(*) FILTER (step > stop_step) AS points_saved
-FROM judged JOIN ends USING (run_id)
+FROM marked JOIN ends USING (run_id)
 GROUP BY run_id, stopped, stop_step

@@ -1,6 +1,9 @@
 -- uses: stage_changes, versions
 WITH serving AS (
-  SELECT model_name, max(model_version) AS from_version, count(*) AS n FROM versions WHERE stage = 'Production' GROUP BY ALL
+  SELECT model_name, max(model_version) AS from_version, count(*) AS n
+  FROM versions
+  WHERE stage = 'Production'
+  GROUP BY ALL
 ),
 retired AS (
   SELECT model_name, model_version

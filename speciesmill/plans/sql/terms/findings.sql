@@ -1,7 +1,8 @@
 -- uses: variables, settings
 WITH checked AS (
   SELECT *, true AS required, unnest([
-    'FOLDER_ID', 'ZONE', 'SUBNET_ID', 'SECURITY_GROUP_ID', 'SERVICE_ACCOUNT_ID', 'BUCKET_NAME', 'ACCESS_KEY', 'SECRET_KEY'
+    'FOLDER_ID', 'ZONE', 'SUBNET_ID', 'SECURITY_GROUP_ID', 'SERVICE_ACCOUNT_ID',
+    'BUCKET_NAME', 'ACCESS_KEY', 'SECRET_KEY'
   ]) AS name
   FROM settings
   UNION ALL
@@ -10,7 +11,7 @@ WITH checked AS (
   ])
   FROM settings
 ),
-judged AS (
+marked AS (
   SELECT environment_id, name, text,
     CASE
       WHEN required AND text IS NULL THEN 'missing'
@@ -28,5 +29,5 @@ judged AS (
   FROM checked LEFT JOIN variables USING (environment_id, name)
 )
 SELECT *, if(rule = 'placeholder' OR (rule = 'range' AND name <> 'EPOCHS'), 'warning', 'error') AS severity
-FROM judged
+FROM marked
 WHERE rule IS NOT NULL

@@ -1,8 +1,10 @@
 -- uses: variables
 WITH typed AS (
   SELECT environment_id, map(list(name), list(text)) AS texts,
-    map(list(name), list(CASE WHEN regexp_full_match(text, ' *[+-]?[0-9]{1,9} *') THEN try_cast(text AS INT) END)) AS whole,
-    map(list(name), list(CASE WHEN regexp_full_match(text, '[ 0-9.eE+-]+') THEN try_cast(text AS DOUBLE) END)) AS numbers
+    map(list(name), list(CASE WHEN regexp_full_match(text, ' *[+-]?[0-9]{1,9} *') THEN try_cast(text AS INT) END))
+      AS whole,
+    map(list(name), list(CASE WHEN regexp_full_match(text, '[ 0-9.eE+-]+') THEN try_cast(text AS DOUBLE) END))
+      AS numbers
   FROM variables
   GROUP BY environment_id
 )

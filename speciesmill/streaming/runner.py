@@ -54,7 +54,8 @@ def table_stream(spark: SparkSession, tables: Tables, name: str, pace: Pace) ->
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would ignore a file that turns up with a date over a week behind the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if it is named by a pattern, so the last character is made one.

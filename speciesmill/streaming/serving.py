@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speciesmill.errors import require_positive
-from speciesmill.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, plus_seconds
-from speciesmill.functions.numbers import floor_div
+from speciesmill.functions.clock import MINUTE, plus_seconds
 from speciesmill.operators import cache, monitoring
 from speciesmill.operators.calls import uses_cache
 from speciesmill.session import checkpoint
@@ -58,15 +59,15 @@ def cache_stream(
     output: str | None = None,
     *,
     cache_seconds: int = cache.LIFETIME_SECONDS,
-    replay_days: int = 7,
+    portions: int = 2,
     live: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Run the prediction cache over the calls as a stream, and return each picture's hits, misses and latest entry.
 
     Each call's outcome is appended to `cache_outcomes`, and `cache_entries` has the entries alive after each
-    micro-batch. The cache needs calls in order of time. A stored log has no order, so it is fed in as portions of
-    `replay_days`, oldest first; with `live`, the log's files are taken as they arrive instead.
+    micro-batch. The cache needs calls in order of time. A stored log has no order, so it is cut by time into
+    `portions` that are fed in oldest first; with `live`, the log's files are taken as they arrive instead.
     """
     out = Output(spark, output)
     outcomes = out.journal("cache_outcomes", f"{CALLS}, hit boolean, written_at timestamp")
@@ -74,20 +75,18 @@ def cache_stream(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         alive = entries.read(batch_id - 1)
-        outcomes.append(
-            cache.label_further_calls(batch, alive, "prediction_id", "predicted_at", cache_seconds), batch_id
-        )
+        labelled = cache.label_further_calls(batch, alive, "prediction_id", "predicted_at", cache_seconds)
+        outcomes.append(labelled, batch_id)
         written = outcomes.read(batch_id).where(~F.col("hit")).select(*alive.columns).union(alive)
         now = written.agg(F.max("written_at")).scalar()
         entries.append(written.where(plus_seconds("written_at", cache_seconds) > now), batch_id)
 
     if live:
-        calls = once_each(
-            _cache_calls(table_stream(spark, tables, "prediction_log", pace)), ["prediction_id"], "predicted_at", pace
-        )
+        arriving = _cache_calls(table_stream(spark, tables, "prediction_log", pace))
+        calls = once_each(arriving, ["prediction_id"], "predicted_at", pace)
         run_stream(calls, out, "cache", pace, lambda batch, batch_id: serve(checkpoint(batch), batch_id))
     else:
-        _replay(_cache_calls(read_table(spark, tables, "prediction_log")), replay_days, out, serve)
+        _replay(_cache_calls(read_table(spark, tables, "prediction_log")), portions, out, serve)
     hit = F.col("hit")
     return (
         outcomes.read()
@@ -100,26 +99,24 @@ def _cache_calls(log: DataFrame) -> DataFrame:
     return log.where(uses_cache()).select("image_hash", "prediction_id", "predicted_at")
 
 
-def _replay(calls: DataFrame, days: int, out: Output, on_batch: OnBatch) -> None:
-    """Stream stored calls in order of time, by putting one span of days after another into an inbox.
+def _replay(calls: DataFrame, portions: int, out: Output, on_batch: OnBatch) -> None:
+    """Stream stored calls in order of time, by putting spans with about equally many into an inbox one by one.
 
     The rows of one call share a span, and calls that an earlier run has fed in are left out.
     """
-    require_positive(replay_days=days)
+    require_positive(portions=portions)
     inbox = out.journal("replayed_calls", CALLS)
     first_entry = inbox.next_entry()
     if first_entry:
         calls = calls.join(inbox.read(), ["prediction_id", "predicted_at"], "left_anti")
-    span = days * DAY * MICROS_PER_SECOND
-    first_monday = 4 * DAY * MICROS_PER_SECOND
-    spans = calls.select(floor_div(F.unix_micros("predicted_at") - first_monday, span)).distinct().collect()
+    micros = F.unix_micros("predicted_at")
+    shares = [number / portions for number in range(portions)]
+    first, cuts, last = calls.agg(F.min(micros), F.percentile_approx(micros, shares, 100), F.max(micros)).first()
+    edges = [F.timestamp_micros(F.lit(edge)) for edge in sorted({first, *cuts[1:], last + 1})] if cuts else []
 
-    with running(
-        file_stream(out.spark, inbox.path, CALLS), out, "cache", on_batch, processingTime="0 seconds"
-    ) as query:
+    arriving, made = file_stream(out.spark, inbox.path, CALLS), F.col("predicted_at")
+    with running(arriving, out, "cache", on_batch, processingTime="0 seconds") as query:
         query.processAllAvailable()
-        for entry, (number,) in enumerate(sorted(spans), first_entry):
-            start = first_monday + number * span
-            bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            inbox.append(calls.where(F.col("predicted_at").between(*bounds)), entry)
+        for entry, (start, end) in enumerate(pairwise(edges), first_entry):
+            inbox.append(calls.where((start <= made) & (made < end)), entry)
             query.processAllAvailable()

@@ -74,7 +74,7 @@ class Worker:
         parsed = checkpoint(batch)
         accepted = requests.valid(parsed)
         urls = requests.requested_urls(accepted)
-        fetched = checkpoint(requests.with_answers(urls, requests.judge_answers(self._fetch(urls), self.model)))
+        fetched = checkpoint(requests.with_answers(urls, requests.check_answers(self._fetch(urls), self.model)))
         seconds = time.monotonic() - started
 
         position, loaded = [*MESSAGE, "url_index", "request_id", "image_url"], F.col("outcome") == "ok"

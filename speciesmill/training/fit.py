@@ -166,14 +166,9 @@ def _learn(training: Shards, learners: Sequence[Fitted], epoch: int, settings: S
         optimisers, scores = [Adam(*start) for start in starts], [Score()] * len(heads)
         randoms = [np.random.default_rng([abs(settings.seed), epoch, shard]) for _ in heads]
         for features, labels in batches:
-            for start in range(0, len(labels), settings.batch_size):
-                rows = slice(start, start + settings.batch_size)
-                for n, (uri, head) in enumerate(heads):
-                    gradient, probabilities = head.gradient(
-                        optimisers[n].parameters, features[uri][rows], labels[rows], randoms[n]
-                    )
-                    optimisers[n].step(gradient)
-                    scores[n] = scores[n].plus(tally(probabilities, labels[rows]))
+            for n, (uri, head) in enumerate(heads):
+                seen = head.descend(optimisers[n], features[uri], labels, settings.batch_size, randoms[n])
+                scores[n] = scores[n].plus(seen)
         weighted = (
             score.samples * optimiser.parameters.astype(np.float64) for score, optimiser in zip(scores, optimisers)
         )

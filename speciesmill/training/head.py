@@ -64,12 +64,23 @@ class Head:
             values = relu(values @ weights + bias)
         return softmax(values @ last_weights + last_bias)
 
+    def descend(
+        self, optimiser: Adam, features: np.ndarray, labels: np.ndarray, batch_size: int, random: np.random.Generator
+    ) -> Score:
+        """Take one step per mini-batch of these rows, and return how the head did on them along the way."""
+        inputs = self.whitened(features).astype(optimiser.parameters.dtype)
+        probabilities = np.empty((len(labels), self.sizes[-1]))
+        for start in range(0, len(labels), batch_size):
+            rows = slice(start, start + batch_size)
+            gradient, probabilities[rows] = self.gradient(optimiser.parameters, inputs[rows], labels[rows], random)
+            optimiser.step(gradient)
+        return tally(probabilities, labels)
+
     def gradient(
-        self, parameters: np.ndarray, features: np.ndarray, labels: np.ndarray, random: np.random.Generator
+        self, parameters: np.ndarray, whitened: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the batch's mean cross-entropy under dropout, and the probabilities it was taken at."""
-        layers, trail = self.split(parameters), []
-        values = self.whitened(features).astype(parameters.dtype)
+        layers, trail, values = self.split(parameters), [], whitened
         for depth, ((weights, bias), dropped) in enumerate(zip(layers, self.dropout)):
             gate = (random.random(values.shape) >= dropped).astype(values.dtype) / (1 - dropped) if dropped else 1.0
             if depth:
@@ -81,10 +92,11 @@ class Head:
         error = probabilities / len(labels)
         error[np.arange(len(labels)), labels] -= 1 / len(labels)
         gradient = np.empty_like(parameters)
-        last_first = reversed(list(zip(layers, trail, self.split(gradient))))
-        for (weights, _), (inputs, gate), (of_weights, of_bias) in last_first:
+        for depth, (of_weights, of_bias) in reversed(list(enumerate(self.split(gradient)))):
+            inputs, gate = trail[depth]
             of_weights[:], of_bias[:] = inputs.T @ error, error.sum(axis=0)
-            error = error @ weights.T * gate
+            if depth:
+                error = error @ layers[depth][0].T * gate
         return gradient, probabilities
 
     def layers(self, parameters: np.ndarray) -> tuple[Layer, ...]:

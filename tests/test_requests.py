@@ -3,14 +3,17 @@
 import json
 import time
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from speciesmill.errors import JobError
+from speciesmill.operators import joins
 from speciesmill.plans import requests
 from speciesmill.sources import external
 from speciesmill.sources.catalog import small_frame
 from speciesmill.streaming import worker
+from tests import awkward
 from tests.helpers import assert_same, at, by, input_rows, rows, written
 from tests.scenes import Scene, message_key
 
@@ -94,6 +97,26 @@ def test_the_worker_predicts_answers_and_sets_the_rest_aside(spark, scene, outpu
     assert len(written(spark, output, "invalid_messages")) == worker.dead_letter_stream(spark, scene.tables).count()
 
 
+def test_the_worker_uses_the_outside_systems_it_is_given(spark, awkward_tables, monkeypatch):
+    """The web, the database and the topic are stand-ins."""
+    url, picture, inserted, sent = awkward.URLS[0], awkward.PICTURES[3], [], []
+    web = partial(external.download, get=lambda wanted, timeout: (200, picture) if wanted == url else (404, None))
+    monkeypatch.setattr(worker, "download", web)
+    monkeypatch.setattr(worker, "append_to_database", lambda batch, address, table: inserted.extend(rows(batch)))
+    monkeypatch.setattr(external.Topic, "send", lambda topic, messages: sent.extend(rows(messages)))
+
+    connections = worker.Connections(result_topic="kafka://a:1/results", database_url="jdbc:none", live_fetch=True)
+    result = rows(worker.batch_scoring_stream(spark, awkward_tables, connections=connections))
+    scene = Scene(awkward_tables)
+    assert_same(result, [row for row in expected_predictions(scene) if row["image_url"] == url])
+    assert result and len(inserted) == len(result) and len(sent) == len(scene.requests())
+
+
+def test_the_worker_copes_with_too_many_urls_to_broadcast(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_same(rows(worker.batch_scoring_stream(spark, awkward_tables)), expected_predictions(Scene(awkward_tables)))
+
+
 def test_downloads_record_each_failure_and_go_on(spark):
     def get(url, timeout_seconds):
         """Stands in for the network."""

@@ -1,11 +1,17 @@
 """Streams give the same result however their input is cut up, and whenever they are stopped."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from speciesmill.cli import all_jobs
 from speciesmill.plain_sql import statements
 from speciesmill.sources import sinks
+from speciesmill.sources.sinks import Output
 from speciesmill.streaming import records, serving, worker
 from speciesmill.streaming.runner import Pace
 from tests import awkward
@@ -80,7 +86,7 @@ def test_the_worker_survives_a_crash(spark, awkward_tables, tmp_path, output):
     assert_same(rows(worker.batch_result_messages(spark, tables, output)), expected_answers(scene))
 
 
-@pytest.mark.parametrize("feeding", [{"live": True, "pace": FILE_BY_FILE}, {"replay_days": 4}], ids=["live", "replay"])
+@pytest.mark.parametrize("feeding", [{"live": True, "pace": FILE_BY_FILE}, {"portions": 3}], ids=["live", "replay"])
 def test_the_cache_keeps_its_entries_across_a_crash(spark, awkward_tables, tmp_path, output, feeding):
     in_order = sorted(awkward.TABLES["prediction_log"], key=lambda call: (call["predicted_at"], call["prediction_id"]))
     result = run_with_a_crash(
@@ -119,6 +125,32 @@ def test_a_bounded_delay_drops_only_what_comes_later_than_that(spark, tmp_path,
     assert {row["minute_start"]: row["calls"] for row in rows(result)} == {at(0): 1, at(3300): 1, at(3600): 2}
 
 
+def test_a_following_stream_takes_in_files_as_they_come_whatever_their_date(spark, tmp_path, output):
+    def wait_for_dead_letters(count):
+        deadline = time.monotonic() + 120
+        while Output(spark, output).journal("dead_letters", worker.DEAD_LETTERS).read().count() < count:
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.2)
+
+    def message(offset):
+        return [{"msg_offset": offset, "msg_partition": 0, "appended_at": at(0), "payload": "ping"}]
+
+    tables = write_tables(tmp_path / "tables", request_messages=message(1))
+    [dated] = Path(write_tables(tmp_path / "later", request_messages=message(2))).glob("*/*.parquet")
+    os.utime(dated, (1e9, 1e9))
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(worker.dead_letter_stream, spark, tables, output, pace=Pace(follow="100 milliseconds"))
+        try:
+            wait_for_dead_letters(1)
+            dated.rename(Path(tables, "request_messages.parquet", dated.name))
+            wait_for_dead_letters(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(by("msg_offset", following.result())) == [1, 2]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_tables):
     before = dict(spark.conf.getAll)
     worker.dead_letter_stream(spark, awkward_tables)
