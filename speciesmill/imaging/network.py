@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
+from speciesmill.imaging.graphs import run_graph
 from speciesmill.imaging.pixels import resize, scale
 
 
@@ -61,11 +63,13 @@ class Network:
     layers: tuple[Layer, ...]
     classes: tuple[str, ...] = ()
     descriptions: tuple[str | None, ...] = ()
+    graph: bytes | None = None
+    """An ONNX graph that the input passes through before the layers."""
 
-    @property
+    @cached_property
     def width(self) -> int:
         """The number of outputs: features of a backbone, classes of a classifier."""
-        return len(self.layers[-1].bias)
+        return len(self.layers[-1].bias) if self.layers else self.outputs([]).shape[1]
 
     def with_head(self, head: Sequence[Layer], classes: Sequence[str]) -> Network:
         """This backbone and a head as one classifier, which so carries its own input size, scaling and classes."""
@@ -73,7 +77,7 @@ class Network:
 
     def without_layers(self) -> Network:
         """A copy light enough to travel with a task that only prepares input."""
-        return replace(self, layers=())
+        return replace(self, layers=(), graph=None)
 
     def resized(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
         size = self.image_size
@@ -83,4 +87,10 @@ class Network:
         return scale(self.resized(pictures), self.scaling)
 
     def outputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        return forward(self.layers, self.inputs(pictures))
+        return self.outputs_of_resized(self.resized(pictures))
+
+    def outputs_of_resized(self, pictures: np.ndarray) -> np.ndarray:
+        values = scale(pictures, self.scaling)
+        if self.graph:
+            values = run_graph(self.graph, values.reshape(pictures.shape))
+        return forward(self.layers, values)

@@ -109,10 +109,11 @@ def named(networks: Sequence[Network]) -> dict[str, Network]:
 
 
 def one_row_per_network(decoded: DataFrame, networks: Mapping[str, Network], value: str) -> DataFrame:
-    """Turn the networks' columns into rows of `model_uri` and `value`."""
+    """Turn the networks' columns into rows of `model_uri` and `value`. An unreadable picture gets one row of nulls."""
     pairs = F.array(*(F.struct(F.lit(network.uri), F.col(name).alias(value)) for name, network in networks.items()))
     typed = pairs.cast(f"array<struct<model_uri: string, {value}: array<double>>>")
-    return decoded.select("*", F.inline(typed)).drop(*networks)
+    rows = F.when(F.col("problem").isNull(), typed).otherwise(F.array(F.lit(None)))
+    return decoded.select("*", F.inline(rows)).drop(*networks)
 
 
 def size_stats(images: DataFrame) -> DataFrame:

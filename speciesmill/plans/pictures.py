@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speciesmill.errors import JobError
 from speciesmill.functions.draws import GEOMETRY_AND_COLOUR, SEED
+from speciesmill.imaging.network import Network
 from speciesmill.operators import pictures, sampling
-from speciesmill.session import cached
-from speciesmill.sources.catalog import Tables
-from speciesmill.sources.models import load_backbones
+from speciesmill.sources.catalog import Tables, small_frame
+from speciesmill.sources.models import BACKBONE_PREFIX, as_model_file, load_backbones
 from speciesmill.sources.pictures import stored_images, uploaded_pictures
 from speciesmill.sources.sinks import Output
 
@@ -31,22 +32,49 @@ def preprocess_images(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn each readable upload into the resized, scaled input of each backbone."""
     backbones = pictures.named(load_backbones(spark, tables))
     inputs = pictures.with_inputs(uploaded_pictures(spark, tables, "upload_id"), backbones)
-    return pictures.one_row_per_network(pictures.readable(inputs), backbones, "pixels")
+    return pictures.readable(pictures.one_row_per_network(inputs, backbones, "pixels"))
+
+
+def import_backbone(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    name: str,
+    onnx_file: str,
+    image_size: int = 224,
+    scaling: str = "signed",
+) -> DataFrame:
+    """Add a pretrained network, exported to ONNX without its classifier, to `model_files` as a frozen backbone.
+
+    The graph takes float pictures, channels first or last, scaled as "unit", "signed" or "standard". It is tried
+    once here. Training jobs can then name it as their backbone, and every model built on it carries it along.
+    """
+    graph = spark.read.format("binaryFile").load(onnx_file).first().content
+    backbone = Network(BACKBONE_PREFIX + name, f"backbone-{name}", 1, image_size, scaling, (), graph=bytes(graph))
+    imported = {"model_uri": backbone.uri, "features": backbone.width}
+    model_files = Output(spark, output).continued(tables, "model_files")
+    if not model_files.read().where(F.col("model_uri") == backbone.uri).isEmpty():
+        raise JobError(f"There is a backbone called {name} already.")
+    model_files.append_new(as_model_file(spark, backbone), ["model_uri"])
+    return small_frame(spark, [imported], "model_uri string, features int")
 
 
 def backbone_features(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Run all frozen backbones over the dataset in one pass.
 
-    Writes `backbone_features`, partitioned by backbone and split, and `unreadable_images`.
+    Writes `backbone_features`, partitioned by backbone and split. An unreadable image has one row there, without a
+    backbone, and is also listed in `unreadable_images`.
     """
     out = Output(spark, output)
     backbones = pictures.named(load_backbones(spark, tables))
-    images = stored_images(spark, tables, "object_key", "split", "class_name")
-    with cached(pictures.with_outputs(images, backbones)) as decoded:
-        features = pictures.one_row_per_network(pictures.readable(decoded), backbones, "features")
-        ordered = features.select("object_key", "model_uri", "split", "class_name", "features")
-        out.save("unreadable_images", pictures.unreadable(decoded))
-        return out.save("backbone_features", ordered, partition_by=["model_uri", "split"])
+    decoded = pictures.with_outputs(stored_images(spark, tables, "object_key", "split", "class_name"), backbones)
+    features = pictures.one_row_per_network(decoded, backbones, "features")
+    stored = out.save("backbone_features", features, partition_by=["model_uri", "split"])
+    out.save("unreadable_images", pictures.unreadable(stored.where(F.col("model_uri").isNull())))
+    return stored.where(F.col("model_uri").isNotNull()).select(
+        "object_key", "model_uri", "split", "class_name", "features"
+    )
 
 
 def augmented_images(

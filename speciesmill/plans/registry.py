@@ -156,9 +156,8 @@ def staging_challenge(
     is_served = F.col("model_version") == served
     stage = new_stage = F.when(is_served, PRODUCTION).otherwise(STAGING)
     if len(accuracy) == 2 and accuracy[staged] > accuracy[served] + margin:
-        winner = one_version(spark, model_name, staged)
-        log.record(winner, transition(PRODUCTION, archive_existing=True))
-        confirm_alone_in_production(log.versions(model_name), winner)
+        log.record_one(model_name, staged, transition(PRODUCTION, archive_existing=True))
+        confirm_alone_in_production(log.versions(model_name), one_version(spark, model_name, staged))
         new_stage = F.when(is_served, ARCHIVED).otherwise(PRODUCTION)
     return results.withColumns({"stage": stage, "new_stage": new_stage})
 
@@ -204,5 +203,5 @@ def edit_version(
     if delete:
         events.append(event("delete"))
     if events:
-        log.record(one_version(spark, model_name, version), *events)
+        log.record_one(model_name, version, *events)
     return log.versions(model_name).select(*VERSION, "run_id", "stage")

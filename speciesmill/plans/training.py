@@ -65,7 +65,7 @@ def train_and_promote(
     results = steps.stored_results(tracker, run.run_id)
     version = steps.register(tracker, tables, run.run_id, backbone, results, PRODUCTION)
     accuracy = F.lit(results.final_val_accuracy).cast("double").alias("val_accuracy")
-    return steps.stored_verdicts(tracker, run.run_id).select(
+    return tracker.read_table(run.run_id, "verdicts").select(
         "object_key", "class_name", "subset", "predicted_class", "confidence", accuracy, *_version_columns(version)
     )
 
@@ -110,7 +110,7 @@ def train_staged_model(
     version = steps.register(tracker, tables, run.run_id, backbone, results, stage)
     accuracy = F.when(F.col("subset") == TEST, results.test_accuracy).otherwise(results.final_val_accuracy)
     return (
-        steps.stored_verdicts(tracker, run.run_id)
+        tracker.read_table(run.run_id, "verdicts")
         .where(F.col("subset") != TRAINING)
         .withColumn("accuracy", accuracy.cast("double"))
         .select(
@@ -222,30 +222,19 @@ def fit_softmax_head(
     The objective is the mean cross-entropy plus `penalty` times the sum of the squared weights.
     `tolerance` is that of MLlib's solver.
     """
-    columns = "class_name string, images bigint, weights array<double>, bias double, objective double"
     tracker = Tracker(Output(spark, output))
     frozen = load_backbone(spark, tables, backbone)
     images = read_images(spark, tables, "train")
     run = Run(identity(images, "softmax", experiment, backbone, penalty, tolerance), experiment, "softmax")
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", F.lit(TRAINING)))
-    try:
-        examples = steps.prepare(tracker, run.run_id, dataset, [frozen])
-    except EmptyDatasetError:
-        return small_frame(spark, [], columns)
-
-    with tracker.attempt(run):
-        steps.describe_data(run, examples, frozen)
-        run.params.update(optimizer="L-BFGS", penalty=penalty, tolerance=tolerance)
-        layer, objectives = mllib.fit_softmax(examples, frozen, penalty, tolerance)
-        for iteration, objective in enumerate(objectives):
-            run.measure({"objective": objective}, iteration)
-        tracker.save_model(run, frozen.with_head([layer], examples.classes))
-    tracker.log(run.run_id, [run])
-    rows = (
-        {"class_name": name, "images": size, "weights": weights, "bias": bias, "objective": objectives[-1]}
-        for name, size, weights, bias in zip(examples.classes, examples.class_sizes, layer.weights.tolist(), layer.bias)
-    )
-    return small_frame(spark, rows, columns)
+    if not tracker.runs.has(run.run_id):
+        try:
+            with tracker.attempt(run):
+                mllib.fit_softmax(tracker, run, dataset, frozen, penalty, tolerance)
+        except EmptyDatasetError:
+            return small_frame(spark, [], mllib.LAYER)
+        tracker.log(run.run_id, [run])
+    return tracker.read_table(run.run_id, "layer")
 
 
 def forest_smoke_test(
@@ -273,4 +262,4 @@ def forest_smoke_test(
             mllib.prove_forest(tracker, run, dataset, frozen, trees, depth, seed)
         tracker.log(run.run_id, [run])
     accuracy = last_values(tracker.metrics.read(run.run_id), "accuracy").select("accuracy").scalar()
-    return steps.stored_verdicts(tracker, run.run_id).drop("before_saving").withColumn("accuracy", accuracy)
+    return tracker.read_table(run.run_id, "verdicts").drop("before_saving").withColumn("accuracy", accuracy)

@@ -117,7 +117,7 @@ class _Workflow:
     def summary(self) -> DataFrame:
         recorded = {"epochs": "int", "batch_size": "int", "learning_rate": "double", "num_classes": "int"}
         recorded |= {"train_samples": "bigint", "val_samples": "bigint"}
-        report = self.spark.read.parquet(self.tracker.path(self.run.run_id, "report.parquet"))
+        report = self.tracker.read_table(self.run.run_id, "report")
         return report.join(self.tracker.runs.read(self.run.run_id), "run_id").select(
             "environment_id",
             *(param(name).cast(kind).alias(name) for name, kind in recorded.items()),

@@ -24,10 +24,9 @@ MAX_WEIGHTS = 100_000_000
 
 def load_networks(model_files: DataFrame) -> list[Network]:
     """The networks in the given rows, by name and version, after checking that executors can hold them all."""
-    weights_of_row = F.aggregate(
-        "layers", F.lit(0).cast("bigint"), lambda total, layer: total + F.size(F.flatten(layer["weights"]))
-    )
-    weights = model_files.agg(F.sum(weights_of_row)).first()[0] or 0
+    in_graph = F.coalesce(F.ceil(F.length("onnx_graph") / 4), F.lit(0))
+    in_all = F.aggregate("layers", in_graph, lambda total, layer: total + F.size(F.flatten(layer["weights"])))
+    weights = model_files.agg(F.sum(in_all)).first()[0] or 0
     if weights > MAX_WEIGHTS:
         raise JobError(f"These networks have {weights:,} weights, over the limit of {MAX_WEIGHTS:,}; choose fewer.")
     table = model_files.toArrow()
@@ -93,6 +92,7 @@ def as_model_file(spark: SparkSession, network: Network) -> DataFrame:
         "image_size": network.image_size,
         "scaling": network.scaling,
         "layers": layers,
+        "onnx_graph": network.graph,
         "classes": [{"name": name, "description": text} for name, text in zip(network.classes, network.descriptions)],
     }
     return small_frame(spark, [row], TABLES["model_files"])
@@ -108,6 +108,7 @@ def _network(row: dict, layers: pa.ListScalar) -> Network:
         layers=tuple(map(_layer, layers)),
         classes=tuple(entry["name"] for entry in row["classes"]),
         descriptions=tuple(entry["description"] for entry in row["classes"]),
+        graph=row["onnx_graph"],
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +58,19 @@ class RegistryLog:
 
     def record(self, versions: DataFrame, *events: Column) -> None:
         """Append the events, in order, for each of the versions: all of them or none, after everything in the log."""
+        self._append(with_running(versions, [], VERSION, position=row_position()), events)
+
+    def record_one(self, model_name: str, version: int, *events: Column) -> None:
+        self._append(one_version(self._journal.spark, model_name, version).withColumn("position", F.lit(1)), events)
+
+    def _append(self, numbered: DataFrame, events: Sequence[Column]) -> None:
         last_id, last_at = (self.events.agg(F.max(name)).scalar() for name in ("event_id", "event_at"))
         number = (F.col("position") - 1) * len(events) + F.col("step") + 1
-        rows = (
-            with_running(versions, [], VERSION, position=row_position())
-            .select(*VERSION, "position", F.posexplode(F.array(*events)).alias("step", "event"))
-            .select(
-                (F.coalesce(last_id, F.lit(0)) + number).alias("event_id"),
-                F.greatest(last_at, F.current_timestamp()).alias("event_at"),
-                *VERSION,
-                "event.*",
-            )
+        rows = numbered.select(*VERSION, "position", F.posexplode(F.array(*events)).alias("step", "event")).select(
+            (F.coalesce(last_id, F.lit(0)) + number).alias("event_id"),
+            F.greatest(last_at, F.current_timestamp()).alias("event_at"),
+            *VERSION,
+            "event.*",
         )
         if not self._journal.append(rows, self._entry):
             raise RegistryError("Another job changed the registry in the meantime; run this one again.")

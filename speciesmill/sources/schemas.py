@@ -5,7 +5,7 @@ TABLES = {
     "model_files": (
         "model_uri string, model_name string, model_version bigint, image_size int, scaling string, "
         "layers array<struct<weights: array<array<float>>, bias: array<float>, activation: string>>, "
-        "classes array<struct<name: string, description: string>>"
+        "classes array<struct<name: string, description: string>>, onnx_graph binary"
     ),
     "uploads": (
         "upload_id bigint, received_at timestamp, client_id bigint, file_name string, content_type string, "

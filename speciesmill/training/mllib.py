@@ -14,10 +14,12 @@ from speciesmill.imaging.network import Layer, Network
 from speciesmill.operators.evaluation import report_by_name
 from speciesmill.operators.sampling import TEST, TRAINING
 from speciesmill.session import checkpoint
+from speciesmill.sources.catalog import small_frame
 from speciesmill.training.examples import Examples, features_of
 from speciesmill.training.steps import Dataset, describe_data, prepare
 from speciesmill.training.tracking import Run, Tracker
 
+LAYER = "class_name string, images bigint, weights array<double>, bias double, objective double"
 MAX_ITERATIONS = 1000
 
 # Thresholds tried per feature. What a forest shuffles is its split histograms, which grow with this number.
@@ -39,16 +41,32 @@ def _training_points(examples: Examples, backbone: Network) -> DataFrame:
     )
 
 
-def fit_softmax(examples: Examples, backbone: Network, penalty: float, tolerance: float) -> tuple[Layer, list[float]]:
-    """Minimise mean cross-entropy plus `penalty` times the squared weights; also return each iteration's objective."""
+def fit_softmax(
+    tracker: Tracker, run: Run, dataset: Dataset, backbone: Network, penalty: float, tolerance: float
+) -> None:
+    """Minimise mean cross-entropy plus `penalty` times the squared weights; save the model and the table `layer`."""
+    examples = prepare(tracker, run.run_id, dataset, [backbone])
+    describe_data(run, examples, backbone)
+    run.params.update(optimizer="L-BFGS", penalty=penalty, tolerance=tolerance)
     if len(examples.classes) == 1:
-        return Layer(np.zeros((1, backbone.width)), np.zeros(1), "softmax"), [0.0]
-    solver = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
+        # MLlib would give the only class an infinite bias.
+        weights, biases, objectives = np.zeros((1, backbone.width)), np.zeros(1), [0.0]
+    else:
+        solver = LogisticRegression(
+            family="multinomial", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
+        )
+        model = solver.fit(_training_points(examples, backbone))
+        weights, biases = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+        objectives = model.summary.objectiveHistory
+
+    for iteration, objective in enumerate(objectives):
+        run.measure({"objective": objective}, iteration)
+    tracker.save_model(run, backbone.with_head([Layer(weights, biases, "softmax")], examples.classes))
+    rows = (
+        {"class_name": name, "images": size, "weights": own, "bias": bias, "objective": objectives[-1]}
+        for name, size, own, bias in zip(examples.classes, examples.class_sizes, weights.tolist(), biases)
     )
-    model = solver.fit(_training_points(examples, backbone))
-    layer = Layer(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), "softmax")
-    return layer, list(model.summary.objectiveHistory)
+    tracker.save_table(run.run_id, "layer", small_frame(tracker.spark, rows, LAYER))
 
 
 def prove_forest(

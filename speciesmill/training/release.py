@@ -14,7 +14,7 @@ from speciesmill.imaging.network import Network
 from speciesmill.operators.registry import PRODUCTION, UNSTAGED, registrations
 from speciesmill.sources.catalog import Tables
 from speciesmill.sources.models import as_model_file
-from speciesmill.sources.registry_log import RegistryLog, event, one_version, transition
+from speciesmill.sources.registry_log import RegistryLog, event, transition
 from speciesmill.sources.sinks import Output
 
 
@@ -27,13 +27,11 @@ def release(
     registered already keeps its version, and only steps still missing are done. Returns the version as the written
     log has it.
     """
-    spark = output.spark
     log = RegistryLog(output, tables)
     known = registrations(log.events).where(F.col("model_name") == model.name)
     own_version = F.min(F.when(F.col("run_id") == run_id, F.col("model_version")))
     highest, registered = known.agg(F.max("model_version"), own_version).first()
     number = (highest or 0) + 1 if registered is None else registered
-    version = one_version(spark, model.name, number)
 
     def as_logged() -> Row:
         for found in log.versions(model.name).where(F.col("model_version") == number).collect():
@@ -41,16 +39,17 @@ def release(
         raise RegistryError(f"Version {number} of {model.name}, from run {run_id}, has been deleted.")
 
     if registered is None:
-        labels = (event("set_tag", tag_key=key, text_value=value) for key, value in tags.items())
-        log.record(version, event("register", run_id=run_id), *labels, event("describe", text_value=description))
+        notes = [event("set_tag", tag_key=key, text_value=value) for key, value in tags.items()]
+        notes.append(event("describe", text_value=description))
+        log.record_one(model.name, number, event("register", run_id=run_id), *notes)
     # A file that was saved under this number or a later one, but never registered, would be taken for that version.
     clashing = (F.col("model_name") == model.name) & (F.col("model_version") >= number)
     model_files = output.continued(tables, "model_files", ~clashing)
     descriptions = _inherited_descriptions(model_files.read(), model)
     numbered = replace(model, uri=f"models/{model.name}/{number}", version=number, descriptions=descriptions)
-    model_files.append(as_model_file(spark, numbered), f"run-{run_id}")
+    model_files.append(as_model_file(output.spark, numbered), f"run-{run_id}")
     if stage != UNSTAGED and (registered is None or as_logged().stage == UNSTAGED):
-        log.record(version, transition(stage, archive_existing=stage == PRODUCTION))
+        log.record_one(model.name, number, transition(stage, archive_existing=stage == PRODUCTION))
     return as_logged()
 
 

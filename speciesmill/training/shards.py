@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from speciesmill.arrow import to_lists, to_matrix, to_pictures, to_vectors
 from speciesmill.functions.draws import Augmentation
 from speciesmill.functions.numbers import floor_div
-from speciesmill.imaging.network import Network, forward
-from speciesmill.imaging.pixels import augment, scale, stack_size
+from speciesmill.imaging.network import Network
+from speciesmill.imaging.pixels import augment, stack_size
 from speciesmill.operators.sampling import epoch_ticket
 from speciesmill.session import map_batches
 from speciesmill.training.examples import Examples, class_numbers, features_of, pixels_of
@@ -111,5 +111,5 @@ def _augmented_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
     for start in range(0, len(batch), step):
         piece = batch.slice(start, step)
         pictures = augment(to_pictures(piece[pixels_of(backbone)], size), to_vectors(piece["draws"]))
-        features[start : start + step] = forward(backbone.layers, scale(pictures, backbone.scaling))
+        features[start : start + step] = backbone.outputs_of_resized(pictures)
     return features

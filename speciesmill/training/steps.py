@@ -132,10 +132,6 @@ def train(
     tracker.log(run.run_id, [run])
 
 
-def stored_verdicts(tracker: Tracker, run_id: str) -> DataFrame:
-    return tracker.spark.read.parquet(tracker.path(run_id, "verdicts.parquet"))
-
-
 def stored_results(tracker: Tracker, run_id: str) -> Row:
     """The run's FINAL_METRICS as logged; None for one that it lacks."""
     return last_values(tracker.metrics.read(run_id), *FINAL_METRICS).first()

@@ -118,6 +118,9 @@ class Tracker:
     def save_table(self, run_id: str, name: str, rows: DataFrame) -> DataFrame:
         return read_parquet(self.spark, rows.schema, self.save(run_id, f"{name}.parquet", rows.write.parquet))
 
+    def read_table(self, run_id: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(run_id, f"{name}.parquet"))
+
     def save_json(self, run_id: str, name: str, document: Any) -> None:
         text = json.dumps(document, ensure_ascii=False, indent=2)
         self.save(run_id, f"{name}.json", lambda path: files.write_bytes(self.spark, path, text.encode()))
