@@ -23,9 +23,8 @@ PREVIEW_LENGTH = 20
 def confidence_band(confidence: Column) -> Column:
     """'high', 'medium' or 'low', by the percentage rounded half up."""
     percent = 100 * confidence
-    return (
-        F.when(percent >= HIGH_PERCENT - 0.5, "high").when(percent >= MEDIUM_PERCENT - 0.5, "medium").otherwise("low")
-    )
+    high, medium = (percent >= lowest - 0.5 for lowest in (HIGH_PERCENT, MEDIUM_PERCENT))
+    return F.when(high, "high").when(medium, "medium").otherwise("low")
 
 
 def quality(accuracy: Column) -> Column:
@@ -42,9 +41,8 @@ def overfit(val_accuracy: Column, test_accuracy: Column) -> Column:
 
 
 def preview(text: Column) -> Column:
-    return (
-        F.when(F.length(text) > PREVIEW_LENGTH, F.concat(text.substr(1, PREVIEW_LENGTH), F.lit("..."))).otherwise(text)
-    )
+    shortened = F.concat(text.substr(1, PREVIEW_LENGTH), F.lit("..."))
+    return F.when(F.length(text) > PREVIEW_LENGTH, shortened).otherwise(text)
 
 
 def display_name(class_name: Column) -> Column:

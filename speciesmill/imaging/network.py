@@ -12,12 +12,6 @@ from speciesmill.imaging.graphs import run_graph
 from speciesmill.imaging.pixels import resize, scale
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Row-wise log-probabilities that stay finite however large the scores are."""
-    shifted = scores - scores.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-
-
 def softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

@@ -84,11 +84,8 @@ def current_versions(events: DataFrame) -> DataFrame:
         .where(born.isNotNull() & (F.col("deleted").isNull() | (F.col("deleted") < born)))
         .withColumn("stage", F.when(F.col("move.moment") > born, F.col("move.stage")).otherwise(UNSTAGED))
     )
-    last_sweeps = (
-        _moves(events.where(_is_sweep()), _lives(events)).groupBy("model_name", "stage").agg(
-            F.max("moment").alias("swept")
-        )
-    )
+    sweeps = _moves(events.where(_is_sweep()), _lives(events))
+    last_sweeps = sweeps.groupBy("model_name", "stage").agg(F.max("moment").alias("swept"))
     return lookup(own, last_sweeps, ["model_name", "stage"]).select(
         *VERSION,
         "run_id",
@@ -159,11 +156,8 @@ def production_spans(events: DataFrame) -> DataFrame:
 
 def production_stays(events: DataFrame) -> DataFrame:
     """Every unbroken stay of a version in Production, with its first event, its end and why it ended."""
-    reason = (
-        F.when(F.col("superseded"), "superseded").when(F.col("next_stage") == _DELETED, "deleted").otherwise(
-            "transition"
-        )
-    )
+    own_reason = F.when(F.col("next_stage") == _DELETED, "deleted").otherwise("transition")
+    reason = F.when(F.col("superseded"), "superseded").otherwise(own_reason)
     leaving = F.when(F.col("next_stage") != PRODUCTION, F.struct("end", reason.alias("reason")))
     # The spans of one stay are those that wait for the same exit.
     return (

@@ -42,11 +42,9 @@ def new_versions(candidates: DataFrame, events: DataFrame) -> DataFrame:
 def gate(versions: DataFrame, metrics: DataFrame, bar: float = STAGING_BAR) -> DataFrame:
     """Each unstaged version with its run's final accuracy, and Staging as its `new_stage` if that exceeds the bar."""
     accuracy = F.col(FINAL_ACCURACY)
-    return lookup(versions.where(F.col("stage") == UNSTAGED), last_values(metrics, FINAL_ACCURACY), ["run_id"]).select(
-        *VERSION, "run_id", accuracy.alias("val_accuracy"), F.when(
-            accuracy > bar, STAGING
-        ).otherwise(UNSTAGED).alias("new_stage")
-    )
+    new_stage = F.when(accuracy > bar, STAGING).otherwise(UNSTAGED)
+    unstaged = lookup(versions.where(F.col("stage") == UNSTAGED), last_values(metrics, FINAL_ACCURACY), ["run_id"])
+    return unstaged.select(*VERSION, "run_id", accuracy.alias("val_accuracy"), new_stage.alias("new_stage"))
 
 
 def in_production(versions: DataFrame) -> DataFrame:

@@ -115,20 +115,16 @@ def _report_text() -> Column:
 
 def version_lineage(versions: DataFrame, runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each version with the run that trained it; the run's columns are null if it is not on record."""
-    sources = runs.select(
-        "run_id", "experiment", F.col("status").alias("run_status"), _started_at(), param("base_model").alias(
-            "base_model"
-        )
-    ).join(last_values(metrics, "val_accuracy"), "run_id", "left")
+    facts = [F.col("status").alias("run_status"), _started_at(), param("base_model").alias("base_model")]
+    sources = runs.select("run_id", "experiment", *facts).join(last_values(metrics, "val_accuracy"), "run_id", "left")
     found = F.col("experiment").isNotNull().alias("run_found")
     return lookup(versions, sources, ["run_id"]).select(*VERSION, "stage", "run_id", found, *sources.columns[1:])
 
 
 def unregistered_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Successful runs that no register event names, and whether the registry knows their experiment's model."""
-    models = (
-        registrations(events).select(F.col("model_name").alias("experiment"), F.lit(True).alias("known")).distinct()
-    )
+    names = registrations(events).select(F.col("model_name").alias("experiment"))
+    models = names.distinct().withColumn("known", F.lit(True))
     missing = runs.where(succeeded()).join(registered_runs(events), "run_id", "left_anti")
     return lookup(missing, models, ["experiment"]).select(
         "run_id", "experiment", _started_at(), F.col("known").isNotNull().alias("model_known")

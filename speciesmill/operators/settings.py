@@ -45,9 +45,9 @@ def _known_variables(environments: DataFrame) -> DataFrame:
     members = environments.select("environment_id", parse_document(F.col("variables_json"), VARIABLES).alias("members"))
     # A parsed map keeps repeated names and finds the first; turned around, it finds the last.
     newest_first = members.select(
-        "environment_id", F.reverse(F.map_keys("members")).alias("names"), F.reverse(
-            F.map_values("members")
-        ).alias("texts")
+        "environment_id",
+        F.reverse(F.map_keys("members")).alias("names"),
+        F.reverse(F.map_values("members")).alias("texts"),
     )
     texts = (F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in _KNOWN)
 

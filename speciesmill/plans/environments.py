@@ -11,8 +11,12 @@ from speciesmill.sources.catalog import Tables, read_table, spread
 from speciesmill.sources.sinks import Output
 
 
+def _environments(spark: SparkSession, tables: Tables) -> DataFrame:
+    return spread(read_table(spark, tables, "environments"))
+
+
 def _assessed(spark: SparkSession, tables: Tables) -> DataFrame:
-    return settings.assess(spread(read_table(spark, tables, "environments")))
+    return settings.assess(_environments(spark, tables))
 
 
 def config_import(
@@ -25,12 +29,12 @@ def config_import(
     `broken_documents`, and `import_counts` has the numbers of successes and errors.
     """
     out = Output(spark, output)
-    environments = read_table(spark, tables, "environments")
+    environments = _environments(spark, tables)
     if exports:
         secrets = read_table(spark, exports, "environments").drop("variables_json")
         environments = environments.drop("secret_json").join(secrets, "environment_id", "full")
     stored = out.latest("variables", "environment_id bigint, name string, value string")
-    with cached(settings.read_documents(spread(environments))) as documents:
+    with cached(settings.read_documents(environments)) as documents:
         variables, broken = side_by_side(
             spark,
             lambda: out.save("variables", settings.merge_export(documents, stored)),
@@ -45,7 +49,7 @@ def config_import(
 
 def config_sync_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check, without revealing a value, whether each environment's variables equal its secret store's entries."""
-    return settings.compare_export(settings.read_documents(spread(read_table(spark, tables, "environments"))))
+    return settings.compare_export(settings.read_documents(_environments(spark, tables)))
 
 
 def environment_validation(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

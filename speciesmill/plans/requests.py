@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from speciesmill.operators import requests
 from speciesmill.session import checkpoint, side_by_side
 from speciesmill.sources.catalog import Tables, read_table, spread
-from speciesmill.sources.schemas import TABLES
 from speciesmill.sources.sinks import Output
 
 
@@ -25,7 +24,7 @@ def batch_submission(spark: SparkSession, tables: Tables, output: str | None = N
     out = Output(spark, output)
     parsed = checkpoint(requests.parse(read_table(spark, tables, "request_messages").distinct()))
     accepted = requests.acknowledgements(requests.valid(parsed))
-    queue = out.journal("request_messages", TABLES["request_messages"])
+    queue = out.namesake(tables, "request_messages")
     messages = accepted.select("msg_offset", "msg_partition", "appended_at", F.col("published").alias("payload"))
     side_by_side(
         spark,

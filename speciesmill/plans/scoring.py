@@ -74,9 +74,8 @@ def online_scoring_cached(
     """
     out = Output(spark, output)
     model = load_served_model(spark, tables, model_name)
-    responses = out.save(
-        "responses", scoring.cached_responses(read_table(spark, tables, "uploads"), model, cache_seconds)
-    )
+    uploads = read_table(spark, tables, "uploads")
+    responses = out.save("responses", scoring.cached_responses(uploads, model, cache_seconds))
     out.save("prediction_cache", scoring.cache_entries(responses, cache_seconds))
     return responses.drop("received_at")
 

@@ -132,9 +132,8 @@ class _Workflow:
         run_id = self.run.run_id
         events = read_table(self.spark, self.tracker.output.location, "registry_events")
         versions = current_versions(events.where(F.col("model_name") == self.run.experiment))
-        return self.tracker.runs.read(run_id), self.tracker.metrics.read(run_id), versions.where(
-            F.col("run_id") == run_id
-        )
+        own_versions = versions.where(F.col("run_id") == run_id)
+        return self.tracker.runs.read(run_id), self.tracker.metrics.read(run_id), own_versions
 
     def _record(self, stage: str, entry: str, **outcome: str) -> None:
         row = {**vars(self.run), "stage": stage, "ended_at": datetime.now(timezone.utc), **outcome}

@@ -104,9 +104,8 @@ def download(
             for batch in batches:
                 for start in range(0, len(batch), DOWNLOADS_AT_ONCE):
                     wanted = batch["image_url"].slice(start, DOWNLOADS_AT_ONCE).to_pylist()
-                    yield pa.RecordBatch.from_pylist(
-                        list(pool.map(partial(_answer, get, timeout_ms), wanted)), arrow_schema
-                    )
+                    answers = pool.map(partial(_answer, get, timeout_ms), wanted)
+                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
 
     # URLs are small but slow, so Spark's own sizing by bytes would give them too few tasks.
     spread_out = urls.select("image_url").repartition(urls.sparkSession.sparkContext.defaultParallelism, "image_url")

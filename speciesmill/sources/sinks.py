@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from speciesmill.errors import JobError
 from speciesmill.session import new_folder
 from speciesmill.sources import files
-from speciesmill.sources.catalog import SNAPSHOT, Tables, read_parquet, small_frame, table_path
+from speciesmill.sources.catalog import SNAPSHOT, Tables, read_parquet, read_table, small_frame, table_path
 from speciesmill.sources.schemas import TABLES
 
 
@@ -150,14 +150,19 @@ class Output:
     def journal(self, name: str, schema: StructType | str) -> Journal:
         return Journal(self.spark, f"{self.location}/{name}.parquet", schema)
 
+    def namesake(self, tables: Tables, name: str) -> Journal:
+        """A journal here with the name and schema of an input table. It must not be started inside that table."""
+        journal = self.journal(name, TABLES[name])
+        source = files.qualified(self.spark, table_path(self.spark, tables, name))
+        if source.startswith(files.qualified(self.spark, journal.path)) and not journal.has(0):
+            raise JobError(f"{source} cannot be appended to; choose an output folder other than the tables folder.")
+        return journal
+
     def continued(self, tables: Tables, name: str, keep: Column | str = "true") -> Journal:
         """An input table as a journal here. The first use copies the rows to keep as entry 0; the input stays as is."""
-        journal = self.journal(name, TABLES[name])
+        journal = self.namesake(tables, name)
         if not journal.has(0):
-            source = table_path(self.spark, tables, name)
-            if files.qualified(self.spark, source).startswith(files.qualified(self.spark, journal.path)):
-                raise JobError(f"{source} cannot be appended to; choose an output folder other than the tables folder.")
-            journal.append(read_parquet(self.spark, TABLES[name], source).where(keep), 0)
+            journal.append(read_table(self.spark, tables, name).where(keep), 0)
         return journal
 
     def stream_table(

@@ -79,12 +79,12 @@ class Worker:
 
         position, loaded = [*MESSAGE, "url_index", "request_id", "image_url"], F.col("outcome") == "ok"
         stamps = [F.lit(1000 * seconds).alias("processing_time_ms"), F.current_timestamp().alias("created_at")]
+        predicted = fetched.where(loaded).select(*position, *PREDICTION, *stamps)
+        failed = fetched.where(~loaded).select(*position, "outcome", "http_status")
         side_by_side(
             batch.sparkSession,
-            lambda: self.predictions.append(fetched.where(loaded).select(*position, *PREDICTION, *stamps), batch_id),
-            lambda: self.failed_urls.append(
-                fetched.where(~loaded).select(*position, "outcome", "http_status"), batch_id
-            ),
+            lambda: self.predictions.append(predicted, batch_id),
+            lambda: self.failed_urls.append(failed, batch_id),
             lambda: self.invalid_messages.append(requests.rejected(parsed), batch_id),
         )
 
