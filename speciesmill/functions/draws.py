@@ -50,6 +50,7 @@ class Augmentation:
         return F.struct(*values, (uniform(source, "flip", 0.0, 1.0) >= 0).alias("flip"))
 
 
+# The ranges used by the staged model, by the checkpointed model, and for stored variants.
 GEOMETRY = Augmentation(rotation_degrees=20, shift=0.2, shear=0.2, zoom=0.2)
 TILT_AND_COLOUR = Augmentation(rotation_degrees=15, jitter=0.2)
 GEOMETRY_AND_COLOUR = Augmentation(rotation_degrees=20, shift=0.2, shear=0.2, zoom=0.2, jitter=0.2)

@@ -37,12 +37,12 @@ def label_calls(
     lifetime_seconds: int = LIFETIME_SECONDS,
     hot: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """One row per distinct call: `image_hash`, its id and time, `hit`, and when its entry was `written_at`.
+    """Each distinct call that has an `image_hash`, with `hit` and the time its entry was `written_at`.
 
     Calls at one instant are taken in order of id. `hot` has the hashes to thin out, with their rough numbers of
     calls; by default they are found from a sample. The choice affects only the speed.
     """
-    calls = calls.select("image_hash", call_id, called_at)
+    calls = calls.where(F.col("image_hash").isNotNull()).select("image_hash", call_id, called_at)
     if lifetime_seconds <= 0:
         return calls.distinct().withColumns({"hit": F.lit(False), "written_at": F.col(called_at)})
 

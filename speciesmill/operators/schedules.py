@@ -41,6 +41,7 @@ class PlateauRule:
     least_cut: float = 0.0
 
 
+# The plateau rules of Keras (halving, patience 2) and of PyTorch (patience 3, cut on the epoch after).
 HALVING = PlateauRule(patience=2, factor=0.5, margin=0.0001, floor=1e-7)
 TENTH = PlateauRule(patience=4, factor=0.1, ratio=0.9999, least_cut=1e-8)
 

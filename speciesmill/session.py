@@ -44,11 +44,18 @@ _applications_with_package: set[str] = set()
 def build_session(name: str = "speciesmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for these jobs. Results are the same in any other session, whatever its time zone."""
     spark = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if _on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for setting, value in machine_settings(spark).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Better defaults for a single machine, on which Spark's 200 shuffle partitions are mostly overhead."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if _on_one_machine(spark) else {}
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from speciesmill.session import checkpoint, ship_package
+from speciesmill.session import checkpoint, machine_settings, ship_package
 from speciesmill.sources import files
 from speciesmill.sources.catalog import Tables, table_path
 from speciesmill.sources.schemas import TABLES
@@ -112,10 +112,11 @@ def running(stream: DataFrame, output: Output, name: str, on_batch: OnBatch, **t
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, just while a query starts and copies them."""
+    wanted = _STATE_SETTINGS | machine_settings(spark)
     with _start_lock:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:

@@ -42,16 +42,19 @@ class Head:
         return layers
 
     def first_parameters(self, class_means: np.ndarray, class_sizes: np.ndarray, seed: int) -> np.ndarray:
-        """Random hidden layers; without any, a softened linear discriminant, which is a fair classifier already."""
+        """Random hidden layers, and a last one that picks the nearest class mean: a fair classifier from the start."""
         parameters = np.zeros(self.parameter_count)
         *hidden, (last_weights, last_bias) = self.split(parameters)
-        random = np.random.default_rng(abs(seed))
+        random, means = np.random.default_rng(abs(seed)), self.whitened(class_means)
         for weights, _ in hidden:
             weights[:] = random.normal(0.0, np.sqrt(2 / len(weights)), weights.shape)
-        if not hidden:
-            means, softening = self.whitened(class_means), np.sqrt(self.sizes[0])
-            last_weights[:] = means.T / softening
-            last_bias[:] = (np.log(class_sizes / class_sizes.sum()) - (means**2).sum(axis=1) / 2) / softening
+            means = relu(means @ weights)
+        shares = class_sizes / class_sizes.sum()
+        middle = shares @ means
+        # Unsoftened, the scores would be far too confident to learn from.
+        offsets, softening = means - middle, self.sizes[-2] / np.sqrt(self.sizes[0])
+        last_weights[:] = offsets.T / softening
+        last_bias[:] = (np.log(shares) - offsets @ middle - (offsets**2).sum(axis=1) / 2) / softening
         return parameters
 
     def whitened(self, features: np.ndarray) -> np.ndarray:
