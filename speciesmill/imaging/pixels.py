@@ -43,7 +43,7 @@ def scale(pictures: np.ndarray, scaling: str) -> np.ndarray:
 
 
 def stack_size(height: int, width: int) -> int:
-    """How many pictures to augment at once: about a million pixels, which bounds the memory it takes."""
+    """How many pictures to work on at once: about a million pixels, which bounds the memory it takes."""
     return max(1, 1_000_000 // (height * width))
 
 

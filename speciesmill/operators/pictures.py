@@ -6,7 +6,7 @@ Each operator decodes a picture once, in the task that read it, and drops the by
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,24 @@ PICTURES_AT_ONCE = 512
 
 
 def map_pictures(
-    rows: DataFrame, compute: Callable[[list[np.ndarray]], Sequence[pa.Array]], columns: Mapping[str, str]
+    rows: DataFrame,
+    compute: Callable[[list[np.ndarray]], Sequence[pa.Array]],
+    columns: Mapping[str, str],
+    networks: Iterable[Network] = (),
 ) -> DataFrame:
     """Replace `content` by `problem`, which is null for a readable picture, and the given columns (name to type).
 
     `compute` turns a list of RGB arrays into one Arrow array per column; unreadable rows get nulls there.
-    Copies that are decoded together are computed once.
+    Copies that are decoded together are computed once. The larger the input of the `networks` that `compute` uses,
+    the fewer pictures it is given at a time.
     """
+    at_once = min([PICTURES_AT_ONCE, *(stack_size(network.image_size, network.image_size) for network in networks)])
     kept = [field for field in rows.schema if field.name != "content"]
     added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in {"problem": "string", **columns}.items()))
     schema = StructType([*kept, *added])
 
     def decode_and_compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches):
+        for piece in _pieces(batches, at_once):
             contents = piece["content"].dictionary_encode(null_encoding="encode")
             pictures, problems = _decode_all(contents.dictionary)
             good = np.array([problem is None for problem in problems])
@@ -80,7 +85,7 @@ def with_inputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """Decode, adding under each name the resized and scaled values that its network takes."""
     shapes = [network.without_layers() for network in networks.values()]
     columns = dict.fromkeys(networks, "array<double>")
-    return map_pictures(rows, lambda pictures: [to_lists(shape.inputs(pictures)) for shape in shapes], columns)
+    return map_pictures(rows, lambda pictures: [to_lists(shape.inputs(pictures)) for shape in shapes], columns, shapes)
 
 
 def with_outputs(
@@ -100,7 +105,8 @@ def with_outputs(
         resized = ([picture.tobytes() for picture in network.resized(pictures)] for network in to_resize)
         return outputs + [pa.array(column, pa.binary()) for column in resized]
 
-    return map_pictures(rows, run, dict.fromkeys(networks, "array<double>") | dict.fromkeys(resized_for, "binary"))
+    columns = dict.fromkeys(networks, "array<double>") | dict.fromkeys(resized_for, "binary")
+    return map_pictures(rows, run, columns, [*networks.values(), *resized_for.values()])
 
 
 def named(networks: Sequence[Network]) -> dict[str, Network]:
@@ -169,10 +175,10 @@ def _render(pictures: list[np.ndarray], draws: Mapping[str, np.ndarray]) -> list
     return [files[number] for number in range(len(pictures))]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], size: int = PICTURES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, PICTURES_AT_ONCE):
-            yield batch.slice(start, PICTURES_AT_ONCE)
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
 
 
 def _decode_all(contents: pa.Array) -> tuple[list[np.ndarray], list[str | None]]:

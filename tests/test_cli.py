@@ -28,9 +28,8 @@ def test_every_job_takes_a_session_and_tables():
 
 
 def test_options_reach_settings_lists_and_switches():
-    assert keywords("train_best_checkpoint", "--learning-rate", "0.5")["settings"] == Settings(
-        epochs=20, learning_rate=0.5
-    )
+    settings = keywords("train_best_checkpoint", "--learning-rate", "0.5")["settings"]
+    assert settings == Settings(epochs=20, learning_rate=0.5)
     assert keywords("version_agreement", "--versions", "2", "3")["versions"] == [2, 3]
     given = keywords("batch_scoring_stream", "--output", "out", "--live-fetch", "--follow", "5 seconds")
     assert (given["output"], given["pace"], given["connections"]) == (

@@ -4,12 +4,16 @@ from collections import Counter
 from hashlib import md5
 
 import numpy as np
+import pyarrow as pa
 
 from speciesmill.imaging.codec import decode_rgb
+from speciesmill.imaging.network import Network
 from speciesmill.imaging.pixels import augment
+from speciesmill.operators.pictures import map_pictures
 from speciesmill.plans import pictures
+from tests import awkward
 from tests.brute_force import network_input, network_output
-from tests.helpers import assert_same, rows, written
+from tests.helpers import assert_same, frame, rows, written
 from tests.scenes import first_fifth, pixels
 
 
@@ -97,6 +101,16 @@ def test_augmented_images_are_their_originals_under_the_recorded_parameters(spar
     assert changed > 0.95 * len(stored)
 
 
+def test_a_network_with_a_large_input_gets_few_pictures_at_a_time(spark):
+    def count(decoded):
+        return [pa.array([len(decoded)] * len(decoded))]
+
+    uploads = frame(spark, "uploads", [{"content": content} for content in awkward.PICTURES]).coalesce(1)
+    for size, expected in ((8, len(awkward.PICTURES)), (224, 19)):
+        counted = map_pictures(uploads, count, {"together": "bigint"}, [Network("", "", 1, size, "unit", ())])
+        assert max(row["together"] for row in rows(counted)) == expected
+
+
 def test_no_pictures_give_no_rows(spark, empty_tables):
     jobs = (pictures.image_decode_audit, pictures.image_size_stats, pictures.preprocess_images)
     for job in (*jobs, pictures.backbone_features, pictures.augmented_images):

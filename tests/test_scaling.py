@@ -112,6 +112,5 @@ def test_the_cache_is_exact_by_either_route(spark, hot, lifetime, bands):
     log = small_frame(spark, records, "image_hash string, made timestamp, call bigint")
 
     result = by("call", cache.label_calls(log, "call", "made", lifetime, dict.fromkeys(hot, (64 * bands) ** 2)))
-    assert {call: (row["hit"], row["written_at"]) for call, row in result.items()} == cache_labels(
-        calls, timedelta(seconds=lifetime)
-    )
+    labels = {call: (row["hit"], row["written_at"]) for call, row in result.items()}
+    assert labels == cache_labels(calls, timedelta(seconds=lifetime))

@@ -80,9 +80,8 @@ def test_train_and_promote(spark, tables, output):
     assert set(result) == {image["object_key"] for image in scene.readable_images}
     assert Counter(result[key]["class_name"] for key in keys_in(result, "validation")) == validation_sizes(scene)
     assert only(row["val_accuracy"] for row in result.values()) == pytest.approx(accuracy(result, "validation"))
-    assert accuracy(result, "validation") >= baseline(
-        scene, "small", keys_in(result, "training"), keys_in(result, "validation")
-    )
+    to_beat = baseline(scene, "small", keys_in(result, "training"), keys_in(result, "validation"))
+    assert accuracy(result, "validation") >= to_beat
 
     assert only((row["model_version"], row["stage"]) for row in result.values()) == (scene.next_version, "Production")
     assert [version for version, stage in stages(spark, output).items() if stage == "Production"] == [
@@ -239,9 +238,8 @@ def test_grid_search(spark, tables, output):
         for rate in (1e-3, 1e-4)
         for dropout in (0.2, 0.5)
     ]
-    assert [(row["trial"], (row["backbone"], row["learning_rate"], row["dropout"])) for row in board] == list(
-        enumerate(grid, 1)
-    )
+    tried = [(row["trial"], (row["backbone"], row["learning_rate"], row["dropout"])) for row in board]
+    assert tried == list(enumerate(grid, 1))
     held_out = validation_sizes(scene).total()
     assert only((row["train_samples"], row["val_samples"], row["status"]) for row in board) == (
         len(scene.readable_images) - held_out,
