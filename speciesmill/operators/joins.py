@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from speciesmill.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ENTRY_OVERHEAD_BYTES = 64
 
 
