@@ -1,144 +1,71 @@
-"""Picture bytes to RGB arrays and back.
+"""Picture bytes to RGB. The decoder is chosen by the format, never by the name or the size of a file.
 
-Plain 8-bit PNG needs nothing but zlib. If the executors have Pillow, it takes every other format and large PNGs.
+PNG and JPEG need nothing but NumPy. Pillow, if the executors have it, reads JPEG much faster and adds other formats.
 """
 
 from __future__ import annotations
 
 import io
-import struct
-import zlib
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
+from speciesmill.imaging import jpeg, png
+from speciesmill.imaging.picture import Picture, UnreadablePicture
+from speciesmill.imaging.pixels import centres
+
 try:
     from PIL import Image
 except ImportError:
     Image = None
 
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
-_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_RGB, _PALETTE = 2, 3
-_FILTER_NONE, _FILTER_SUB, _FILTER_UP, _FILTER_AVERAGE, _FILTER_PAETH = range(5)
+class Reduced(NamedTuple):
+    """What is kept of a picture."""
 
-# A few kilobytes can inflate to gigabytes; such a file must not take an executor down.
-MAX_PIXELS = 100_000_000
-_PILLOW_IS_FASTER_FROM = 64 * 64
+    width: int
+    height: int
+    channel_sums: np.ndarray
+    resized: dict[int, np.ndarray]
 
 
-class UnreadablePicture(ValueError):
-    """The content is not a whole picture. The message is a short reason code."""
+def open_picture(content: bytes | None) -> Picture:
+    """As RGB, grey is repeated, a palette looked up and alpha dropped."""
+    if not content:
+        raise UnreadablePicture("empty")
+    if content.startswith(png.SIGNATURE):
+        return png.open_png(content)
+    if Image is not None:
+        return _open_with_pillow(content)
+    if content.startswith(jpeg.SIGNATURE):
+        return jpeg.open_jpeg(content)
+    raise UnreadablePicture("unknown_format")
 
 
 def decode_rgb(content: bytes | None) -> np.ndarray:
-    """Decode to a (height, width, 3) byte array: grey is repeated, a palette looked up and alpha dropped."""
-    if not content:
-        raise UnreadablePicture("empty")
-    if not content.startswith(PNG_SIGNATURE):
-        return _decode_with_pillow(content)
-    chunks = _read_chunks(content)
-    if len(chunks.get(b"IHDR", b"")) != 13:
-        raise UnreadablePicture("corrupt")
-    width, height, depth, colour, *methods, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if width * height == 0 or colour not in _SAMPLES or any(methods):
-        raise UnreadablePicture("corrupt")
-    if width * height > MAX_PIXELS:
-        raise UnreadablePicture("oversized")
-    if depth != 8 or interlaced or (Image and width * height > _PILLOW_IS_FASTER_FROM):
-        return _decode_with_pillow(content)
-
-    samples = _SAMPLES[colour]
-    lines = _inflate(chunks.get(b"IDAT", b""), height * (1 + width * samples)).reshape(height, -1)
-    pixels = _undo_filters(lines, samples).reshape(height, width, samples)
-    if colour == _PALETTE:
-        return _look_up(pixels[:, :, 0], chunks.get(b"PLTE", b""))
-    return pixels[:, :, :3] if samples >= 3 else pixels[:, :, [0, 0, 0]]
-
-
-def encode_png(rgb: np.ndarray) -> bytes:
-    """Encode a (height, width, 3) byte array as a PNG file."""
-    height, width, _ = rgb.shape
-    lines = np.full((height, 1 + 3 * width), _FILTER_NONE, np.uint8)
-    lines[:, 1:] = rgb.reshape(height, -1)
-    header = struct.pack(">IIBBBBB", width, height, 8, _RGB, 0, 0, 0)
-    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
-    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
-    return PNG_SIGNATURE + b"".join(framed)
-
-
-def _decode_with_pillow(content: bytes) -> np.ndarray:
-    if Image is None:
-        raise UnreadablePicture("unknown_format")
+    """The whole picture as a (height, width, 3) byte array."""
+    return np.concatenate(list(open_picture(content).strips))
+
+
+def decode_reduced(content: bytes | None, sizes: Iterable[int] = ()) -> Reduced:
+    """Decode in full, but keep of each strip only its sums and the pixels that resizing to each size takes."""
+    width, height, strips = open_picture(content)
+    sums, taken, top = np.zeros(3, np.int64), {size: [] for size in sizes}, 0
+    for strip in strips:
+        sums += strip.sum(axis=0, dtype=np.int64).sum(axis=0)
+        for size, parts in taken.items():
+            rows = centres(height, size) - top
+            parts.append(strip[rows[(rows >= 0) & (rows < len(strip))][:, None], centres(width, size)])
+        top += len(strip)
+    return Reduced(width, height, sums, {size: np.concatenate(parts) for size, parts in taken.items()})
+
+
+def _open_with_pillow(content: bytes) -> Picture:
+    Image.MAX_IMAGE_PIXELS = None
     try:
         with Image.open(io.BytesIO(content)) as picture:
-            return np.asarray(picture.convert("RGB"))
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError) as error:
-        raise UnreadablePicture("unknown_format") from error
-
-
-def _read_chunks(content: bytes) -> dict[bytes, bytes]:
-    """The checksummed chunks up to the end mark, those of one kind joined."""
-    pieces: dict[bytes, list[bytes]] = {}
-    start = len(PNG_SIGNATURE)
-    while b"IEND" not in pieces:
-        end = start + 8 + int.from_bytes(content[start : start + 4], "big")
-        if end + 4 > len(content):
-            raise UnreadablePicture("truncated")
-        chunk = content[start + 4 : end]
-        if zlib.crc32(chunk) != int.from_bytes(content[end : end + 4], "big"):
-            raise UnreadablePicture("corrupt")
-        pieces.setdefault(chunk[:4], []).append(chunk[4:])
-        start = end + 4
-    return {kind: b"".join(parts) for kind, parts in pieces.items()}
-
-
-def _inflate(compressed: bytes, expected: int) -> np.ndarray:
-    try:
-        raw = zlib.decompressobj().decompress(compressed, expected + 1)
-    except zlib.error as error:
-        raise UnreadablePicture("corrupt") from error
-    if len(raw) < expected:
-        raise UnreadablePicture("truncated")
-    return np.frombuffer(raw, np.uint8, count=expected)
-
-
-def _undo_filters(lines: np.ndarray, samples: int) -> np.ndarray:
-    pixels = lines[:, 1:].copy()
-    above = np.zeros(pixels.shape[1], np.uint8)
-    for kind, row in zip(lines[:, 0].tolist(), pixels):
-        if kind == _FILTER_SUB:
-            by_pixel = row.reshape(-1, samples)
-            np.add.accumulate(by_pixel, dtype=np.uint8, out=by_pixel)
-        elif kind == _FILTER_UP:
-            row += above
-        elif kind in (_FILTER_AVERAGE, _FILTER_PAETH):
-            row[:] = _undo_neighbour_filter(kind, row.tolist(), above.tolist(), samples)
-        elif kind != _FILTER_NONE:
-            raise UnreadablePicture("corrupt")
-        above = row
-    return pixels
-
-
-def _undo_neighbour_filter(kind: int, row: list[int], above: list[int], samples: int) -> list[int]:
-    """The two filters whose prediction needs the restored left neighbour, and so cannot be vectorised."""
-    restored = [0] * samples
-    for value, up, corner in zip(row, above, [0] * samples + above):
-        left = restored[-samples]
-        if kind == _FILTER_AVERAGE:
-            predicted = (left + up) >> 1
-        else:
-            off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            if off_left <= off_up and off_left <= off_corner:
-                predicted = left
-            else:
-                predicted = up if off_up <= off_corner else corner
-        restored.append((value + predicted) & 255)
-    return restored[samples:]
-
-
-def _look_up(indices: np.ndarray, palette: bytes) -> np.ndarray:
-    if len(palette) % 3 or int(indices.max()) >= len(palette) // 3:
-        raise UnreadablePicture("corrupt")
-    return np.frombuffer(palette, np.uint8).reshape(-1, 3)[indices]
+            rgb = np.asarray(picture.convert("RGB"))
+    except (OSError, SyntaxError, ValueError) as error:
+        raise UnreadablePicture("corrupt" if content.startswith(jpeg.SIGNATURE) else "unknown_format") from error
+    return Picture(rgb.shape[1], len(rgb), iter([rgb]))

@@ -6,19 +6,38 @@ from functools import lru_cache
 
 import numpy as np
 
+from speciesmill.imaging.pixels import in_full_blocks
+
+# What exporters call the main output of a graph that has several.
+_OUTPUT_NAMES = ("predictions", "output")
+_PICTURES_PER_CALL = 8
 
-def run_graph(graph: bytes, pictures: np.ndarray) -> np.ndarray:
-    """The graph's first output, flattened, for each of (n, size, size, 3) scaled pictures.
 
-    Pictures go in one at a time, which suits graphs with a fixed batch size and keeps equal pictures equal.
-    """
+def run_graph(graph: bytes, pictures: np.ndarray) -> np.ndarray:
+    """A row of features for each of (n, size, size, 3) scaled pictures. A feature map gives each channel's mean."""
     if not len(pictures):
         return run_graph(graph, np.zeros((1, *pictures.shape[1:])))[:0]
     session = _session(graph)
-    entrance = session.get_inputs()[0]
+    entrance, exits = session.get_inputs()[0], [output.name for output in session.get_outputs()]
+    wanted = next((name for name in _OUTPUT_NAMES if name in exits), exits[0])
     channels_last = entrance.shape[-1] == 3
-    inputs = np.ascontiguousarray(pictures if channels_last else pictures.transpose(0, 3, 1, 2), np.float32)
-    return np.array([session.run(None, {entrance.name: picture[None]})[0].ravel() for picture in inputs], np.float64)
+
+    def run(block: np.ndarray) -> np.ndarray:
+        return _pooled(session.run([wanted], {entrance.name: block})[0], channels_last).reshape(len(block), -1)
+
+    inputs = (pictures if channels_last else pictures.transpose(0, 3, 1, 2)).astype(np.float32)
+    fixed = entrance.shape[0]
+    return in_full_blocks(run, inputs, fixed if isinstance(fixed, int) and fixed > 0 else _PICTURES_PER_CALL)
+
+
+def _pooled(outputs: np.ndarray, channels_last: bool) -> np.ndarray:
+    """The map of a square picture is square, so the odd axis out has the channels. Failing that, the input tells."""
+    if outputs.ndim != 4:
+        return outputs.astype(np.float64)
+    _, first, second, third = outputs.shape
+    if (first == second) != (second == third):
+        channels_last = first == second
+    return outputs.mean(axis=(1, 2) if channels_last else (2, 3), dtype=np.float64)
 
 
 @lru_cache(maxsize=8)

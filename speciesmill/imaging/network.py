@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -9,7 +10,10 @@ from functools import cached_property
 import numpy as np
 
 from speciesmill.imaging.graphs import run_graph
-from speciesmill.imaging.pixels import resize, scale
+from speciesmill.imaging.pixels import in_full_blocks, scale
+
+# A multiple of the tile heights that matrix libraries use, so that no row is left over for another routine.
+_BLOCK_ROWS = 96
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -34,15 +38,14 @@ class Layer:
 
 
 def forward(layers: Sequence[Layer], values: np.ndarray) -> np.ndarray:
-    """Run rows through the layers.
+    """Run rows through the layers."""
+
+    def through(block: np.ndarray) -> np.ndarray:
+        for layer in layers:
+            block = ACTIVATIONS[layer.activation](block @ layer.weights.T + layer.bias)
+        return block
 
-    Each row is multiplied on its own. One matrix product for the whole batch would round a row differently
-    depending on its place in the batch, and equal pictures must get equal answers.
-    """
-    for layer in layers:
-        scores = np.matmul(values[:, None, :], layer.weights.T)[:, 0, :] + layer.bias
-        values = ACTIVATIONS[layer.activation](scores)
-    return values
+    return in_full_blocks(through, values, _BLOCK_ROWS) if layers else values
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,26 +66,23 @@ class Network:
     @cached_property
     def width(self) -> int:
         """The number of outputs: features of a backbone, classes of a classifier."""
-        return len(self.layers[-1].bias) if self.layers else self.outputs([]).shape[1]
+        no_pictures = np.zeros((0, self.image_size, self.image_size, 3), np.uint8)
+        return len(self.layers[-1].bias) if self.layers else self.outputs_of_resized(no_pictures).shape[1]
+
+    @cached_property
+    def digest(self) -> str:
+        """Changes with anything that changes the outputs, whatever the network is called."""
+        shapes = [(layer.weights.shape, layer.activation) for layer in self.layers]
+        digest = hashlib.sha256(repr((self.image_size, self.scaling, shapes, self.classes)).encode())
+        digest.update(self.graph or b"")
+        for layer in self.layers:
+            digest.update(layer.weights.tobytes() + layer.bias.tobytes())
+        return digest.hexdigest()
 
     def with_head(self, head: Sequence[Layer], classes: Sequence[str]) -> Network:
         """This backbone and a head as one classifier, which so carries its own input size, scaling and classes."""
         return replace(self, layers=(*self.layers, *head), classes=tuple(classes), descriptions=(None,) * len(classes))
 
-    def without_layers(self) -> Network:
-        """A copy light enough to travel with a task that only prepares input."""
-        return replace(self, layers=(), graph=None)
-
-    def resized(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        size = self.image_size
-        return np.array([resize(picture, size) for picture in pictures], np.uint8).reshape(-1, size, size, 3)
-
-    def inputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        return scale(self.resized(pictures), self.scaling)
-
-    def outputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        return self.outputs_of_resized(self.resized(pictures))
-
     def outputs_of_resized(self, pictures: np.ndarray) -> np.ndarray:
         values = scale(pictures, self.scaling)
         if self.graph:

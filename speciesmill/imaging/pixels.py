@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -15,17 +16,20 @@ CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 _LUMA = (0.299, 0.587, 0.114)
 
 
-def resize(rgb: np.ndarray, size: int) -> np.ndarray:
-    """Resize to size x size; each new pixel takes the colour found under its centre."""
-    height, width, _ = rgb.shape
-    return rgb.reshape(-1, 3).take(_sources(height, width, size), axis=0)
+@lru_cache(maxsize=1024)
+def centres(length: int, size: int) -> np.ndarray:
+    """For resizing a side of that length to `size`: the old pixel that lies under the centre of each new one."""
+    return (2 * np.arange(size) + 1) * length // (2 * size)
 
 
-@lru_cache(maxsize=256)
-def _sources(height: int, width: int, size: int) -> np.ndarray:
-    centres = 2 * np.arange(size) + 1
-    rows, columns = centres * height // (2 * size), centres * width // (2 * size)
-    return rows[:, None] * width + columns
+def in_full_blocks(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, size: int) -> np.ndarray:
+    """Apply a function of many rows to blocks of exactly `size`, filling the last one up with zeros.
+
+    A matrix product rounds differently for different shapes, and equal pictures must get equal answers.
+    """
+    padded = np.zeros((max(1, math.ceil(len(rows) / size)) * size, *rows.shape[1:]), rows.dtype)
+    padded[: len(rows)] = rows
+    return np.concatenate([function(block) for block in np.split(padded, len(padded) // size)])[: len(rows)]
 
 
 def scale(pictures: np.ndarray, scaling: str) -> np.ndarray:
@@ -50,14 +54,17 @@ def stack_size(height: int, width: int) -> int:
 def augment(pictures: np.ndarray, draws: Mapping[str, np.ndarray]) -> np.ndarray:
     """Apply to each of (n, height, width, 3) pictures its own drawn geometry, then its brightness and contrast."""
     per_picture = {name: np.asarray(values, np.float64)[:, None, None] for name, values in draws.items()}
-    return _jitter(_warp(pictures, per_picture), per_picture["brightness"], per_picture["contrast"])
+    count, height, width, _ = pictures.shape
+    step = stack_size(count, width) if count else height
+    bands = [_warp(pictures, np.arange(height)[top : top + step], per_picture) for top in range(0, height, step)]
+    return np.concatenate(_jitter(bands, per_picture["brightness"], per_picture["contrast"]), axis=1)
 
 
-def _warp(pictures: np.ndarray, draws: Mapping[str, np.ndarray]) -> np.ndarray:
-    """Trace every output pixel back to its source; beyond the frame the nearest edge pixel is repeated."""
+def _warp(pictures: np.ndarray, band: np.ndarray, draws: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Trace some rows of output pixels back to their source; beyond the frame the nearest edge pixel is repeated."""
     count, height, width, _ = pictures.shape
     middle_y, middle_x = (height - 1) / 2, (width - 1) / 2
-    y = (np.arange(height)[:, None] - middle_y - draws["shift_y"] * height) / draws["zoom"]
+    y = (band[:, None] - middle_y - draws["shift_y"] * height) / draws["zoom"]
     x = (np.arange(width)[None, :] - middle_x - draws["shift_x"] * width) / draws["zoom"]
     angle = np.radians(draws["rotation_degrees"])
     x, y = x * np.cos(angle) - y * np.sin(angle), x * np.sin(angle) + y * np.cos(angle)
@@ -67,9 +74,13 @@ def _warp(pictures: np.ndarray, draws: Mapping[str, np.ndarray]) -> np.ndarray:
     return pictures[np.arange(count)[:, None, None], rows, columns]
 
 
-def _jitter(pictures: np.ndarray, brightness: np.ndarray, contrast: np.ndarray) -> np.ndarray:
+def _jitter(bands: list[np.ndarray], brightness: np.ndarray, contrast: np.ndarray) -> list[np.ndarray]:
     if (brightness == 1).all() and (contrast == 1).all():
-        return pictures
-    lit = (pictures * brightness[..., None]).clip(0, 255)
-    grey = (lit @ _LUMA).mean(axis=(1, 2))[:, None, None, None]
-    return np.rint(grey + (lit - grey) * contrast[..., None]).clip(0, 255).astype(np.uint8)
+        return bands
+
+    def lit(band: np.ndarray) -> np.ndarray:
+        return (band * brightness[..., None]).clip(0, 255)
+
+    pixels = sum(band.shape[1] * band.shape[2] for band in bands)
+    grey = (sum((lit(band) @ _LUMA).sum(axis=(1, 2)) for band in bands) / pixels)[:, None, None, None]
+    return [np.rint(grey + (lit(band) - grey) * contrast[..., None]).clip(0, 255).astype(np.uint8) for band in bands]

@@ -1,15 +1,20 @@
 """Decoding the `content` column, and everything computed from its pixels.
 
 Each operator decodes a picture once, in the task that read it, and drops the bytes there. No picture is shuffled.
+A picture is reduced while it is decoded, so a task's memory depends neither on how many it reads nor on their size.
 """
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,43 +22,78 @@ from pyspark.sql.types import StructType
 from speciesmill.arrow import to_lists, to_vectors
 from speciesmill.errors import require_positive
 from speciesmill.functions.draws import SEED, Augmentation
-from speciesmill.imaging.codec import UnreadablePicture, decode_rgb, encode_png
+from speciesmill.imaging.codec import Reduced, decode_reduced, decode_rgb
 from speciesmill.imaging.network import Network
-from speciesmill.imaging.pixels import augment, stack_size
+from speciesmill.imaging.picture import STRIP_PIXELS, UnreadablePicture
+from speciesmill.imaging.pixels import augment, scale, stack_size
+from speciesmill.imaging.png import encode_png
 from speciesmill.session import map_batches
 
-# How many rows are decoded before their results are sent on; it bounds a task's memory.
-PICTURES_AT_ONCE = 512
+# How many rows are decoded before their results are sent on.
+PICTURES_AT_ONCE = 480
+
+
+class Decoded(NamedTuple):
+    """Some readable pictures, and the value that their rows have in the routing column, if there is one."""
+
+    pictures: list[Reduced]
+    route: Any = None
+
+    def at_size(self, size: int) -> np.ndarray:
+        return np.array([picture.resized[size] for picture in self.pictures], np.uint8).reshape(-1, size, size, 3)
+
+
+Compute = Callable[[Decoded], Sequence[pa.Array]]
 
 
 def map_pictures(
     rows: DataFrame,
-    compute: Callable[[list[np.ndarray]], Sequence[pa.Array]],
+    compute: Compute,
     columns: Mapping[str, str],
     networks: Iterable[Network] = (),
+    route: str | None = None,
+    timed: bool = False,
 ) -> DataFrame:
     """Replace `content` by `problem`, which is null for a readable picture, and the given columns (name to type).
 
-    `compute` turns a list of RGB arrays into one Arrow array per column; unreadable rows get nulls there.
-    Copies that are decoded together are computed once. The larger the input of the `networks` that `compute` uses,
-    the fewer pictures it is given at a time.
+    `compute` turns pictures, resized for the `networks`, into one Arrow array per column; unreadable rows get nulls
+    there. Copies that are decoded together are computed once. Rows that differ in the column `route`, which is never
+    null, are not computed together. `timed` adds `work_ms`: the picture's decoding and its share of `compute`.
     """
-    at_once = min([PICTURES_AT_ONCE, *(stack_size(network.image_size, network.image_size) for network in networks)])
-    kept = [field for field in rows.schema if field.name != "content"]
-    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in {"problem": "string", **columns}.items()))
-    schema = StructType([*kept, *added])
+    sizes = {network.image_size for network in networks}
+    at_once = min([PICTURES_AT_ONCE, *(stack_size(size, size) for size in sizes)])
+    added = ", ".join(f"{name} {kind}" for name, kind in {"problem": "string", **columns, "work_ms": "double"}.items())
+    schema = StructType([*(field for field in rows.schema if field.name != "content"), *StructType.fromDDL(added)])
 
     def decode_and_compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, at_once):
-            contents = piece["content"].dictionary_encode(null_encoding="encode")
-            pictures, problems = _decode_all(contents.dictionary)
-            good = np.array([problem is None for problem in problems])
-            slots = pa.array(np.cumsum(good) - 1, mask=~good).take(contents.indices)
-            computed = [column.take(slots) for column in compute(pictures)]
-            problem = pa.array(problems, pa.string()).take(contents.indices)
-            yield pa.record_batch([*piece.drop_columns("content").columns, problem, *computed], names=schema.names)
-
-    return map_batches(rows, decode_and_compute, schema)
+        for batch in batches:
+            for value in batch[route].unique().to_pylist() if route else [None]:
+                routed = batch.filter(pc.equal(batch[route], value)) if route else batch
+                for start in range(0, len(routed), at_once):
+                    piece = routed.slice(start, at_once)
+                    computed = computed_columns(piece["content"], compute, sizes, value)
+                    yield pa.record_batch([*piece.drop_columns("content").columns, *computed], names=schema.names)
+
+    decoded = map_batches(rows, decode_and_compute, schema)
+    return decoded if timed else decoded.drop("work_ms")
+
+
+def computed_columns(contents: pa.Array, compute: Compute, sizes: Iterable[int], route: Any = None) -> list[pa.Array]:
+    """What a task makes of some contents: the problem, the computed columns and the milliseconds spent on each."""
+    distinct = contents.dictionary_encode(null_encoding="encode")
+    pictures, problems, clock = [], [], [time.perf_counter()]
+    for content in distinct.dictionary:
+        try:
+            pictures.append(decode_reduced(content.as_py(), sizes))
+            problems.append(None)
+        except UnreadablePicture as error:
+            problems.append(str(error))
+        clock.append(time.perf_counter())
+    good = np.array([problem is None for problem in problems])
+    slots = pa.array(np.cumsum(good) - 1, mask=~good).take(distinct.indices)
+    computed = [column.take(slots) for column in compute(Decoded(pictures, route))]
+    work_ms = pa.array(1000 * (np.diff(clock) + good * (time.perf_counter() - clock[-1]) / max(1, len(pictures))))
+    return [pa.array(problems, pa.string()).take(distinct.indices), *computed, work_ms.take(distinct.indices)]
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -66,30 +106,43 @@ def unreadable(decoded: DataFrame, key: str = "object_key") -> DataFrame:
 
 
 def with_problem(rows: DataFrame) -> DataFrame:
-    return map_pictures(rows, lambda pictures: [], {})
+    return map_pictures(rows, lambda decoded: [], {})
+
+
+def _outputs(network: Network, decoded: Decoded) -> pa.Array:
+    return to_lists(network.outputs_of_resized(decoded.at_size(network.image_size)))
 
 
-def with_measurements(rows: DataFrame) -> DataFrame:
-    """Decode, adding the size in pixels and the mean of each colour from 0 to 255."""
+def with_measurements(rows: DataFrame, **networks: Network) -> DataFrame:
+    """Decode, adding the size in pixels, the mean of each colour from 0 to 255, and each network's output."""
+    shared = rows.sparkSession.sparkContext.broadcast(list(networks.values()))
 
-    def measure(pictures: list[np.ndarray]) -> list[pa.Array]:
-        sizes = np.array([picture.shape[1::-1] for picture in pictures], np.int32).reshape(-1, 2)
-        sums = np.array([picture.sum(axis=(0, 1)) for picture in pictures], np.float64).reshape(-1, 3)
-        return [pa.array(column) for column in (*sizes.T, *(sums.T / sizes.prod(axis=1)))]
+    def measure(decoded: Decoded) -> list[pa.Array]:
+        sizes = np.array([(picture.width, picture.height) for picture in decoded.pictures], np.int32).reshape(-1, 2)
+        sums = np.array([picture.channel_sums for picture in decoded.pictures], np.float64).reshape(-1, 3)
+        measured = [pa.array(column) for column in (*sizes.T, *(sums.T / sizes.prod(axis=1)))]
+        return measured + [_outputs(network, decoded) for network in shared.value]
 
     colours = dict.fromkeys(("mean_red", "mean_green", "mean_blue"), "double")
-    return map_pictures(rows, measure, {"width": "int", "height": "int", **colours})
+    columns = {"width": "int", "height": "int", **colours, **dict.fromkeys(networks, "array<double>")}
+    return map_pictures(rows, measure, columns, networks.values())
 
 
 def with_inputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     """Decode, adding under each name the resized and scaled values that its network takes."""
-    shapes = [network.without_layers() for network in networks.values()]
-    columns = dict.fromkeys(networks, "array<double>")
-    return map_pictures(rows, lambda pictures: [to_lists(shape.inputs(pictures)) for shape in shapes], columns, shapes)
+    shapes = [(network.image_size, network.scaling) for network in networks.values()]
+
+    def prepare(decoded: Decoded) -> list[pa.Array]:
+        return [to_lists(scale(decoded.at_size(size), scaling)) for size, scaling in shapes]
+
+    return map_pictures(rows, prepare, dict.fromkeys(networks, "array<double>"), networks.values())
 
 
 def with_outputs(
-    rows: DataFrame, networks: Mapping[str, Network], resized_for: Mapping[str, Network] | None = None
+    rows: DataFrame,
+    networks: Mapping[str, Network],
+    resized_for: Mapping[str, Network] | None = None,
+    timed: bool = False,
 ) -> DataFrame:
     """Decode, adding under each name the output of its network: features, or one probability per class.
 
@@ -97,16 +150,25 @@ def with_outputs(
     """
     resized_for = resized_for or {}
     # The loader has checked the networks' size.
-    shared = rows.sparkSession.sparkContext.broadcast((list(networks.values()), list(resized_for.values())))
+    shared = [rows.sparkSession.sparkContext.broadcast(network) for network in networks.values()]
+    sizes = [network.image_size for network in resized_for.values()]
 
-    def run(pictures: list[np.ndarray]) -> list[pa.Array]:
-        to_run, to_resize = shared.value
-        outputs = [to_lists(network.outputs(pictures)) for network in to_run]
-        resized = ([picture.tobytes() for picture in network.resized(pictures)] for network in to_resize)
-        return outputs + [pa.array(column, pa.binary()) for column in resized]
+    def run(decoded: Decoded) -> list[pa.Array]:
+        resized = (pa.array([picture.tobytes() for picture in decoded.at_size(size)], pa.binary()) for size in sizes)
+        return [*(_outputs(network.value, decoded) for network in shared), *resized]
 
     columns = dict.fromkeys(networks, "array<double>") | dict.fromkeys(resized_for, "binary")
-    return map_pictures(rows, run, columns, [*networks.values(), *resized_for.values()])
+    return map_pictures(rows, run, columns, [*networks.values(), *resized_for.values()], timed=timed)
+
+
+def with_routed_output(rows: DataFrame, route: str, networks: Mapping[Any, Network], name: str) -> DataFrame:
+    """Decode, adding under `name` the output of just the network that the row's column `route` picks."""
+    shared = {value: rows.sparkSession.sparkContext.broadcast(network) for value, network in networks.items()}
+
+    def run(decoded: Decoded) -> list[pa.Array]:
+        return [_outputs(shared[decoded.route].value, decoded)]
+
+    return map_pictures(rows, run, {name: "array<double>"}, networks.values(), route)
 
 
 def named(networks: Sequence[Network]) -> dict[str, Network]:
@@ -144,9 +206,7 @@ def augmented_variants(images: DataFrame, augmentation: Augmentation, variants:
     schema = StructType([*planned.drop("content").schema, *StructType.fromDDL("content array<binary>")])
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches):
-            pictures, problems = _decode_all(piece["content"])
-            good = piece.drop_columns("content").filter(pa.array([problem is None for problem in problems]))
+        for good, pictures in whole_pictures(batches):
             repeated = [picture for picture in pictures for _ in range(variants)]
             files = pa.array(_render(repeated, to_vectors(good["draws"].flatten())), pa.binary())
             starts = pa.array(np.arange(len(pictures) + 1) * variants, pa.int32())
@@ -175,19 +235,14 @@ def _render(pictures: list[np.ndarray], draws: Mapping[str, np.ndarray]) -> list
     return [files[number] for number in range(len(pictures))]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], size: int = PICTURES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def whole_pictures(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The readable rows without `content`, and their pictures, in portions that end once they fill a strip."""
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.slice(start, size)
-
-
-def _decode_all(contents: pa.Array) -> tuple[list[np.ndarray], list[str | None]]:
-    """The pictures that could be decoded, and for every content its problem or None."""
-    pictures, problems = [], []
-    for content in contents.to_pylist():
-        try:
-            pictures.append(decode_rgb(content))
-            problems.append(None)
-        except UnreadablePicture as error:
-            problems.append(str(error))
-    return pictures, problems
+        pictures, pixels = {}, 0
+        for row, content in enumerate(batch["content"]):
+            with suppress(UnreadablePicture):
+                pictures[row] = decode_rgb(content.as_py())
+                pixels += pictures[row].size // 3
+            if pictures and (pixels >= STRIP_PIXELS or row == len(batch) - 1):
+                yield batch.drop_columns("content").take(list(pictures)), list(pictures.values())
+                pictures, pixels = {}, 0

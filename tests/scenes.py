@@ -4,7 +4,8 @@ import json
 import re
 from functools import cache
 
-from speciesmill.imaging.codec import UnreadablePicture, decode_rgb
+from speciesmill.imaging.codec import decode_rgb
+from speciesmill.imaging.picture import UnreadablePicture
 from tests import awkward, brute_force
 from tests.helpers import input_rows
 

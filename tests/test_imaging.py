@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from speciesmill.imaging.codec import UnreadablePicture, decode_rgb, encode_png
+from speciesmill.imaging.codec import decode_reduced, decode_rgb
 from speciesmill.imaging.network import Layer, forward
-from speciesmill.imaging.pixels import augment, resize, scale
+from speciesmill.imaging.picture import UnreadablePicture
+from speciesmill.imaging.pixels import augment, scale
+from speciesmill.imaging.png import encode_png
 from tests import brute_force
 from tests.brute_force import SIGNATURE, chunk, random_picture
 
@@ -64,7 +66,7 @@ def test_no_cut_or_damaged_file_decodes():
         ("corrupt", handmade(1, 1, 5, b"\0a")),
         ("corrupt", handmade(1, 1, 3, b"\0\1", chunk(b"PLTE", b"rgb"))),
         ("corrupt", SIGNATURE + chunk(b"IEND")),
-        ("oversized", handmade(60_000, 60_000, 2, b"\0")),
+        ("truncated", handmade(60_000, 60_000, 2, b"\0")),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -76,9 +78,9 @@ def test_unreadable_content_has_a_reason(reason, content):
 @repeatable
 @given(st.integers(0, 10**6), st.integers(1, 13), st.sampled_from(["unit", "signed", "standard"]))
 def test_resizing_and_scaling(seed, size, scaling):
-    _, pixels = random_picture(seed)
+    content, pixels = random_picture(seed)
     expected = brute_force.network_input(pixels, {"image_size": size, "scaling": scaling})
-    assert scale(resize(pixels, size)[None], scaling)[0].tolist() == expected
+    assert scale(decode_reduced(content, [size]).resized[size][None], scaling)[0].tolist() == expected
 
 
 def test_an_unknown_scaling_is_refused():
@@ -90,7 +92,7 @@ def test_a_row_gets_the_same_output_in_any_batch():
     random = np.random.default_rng(1)
     layers = [Layer(random.normal(size=(41, 433)), random.normal(size=41), "relu")]
     layers.append(Layer(random.normal(size=(17, 41)) / 50, random.normal(size=17), "softmax"))
-    values = random.normal(size=(101, 433))
+    values = random.normal(size=(201, 433))
     assert np.array_equal(
         forward(layers, values), np.concatenate([forward(layers, row[None].copy()) for row in values])
     )
