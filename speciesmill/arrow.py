@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -30,7 +29,6 @@ def to_vectors(structs: pa.StructArray) -> dict[str, np.ndarray]:
     return {field.name: values.to_numpy(zero_copy_only=False) for field, values in members}
 
 
-def rows_of(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
-    """The named columns row by row, one batch in memory at a time, for the few rules that are sequential."""
-    for batch in batches:
-        yield from zip(*(batch[name].to_pylist() for name in columns))
+def changes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first always does."""
+    return np.concatenate([[True], pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)])

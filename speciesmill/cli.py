@@ -32,7 +32,7 @@ from speciesmill.plans import (
 )
 from speciesmill.session import build_session
 from speciesmill.sources.sinks import Output
-from speciesmill.streaming import progress, records, serving, worker
+from speciesmill.streaming import progress, records, serving, uploads, worker
 
 Job = Callable[..., DataFrame]
 
@@ -49,7 +49,7 @@ _BATCH = (
     monitoring,
     environments,
 )
-_STREAMING = (worker, progress, serving, records)
+_STREAMING = (worker, progress, serving, uploads, records)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NO_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+# Two code points that Unicode sets aside for a program's own use.
+_MARK = "\ufdd0\ufdd1"
 
 
 def parse_document(text: Column, schema: str) -> Column:
@@ -28,6 +32,16 @@ def parse_document(text: Column, schema: str) -> Column:
     return F.explode(F.transform(F.array(parsed), document))
 
 
+def with_numbers_quoted(text: Column) -> Column:
+    """JSON text in which each number is a marked string. Spark would otherwise print numbers anew and round them."""
+    return F.regexp_replace(text, rf"\G({_NO_NUMBER})({_NUMBER})(?!\s*:)", f'$1"{_MARK}$2"')
+
+
+def with_numbers_restored(member: Column) -> Column:
+    """The text of a member of such JSON, with its numbers as they were written."""
+    return F.regexp_replace(member, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
+
+
 def as_text(member: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))

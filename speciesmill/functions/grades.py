@@ -50,3 +50,8 @@ def display_name(class_name: Column) -> Column:
     words = F.split(class_name, "[_ ]")
     capitalised = F.transform(words, lambda w: F.concat(F.upper(w.substr(1, 1)), F.lower(F.substr(w, F.lit(2)))))
     return F.array_join(capitalised, " ")
+
+
+def folder_name(name: Column) -> Column:
+    """The way back from `display_name`: Silver Bream becomes silver_bream."""
+    return F.translate(F.lower(name), " ", "_")

@@ -18,11 +18,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.functions.clock import HOUR, MICROS_PER_SECOND
+from speciesmill.arrow import changes
+from speciesmill.functions.clock import HOUR, MICROS_PER_SECOND, plus_seconds
 from speciesmill.functions.numbers import floor_div
 from speciesmill.operators.joins import broadcast_if_small, hot_keys, lookup
 from speciesmill.session import map_batches
@@ -64,15 +64,18 @@ def label_calls(
     )
 
 
-def label_further_calls(
-    calls: DataFrame, entries: DataFrame, call_id: str, called_at: str, lifetime_seconds: int = LIFETIME_SECONDS
-) -> DataFrame:
-    """`label_calls` for calls that meet a cache with `entries`, each an `image_hash` and when it was `written_at`."""
-    # Each entry takes part as the call that wrote it, under an id that comes before all others.
-    stand_in = -(2**63)
-    writers = entries.select("image_hash", F.lit(stand_in).alias(call_id), F.col("written_at").alias(called_at))
-    labelled = label_calls(writers.unionByName(calls.select(*writers.columns)), call_id, called_at, lifetime_seconds)
-    return labelled.where(F.col(call_id) != stand_in)
+def within_reach(earlier: DataFrame, arrived: DataFrame, called_at: str, lifetime_seconds: int) -> DataFrame:
+    """Of labelled calls, those that must be labelled again together with calls that have just arrived.
+
+    Per picture, these are the miss whose entry is alive at its first new call, and all calls from then on. If calls
+    arrive in order, that leaves only the live entries, and a filter on time lets the scan skip all older files.
+    """
+    at, first = F.col(called_at), F.col("_first")
+    start = arrived.agg(F.min(F.unix_micros(at))).first()[0] or 0
+    recent = earlier.where(at >= F.timestamp_micros(F.lit(start - lifetime_seconds * MICROS_PER_SECOND)))
+    firsts = arrived.groupBy("image_hash").agg(F.min(at).alias("_first"))
+    alive = ~F.col("hit") & (plus_seconds(at, lifetime_seconds) > first)
+    return lookup(recent, firsts, ["image_hash"], "inner").where((at >= first) | alive).drop("_first")
 
 
 def _label_whole_pictures(calls: DataFrame, lifetime: int) -> DataFrame:
@@ -124,12 +127,12 @@ def _follow_chains(in_order: DataFrame, lifetime: int) -> DataFrame:
             at = calls["at"].to_numpy()
 
             # On this clock every silence, and every step to another picture or band, lasts at most one lifetime.
-            unrelated = _changes(calls["image_hash"]) | _changes(calls["band"])
+            unrelated = changes(calls["image_hash"]) | changes(calls["band"])
             gaps = np.where(unrelated, lifetime, np.minimum(np.diff(at, prepend=at[0]), lifetime))
             clock = np.cumsum(gaps)
             successor = np.searchsorted(clock, clock + lifetime)
 
-            reached = (gaps == lifetime) | _changes(calls["period"])
+            reached = (gaps == lifetime) | changes(calls["period"])
             reached[:inherited] = True
             ends = np.flatnonzero(reached)
             while ends.size:
@@ -146,8 +149,3 @@ def _follow_chains(in_order: DataFrame, lifetime: int) -> DataFrame:
     return map_batches(
         in_order, follow, "image_hash string, id bigint, at bigint, reached boolean, last_reached bigint"
     )
-
-
-def _changes(column: pa.ChunkedArray) -> np.ndarray:
-    """Whether each value differs from the one before it; the first always does."""
-    return np.concatenate([[True], pc.not_equal(column[1:], column[:-1]).to_numpy()])

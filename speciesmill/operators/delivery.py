@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from speciesmill.errors import JobError
 from speciesmill.operators.dataset import ANNOTATIONS_PREFIX, IMAGES_PREFIX, SPLITS, files_under, key_after
-from speciesmill.operators.joins import fits_broadcast
+from speciesmill.operators.joins import broadcast_if_small, fits_broadcast
 
 STORE_PREFIX = "datasets/"
 DELIVERY_PREFIX = "incoming/"
@@ -56,28 +56,38 @@ def with_manifest(store: DataFrame, manifest: DataFrame) -> DataFrame:
     return store.where(F.col("object_key") != MANIFEST_KEY).unionByName(entry)
 
 
+def with_digest(objects: DataFrame) -> DataFrame:
+    """Add the length and the MD5 of each object's content as `digest`."""
+    length = F.length("content").cast("bigint")
+    return objects.withColumn("digest", F.struct(length.alias("content_bytes"), F.md5("content").alias("content_md5")))
+
+
 def _paired(store: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per key on either side, with the length and digest of the `stored` and the `delivered` content."""
-    digest = F.struct(F.length("content").cast("bigint").alias("content_bytes"), F.md5("content").alias("content_md5"))
+    """One row per key on either side, with the `stored` and the `delivered` digest."""
+    digest = F.col("digest")
     stored = files_under(store, STORE_PREFIX).select("object_key", digest.alias("stored"))
     return stored.join(delivered.select("object_key", digest.alias("delivered")), "object_key", "full")
 
 
-def upload_actions(store: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What merging does to each key of the dataset, with the length and digest of the content it ends up with."""
-    old, new = F.col("stored"), F.col("delivered")
-    action = (
-        F.when(new.isNull(), "kept").when(old.isNull(), "created").when(old == new, "unchanged").otherwise("replaced")
-    )
+def upload_actions(store: DataFrame, delivered: DataFrame, written: DataFrame) -> DataFrame:
+    """What merging did to each key of the dataset, with the digest that was `written` beside its content.
+
+    Of the former store, only the objects that were delivered again are digested.
+    """
+    keys = delivered.select("object_key", F.lit(True).alias("delivered"))
+    former = with_digest(store.join(broadcast_if_small(keys), "object_key", "left_semi"))
+    old = F.col("former")
+    action = F.when(old.isNull(), "created").when(old == F.col("digest"), "unchanged").otherwise("replaced")
     return (
-        _paired(store.where(F.col("object_key") != MANIFEST_KEY), delivered)
-        .select("object_key", F.coalesce(new, old).alias("result"), action.alias("action"))
-        .select("object_key", "result.*", "action")
+        files_under(written.where(F.col("object_key") != MANIFEST_KEY), STORE_PREFIX)
+        .join(keys, "object_key", "left")
+        .join(former.select("object_key", F.col("digest").alias("former")), "object_key", "left")
+        .select("object_key", "digest.*", F.when(F.col("delivered"), action).otherwise("kept").alias("action"))
     )
 
 
 def reconcile(store: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per split: files on each side, files without a counterpart, and pairs whose contents differ."""
+    """Per split: files on each side, files without a counterpart, and pairs whose `digest` differs."""
     source, target = F.col("delivered"), F.col("stored")
     return _counts_by_split(
         _paired(store.where(_in_a_split()), delivered.where(_in_a_split())),
@@ -89,14 +99,6 @@ def reconcile(store: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def compare_counts(store: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per split, only the number of files on each side; no content is read."""
-    sides = delivered.select("object_key", F.lit(True).alias("source")).union(
-        files_under(store, IMAGES_PREFIX).select("object_key", F.lit(False))
-    )
-    return _counts_by_split(sides.where(_in_a_split()), source_files=F.col("source"), target_files=~F.col("source"))
-
-
 def _counts_by_split(files: DataFrame, **conditions: Column) -> DataFrame:
     """A row for each split, even an empty one, counting its files under each condition."""
     own_split = F.substring_index(key_after(IMAGES_PREFIX), "/", 1)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_hash")
 
 
+def _table_bytes(text: Column | str) -> Column:
+    return F.coalesce(F.sum(F.octet_length(text).cast("bigint") + _ENTRY_OVERHEAD_BYTES), F.lit(0))
+
+
 def fits_broadcast(text: Column | str) -> Column:
     """Aggregate: whether a hash table of these texts is small enough to send to every executor."""
-    size = F.sum(F.octet_length(text).cast("bigint") + _ENTRY_OVERHEAD_BYTES)
-    return F.coalesce(size, F.lit(0)) <= BROADCAST_LIMIT_BYTES
+    return _table_bytes(text) <= BROADCAST_LIMIT_BYTES
+
+
+def in_broadcast_parts(table: DataFrame, key: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The union of what `use` makes of each part of a table, cut by key into as many parts as it takes to broadcast.
+
+    The parts are computed one after the other. Pictures joined to them are scanned once per part and never shuffled.
+    """
+    kept = checkpoint(table)
+    count = max(1, math.ceil(kept.agg(_table_bytes(F.to_json(F.struct("*")))).first()[0] / BROADCAST_LIMIT_BYTES))
+    parts = (kept.where(F.pmod(F.xxhash64(key), F.lit(count)) == number) for number in range(count))
+    return reduce(DataFrame.union, (checkpoint(use(F.broadcast(part))) for part in parts))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -209,7 +209,8 @@ def version_notes(events: DataFrame) -> DataFrame:
     in_life = F.col("last.moment") > F.col("born")
     tag = F.when(in_life & tag_key.isNotNull(), F.struct(tag_key, text.alias("tag_value")))
     return (
-        lookup(last_notes, alive, VERSION, "right")
+        lookup(last_notes, alive, VERSION, "inner")
+        .unionByName(alive, allowMissingColumns=True)
         .groupBy(*VERSION, "run_id")
         .agg(
             F.sort_array(F.collect_list(tag)).alias("tags"),

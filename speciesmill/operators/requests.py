@@ -18,7 +18,7 @@ from speciesmill.operators.joins import lookup
 from speciesmill.operators.ordered import running_max, running_min, running_sum, with_running
 from speciesmill.operators.pictures import with_problem
 from speciesmill.operators.scoring import with_predictions
-from speciesmill.sources.schemas import REQUEST_BODY
+from speciesmill.sources.schemas import REQUEST_BODY, RESULT_MESSAGE
 
 MESSAGE = ["msg_partition", "msg_offset"]
 FETCH_TIMEOUT_MS = 10_000
@@ -84,10 +84,15 @@ def requested_urls(requests: DataFrame) -> DataFrame:
     return requests.select(*MESSAGE, "request_id", F.posexplode("image_urls").alias("url_index", "image_url"))
 
 
+def _wait() -> Column:
+    return F.least("elapsed_ms", F.lit(FETCH_TIMEOUT_MS))
+
+
 def check_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
     """Per URL's answer: its `outcome`, `content_bytes` if that is "ok", and the model's prediction if one is given.
 
-    Content that came with an error or too late is not decoded.
+    Content that came with an error or too late is not decoded. `fetch_ms` is how long the answer was waited for, and
+    with a model `work_ms` is how long it took to decode and score.
     """
     status = F.col("http_status")
     failure = (
@@ -98,11 +103,12 @@ def check_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
     received = web.select(
         "image_url",
         status,
+        _wait().alias("fetch_ms"),
         failure.alias("failure"),
         F.length("content").cast("bigint").alias("content_bytes"),
         F.when(failure.isNull(), F.col("content")).alias("content"),
     )
-    decoded = with_predictions(received, model) if model else with_problem(received)
+    decoded = with_predictions(received, model, timed=True) if model else with_problem(received)
     loaded = F.col("problem").isNull()
     outcome = F.when(loaded, "ok").otherwise(F.coalesce("failure", F.lit("unreadable")))
     checked = decoded.withColumns({"outcome": outcome, "content_bytes": F.when(loaded, F.col("content_bytes"))})
@@ -111,26 +117,61 @@ def check_answers(web: DataFrame, model: Network | None = None) -> DataFrame:
 
 def with_answers(urls: DataFrame, checked: DataFrame) -> DataFrame:
     """Give each requested position its URL's verdict. A URL is checked once, however often it is asked for."""
-    return lookup(urls, checked, ["image_url"]).fillna({"outcome": "no_answer"})
+    return lookup(urls, checked, ["image_url"]).fillna({"outcome": "no_answer", "fetch_ms": 0})
 
 
-def results(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per request: its totals, and its predictions in list order. That list is no longer than the request's own."""
+def results(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per request: its totals, the time that its own URLs took, and the predictions among its `positions` in order.
+
+    That list is no longer than the request's own.
+    """
     entry = F.struct("url_index", F.struct("image_url", "species_id", "species_name", "confidence").alias("result"))
-    listed = predictions.groupBy(*MESSAGE).agg(F.sort_array(F.collect_list(entry))["result"].alias("results"))
+    listed = positions.groupBy(*MESSAGE).agg(
+        F.sort_array(F.collect_list(F.when(F.col("species_id").isNotNull(), entry)))["result"].alias("results"),
+        F.sum("fetch_ms").alias("fetch_ms"),
+        ((F.sum("fetch_ms") + F.sum("work_ms")) / 1000).alias("processing_time_seconds"),
+    )
+    submitted_at = F.concat(iso_text("appended_at"), F.lit("Z")).alias("submitted_at")
     return (
-        requests.select(*MESSAGE, "request_id", F.size("image_urls").alias("total_images"))
+        requests.select(*MESSAGE, "request_id", submitted_at, F.size("image_urls").alias("total_images"))
         .join(listed, MESSAGE, "left")
+        .fillna({"fetch_ms": 0, "processing_time_seconds": 0.0})
         .withColumn("results", F.coalesce("results", F.array()))
         .withColumn("successful", F.size("results"))
         .withColumn("failed", F.col("total_images") - F.col("successful"))
     )
 
 
+def read_results(messages: DataFrame) -> DataFrame:
+    """The `results` as a client finds them in the messages of the result queue."""
+    return messages.select(F.inline(F.array(F.from_json("payload", RESULT_MESSAGE, {"mode": "FAILFAST"}))))
+
+
+def status_events(requests: DataFrame, status: str, worker: str | None = None) -> DataFrame:
+    """Rows of `status_events` which say that these requests reach a status now."""
+    return requests.select(
+        F.xxhash64(*MESSAGE, F.lit(status)).alias("event_id"),
+        "request_id",
+        F.lit(status).alias("status"),
+        F.current_timestamp().alias("event_at"),
+        F.lit(worker).cast("string").alias("worker"),
+    )
+
+
+def status_lookups(request_ids: DataFrame, stored_results: DataFrame) -> DataFrame:
+    """What a client is told of each `request_id`: the result of its latest submission, or that it is processing."""
+    answer = F.struct(*stored_results.drop(*MESSAGE, "request_id").columns)
+    latest = stored_results.groupBy("request_id").agg(
+        F.count("*").alias("submissions"), F.max_by(answer, F.struct("submitted_at", *MESSAGE)).alias("latest")
+    )
+    status = F.when(F.col("latest").isNull(), "processing").otherwise("completed").alias("status")
+    return request_ids.join(latest, "request_id", "left").select("request_id", status, "submissions", "latest.*")
+
+
 def chunks(requests: DataFrame, web: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Per request and chunk of URLs: the time spent fetching it, and the time since the request's start."""
     require_positive(chunk_size=size)
-    waits = web.select("image_url", F.least("elapsed_ms", F.lit(FETCH_TIMEOUT_MS)).alias("wait_ms"))
+    waits = web.select("image_url", _wait().alias("wait_ms"))
     so_far = Window.partitionBy(*MESSAGE).orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lookup(requested_urls(requests), waits, ["image_url"])

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.arrow import rows_of
+from speciesmill.arrow import changes
 from speciesmill.errors import require_positive
 from speciesmill.functions.numbers import to_number
 from speciesmill.operators.joins import lookup
 from speciesmill.operators.ordered import SLICE, Slices, row_position, running_min
 from speciesmill.operators.runs import curves, param
-from speciesmill.session import map_batches
+from speciesmill.session import map_batches, new_folder
+from speciesmill.sources.catalog import small_frame
 
 LEARNING_RATE = 0.001
 STOPPING_PATIENCE = 3
 
-_STATE = "struct<rate: double, best: double, waited: bigint>"
+_PART = f"{SLICE} int, run_id string"
+_STATE = "rate double, best double, waited bigint"
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,18 @@ TENTH = PlateauRule(patience=4, factor=0.1, ratio=0.9999, least_cut=1e-8)
 
 @dataclass
 class Schedule:
-    """Where one run stands under a rule. Training steers by the same object that replays recorded runs."""
+    """Where one run stands under a rule."""
 
     rule: PlateauRule
     rate: float
     best: float = math.inf
     waited: int = 0
 
+    def is_progress(self, loss: float | None) -> bool:
+        return loss is not None and math.isfinite(loss) and loss < self.best * self.rule.ratio - self.rule.margin
+
     def observe(self, loss: float | None) -> None:
-        if loss is not None and math.isfinite(loss) and loss < self.best * self.rule.ratio - self.rule.margin:
+        if self.is_progress(loss):
             self.best, self.waited = loss, 0
         else:
             self.wait(1)
@@ -71,6 +77,10 @@ class Schedule:
             self.rate = lowered
 
 
+_Entries = dict[tuple[int, str], Schedule]
+"""The state in which a run enters a slice, under the slice's number and the run's id."""
+
+
 def early_stopping(metrics: DataFrame, patience: int = STOPPING_PATIENCE) -> DataFrame:
     """Per run: where `patience` losses in a row without a new low would have stopped it, and its best epoch by then."""
     require_positive(patience=patience)
@@ -106,75 +116,125 @@ def plateau_schedule(metrics: DataFrame, runs: DataFrame, rule: PlateauRule) ->
     losses = lookup(curves(metrics, "val_loss"), rates, ["run_id"]).fillna({"first_rate": LEARNING_RATE})
     slices = Slices.of(losses, ["run_id"], ["step"])
 
-    entered = slices.frame.withColumn("entry", F.lit(None).cast(_STATE))
-    if slices.count > 1:
-        # Only a slice's first run can have begun earlier, so there are fewer states than slices.
-        entered = slices.frame.join(F.broadcast(_entry_states(slices, rule)), [SLICE, "run_id"], "left")
-    in_order = slices.apart(entered).sortWithinPartitions("run_id", "step")
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, schedule = None, None
-        for batch in batches:
-            before, after = [], []
-            for run_id, loss, first_rate, entry in rows_of([batch], "run_id", "val_loss", "first_rate", "entry"):
-                if run_id != current:
-                    current, schedule = run_id, Schedule(rule, **(entry or {"rate": first_rate}))
-                before.append(schedule.rate)
-                schedule.observe(loss)
-                after.append(schedule.rate)
-            rates = {
-                "learning_rate": pa.array(before, pa.float64()),
-                "next_learning_rate": pa.array(after, pa.float64()),
-            }
-            yield pa.record_batch({"run_id": batch["run_id"], "step": batch["step"], **rates})
-
-    replayed = map_batches(
-        in_order.select("run_id", "step", "val_loss", "first_rate", "entry"),
-        replay,
-        "run_id string, step bigint, learning_rate double, next_learning_rate double",
-    )
-    return replayed.withColumn("reduced", F.col("next_learning_rate") < F.col("learning_rate"))
+    replayed = _replay(slices, slices.frame, _entry_states(slices, rule), rule)
+    rates = replayed.select("run_id", "step", "learning_rate", F.col("rate").alias("next_learning_rate"))
+    return rates.withColumn("reduced", F.col("next_learning_rate") < F.col("learning_rate"))
 
 
-def _entry_states(slices: Slices, rule: PlateauRule) -> DataFrame:
-    """The schedule's state where a run crosses into a slice.
+def _entry_states(slices: Slices, rule: PlateauRule) -> _Entries:
+    """The schedule's state wherever a run crosses into a slice. Only one small row per slice leaves the executors.
 
-    Only a loss below all earlier ones of its slice can be progress, so it is enough to hand on those, with their
-    positions; the epochs between them are waited out in one step. Runs within a single slice hand on nothing.
+    A state depends on the one before, so they are handed on slice by slice, for all runs at once. Where no loss of a
+    slice can be progress, its points are merely counted off. Otherwise a task replays that slice, and no other.
     """
-    loss, position = F.col("val_loss"), F.col("position")
-    in_slice = Window.partitionBy(SLICE, "run_id").orderBy("step")
-    lowest_before = F.min(loss).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-    first_runs = slices.frame.where(F.col(SLICE) > 0).groupBy(SLICE).agg(F.min("run_id").alias("run_id"))
-    outline = (
-        slices.apart(slices.frame.join(F.broadcast(first_runs.select("run_id")), "run_id", "left_semi"))
-        .withColumn("position", F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("telling", _may_be_progress(loss, lowest_before, rule) | F.lead("step").over(in_slice).isNull())
-        .where("telling")
-        .select("run_id", SLICE, position, loss, "first_rate")
-        .repartition("run_id")
-        .sortWithinPartitions("run_id", SLICE, position)
+    if slices.count <= 1:
+        return {}
+    outline = F.struct("run_id", SLICE, "first_rate", F.count("*").alias("points"), F.min("val_loss").alias("lowest"))
+    parts = slices.frame.groupBy(SLICE, "run_id", "first_rate").agg(outline.alias("part"))
+    ends = sorted(parts.groupBy(SLICE).agg(F.min("part").alias("first"), F.max("part").alias("last")).collect())
+    crossings = [(one.last, other[SLICE]) for one, other in pairwise(ends) if one.last.run_id == other.first.run_id]
+
+    entries, points = {}, slices.frame
+    while crossings:
+        ready, waiting = {}, []
+        for part, following in crossings:
+            own, onward = (part[SLICE], part.run_id), (following, part.run_id)
+            if own in ready.values() or (waiting and (waiting[-1][1], waiting[-1][0].run_id) == own):
+                waiting.append((part, following))
+            elif (schedule := entries.get(own) or Schedule(rule, part.first_rate)).is_progress(part.lowest):
+                ready[own] = onward
+            else:
+                entries[onward] = replace(schedule)
+                entries[onward].wait(part.points)
+        if waiting and points is slices.frame:
+            points = _by_slice(_only(points, [(part[SLICE], part.run_id) for part, _ in crossings]))
+        if ready:
+            replayed = _replay(slices, _only(points, list(ready)), entries, rule)
+            last = F.max_by(F.struct("rate", "best", "waited"), "step")
+            for *own, state in replayed.groupBy(SLICE, "run_id").agg(last).collect():
+                entries[ready[tuple(own)]] = Schedule(rule, *state)
+        crossings = waiting
+    return entries
+
+
+def _only(points: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
+    wanted = small_frame(points.sparkSession, [dict(zip((SLICE, "run_id"), part)) for part in parts], _PART)
+    in_slices = points.where(F.col(SLICE).isin([number for number, _ in parts]))
+    return in_slices.join(F.broadcast(wanted), [SLICE, "run_id"], "left_semi")
+
+
+def _by_slice(points: DataFrame) -> DataFrame:
+    """The points in a folder per slice, so that reading one slice touches no other."""
+    folder = new_folder(points.sparkSession, "slices")
+    points.write.partitionBy(SLICE).parquet(folder)
+    return points.sparkSession.read.schema(points.schema).parquet(folder)
+
+
+def _replay(slices: Slices, points: DataFrame, entries: _Entries, rule: PlateauRule) -> DataFrame:
+    """Each point with the `learning_rate` before it and the schedule's state after it."""
+    states = [{SLICE: number, "run_id": run_id, **vars(schedule)} for (number, run_id), schedule in entries.items()]
+    known = F.broadcast(small_frame(points.sparkSession, states, f"{_PART}, {_STATE}"))
+    entered = points.join(known, [SLICE, "run_id"], "left").select(
+        SLICE,
+        "run_id",
+        "step",
+        F.coalesce("val_loss", F.lit(math.inf)).alias("loss"),
+        F.coalesce("rate", "first_rate").alias("rate"),
+        F.coalesce("best", F.lit(math.inf)).alias("best"),
+        F.coalesce("waited", F.lit(0)).alias("waited"),
     )
 
-    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches, "run_id", "first_rate", SLICE, "position", "val_loss")
-        for (run_id, first_rate), of_run in groupby(rows, lambda row: row[:2]):
-            schedule = Schedule(rule, first_rate)
-            for crossings, (number, of_slice) in enumerate(groupby(of_run, lambda row: row[2])):
-                if crossings:
-                    entry = {"rate": schedule.rate, "best": schedule.best, "waited": schedule.waited}
-                    state = pa.StructArray.from_arrays([[value] for value in entry.values()], list(entry))
-                    yield pa.record_batch({SLICE: pa.array([number], pa.int32()), "run_id": [run_id], "entry": state})
-                reached = 0
-                for *_, place, value in of_slice:
-                    schedule.wait(place - reached - 1)
-                    schedule.observe(value)
-                    reached = place
-
-    return map_batches(outline, hand_over, f"{SLICE} int, run_id string, entry {_STATE}")
-
-
-def _may_be_progress(loss: Column, lowest_before: Column, rule: PlateauRule) -> Column:
-    new_low = loss < F.coalesce(lowest_before, F.lit(math.inf))
-    # A ratio puts the bar above a negative best, so there a loss need not be a new low.
-    return new_low | (loss < 0) if rule.ratio < 1 else new_low
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_run, last_state = None, None
+        for batch in filter(len, batches):
+            opens = changes(batch["run_id"])
+            starts = np.stack([batch[name].to_numpy()[opens] for name in ("rate", "best", "waited")])
+            if batch["run_id"][0] == last_run:
+                starts[:, 0] = last_state
+            before, *state = _follow(rule, batch["loss"].to_numpy(), opens, *starts)
+            last_run, last_state = batch["run_id"][-1], [values[-1] for values in state]
+            names = [SLICE, "run_id", "step", "learning_rate", "rate", "best", "waited"]
+            yield pa.record_batch([*batch.columns[:3], before, *state], names=names)
+
+    in_order = slices.apart(entered).sortWithinPartitions("run_id", "step")
+    return map_batches(in_order, replay, f"{_PART}, step bigint, learning_rate double, {_STATE}")
+
+
+def _follow(
+    rule: PlateauRule, losses: np.ndarray, opens: np.ndarray, rates: np.ndarray, bests: np.ndarray, waits: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """`Schedule.observe` for the points of many runs at once, from each run's rate, best and wait where it `opens`."""
+    # Before each run stands an entry that every search stops at, so all the progress forms one chain.
+    firsts = np.flatnonzero(opens)
+    values, targets = np.insert(losses, firsts, bests), np.insert(losses, firsts, -math.inf)
+    is_point, places = targets > -math.inf, np.arange(len(values))
+    onward = np.append(_next_below(targets, values * rule.ratio - rule.margin), len(values))
+    reached = np.arange(len(onward)) == 0
+    for _ in range(len(values).bit_length()):
+        reached[onward[reached]] = True
+        onward = onward[onward]
+
+    run, latest = np.cumsum(~is_point) - 1, np.maximum.accumulate(places * reached[:-1])
+    idle = places - latest + np.where(is_point[latest], 0, waits[run].astype(np.int64))
+    cuts = np.cumsum((places > latest) & (idle % rule.patience == 0))
+    cuts -= cuts[~is_point][run]
+    rate, cutting = rates[run], np.flatnonzero(cuts)
+    while len(cutting):
+        lowered = np.maximum(rate[cutting] * rule.factor, rule.floor)
+        worthwhile = rate[cutting] - lowered > rule.least_cut
+        rate[cutting[worthwhile]] = lowered[worthwhile]
+        cuts[cutting] -= 1
+        cutting = cutting[worthwhile & (cuts[cutting] > 0)]
+    return rate[places[is_point] - 1], rate[is_point], values[latest][is_point], (idle % rule.patience)[is_point]
+
+
+def _next_below(values: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each place, the first later one whose value is below its bar, or the length. It skips by powers of two."""
+    lowest = [np.append(values, -math.inf)]
+    for level in range(len(values).bit_length()):
+        ahead = lowest[-1].take(np.arange(len(values) + 1) + (1 << level), mode="clip")
+        lowest.append(np.minimum(lowest[-1], ahead))
+    found = np.arange(len(values)) + 1
+    for level in reversed(range(len(lowest))):
+        found += (lowest[level][found] >= bars) * (1 << level)
+    return found

@@ -14,8 +14,8 @@ from speciesmill.functions.numbers import share
 from speciesmill.functions.scores import best_class, best_classes, classes_above, log_loss, texts
 from speciesmill.imaging.network import Network
 from speciesmill.operators.cache import label_calls
-from speciesmill.operators.joins import lookup
-from speciesmill.operators.pictures import named, readable, with_outputs
+from speciesmill.operators.joins import fits_broadcast
+from speciesmill.operators.pictures import named, readable, with_outputs, with_routed_output
 from speciesmill.session import checkpoint
 
 MAX_UPLOAD_BYTES = 10 * 1024 * 1024
@@ -33,12 +33,22 @@ def prediction(probabilities: Column, model: Network) -> dict[str, Column]:
     }
 
 
-def with_predictions(pictures: DataFrame, model: Network) -> DataFrame:
+def with_predictions(pictures: DataFrame, model: Network, timed: bool = False) -> DataFrame:
     """Replace `content` by `problem` and the PREDICTION columns, which are null where there is a problem."""
-    scored = with_outputs(pictures, {"probabilities": model})
+    scored = with_outputs(pictures, {"probabilities": model}, timed=timed)
     return scored.withColumns(prediction(F.col("probabilities"), model)).drop("probabilities")
 
 
+def with_own_predictions(pictures: DataFrame, models: Sequence[Network]) -> DataFrame:
+    """`with_predictions` for the rows whose `model_version` is among the models, each by that version alone."""
+    by_version, version = {model.version: model for model in models}, F.col("model_version")
+    scored = with_routed_output(pictures.where(version.isin(list(by_version))), "model_version", by_version, "output")
+    classes = F.coalesce(*(F.when(version == model.version, texts(model.classes)) for model in models), texts([]))
+    best = best_class(F.col("output"))
+    answer = {"species_id": best, "species_name": F.get(classes, best), "confidence": F.array_max("output")}
+    return scored.withColumns(answer).drop("output")
+
+
 def with_wording(predictions: DataFrame, model: Network) -> DataFrame:
     """Add the predicted species' `description` and the confidence `band`."""
     descriptions = texts([text or NO_DESCRIPTION for text in model.descriptions])
@@ -64,19 +74,19 @@ def top_predictions(pictures: DataFrame, model: Network, count: int) -> DataFram
     )
 
 
-def distinct_pictures(uploads: DataFrame) -> DataFrame:
-    """Each `image_hash` with its `content`, once. Copies are already dropped in the task that reads them."""
-    return (
-        uploads.dropna(subset="content")
-        .select(F.md5("content").alias("image_hash"), "content")
-        .dropDuplicates(["image_hash"])
-    )
+def with_hash(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumn("image_hash", F.md5("content"))
+
 
+def probability_maps(uploads: DataFrame, model: Network) -> DataFrame:
+    """For each distinct readable picture, its `image_hash` and `probabilities`, a map from species name.
 
-def probability_maps(pictures: DataFrame, model: Network) -> DataFrame:
-    """For each readable picture, `probabilities` as a map from species name to probability."""
-    scored = readable(with_outputs(pictures, {"probabilities": model}))
-    return scored.withColumn("probabilities", F.map_from_arrays(texts(model.classes), "probabilities"))
+    Pictures are hashed and scored in the task that reads them, and only the answers are shuffled.
+    """
+    scored = readable(with_outputs(with_hash(uploads).select("image_hash", "content"), {"probabilities": model}))
+    return scored.dropDuplicates(["image_hash"]).withColumn(
+        "probabilities", F.map_from_arrays(texts(model.classes), "probabilities")
+    )
 
 
 def admission(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
@@ -91,14 +101,23 @@ def admission(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFram
     return uploads.select("upload_id", verdict.alias("verdict"), (verdict == "ok").alias("admitted"))
 
 
-def cached_responses(uploads: DataFrame, model: Network, lifetime_seconds: int) -> DataFrame:
-    """The answer to each upload, and whether it came from the cache. The model sees each distinct picture once."""
-    answers = readable(with_predictions(distinct_pictures(uploads), model))
-    requests = uploads.select("upload_id", "received_at", F.md5("content").alias("image_hash"))
-    answered = checkpoint(lookup(requests, answers, ["image_hash"]))
+def cached_responses(uploads: DataFrame, model: Network, lifetime_seconds: int, misses: DataFrame | None) -> DataFrame:
+    """The answer to each upload, and whether it came from the cache. Only hashes and answers are shuffled.
+
+    `misses` are the responses that wrote an entry in earlier runs; those of other model versions do not count.
+    """
+    requests = with_hash(uploads).select("upload_id", "received_at", "image_hash", "content")
+    if misses is None:
+        answered = checkpoint(with_predictions(requests, model))
+    else:
+        alive = plus_seconds("received_at", lifetime_seconds) > uploads.agg(F.min("received_at")).scalar()
+        misses = checkpoint(misses.where(alive & (F.col("model_version") == model.version)))
+        answered = checkpoint(_reusing_answers(requests, model, misses))
     scored = F.col("species_id").isNotNull()
-    labels = label_calls(answered.where(scored), "upload_id", "received_at", lifetime_seconds)
-    return answered.join(labels.where("hit").select("upload_id", "hit"), "upload_id", "left").select(
+    calls = answered.where(scored).select("image_hash", "upload_id", "received_at")
+    calls = calls if misses is None else calls.union(misses.select(*calls.columns))
+    labels = label_calls(calls, "upload_id", "received_at", lifetime_seconds)
+    return answered.join(labels.where("hit"), calls.columns, "left").select(
         "upload_id",
         "image_hash",
         F.when(scored, 200).otherwise(400).alias("http_status"),
@@ -108,9 +127,22 @@ def cached_responses(uploads: DataFrame, model: Network, lifetime_seconds: int)
     )
 
 
-def cache_entries(responses: DataFrame, lifetime_seconds: int) -> DataFrame:
-    """The cache that `cached_responses` leave behind: per picture, its answer and when its last entry expires."""
-    misses = responses.where((F.col("http_status") == 200) & ~F.col("cached"))
+def _reusing_answers(requests: DataFrame, model: Network, misses: DataFrame) -> DataFrame:
+    """`with_predictions`, without decoding what the cache knows. A cache too large to broadcast saves no decoding."""
+    known = misses.groupBy("image_hash").agg(F.max(F.struct(*PREDICTION)).alias("known"))
+    if not known.agg(fits_broadcast(F.to_json(F.struct("*")))).first()[0]:
+        return with_predictions(requests, model)
+    unknown = requests.join(F.broadcast(known), "image_hash", "left")
+    scored = with_predictions(unknown.withColumn("content", F.when(F.col("known").isNull(), F.col("content"))), model)
+    return scored.withColumns({name: F.coalesce(F.col("known")[name], name) for name in PREDICTION}).drop("known")
+
+
+def cache_misses(responses: DataFrame) -> DataFrame:
+    return responses.where((F.col("http_status") == 200) & ~F.col("cached")).drop("http_status", "cached")
+
+
+def cache_entries(misses: DataFrame, lifetime_seconds: int) -> DataFrame:
+    """The cache that the misses leave behind: per picture, its answer and when its last entry expires."""
     expiry = plus_seconds(F.max("received_at"), lifetime_seconds)
     return misses.groupBy("image_hash", *PREDICTION).agg(expiry.alias("expires_at"))
 
@@ -146,21 +178,21 @@ def evaluate_models(images: DataFrame, models: Sequence[Network]) -> DataFrame:
     )
 
 
-def agreement(pictures: DataFrame, models: Sequence[Network], served_version: int) -> DataFrame:
-    """How often each model names the same species as the served one, which must be among them."""
-    columns = named(models)
+def agreement(pictures: DataFrame, models: Sequence[Network], served: Network) -> DataFrame:
+    """How often each model names the same species as the served one."""
+    columns = named([served, *(model for model in models if model.version != served.version)])
     answers = {model.version: prediction(F.col(name), model) for name, model in columns.items()}
-    served_name = answers[served_version]["species_name"]
+    served_name = answers[served.version]["species_name"]
     verdicts = [
-        F.struct(F.lit(version), answer["species_name"] == served_name, answer["confidence"])
-        for version, answer in answers.items()
+        F.struct(F.lit(version), answers[version]["species_name"] == served_name, answers[version]["confidence"])
+        for version in (model.version for model in models)
     ]
     return (
         readable(with_outputs(pictures.select("content"), columns))
         .select(_one_row_per_model(verdicts, "agrees: boolean, confidence: double"))
         .groupBy("model_version")
         .agg(
-            F.lit(served_version).cast("bigint").alias("served_version"),
+            F.lit(served.version).cast("bigint").alias("served_version"),
             F.count("*").alias("uploads"),
             F.count_if("agrees").alias("agreeing"),
             share(F.col("agrees")).alias("agreement"),
@@ -172,15 +204,15 @@ def agreement(pictures: DataFrame, models: Sequence[Network], served_version: in
 def split_traffic(uploads: DataFrame, arm_a: Network, arm_b: Network, seed: int = SEED) -> DataFrame:
     """Per client with readable uploads: its `arm`, decided by its id alone, and that arm's mean confidence."""
     in_a = ticket(seed, "arm", "client_id") >= 0
-    known = uploads.dropna(subset="client_id").select("client_id", "content")
+    known = uploads.dropna(subset="client_id").select("client_id", in_a.alias("in_a"), "content")
     return (
-        readable(with_outputs(known, {"a": arm_a, "b": arm_b}))
+        readable(with_routed_output(known, "in_a", {True: arm_a, False: arm_b}, "probabilities"))
         .groupBy("client_id")
         .agg(
             F.count("*").alias("uploads"),
             F.when(in_a, "A").otherwise("B").alias("arm"),
             F.when(in_a, arm_a.version).otherwise(arm_b.version).cast("bigint").alias("model_version"),
-            F.avg(F.array_max(F.when(in_a, F.col("a")).otherwise(F.col("b")))).alias("mean_confidence"),
+            F.avg(F.array_max("probabilities")).alias("mean_confidence"),
         )
     )
 

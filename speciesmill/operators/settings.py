@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.functions.documents import parse_document
+from speciesmill.functions.documents import parse_document, with_numbers_quoted, with_numbers_restored
 from speciesmill.functions.grades import preview
 from speciesmill.functions.numbers import to_number, to_whole_number
-from speciesmill.sources.schemas import SECRET_EXPORT, VARIABLES
+from speciesmill.sources.schemas import MEMBERS, SECRET_EXPORT
 
 # The variables without which no training cluster can be set up.
 REQUIRED = (
@@ -40,14 +40,22 @@ TRACKING_PORT = 5000
 _KNOWN = (*REQUIRED, "SSH_PUBLIC_KEY", "TRACKING_URI", "TRACKING_HOST", *DEFAULTS)
 
 
+def _variables() -> Column:
+    return parse_document(with_numbers_quoted(F.col("variables_json")), MEMBERS)
+
+
+def _filled(members: Column) -> Column:
+    """A parsed object's members that are not null, in order. A repeated name is there as often as it was written."""
+    return F.filter(F.map_entries(members), lambda member: member["value"].isNotNull())
+
+
 def _known_variables(environments: DataFrame) -> DataFrame:
     """A struct `text` of the variables that have a meaning here, and a struct `setting` of the typed settings."""
-    members = environments.select("environment_id", parse_document(F.col("variables_json"), VARIABLES).alias("members"))
-    # A parsed map keeps repeated names and finds the first; turned around, it finds the last.
-    newest_first = members.select(
+    members = environments.select("environment_id", _variables().alias("members"))
+    newest_first = members.select("environment_id", F.reverse(_filled(F.col("members"))).alias("members")).select(
         "environment_id",
-        F.reverse(F.map_keys("members")).alias("names"),
-        F.reverse(F.map_values("members")).alias("texts"),
+        F.col("members.key").alias("names"),
+        F.transform("members.value", with_numbers_restored).alias("texts"),
     )
     texts = (F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in _KNOWN)
 
@@ -121,8 +129,10 @@ def passing_settings(assessed: DataFrame) -> DataFrame:
 
 def read_documents(environments: DataFrame) -> DataFrame:
     """Add the parsed `variables` and `export`, each null if its text is not the JSON it should be."""
-    with_variables = environments.withColumn("variables", parse_document(F.col("variables_json"), VARIABLES))
-    return with_variables.withColumn("export", parse_document(F.col("secret_json"), SECRET_EXPORT))
+    # Entries come out as texts, to be parsed one by one. A leading space tells a string from an object that it spells.
+    export = F.regexp_replace(with_numbers_quoted(F.col("secret_json")), r'([\[,]\s*")\{', "$1 {")
+    with_variables = environments.withColumn("variables", _variables())
+    return with_variables.withColumn("export", parse_document(export, SECRET_EXPORT))
 
 
 def broken_documents(documents: DataFrame) -> DataFrame:
@@ -160,15 +170,17 @@ def _old_and_new(documents: DataFrame, stored: DataFrame | None = None) -> DataF
     """Per environment and name: the variable's `old` value and the export's `new` one, the last of each."""
 
     def offer(name: Column, value: Column, position: Column, exported: bool) -> Column:
-        named = {"name": name, "value": value, "position": position, "exported": F.lit(exported)}
+        named = {"name": name, "value": with_numbers_restored(value), "position": position, "exported": F.lit(exported)}
         return F.struct(*(column.alias(label) for label, column in named.items()))
 
     def member(entry: Column, name: str) -> Column:
-        return F.try_variant_get(entry, f"$.{name}", "string")
+        return F.try_element_at(F.filter(entry, lambda found: found["key"] == name), F.lit(-1))["value"]
 
-    old = F.transform(F.map_entries("variables"), lambda entry, n: offer(entry["key"], entry["value"], n, False))
+    old = F.transform(_filled(F.col("variables")), lambda entry, n: offer(entry["key"], entry["value"], n, False))
+    objects = F.filter("export.entries", lambda text: text.startswith("{"))
     new = F.transform(
-        "export.entries", lambda entry, n: offer(member(entry, "key"), member(entry, "text_value"), n, True)
+        F.transform(objects, lambda text: _filled(F.from_json(text, MEMBERS))),
+        lambda entry, n: offer(with_numbers_restored(member(entry, "key")), member(entry, "text_value"), n, True),
     )
     exported = F.col("exported")
     offers = documents.select("environment_id", F.inline(F.flatten(F.array_compact(F.array(old, new))))).where(

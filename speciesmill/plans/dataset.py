@@ -46,7 +46,8 @@ def dataset_upload(
 
     The delivery is a key prefix in the store, or else a folder tree of files. Writes the merged `bucket_objects`
     with the manifest among them, the `manifest` on its own, and `upload_check`, which sets the delivered against the
-    stored file counts of each split. Nothing is deleted, and uploading the same delivery again changes nothing.
+    stored files of each split. The job fails unless every delivered picture arrived with its digest. Nothing is
+    deleted, and uploading the same delivery again changes nothing.
     """
     out = Output(spark, output)
     store = read_table(spark, tables, "bucket_objects")
@@ -55,13 +56,15 @@ def dataset_upload(
     manifest = checkpoint(dataset.manifest(dataset.dataset_images(merged), name, version))
     written, _ = side_by_side(
         spark,
-        lambda: out.save("bucket_objects", delivery.with_manifest(merged, manifest)),
+        lambda: out.save("bucket_objects", delivery.with_digest(delivery.with_manifest(merged, manifest))),
         lambda: out.save_json("manifest", manifest.select("document")),
     )
-    check = out.save("upload_check", delivery.compare_counts(written, delivered))
-    for split in check.where(~F.col("counts_match")).select("split", "source_files", "target_files").collect():
-        logging.getLogger(__name__).warning("Split %s: %d files were delivered, but the store has %d.", *split)
-    return delivery.upload_actions(store, delivered)
+    for split in out.save("upload_check", delivery.reconcile(written, delivery.with_digest(delivered))).collect():
+        if split.source_only or split.differing:
+            raise JobError(f"Split {split.split}: {split.source_only} files are missing and {split.differing} differ.")
+        if not split.counts_match:
+            logging.getLogger(__name__).info("Split %s: %d files were delivered, and the store has %d.", *split[:3])
+    return delivery.upload_actions(store, delivered, written)
 
 
 def split_reconciliation(
@@ -73,7 +76,7 @@ def split_reconciliation(
 ) -> DataFrame:
     """Compare a delivery with the store, split by split, without copying anything."""
     store = read_table(spark, tables, "bucket_objects")
-    return delivery.reconcile(store, _delivered(store, delivery_prefix, delivery_folder))
+    return delivery.reconcile(*map(delivery.with_digest, (store, _delivered(store, delivery_prefix, delivery_folder))))
 
 
 def _exported_tree(objects: DataFrame, out: Output) -> DataFrame:

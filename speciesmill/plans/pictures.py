@@ -10,7 +10,7 @@ from speciesmill.functions.draws import GEOMETRY_AND_COLOUR, SEED
 from speciesmill.imaging.network import Network
 from speciesmill.operators import pictures, sampling
 from speciesmill.sources.catalog import Tables, small_frame
-from speciesmill.sources.models import BACKBONE_PREFIX, as_model_file, load_backbones
+from speciesmill.sources.models import as_model_file, backbone_files, in_groups, read_backbone
 from speciesmill.sources.pictures import stored_images, uploaded_pictures
 from speciesmill.sources.sinks import Output
 
@@ -30,9 +30,13 @@ def image_size_stats(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def preprocess_images(spark: SparkSession, tables: Tables) -> DataFrame:
     """Turn each readable upload into the resized, scaled input of each backbone."""
-    backbones = pictures.named(load_backbones(spark, tables))
-    inputs = pictures.with_inputs(uploaded_pictures(spark, tables, "upload_id"), backbones)
-    return pictures.readable(pictures.one_row_per_network(inputs, backbones, "pixels"))
+    uploads = uploaded_pictures(spark, tables, "upload_id")
+
+    def prepare(group: list[Network]) -> DataFrame:
+        backbones = pictures.named(group)
+        return pictures.one_row_per_network(pictures.with_inputs(uploads, backbones), backbones, "pixels")
+
+    return pictures.readable(in_groups(backbone_files(spark, tables), prepare))
 
 
 def import_backbone(
@@ -47,11 +51,11 @@ def import_backbone(
 ) -> DataFrame:
     """Add a pretrained network, exported to ONNX without its classifier, to `model_files` as a frozen backbone.
 
-    The graph takes float pictures, channels first or last, scaled as "unit", "signed" or "standard". It is tried
-    once here. Training jobs can then name it as their backbone, and every model built on it carries it along.
+    The graph takes float pictures, channels first or last, scaled as "unit", "signed" or "standard". If it ends in a
+    feature map, each channel's mean is a feature. It is tried once here. Training jobs can then name it as their
+    backbone, and every model built on it carries it along.
     """
-    graph = spark.read.format("binaryFile").load(onnx_file).first().content
-    backbone = Network(BACKBONE_PREFIX + name, f"backbone-{name}", 1, image_size, scaling, (), graph=bytes(graph))
+    backbone = read_backbone(spark, onnx_file, name, image_size, scaling)
     imported = {"model_uri": backbone.uri, "features": backbone.width}
     model_files = Output(spark, output).continued(tables, "model_files")
     if not model_files.read().where(F.col("model_uri") == backbone.uri).isEmpty():
@@ -63,15 +67,19 @@ def import_backbone(
 def backbone_features(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Run all frozen backbones over the dataset in one pass.
 
-    Writes `backbone_features`, partitioned by backbone and split. An unreadable image has one row there, without a
+    Writes `backbone_features`, partitioned by backbone and split. An unreadable image has a row there, without a
     backbone, and is also listed in `unreadable_images`.
     """
     out = Output(spark, output)
-    backbones = pictures.named(load_backbones(spark, tables))
-    decoded = pictures.with_outputs(stored_images(spark, tables, "object_key", "split", "class_name"), backbones)
-    features = pictures.one_row_per_network(decoded, backbones, "features")
+    images = stored_images(spark, tables, "object_key", "split", "class_name")
+
+    def extract(group: list[Network]) -> DataFrame:
+        backbones = pictures.named(group)
+        return pictures.one_row_per_network(pictures.with_outputs(images, backbones), backbones, "features")
+
+    features = in_groups(backbone_files(spark, tables), extract)
     stored = out.save("backbone_features", features, partition_by=["model_uri", "split"])
-    out.save("unreadable_images", pictures.unreadable(stored.where(F.col("model_uri").isNull())))
+    out.save("unreadable_images", pictures.unreadable(stored.where(F.col("model_uri").isNull())).distinct())
     return stored.where(F.col("model_uri").isNotNull()).select(
         "object_key", "model_uri", "split", "class_name", "features"
     )

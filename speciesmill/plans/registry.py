@@ -6,6 +6,10 @@ in the tables. Give later jobs the same output folder to go on from there.
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,16 @@ from speciesmill.operators.runs import latest_runs, succeeded
 from speciesmill.operators.scoring import evaluate_models
 from speciesmill.session import checkpoint
 from speciesmill.sources.catalog import Tables, folders, read_table
-from speciesmill.sources.models import CLASSIFIER, load_classifiers, loadable_versions
+from speciesmill.sources.models import CLASSIFIER, classifier_files, in_groups, loadable_versions
 from speciesmill.sources.pictures import stored_images
-from speciesmill.sources.registry_log import RegistryLog, confirm_alone_in_production, event, one_version, transition
+from speciesmill.sources.registry_log import (
+    RegistryLog,
+    confirm_alone_in_production,
+    event,
+    not_alone_in_production,
+    one_version,
+    transition,
+)
 from speciesmill.sources.sinks import Output
 
 
@@ -122,18 +133,28 @@ def production_rollback(
 ) -> DataFrame:
     """Roll every model, or the given one, back to its previous Production version, or to the given version.
 
-    Without a version, each run that completes goes back one step further.
+    Without a version, each run that completes goes back one step further. A rollback is noted in `planned_rollbacks`
+    under an id before it is made, and in `finished_rollbacks` afterwards, so a run after a stop finishes the same one.
     """
     if version is not None and model_name is None:
         raise RegistryError("A version can only be given together with a model name.")
-    log = RegistryLog(Output(spark, output), tables)
-    rollbacks = checkpoint(releases.rollbacks(log.versions(model_name), version))
+    out = Output(spark, output)
+    log = RegistryLog(out, tables)
+    fresh = releases.rollbacks(log.versions(model_name), version)
+    planned, finished = (out.journal(f"{state}_rollbacks", fresh.schema) for state in ("planned", "finished"))
+    request = hashlib.sha256(repr((model_name, version)).encode()).hexdigest()[:16]
+    rollback_id = next(name for number in count() if not finished.has(name := f"{request}-{number}"))
+    resumed = planned.has(rollback_id)
+    rollbacks = planned.read(rollback_id) if resumed else checkpoint(fresh)
     restored = rollbacks.select("model_name", F.col("to_version").alias("model_version")).dropna()
     if model_name is not None and restored.isEmpty():
         wanted = "earlier Production version" if version is None else f"version {version}"
         raise RegistryError(f"{model_name} has no {wanted} to roll back to.")
-    log.record(restored, transition(PRODUCTION, archive_existing=True))
+    planned.append(rollbacks, rollback_id)
+    pending = not_alone_in_production(log.versions(model_name), restored) if resumed else restored
+    log.record(pending, transition(PRODUCTION, archive_existing=True))
     confirm_alone_in_production(log.versions(model_name), restored)
+    finished.append(rollbacks, rollback_id)
     return rollbacks
 
 
@@ -149,8 +170,8 @@ def staging_challenge(
     current = [out.location, *folders(tables)]
     by_stage = loadable_versions(spark, current, model_name)
     served, staged = by_stage[PRODUCTION], by_stage.get(STAGING, by_stage[PRODUCTION])
-    models = load_classifiers(spark, current, model_name, [served, staged])
-    results = checkpoint(evaluate_models(stored_images(spark, tables, "class_name", split="test"), models))
+    evaluate = partial(evaluate_models, stored_images(spark, tables, "class_name", split="test"))
+    results = checkpoint(in_groups(classifier_files(spark, current, model_name, [served, staged]), evaluate))
 
     accuracy = dict(results.select("model_version", "accuracy").collect())
     is_served = F.col("model_version") == served

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speciesmill.operators import requests
+from speciesmill.operators.joins import broadcast_if_small
 from speciesmill.session import checkpoint, side_by_side
-from speciesmill.sources.catalog import Tables, read_table, spread
+from speciesmill.sources import queues
+from speciesmill.sources.catalog import Tables, read_parquet, read_table, small_frame, spread, table_path
+from speciesmill.sources.schemas import TABLES
 from speciesmill.sources.sinks import Output
 
 
@@ -15,29 +18,47 @@ def _requests(spark: SparkSession, tables: Tables) -> DataFrame:
     return requests.valid_requests(read_table(spark, tables, "request_messages"))
 
 
-def batch_submission(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def batch_submission(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, request_queue: str | None = None
+) -> DataFrame:
     """Validate submitted request bodies, publish the good ones and acknowledge them with an estimated time.
 
-    Accepted requests are appended to the `request_messages` queue in the output, which the worker can read; one
-    that is there already is not published again. The others go to `rejected_requests` with the reason.
+    Accepted requests are appended to the `request_messages` queue in the output, which the worker can read, and are
+    recorded as queued in `request_steps`; one that is there already is not published again. They are also sent to
+    the `request_queue` if one is given: another tables folder, or kafka://HOST:PORT/TOPIC, which gets them at least
+    once. The others go to `rejected_requests` with the reason.
     """
     out = Output(spark, output)
     parsed = checkpoint(requests.parse(read_table(spark, tables, "request_messages").distinct()))
     accepted = requests.acknowledgements(requests.valid(parsed))
-    queue = out.namesake(tables, "request_messages")
+    published, steps = out.namesake(tables, "request_messages"), out.journal("request_steps", TABLES["status_events"])
     messages = accepted.select("msg_offset", "msg_partition", "appended_at", F.col("published").alias("payload"))
     side_by_side(
         spark,
-        lambda: queue.append_new(messages, requests.MESSAGE),
+        lambda: published.append_new(messages, requests.MESSAGE),
         lambda: out.save("rejected_requests", requests.rejected(parsed)),
     )
+    # A request counts as queued once it has been sent, so this also sends what a stopped run left over.
+    for entry in (entry for entry in range(published.next_entry()) if not steps.has(f"queued-{entry}")):
+        if request_queue:
+            queues.send(published.read(entry), request_queue, "request_messages")
+        steps.append(requests.status_events(requests.parse(published.read(entry)), "queued"), f"queued-{entry}")
     return accepted.drop("appended_at")
 
 
+def request_lookup(spark: SparkSession, tables: Tables, *, request_ids: list[str]) -> DataFrame:
+    """Look requests up in a worker's `result_messages`: the latest result of each, or "processing" if it has none."""
+    wanted = small_frame(spark, [{"request_id": request_id} for request_id in set(request_ids)], "request_id string")
+    messages = read_parquet(spark, TABLES["request_messages"], table_path(spark, tables, "result_messages"))
+    return requests.status_lookups(wanted, requests.read_results(messages).where(F.col("request_id").isin(request_ids)))
+
+
 def fetch_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Say for every requested URL whether its picture could be fetched, and why not."""
-    checked = requests.check_answers(spread(read_table(spark, tables, "web_images")))
-    return requests.with_answers(requests.requested_urls(_requests(spark, tables)), checked).select(
+    """Say for every requested URL whether its picture could be fetched, and why not. No other URL is decoded."""
+    urls = checkpoint(requests.requested_urls(_requests(spark, tables)))
+    wanted = broadcast_if_small(urls.select("image_url").distinct())
+    web = spread(read_table(spark, tables, "web_images")).join(wanted, "image_url", "left_semi")
+    return requests.with_answers(urls, requests.check_answers(web)).select(
         *requests.MESSAGE, "url_index", "request_id", "image_url", "outcome", "http_status", "content_bytes"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,27 @@ from speciesmill.functions.draws import SEED
 from speciesmill.operators import scoring
 from speciesmill.operators.cache import LIFETIME_SECONDS
 from speciesmill.operators.evaluation import report_by_name
-from speciesmill.operators.pictures import readable, unreadable
+from speciesmill.operators.pictures import readable, unreadable, with_measurements
 from speciesmill.operators.registry import PRODUCTION, STAGING
 from speciesmill.session import cached, checkpoint
 from speciesmill.sources.catalog import Tables, read_table
-from speciesmill.sources.models import CLASSIFIER, load_classifiers, load_served_model, loadable_versions
+from speciesmill.sources.folders import scan_folder
+from speciesmill.sources.models import (
+    CLASSIFIER,
+    classifier_files,
+    in_groups,
+    load_classifier,
+    load_served_model,
+    loadable_versions,
+)
 from speciesmill.sources.pictures import stored_images, uploaded_pictures
 from speciesmill.sources.sinks import Output
 
+_MISSES = (
+    "upload_id bigint, image_hash string, species_id int, species_name string, confidence double, "
+    "model_version bigint, received_at timestamp"
+)
+
 
 def score_dataset(
     spark: SparkSession, tables: Tables, output: str | None = None, *, model_name: str = CLASSIFIER
@@ -39,6 +54,30 @@ def score_dataset(
         return out.save("dataset_predictions", predictions)
 
 
+def score_photo_folder(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    folder: str,
+    escaped: bool = False,
+    model_name: str = CLASSIFIER,
+) -> DataFrame:
+    """Score every JPEG and PNG file below a folder with the served model, telling sound files from broken ones.
+
+    Each file is decoded in full, whatever its name or size. Writes `photo_predictions`, with each photo's size and
+    mean colour, and `unreadable_files` with the reasons. A tree that `image_folder_scan` exported is `escaped`.
+    """
+    out = Output(spark, output)
+    model = load_served_model(spark, tables, model_name)
+    measured = with_measurements(scan_folder(spark, folder, escaped).select("relative_path", "content"), output=model)
+    answer = scoring.prediction(F.col("output"), model)
+    named = measured.withColumns({name: answer[name] for name in ("model_version", "species_name", "confidence")})
+    scored = out.save("photo_predictions", named.drop("output"))
+    out.save("unreadable_files", unreadable(scored, "relative_path"))
+    return scored.withColumn("problem", F.col("problem").isNull()).withColumnRenamed("problem", "readable")
+
+
 def top3_predictions(spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER, count: int = 3) -> DataFrame:
     """Give the served model's most probable species for each readable upload."""
     model = load_served_model(spark, tables, model_name)
@@ -50,7 +89,7 @@ def class_probabilities(
 ) -> DataFrame:
     """Give every species' probability for each distinct uploaded picture; write them as one JSON object per picture."""
     model = load_served_model(spark, tables, model_name)
-    maps = checkpoint(scoring.probability_maps(scoring.distinct_pictures(read_table(spark, tables, "uploads")), model))
+    maps = checkpoint(scoring.probability_maps(uploaded_pictures(spark, tables), model))
     Output(spark, output).save_json("class_probabilities", maps.select(F.to_json(F.struct("*"))))
     return maps.select("image_hash", F.explode("probabilities").alias("species_name", "probability"))
 
@@ -70,13 +109,17 @@ def online_scoring_cached(
 ) -> DataFrame:
     """Answer each upload with the served model, or with status 400, reusing answers to identical content for a while.
 
-    Writes the `responses` and the `prediction_cache` that they leave behind.
+    Writes the `responses` and the `prediction_cache` that they leave behind. The misses are also appended to
+    `cache_misses`, from which the next run with the same output takes the entries that are still alive.
     """
     out = Output(spark, output)
     model = load_served_model(spark, tables, model_name)
-    uploads = read_table(spark, tables, "uploads")
-    responses = out.save("responses", scoring.cached_responses(uploads, model, cache_seconds))
-    out.save("prediction_cache", scoring.cache_entries(responses, cache_seconds))
+    uploads, misses = uploaded_pictures(spark, tables, "upload_id", "received_at"), out.journal("cache_misses", _MISSES)
+    earlier = misses.read() if misses.has(0) else None
+    responses = out.save("responses", scoring.cached_responses(uploads, model, cache_seconds, earlier))
+    misses.append_new(scoring.cache_misses(responses), ["upload_id", "image_hash", "received_at", "model_version"])
+    current = misses.read().where(F.col("model_version") == model.version)
+    out.save("prediction_cache", scoring.cache_entries(current, cache_seconds))
     return responses.drop("received_at")
 
 
@@ -88,9 +131,9 @@ def evaluate_model_versions(
     model_name: str = CLASSIFIER,
     versions: list[int] | None = None,
 ) -> DataFrame:
-    """Evaluate all saved versions, or the given ones, on the test split in one pass; log them in `version_metrics`."""
-    models = load_classifiers(spark, tables, model_name, versions)
-    results = checkpoint(scoring.evaluate_models(stored_images(spark, tables, "class_name", split="test"), models))
+    """Evaluate all saved versions, or the given ones, on the test split; log them in `version_metrics`."""
+    evaluate = partial(scoring.evaluate_models, stored_images(spark, tables, "class_name", split="test"))
+    results = checkpoint(in_groups(classifier_files(spark, tables, model_name, versions), evaluate))
     logged_as = {"accuracy": "test_accuracy", "loss": "test_loss", "top5_accuracy": "test_top_k_accuracy"}
     metrics = results.withColumnsRenamed(logged_as).unpivot(
         "model_version", list(logged_as.values()), "metric", "metric_value"
@@ -110,9 +153,9 @@ def version_agreement(
     spark: SparkSession, tables: Tables, *, model_name: str = CLASSIFIER, versions: list[int] | None = None
 ) -> DataFrame:
     """Compare all saved versions, or the given ones, with the served model on the same uploads."""
-    served = loadable_versions(spark, tables, model_name)[PRODUCTION]
-    models = load_classifiers(spark, tables, model_name, versions and [*versions, served])
-    return scoring.agreement(uploaded_pictures(spark, tables), models, served)
+    served = load_served_model(spark, tables, model_name)
+    compare = partial(scoring.agreement, uploaded_pictures(spark, tables), served=served)
+    return in_groups(classifier_files(spark, tables, model_name, versions), compare)
 
 
 def ab_traffic_split(
@@ -122,7 +165,7 @@ def ab_traffic_split(
     out = Output(spark, output)
     by_stage = loadable_versions(spark, tables, model_name)
     arms = [by_stage[PRODUCTION], by_stage.get(STAGING, by_stage[PRODUCTION])]
-    models = {model.version: model for model in load_classifiers(spark, tables, model_name, arms)}
+    models = {version: load_classifier(spark, tables, model_name, version) for version in set(arms)}
     uploads = uploaded_pictures(spark, tables, "client_id")
     clients = out.save("client_arms", scoring.split_traffic(uploads, *(models[version] for version in arms), seed))
     out.save("arm_totals", scoring.arm_totals(clients))

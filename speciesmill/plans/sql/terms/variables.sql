@@ -1,4 +1,4 @@
--- Each environment's variables: the last member of each name, unless it is null.
+-- Each environment's variables: the last member of each name that is not null.
 WITH objects AS (
   SELECT environment_id, CASE WHEN json_valid(variables_json) THEN variables_json END AS body FROM environments
 ),
@@ -9,4 +9,5 @@ members AS (
   WHERE json_type(body) = 'OBJECT'
 )
 SELECT environment_id, name, text FROM members
-QUALIFY place = max(place) OVER (PARTITION BY environment_id, name) AND text IS NOT NULL
+WHERE text IS NOT NULL
+QUALIFY place = max(place) OVER (PARTITION BY environment_id, name)

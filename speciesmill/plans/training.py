@@ -1,19 +1,21 @@
 """The training jobs.
 
 Each records its run in the tracking store of its output folder, and registers its model under the experiment's name.
-A run's id follows from the stored pictures and the settings. A job that is started again with the same output
-folder therefore finishes what is missing, and neither trains nor registers twice.
+A run's id follows from the stored pictures, the backbone's weights and the settings. A job that is started again
+with the same output folder therefore goes on after its last finished epoch, and neither trains nor registers twice.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from speciesmill.errors import EmptyDatasetError
+from speciesmill.errors import EmptyDatasetError, JobError
 from speciesmill.functions.draws import GEOMETRY, SEED, TILT_AND_COLOUR
+from speciesmill.functions.scores import texts
 from speciesmill.operators import sampling, sweeps
 from speciesmill.operators.dataset import numbered_images
 from speciesmill.operators.joins import broadcast_if_small
@@ -23,11 +25,12 @@ from speciesmill.operators.runs import CURVES, curves, hyperparameters, last_val
 from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TEST, TRAINING, VALIDATION
 from speciesmill.operators.schedules import HALVING, STOPPING_PATIENCE, TENTH
 from speciesmill.sources.catalog import Tables, read_table, small_frame
-from speciesmill.sources.models import CLASSIFIER, load_backbone, load_backbones
+from speciesmill.sources.models import CLASSIFIER, load_backbone, load_backbones, load_served_model, read_backbone
 from speciesmill.sources.pictures import read_images
 from speciesmill.sources.sinks import Output
 from speciesmill.training import mllib, steps
-from speciesmill.training.fit import Recipe, Settings, highest_accuracy, lowest_loss
+from speciesmill.training.examples import features_of
+from speciesmill.training.fit import SHARDS, Recipe, Settings, highest_accuracy, lowest_loss
 from speciesmill.training.search import search
 from speciesmill.training.steps import Dataset
 from speciesmill.training.tracking import Run, Tracker, identity
@@ -59,7 +62,7 @@ def train_and_promote(
         images = images.join(broadcast_if_small(chosen), "object_key", "left_semi")
     dataset = Dataset.stratified(images, settings.seed)
     recipe = Recipe(load_backbone(spark, tables, backbone), settings.learning_rate)
-    run = Run(identity(dataset.images, "training", experiment, backbone, settings), experiment, "training")
+    run = Run(identity(images, "training", experiment, recipe.backbone.digest, settings), experiment, "training")
     steps.train(tracker, run, dataset, recipe, settings)
 
     results = steps.stored_results(tracker, run.run_id)
@@ -102,7 +105,7 @@ def train_staged_model(
         merit=lowest_loss,
         patience=STOPPING_PATIENCE,
     )
-    run = Run(identity(images, "staged", experiment, backbone, settings), experiment, "staged")
+    run = Run(identity(images, "staged", experiment, recipe.backbone.digest, settings), experiment, "staged")
     steps.train(tracker, run, Dataset(images, assign, augmentation=GEOMETRY), recipe, settings)
 
     results = steps.stored_results(tracker, run.run_id)
@@ -146,13 +149,13 @@ def train_best_checkpoint(
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", subset), (TRAINING, VALIDATION), TILT_AND_COLOUR)
     frozen = load_backbone(spark, tables, backbone)
     recipe = Recipe(frozen, settings.learning_rate, dropout=(0.0,), plateau=TENTH, merit=highest_accuracy)
-    run = Run(identity(images, "checkpointed", experiment, backbone, settings), experiment, "checkpointed")
+    run = Run(identity(images, "checkpointed", experiment, frozen.digest, settings), experiment, "checkpointed")
     steps.train(tracker, run, dataset, recipe, settings, percent=True)
 
     counts = ("train_samples", "val_samples")
     params = (param(name).alias(name) for name in (*counts, "kept_epoch"))
     logged = tracker.runs.read(run.run_id).select(*params).first()
-    return curves(tracker.metrics.read(run.run_id), *CURVES, "learning_rate").select(
+    return curves(tracker.logged_metrics(run.run_id), *CURVES, "learning_rate").select(
         F.col("step").cast("int").alias("epoch"),
         *(F.lit(logged[name]).cast("bigint").alias(name) for name in counts),
         *CURVES,
@@ -161,6 +164,78 @@ def train_best_checkpoint(
     )
 
 
+def train_pooled_backbone(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    onnx_file: str,
+    image_size: int = 224,
+    scaling: str = "signed",
+    experiment: str = "pooled-classifier",
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Transfer learning from a convolutional network without its top: train a softmax layer on its pooled features.
+
+    The ONNX graph ends in a feature map, channels first or last, and each channel's mean is a feature. The train split
+    trains, the val split picks the first most accurate epoch, and the test split affects nothing. Graph and layer are
+    saved as one model. Returns every readable image's features and the saved model's prediction.
+    """
+    tracker = Tracker(Output(spark, output))
+    frozen = read_backbone(spark, onnx_file, "pooled", image_size, scaling)
+    dataset = Dataset.by_split(read_images(spark, tables))
+    run = Run(identity(dataset.images, "pooled", experiment, frozen.digest, settings), experiment, "pooled")
+    steps.train(tracker, run, dataset, Recipe(frozen, settings.learning_rate, merit=highest_accuracy), settings)
+
+    features = tracker.read_table(run.run_id, "features").select(
+        "object_key", F.col(features_of(frozen)).alias("features")
+    )
+    verdicts = tracker.read_table(run.run_id, "verdicts").join(features, "object_key")
+    return verdicts.select("object_key", "split", "class_name", "features", "predicted_class", "confidence")
+
+
+def fine_tune_served_model(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    model_name: str = CLASSIFIER,
+    settings: Settings = Settings(),
+    bar: float = STAGING_BAR,
+) -> DataFrame:
+    """Train all layers of the served model further, register the result, and stage it if it validates above the bar.
+
+    Only the train split affects the weights, and an ONNX graph in front of the layers stays frozen. Images of classes
+    that the model lacks are listed in the run's `unknown_class_images`. For every other readable image, the result has
+    the predicted class and the probability of its own class, before and after.
+    """
+    tracker = Tracker(Output(spark, output))
+    served = load_served_model(spark, tables, model_name)
+    if [layer.activation for layer in served.layers] != ["relu"] * (len(served.layers) - 1) + ["softmax"]:
+        raise JobError("Only a model of ReLU layers under one softmax layer can be trained further.")
+    images, known = read_images(spark, tables), F.array_contains(texts(served.classes), F.col("class_name"))
+    dataset, stem = Dataset.by_split(images.where(known), served.classes), replace(served, layers=())
+    run = Run(identity(images, "tuning", model_name, served.version, served.digest, settings), model_name, "tuning")
+    run.params.update(base_version=served.version)
+    tracker.save_table(run.run_id, "unknown_class_images", images.where(~known).select("object_key", "class_name"))
+    recipe = Recipe(stem, settings.learning_rate, dropout=(0.0,) * len(served.layers), start=served.layers)
+    steps.train(tracker, run, dataset, recipe, settings)
+
+    results = steps.stored_results(tracker, run.run_id)
+    stage = STAGING if (results.final_val_accuracy or 0.0) > bar else UNSTAGED
+    version = steps.register(tracker, tables, run.run_id, served.uri, results, stage)
+
+    def verdicts(table: str, moment: str) -> DataFrame:
+        names = {"predicted_class": f"predicted_{moment}", "own_probability": f"probability_{moment}"}
+        return tracker.read_table(run.run_id, table).select(*image, *names).withColumnsRenamed(names)
+
+    image = ["object_key", "split", "class_name"]
+    both = verdicts("starting_verdicts", "before").join(verdicts("verdicts", "after"), image)
+    compared = (f"{name}_{moment}" for name in ("predicted", "probability") for moment in ("before", "after"))
+    base = F.lit(served.version).cast("bigint").alias("base_version")
+    return both.select(*image, *compared, base, *_version_columns(version))
+
+
 def grid_search_training(
     spark: SparkSession,
     tables: Tables,
@@ -170,6 +245,7 @@ def grid_search_training(
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
     seed: int = SEED,
+    shards: int = SHARDS,
     backbones: tuple[str, ...] = sweeps.BACKBONES,
     learning_rates: tuple[float, ...] = sweeps.LEARNING_RATES,
     dropouts: tuple[float, ...] = sweeps.DROPOUTS,
@@ -180,12 +256,15 @@ def grid_search_training(
     run of one sweep; one that fails is logged with its error. Writes and returns the `leaderboard`.
     """
     tracker = Tracker(Output(spark, output))
-    settings, trials = Settings(epochs, batch_size, seed=seed), sweeps.grid(backbones, learning_rates, dropouts)
+    settings = Settings(epochs, batch_size, seed=seed, shards=shards)
+    trials = sweeps.grid(backbones, learning_rates, dropouts)
     dataset = Dataset.stratified(read_images(spark, tables), seed)
-    sweep = Run(f"sweep-{identity(dataset.images, experiment, settings, trials)}", experiment, "sweep")
+    frozen = load_backbones(spark, tables, backbones)
+    digests = [backbone.digest for backbone in frozen]
+    sweep = Run(f"sweep-{identity(dataset.images, experiment, digests, settings, trials)}", experiment, "sweep")
     if not tracker.runs.has(sweep.run_id):
         with tracker.attempt(sweep):
-            runs = search(tracker, sweep, dataset, trials, load_backbones(spark, tables, backbones), settings)
+            runs = search(tracker, sweep, dataset, trials, frozen, settings)
         tracker.log(sweep.run_id, runs)
 
     shown = {
@@ -225,7 +304,7 @@ def fit_softmax_head(
     tracker = Tracker(Output(spark, output))
     frozen = load_backbone(spark, tables, backbone)
     images = read_images(spark, tables, "train")
-    run = Run(identity(images, "softmax", experiment, backbone, penalty, tolerance), experiment, "softmax")
+    run = Run(identity(images, "softmax", experiment, frozen.digest, penalty, tolerance), experiment, "softmax")
     dataset = Dataset(images, lambda rows: rows.withColumn("subset", F.lit(TRAINING)))
     if not tracker.runs.has(run.run_id):
         try:
@@ -256,7 +335,7 @@ def forest_smoke_test(
     tracker = Tracker(Output(spark, output))
     frozen = load_backbone(spark, tables, backbone)
     dataset = Dataset(read_images(spark, tables), partial(sampling.random_split, seed=seed))
-    run = Run(identity(dataset.images, "forest", experiment, backbone, trees, depth, seed), experiment, "forest")
+    run = Run(identity(dataset.images, "forest", experiment, frozen.digest, trees, depth, seed), experiment, "forest")
     if not tracker.runs.has(run.run_id):
         with tracker.attempt(run):
             mllib.prove_forest(tracker, run, dataset, frozen, trees, depth, seed)

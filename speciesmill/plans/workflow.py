@@ -15,7 +15,7 @@ from speciesmill.operators.registry import PRODUCTION, current_versions
 from speciesmill.operators.runs import param
 from speciesmill.session import checkpoint
 from speciesmill.sources.catalog import Tables, read_table, small_frame
-from speciesmill.sources.models import CLASSIFIER, load_backbone
+from speciesmill.sources.models import CLASSIFIER, load_backbone, load_backbones
 from speciesmill.sources.pictures import read_images
 from speciesmill.sources.sinks import Output
 from speciesmill.training import steps
@@ -68,7 +68,8 @@ class _Workflow:
         self.tracker = Tracker(output)
         self.stages = output.journal("workflow_stages", STAGE_RECORD)
         self.dataset = steps.Dataset.stratified(read_images(self.spark, tables), Settings().seed)
-        run_id = identity(self.dataset.images, "workflow", experiment, backbone, environment)
+        digests = [frozen.digest for frozen in load_backbones(self.spark, tables, [backbone])]
+        run_id = identity(self.dataset.images, "workflow", experiment, digests, environment)
         self.run = Run(run_id, experiment, "training", environment_id=environment.environment_id)
 
     def run_once(self, stage: Callable[[], None]) -> None:

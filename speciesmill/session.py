@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -61,17 +60,22 @@ def _on_one_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine of the cluster can reach. Only a local session may leave it unset."""
+    """The folder that every machine of the cluster can reach. Where none is set, one inside Spark's warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not _on_one_machine(spark):
-                raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="speciesmill-"))
+            context.setCheckpointDir(configured or _warehouse_scratch(spark))
     return configured or context.getCheckpointDir()
 
 
+def _warehouse_scratch(spark: SparkSession) -> str:
+    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not _on_one_machine(spark):
+        raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return f"{warehouse}/_scratch"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder, inside the shared one, that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -10,7 +10,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,7 @@ Tables = str | Sequence[str]
 """One tables folder, or several of which the first that has a table supplies it."""
 
 SNAPSHOT = "snapshot"
+RUN_STARTS = "run_starts"
 
 
 def folders(tables: Tables) -> list[str]:
@@ -39,7 +42,19 @@ def table_path(spark: SparkSession, tables: Tables, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return read_parquet(spark, TABLES[name], table_path(spark, tables, name))
+    path = table_path(spark, tables, name)
+    rows = read_parquet(spark, TABLES[name], path)
+    return _with_unfinished(rows, path.rpartition(f"/{name}.parquet")[0]) if name == "training_runs" else rows
+
+
+def _with_unfinished(runs: DataFrame, folder: str) -> DataFrame:
+    """Add the runs that have started but not ended. They lie in a table of their own, as no row is ever rewritten."""
+    spark, path = runs.sparkSession, f"{folder}/{RUN_STARTS}.parquet"
+    if not files.exists(spark, path):
+        return runs
+    latest = F.max_by(F.struct(*runs.columns), F.struct("start_ms", "end_ms"))
+    started = read_parquet(spark, runs.schema, path).groupBy("run_id").agg(latest.alias("run")).select("run.*")
+    return runs.union(started.where(F.col("end_ms").isNull()).join(runs, "run_id", "left_anti"))
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -55,6 +70,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
+def write_small(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str, folder: str) -> None:
+    """Write what `small_frame` would hold as a Parquet table, without the cost of a Spark job."""
+    fields, sink = StructType.fromDDL(schema) if isinstance(schema, str) else schema, pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), sink)
+    files.write_bytes(spark, f"{folder}/part-00000.parquet", sink.getvalue().to_pybytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan too small to split by itself. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speciesmill.errors import JobError
-from speciesmill.session import map_batches
+from speciesmill.session import checkpoint, map_batches
 from speciesmill.sources.schemas import TABLES
 
-MAX_DOWNLOAD_BYTES = 64 * 1024 * 1024
 DOWNLOADS_AT_ONCE = 16
 
 
@@ -70,13 +71,31 @@ def as_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def append_to_database(rows: DataFrame, url: str, table: str, connections: int = 16) -> None:
-    """Insert rows over JDBC, in one transaction per connection."""
-    rows.write.option("numPartitions", connections).option("batchsize", 1000).jdbc(url, table, mode="append")
+class DatabaseTable(NamedTuple):
+    """A table behind a JDBC address."""
+
+    url: str
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.option("fetchsize", 10_000).jdbc(self.url, self.name)
+
+    def append(self, rows: DataFrame, connections: int = 16) -> None:
+        """Insert rows in one transaction per connection, creating the table if need be."""
+        rows.write.options(numPartitions=connections, batchsize=1000).jdbc(self.url, self.name, mode="append")
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the rows whose integer keys the table lacks. Only keys within the rows' own range are read back."""
+        self.append(rows.limit(0))
+        bounds = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+        in_range = reduce(and_, (F.col(key).between(*bound) for key, bound in zip(keys, bounds)))
+        # Were the keys read while inserting, a task that runs again would see some of its own rows.
+        present = checkpoint(self.read(rows.sparkSession).where(in_range).select(*keys))
+        self.append(rows.join(present, list(keys), "left_anti").select(*rows.columns))
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
-    """Status and body of a URL. A body that is too large is left out, and other schemes than HTTP are refused."""
+    """Status and body of a URL. A body that takes too long is left out, and other schemes than HTTP are refused."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not an HTTP address: {url}")
     deadline = time.monotonic() + timeout_seconds
@@ -85,7 +104,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
             body = bytearray()
             while piece := answer.read1(1 << 16):
                 body += piece
-                if len(body) > MAX_DOWNLOAD_BYTES or time.monotonic() > deadline:
+                if time.monotonic() > deadline:
                     return answer.status, None
             return answer.status, bytes(body)
     except urllib.error.HTTPError as error:
@@ -118,5 +137,5 @@ def _answer(get: Callable[[str, float], tuple[int, bytes | None]], timeout_ms: i
         status, content = get(url, timeout_ms / 1000)
     except (OSError, ValueError, http.client.HTTPException):
         status, content = None, None
-    elapsed_ms = round(1000 * (time.monotonic() - started))
+    elapsed_ms = math.ceil(1000 * (time.monotonic() - started))
     return {"image_url": url, "http_status": status, "elapsed_ms": elapsed_ms, "content": content}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, target = _resolve(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """For code on the executors, which has no session: the file system of a `qualified` path, and the path in it."""
+    if location.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> bool:
     """Rename a file or folder. False, with nothing changed, if the destination is taken."""
     system, origin = _resolve(spark, source)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speciesmill.session import map_batches
+from speciesmill.errors import JobError
+from speciesmill.session import checkpoint, map_batches
 from speciesmill.sources import files
+from speciesmill.sources.catalog import small_frame
+
+ENTRIES_PER_WALK = 20_000
+_LISTED = "path string, size_bytes bigint, modified bigint"
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_COST_BYTES = 32 * 1024
+_HELD_BYTES = 16 * 1024 * 1024
 
 # File systems allow 255 bytes per name.
 _NAME_LENGTH = 240
@@ -43,29 +52,81 @@ def unescape(path: Column) -> Column:
 
 
 def scan_folder(spark: SparkSession, folder: str, escaped: bool = False) -> DataFrame:
-    """Every file below the folder: `relative_path`, `size_bytes`, `modified_at` and `content`.
+    """Every file below the folder, also empty and hidden ones: `relative_path`, `size_bytes`, `modified_at`, `content`.
 
-    A file is opened only if `content` is used, so without that column this is a listing. Spark passes over empty
-    files and names that start with "." or "_"; a tree made by `write_folder` has no such names and is `escaped`.
+    The executors list the tree and read the files. A file is opened only if `content` is used, so without that column
+    this is a listing. A tree made by `write_folder` is `escaped`; there, hidden files are a dead task's leftovers.
     """
+    if not files.exists(spark, folder):
+        raise JobError(f"There is no folder {folder}.")
     root = files.qualified(spark, folder).rstrip("/")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.without_wildcards(root))
-    relative = F.substr("path", F.length(F.lit(root)) + 2)
-    return found.select(
-        (unescape(relative) if escaped else relative).alias("relative_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
+    found = _listing(spark, root)
+    if escaped:
+        found = found.where(~F.col("path").rlike(r"(?<![^/])\."))
+    weight = found.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(weight / _TASK_BYTES))
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _contents(batches, *files.in_task(root))
+
+    return found.repartition(tasks, "path").select(
+        (unescape(F.col("path")) if escaped else F.col("path")).alias("relative_path"),
+        "size_bytes",
+        F.timestamp_micros("modified").alias("modified_at"),
+        F.arrow_udf(read, "binary")("path").alias("content"),
     )
 
 
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    """A task walks down from its folders until it has listed enough; the folders it leaves are dealt out again."""
+    waiting, found = small_frame(spark, [{"path": ""}], "path string"), []
+    walk = partial(_walk, root=root, most_entries=ENTRIES_PER_WALK)
+    while not waiting.isEmpty():
+        listed = checkpoint(map_batches(waiting.repartition(spark.sparkContext.defaultParallelism), walk, _LISTED))
+        found.append(listed.dropna(subset="size_bytes"))
+        waiting = listed.where(F.col("size_bytes").isNull()).select("path")
+    return reduce(DataFrame.union, found)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], root: str, most_entries: int) -> Iterator[pa.RecordBatch]:
+    """The files found, and without a size the folders not yet opened."""
+    system, base = files.in_task(root)
+    schema = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
+    for start in (path for batch in batches for path in batch["path"].to_pylist()):
+        waiting, seen = [start], 0
+        while waiting and seen < most_entries:
+            entries = system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{waiting.pop()}".rstrip("/")))
+            named = [(entry.path[len(base) + 1 :], entry) for entry in entries]
+            waiting += (path for path, entry in named if entry.type == pyarrow.fs.FileType.Directory)
+            seen += len(entries)
+            rows = [
+                {"path": path, "size_bytes": entry.size, "modified": entry.mtime_ns and entry.mtime_ns // 1000}
+                for path, entry in named
+                if entry.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist([{"path": path} for path in waiting], schema)
+
+
+def _contents(batches: Iterator[pa.Array], system: pyarrow.fs.FileSystem, base: str) -> Iterator[pa.Array]:
+    for paths in batches:
+        held, size = [], 0
+        for number, path in enumerate(paths.to_pylist(), start=1):
+            with system.open_input_file(f"{base}/{path}") as stream:
+                held.append(stream.read())
+            size += len(held[-1])
+            if size >= _HELD_BYTES or number == len(paths):
+                yield pa.array(held, pa.binary())
+                held, size = [], 0
+
+
 def write_folder(rows: DataFrame, folder: str) -> int:
     """Write each row's `content` as a file at its escaped `relative_path`, from the executors. Returns their number."""
     root = files.qualified(rows.sparkSession, folder)
     files.make_folder(rows.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _arrow_file_system(root)
+        system, base = files.in_task(root)
         for batch in batches:
             paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
             for parent in set(map(posixpath.dirname, paths)):
@@ -86,9 +147,3 @@ def _write_whole(system: pyarrow.fs.FileSystem, path: str, content: bytes) -> No
         stream.write(content)
     if not atomic:
         system.move(target, path)
-
-
-def _arrow_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speciesmill.errors import JobError, ModelNotFoundError
 from speciesmill.imaging.network import Layer, Network
-from speciesmill.operators.registry import PRODUCTION, VERSION, current_versions
+from speciesmill.operators.registry import PRODUCTION, VERSION, current_versions, production_spans
+from speciesmill.session import checkpoint
+from speciesmill.sources import files
 from speciesmill.sources.catalog import Tables, read_table, small_frame
 from speciesmill.sources.schemas import TABLES
 
@@ -20,25 +24,44 @@ BACKBONE_PREFIX = "backbones/"
 
 # Networks that run together are broadcast together, at eight bytes per weight.
 MAX_WEIGHTS = 100_000_000
+MAX_STAYS = 10_000
+
+
+def _weights() -> Column:
+    in_graph = F.coalesce(F.ceil(F.length("onnx_graph") / 4), F.lit(0))
+    return F.aggregate("layers", in_graph, lambda total, layer: total + F.size(F.flatten(layer["weights"])))
+
+
+def in_groups(model_files: DataFrame, run: Callable[[list[Network]], DataFrame]) -> DataFrame:
+    """The union of what `run` gives for groups of the networks that fit one broadcast, one group after the other."""
+    groups, room = [[]], MAX_WEIGHTS
+    for uri, weights in sorted(model_files.select("model_uri", _weights()).collect()):
+        if weights > room and groups[-1]:
+            groups, room = [*groups, []], MAX_WEIGHTS
+        groups[-1].append(uri)
+        room -= weights
+    results = (run(load_networks(model_files.where(F.col("model_uri").isin(uris)))) for uris in groups)
+    return next(results) if len(groups) == 1 else reduce(DataFrame.unionByName, map(checkpoint, results))
 
 
 def load_networks(model_files: DataFrame) -> list[Network]:
     """The networks in the given rows, by name and version, after checking that executors can hold them all."""
-    in_graph = F.coalesce(F.ceil(F.length("onnx_graph") / 4), F.lit(0))
-    in_all = F.aggregate("layers", in_graph, lambda total, layer: total + F.size(F.flatten(layer["weights"])))
-    weights = model_files.agg(F.sum(in_all)).first()[0] or 0
+    weights = model_files.agg(F.sum(_weights())).first()[0] or 0
     if weights > MAX_WEIGHTS:
-        raise JobError(f"These networks have {weights:,} weights, over the limit of {MAX_WEIGHTS:,}; choose fewer.")
+        raise JobError(f"{weights:,} weights are too many to send to every executor; the limit is {MAX_WEIGHTS:,}.")
     table = model_files.toArrow()
     networks = [_network(row, layers) for row, layers in zip(table.drop_columns("layers").to_pylist(), table["layers"])]
     return sorted(networks, key=lambda network: (network.name, network.version))
 
 
-def load_backbones(spark: SparkSession, tables: Tables, names: Sequence[str] | None = None) -> list[Network]:
-    """All frozen backbones, or those with the given short names, such as "small"."""
-    uri = F.col("model_uri")
-    wanted = uri.isin([BACKBONE_PREFIX + name for name in names]) if names else uri.startswith(BACKBONE_PREFIX)
-    return load_networks(read_table(spark, tables, "model_files").where(wanted))
+def backbone_files(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, "model_files").where(F.col("model_uri").startswith(BACKBONE_PREFIX))
+
+
+def load_backbones(spark: SparkSession, tables: Tables, names: Sequence[str]) -> list[Network]:
+    """The frozen backbones with the given short names, such as "small"."""
+    wanted = F.col("model_uri").isin([BACKBONE_PREFIX + name for name in names])
+    return load_networks(backbone_files(spark, tables).where(wanted))
 
 
 def load_backbone(spark: SparkSession, tables: Tables, name: str) -> Network:
@@ -47,16 +70,24 @@ def load_backbone(spark: SparkSession, tables: Tables, name: str) -> Network:
     raise ModelNotFoundError(f"There is no model file {BACKBONE_PREFIX}{name}.")
 
 
-def classifier_files(spark: SparkSession, tables: Tables, model_name: str = CLASSIFIER) -> DataFrame:
-    return read_table(spark, tables, "model_files").where(F.col("model_name") == model_name)
+def read_backbone(spark: SparkSession, onnx_file: str, name: str, image_size: int, scaling: str) -> Network:
+    """A network that was exported to ONNX without its classifier, as a frozen backbone."""
+    exported = spark.read.format("binaryFile").load(files.without_wildcards(onnx_file))
+    for row in exported.where(F.col("length") <= 4 * MAX_WEIGHTS).take(1):
+        return Network(BACKBONE_PREFIX + name, f"backbone-{name}", 1, image_size, scaling, (), graph=bytes(row.content))
+    raise JobError(f"{onnx_file} is empty, or too large to send to every executor.")
 
 
-def load_classifiers(
+def classifier_files(
     spark: SparkSession, tables: Tables, model_name: str = CLASSIFIER, versions: Sequence[int] | None = None
-) -> list[Network]:
-    """All saved versions of a classifier, or the given ones."""
-    saved = classifier_files(spark, tables, model_name)
-    return load_networks(saved.where(F.col("model_version").isin(*versions)) if versions else saved)
+) -> DataFrame:
+    """The rows of all saved versions of a classifier, or of the given ones."""
+    saved = read_table(spark, tables, "model_files").where(F.col("model_name") == model_name)
+    return saved if versions is None else saved.where(F.col("model_version").isin(list(versions)))
+
+
+def load_classifier(spark: SparkSession, tables: Tables, model_name: str, version: int) -> Network:
+    return load_networks(classifier_files(spark, tables, model_name, [version]))[0]
 
 
 def loadable_versions(spark: SparkSession, tables: Tables, model_name: str = CLASSIFIER) -> dict[str, int]:
@@ -72,10 +103,38 @@ def loadable_versions(spark: SparkSession, tables: Tables, model_name: str = CLA
 
 def load_served_model(spark: SparkSession, tables: Tables, model_name: str = CLASSIFIER) -> Network:
     """The model that answers requests: the highest version in Production that has a model file."""
-    return load_classifiers(spark, tables, model_name, [loadable_versions(spark, tables, model_name)[PRODUCTION]])[0]
+    return load_classifier(spark, tables, model_name, loadable_versions(spark, tables, model_name)[PRODUCTION])
+
+
+def served_version_at(spark: SparkSession, tables: Tables, model_name: str, instant: Column) -> Column:
+    """The version that was served at an instant, after all events up to and including it; null if there was none.
+
+    The expression has a branch for each change of the served version, and finds the right one by bisection.
+    """
+    events = read_table(spark, tables, "registry_events").where(F.col("model_name") == model_name)
+    spans = production_spans(events).join(classifier_files(spark, tables, model_name), VERSION, "left_semi")
+    stays = spans.select("model_version", F.unix_micros("start.event_at"), F.unix_micros("end.event_at")).distinct()
+    stays = stays.limit(MAX_STAYS + 1).collect()
+    if len(stays) > MAX_STAYS:
+        raise JobError(f"Saved versions of {model_name} have entered Production more than {MAX_STAYS:,} times.")
+
+    def bisect(changes: list[float]) -> Column:
+        if middle := len(changes) // 2:
+            earlier = F.unix_micros(instant) < changes[middle]
+            return F.when(earlier, bisect(changes[:middle])).otherwise(bisect(changes[middle:]))
+        serving = (
+            version for version, start, end in stays if start <= changes[0] and (end is None or changes[0] < end)
+        )
+        return F.lit(max(serving, default=None)).cast("bigint")
+
+    return bisect(sorted({-math.inf, *(edge for _, *edges in stays for edge in edges if edge is not None)}))
 
 
 def as_model_file(spark: SparkSession, network: Network) -> DataFrame:
+    return small_frame(spark, [as_record(network)], TABLES["model_files"])
+
+
+def as_record(network: Network) -> dict:
     """The network as one row of `model_files`; its weights are rounded to single precision."""
     layers = [
         {
@@ -85,7 +144,7 @@ def as_model_file(spark: SparkSession, network: Network) -> DataFrame:
         }
         for layer in network.layers
     ]
-    row = {
+    return {
         "model_uri": network.uri,
         "model_name": network.name,
         "model_version": network.version,
@@ -95,7 +154,6 @@ def as_model_file(spark: SparkSession, network: Network) -> DataFrame:
         "onnx_graph": network.graph,
         "classes": [{"name": name, "description": text} for name, text in zip(network.classes, network.descriptions)],
     }
-    return small_frame(spark, [row], TABLES["model_files"])
 
 
 def _network(row: dict, layers: pa.ListScalar) -> Network:

@@ -78,8 +78,12 @@ class RegistryLog:
         self.events = self._journal.read()
 
 
-def confirm_alone_in_production(versions: DataFrame, expected: DataFrame) -> None:
-    """Raise unless each expected version is its model's only one in Production."""
+def not_alone_in_production(versions: DataFrame, expected: DataFrame) -> DataFrame:
+    """Those of the expected versions that are not their model's only one in Production."""
     alone = in_production(versions).where(F.col("serving") == 1).withColumnRenamed("highest", "model_version")
-    for wrong in expected.select(*VERSION).join(alone, VERSION, "left_anti").take(1):
+    return expected.select(*VERSION).join(alone, VERSION, "left_anti")
+
+
+def confirm_alone_in_production(versions: DataFrame, expected: DataFrame) -> None:
+    for wrong in not_alone_in_production(versions, expected).take(1):
         raise RegistryError(f"Version {wrong.model_version} of {wrong.model_name} is not alone in Production.")

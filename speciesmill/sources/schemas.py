@@ -36,11 +36,12 @@ TABLES = {
 
 # Members are read as variants so that a number or an object is not mistaken for the text it prints as.
 REQUEST_BODY = "struct<request_id: variant, image_urls: variant>"
-SECRET_EXPORT = "struct<entries: array<variant>>"
-VARIABLES = "map<string, string>"
+SECRET_EXPORT = "struct<entries: array<string>>"
+MEMBERS = "map<string, string>"
 
 RESULT_MESSAGE = (
-    "msg_partition int, msg_offset bigint, request_id string, total_images int, successful int, failed int, "
-    "processing_time_seconds double, "
-    "results array<struct<image_url: string, species_id: int, species_name: string, confidence: double>>"
+    "msg_partition int, msg_offset bigint, request_id string, submitted_at timestamp, total_images int, "
+    "successful int, failed int, "
+    "results array<struct<image_url: string, species_id: int, species_name: string, confidence: double>>, "
+    "fetch_ms bigint, processing_time_seconds double"
 )

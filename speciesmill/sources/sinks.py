@@ -7,8 +7,9 @@ Nothing that exists is ever overwritten or removed. What results is ordinary par
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from speciesmill.errors import JobError
 from speciesmill.session import new_folder
 from speciesmill.sources import files
-from speciesmill.sources.catalog import SNAPSHOT, Tables, read_parquet, read_table, small_frame, table_path
+from speciesmill.sources.catalog import SNAPSHOT, Tables, read_parquet, read_table, small_frame, table_path, write_small
 from speciesmill.sources.schemas import TABLES
 
 
@@ -48,6 +49,10 @@ class Journal:
     def append(self, rows: DataFrame, entry: str | int) -> bool:
         return publish(self.spark, self.path, f"entry={entry}", rows.write.parquet)
 
+    def append_records(self, records: Sequence[Mapping], entry: str | int) -> bool:
+        """Append a few rows that the job made itself."""
+        return publish(self.spark, self.path, f"entry={entry}", partial(write_small, self.spark, records, self.schema))
+
     def next_entry(self) -> int:
         """The first free number, in a journal whose entries are numbered."""
         return max(files.numbers_in(self.spark, self.path, "entry"), default=-1) + 1
@@ -84,21 +89,28 @@ class StreamTable:
     deleted: Column | None = None
     """True for a row that stands for the removal of its key."""
 
+    folders_by: Sequence[str] = ()
+    """Columns with a folder per value, so that a filter on them leaves the other files unopened."""
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply at most one row per key. Call it for every micro-batch; a repeated one changes nothing."""
         if self._reach(batch_id) > 1:
             earlier = self._batches(after=batch_id - self._reach(batch_id), last=batch_id - 1)
             rows = self._merged(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
-        publish(self.spark, self.path, f"batch={batch_id}", rows.write.parquet)
+        if self.folders_by:
+            rows = rows.hint("rebalance", *self.folders_by)
+        publish(self.spark, self.path, f"batch={batch_id}", rows.write.partitionBy(*self.folders_by).parquet)
+
+    def last_batch(self) -> int:
+        return max(files.numbers_in(self.spark, self.path, "batch"), default=-1)
 
     def read(self) -> DataFrame:
-        last = max(files.numbers_in(self.spark, self.path, "batch"), default=None)
-        if last is None:
-            return small_frame(self.spark, [], self.schema)
-        return self.as_of(last)
+        return self.as_of(self.last_batch())
 
     def as_of(self, batch_id: int) -> DataFrame:
-        """The table after a micro-batch that has been applied."""
+        """The table after a micro-batch that has been applied; before the first, it is empty."""
+        if batch_id < 0:
+            return small_frame(self.spark, [], self.schema)
         rows = self._batches(after=-1, last=batch_id)
         in_one_folder = self._reach(batch_id) > batch_id
         current = rows.drop("batch") if in_one_folder else self._merged(rows)
@@ -153,6 +165,8 @@ class Output:
     def namesake(self, tables: Tables, name: str) -> Journal:
         """A journal here with the name and schema of an input table. It must not be started inside that table."""
         journal = self.journal(name, TABLES[name])
+        for restart in files.numbers_in(self.spark, journal.path, SNAPSHOT)[-1:]:
+            journal = replace(journal, path=f"{journal.path}/{SNAPSHOT}={restart}")
         source = files.qualified(self.spark, table_path(self.spark, tables, name))
         if source.startswith(files.qualified(self.spark, journal.path)) and not journal.has(0):
             raise JobError(f"{source} cannot be appended to; choose an output folder other than the tables folder.")
@@ -165,10 +179,12 @@ class Output:
             journal.append(read_table(self.spark, tables, name).where(keep), 0)
         return journal
 
-    def stream_table(
-        self, name: str, schema: StructType | str, keys: Sequence[str] = (), deleted: Column | None = None
-    ) -> StreamTable:
-        return StreamTable(self.spark, f"{self.location}/{name}.parquet", schema, keys, deleted)
+    def restart(self, name: str, rows: DataFrame) -> None:
+        """Begin a `continued` table anew with these rows, as its next snapshot. That is the only way to drop a row."""
+        self.snapshot(f"{name}.parquet", lambda folder: rows.write.parquet(f"{folder}/entry=0"))
+
+    def stream_table(self, name: str, schema: StructType | str, *options, **named_options) -> StreamTable:
+        return StreamTable(self.spark, f"{self.location}/{name}.parquet", schema, *options, **named_options)
 
     def snapshot(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the next snapshot of a folder, and return that snapshot's path."""

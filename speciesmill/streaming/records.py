@@ -14,6 +14,7 @@ from speciesmill.sources.sinks import Output
 from speciesmill.streaming.runner import Pace, run_stream, run_streams, table_stream
 
 MODELS = "model_name string, versions bigint, latest_version bigint, production_version bigint, staging_version bigint"
+HISTORY_BUCKETS = 32
 
 
 def metric_ingest_stream(
@@ -38,16 +39,19 @@ def registry_state_stream(
     """Follow the registry's log, keeping in `current_models` which version of each model scorers should load.
 
     A late event can change what every later one did. So the events that bear on stages are kept in `stage_events`,
-    and each micro-batch rebuilds the models that it touches. A model whose versions are all deleted loses its row.
+    in buckets by model, and each micro-batch rebuilds the models that it touches from their buckets alone. A model
+    whose versions are all deleted loses its row.
     """
     out = Output(spark, output)
-    history = out.stream_table("stage_events", TABLES["registry_events"])
+    history = out.stream_table("stage_events", f"{TABLES['registry_events']}, bucket int", folders_by=["bucket"])
     table = out.stream_table("current_models", MODELS, ["model_name"], deleted=F.col("versions") == 0)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history.upsert(batch, batch_id)
+        bucket = F.pmod(F.hash("model_name"), F.lit(HISTORY_BUCKETS))
+        history.upsert(batch.withColumn("bucket", bucket), batch_id)
         touched = batch.select("model_name").distinct()
-        versions = current_versions(lookup(history.as_of(batch_id), touched, ["model_name"], "left_semi"))
+        nearby = history.as_of(batch_id).where(F.col("bucket").isin(batch.agg(F.collect_set(bucket)).first()[0]))
+        versions = current_versions(lookup(nearby, touched, ["model_name"], "left_semi"))
         table.upsert(model_summaries(versions.unionByName(touched, allowMissingColumns=True)), batch_id)
 
     events = table_stream(spark, tables, "registry_events", pace)

@@ -34,7 +34,9 @@ OnBatch = Callable[[DataFrame, int], object]
 class Pace:
     """How a stream takes in its input."""
 
-    files_per_batch: int = 1000
+    bytes_per_batch: int = 8 * 1024**3
+    """The bound on the files of one micro-batch. A larger file makes a micro-batch by itself."""
+
     messages_per_batch: int = 100_000
     """The bound on a micro-batch that is read from Kafka."""
 
@@ -50,14 +52,10 @@ class Pace:
 
 def table_stream(spark: SparkSession, tables: Tables, name: str, pace: Pace) -> DataFrame:
     """A table's files as a stream, oldest first."""
-    return file_stream(spark, table_path(spark, tables, name), TABLES[name], pace.files_per_batch)
-
-
-def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    path = table_path(spark, tables, name)
     # By default Spark would ignore a file that turns up with a date over a week behind the newest.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": pace.bytes_per_batch}
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
     # Spark streams a single file only if it is named by a pattern, so the last character is made one.
     return reader.parquet(f"{files.without_wildcards(path[:-1])}[{path[-1]}]")
 

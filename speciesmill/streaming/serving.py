@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speciesmill.errors import require_positive
-from speciesmill.functions.clock import MINUTE, plus_seconds
+from speciesmill.functions.clock import MINUTE
 from speciesmill.operators import cache, monitoring
 from speciesmill.operators.calls import uses_cache
 from speciesmill.session import checkpoint
-from speciesmill.sources.catalog import Tables, read_table
+from speciesmill.sources.catalog import Tables
 from speciesmill.sources.sinks import Output
-from speciesmill.streaming.runner import OnBatch, Pace, file_stream, once_each, run_stream, running, table_stream
+from speciesmill.streaming.runner import Pace, once_each, run_stream, table_stream
 
-CALLS = "image_hash string, prediction_id bigint, predicted_at timestamp"
+_CALL = ["image_hash", "prediction_id", "predicted_at"]
+_OUTCOMES = "image_hash string, prediction_id bigint, predicted_at timestamp, hit boolean, written_at timestamp"
 
 
 def _calls(spark: SparkSession, tables: Tables, pace: Pace, *columns: str) -> DataFrame:
@@ -59,64 +57,25 @@ def cache_stream(
     output: str | None = None,
     *,
     cache_seconds: int = cache.LIFETIME_SECONDS,
-    portions: int = 2,
-    live: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Run the prediction cache over the calls as a stream, and return each picture's hits, misses and latest entry.
 
-    Each call's outcome is appended to `cache_outcomes`, and `cache_entries` has the entries alive after each
-    micro-batch. The cache needs calls in order of time. A stored log has no order, so it is cut by time into
-    `portions` that are fed in oldest first; with `live`, the log's files are taken as they arrive instead.
+    Each call's outcome is appended to `cache_outcomes`, whose misses are the cache's entries. A late call can change
+    what the later calls of its picture were, so those are labelled again, and the latest row of a call counts.
     """
     out = Output(spark, output)
-    outcomes = out.journal("cache_outcomes", f"{CALLS}, hit boolean, written_at timestamp")
-    entries = out.journal("cache_entries", "image_hash string, written_at timestamp")
+    outcomes = out.stream_table("cache_outcomes", _OUTCOMES, _CALL)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        alive = entries.read(batch_id - 1)
-        labelled = cache.label_further_calls(batch, alive, "prediction_id", "predicted_at", cache_seconds)
-        outcomes.append(labelled, batch_id)
-        written = outcomes.read(batch_id).where(~F.col("hit")).select(*alive.columns).union(alive)
-        now = written.agg(F.max("written_at")).scalar()
-        entries.append(written.where(plus_seconds("written_at", cache_seconds) > now), batch_id)
-
-    if live:
-        arriving = _cache_calls(table_stream(spark, tables, "prediction_log", pace))
-        calls = once_each(arriving, ["prediction_id"], "predicted_at", pace)
-        run_stream(calls, out, "cache", pace, lambda batch, batch_id: serve(checkpoint(batch), batch_id))
-    else:
-        _replay(_cache_calls(read_table(spark, tables, "prediction_log")), portions, out, serve)
-    hit = F.col("hit")
-    return (
-        outcomes.read()
-        .groupBy("image_hash")
-        .agg(F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"), F.max("written_at").alias("written_at"))
+        arrived = checkpoint(batch)
+        reached = cache.within_reach(outcomes.as_of(batch_id - 1), arrived, "predicted_at", cache_seconds)
+        calls = arrived.union(reached.select(*_CALL))
+        outcomes.upsert(cache.label_calls(calls, "prediction_id", "predicted_at", cache_seconds), batch_id)
+
+    log = table_stream(spark, tables, "prediction_log", pace)
+    run_stream(log.where(uses_cache()).select(*_CALL), out, "cache", pace, serve)
+    hit, by_picture = F.col("hit"), outcomes.read().groupBy("image_hash")
+    return by_picture.agg(
+        F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"), F.max("written_at").alias("written_at")
     )
-
-
-def _cache_calls(log: DataFrame) -> DataFrame:
-    return log.where(uses_cache()).select("image_hash", "prediction_id", "predicted_at")
-
-
-def _replay(calls: DataFrame, portions: int, out: Output, on_batch: OnBatch) -> None:
-    """Stream stored calls in order of time, by putting spans with about equally many into an inbox one by one.
-
-    The rows of one call share a span, and calls that an earlier run has fed in are left out.
-    """
-    require_positive(portions=portions)
-    inbox = out.journal("replayed_calls", CALLS)
-    first_entry = inbox.next_entry()
-    if first_entry:
-        calls = calls.join(inbox.read(), ["prediction_id", "predicted_at"], "left_anti")
-    micros = F.unix_micros("predicted_at")
-    shares = [number / portions for number in range(portions)]
-    first, cuts, last = calls.agg(F.min(micros), F.percentile_approx(micros, shares, 100), F.max(micros)).first()
-    edges = [F.timestamp_micros(F.lit(edge)) for edge in sorted({first, *cuts[1:], last + 1})] if cuts else []
-
-    arriving, made = file_stream(out.spark, inbox.path, CALLS), F.col("predicted_at")
-    with running(arriving, out, "cache", on_batch, processingTime="0 seconds") as query:
-        query.processAllAvailable()
-        for entry, (start, end) in enumerate(pairwise(edges), first_entry):
-            inbox.append(calls.where((start <= made) & (made < end)), entry)
-            query.processAllAvailable()

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-import time
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speciesmill.operators import requests
-from speciesmill.operators.joins import fits_broadcast
+from speciesmill.operators.joins import in_broadcast_parts
 from speciesmill.operators.requests import MESSAGE
 from speciesmill.operators.scoring import PREDICTION
+from speciesmill.plans.requests import batch_submission
 from speciesmill.session import checkpoint, side_by_side
+from speciesmill.sources import queues
 from speciesmill.sources.catalog import Tables, read_table, spread
-from speciesmill.sources.external import Topic, append_to_database, download
+from speciesmill.sources.external import DatabaseTable, Topic, download
 from speciesmill.sources.models import CLASSIFIER, load_served_model
-from speciesmill.sources.schemas import RESULT_MESSAGE, TABLES
+from speciesmill.sources.schemas import TABLES
 from speciesmill.sources.sinks import Output
 from speciesmill.streaming.runner import Pace, once_each, run_stream, table_stream
 
 _POSITION = "msg_partition int, msg_offset bigint, url_index int, request_id string, image_url string"
-PREDICTIONS = (
-    f"{_POSITION}, species_id int, species_name string, confidence double, model_version bigint, "
-    "processing_time_ms double, created_at timestamp"
-)
-FAILED_URLS = f"{_POSITION}, outcome string, http_status int"
+_PREDICTION = "species_id int, species_name string, confidence double, model_version bigint"
+_TIMES = "fetch_ms int, work_ms double"
+PREDICTIONS = f"{_POSITION}, {_PREDICTION}, {_TIMES}, processing_time_ms double, created_at timestamp"
+FAILED_URLS = f"{_POSITION}, outcome string, http_status int, {_TIMES}"
+VERDICTS = f"image_url string, outcome string, http_status int, {_PREDICTION}, {_TIMES}, basis string"
 DEAD_LETTERS = "msg_partition int, msg_offset bigint, appended_at timestamp, reason string, payload string"
 
 
@@ -33,23 +35,23 @@ DEAD_LETTERS = "msg_partition int, msg_offset bigint, appended_at timestamp, rea
 class Connections:
     """The outside systems that the worker talks to. By default it uses only tables."""
 
-    request_topic: str | None = None
-    """Read requests from kafka://HOST:PORT/TOPIC instead of the `request_messages` table."""
+    request_queue: str | None = None
+    """Read requests from kafka://HOST:PORT/TOPIC, or from the `request_messages` table in this folder."""
 
-    result_topic: str | None = None
-    """Also send the answers to this topic, at least once."""
+    result_queue: str | None = None
+    """Also send the answers to this folder, or at least once to this topic."""
 
     database_url: str | None = None
-    """Also insert the predictions into the table batch_predictions at this JDBC address, at least once."""
+    """Also insert the predictions into the table batch_predictions at this JDBC address, unless it has them."""
 
     live_fetch: bool = False
     """Download the pictures instead of looking them up in the `web_images` table."""
 
 
-def _delivered(spark: SparkSession, tables: Tables, pace: Pace, topic: str | None) -> DataFrame:
-    if topic:
-        return Topic.at(topic).stream(spark, pace.messages_per_batch)
-    return table_stream(spark, tables, "request_messages", pace)
+def _delivered(spark: SparkSession, tables: Tables, pace: Pace, queue: str | None) -> DataFrame:
+    if queue and queues.is_topic(queue):
+        return Topic.at(queue).stream(spark, pace.messages_per_batch)
+    return table_stream(spark, queue or tables, "request_messages", pace)
 
 
 class Worker:
@@ -62,52 +64,73 @@ class Worker:
         self.failed_urls = output.journal("failed_urls", FAILED_URLS)
         self.invalid_messages = output.journal("invalid_messages", DEAD_LETTERS)
         self.result_messages = output.journal("result_messages", TABLES["request_messages"])
+        self.steps = output.journal("request_steps", TABLES["status_events"])
+        self.verdicts = output.stream_table("url_verdicts", VERDICTS)
 
-    def run(self, pace: Pace) -> Worker:
-        delivered = _delivered(self.output.spark, self.tables, pace, self.connections.request_topic)
+    def run(self, pace: Pace, inbox: Tables | None = None) -> Worker:
+        delivered = _delivered(self.output.spark, inbox or self.tables, pace, self.connections.request_queue)
         messages = once_each(delivered, MESSAGE, "appended_at", pace)
         run_stream(requests.parse(messages), self.output, "worker", pace, self.answer)
         return self
 
     def answer(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
         parsed = checkpoint(batch)
         accepted = requests.valid(parsed)
-        urls = requests.requested_urls(accepted)
-        fetched = checkpoint(requests.with_answers(urls, requests.check_answers(self._fetch(urls), self.model)))
-        seconds = time.monotonic() - started
-
-        position, loaded = [*MESSAGE, "url_index", "request_id", "image_url"], F.col("outcome") == "ok"
-        stamps = [F.lit(1000 * seconds).alias("processing_time_ms"), F.current_timestamp().alias("created_at")]
-        predicted = fetched.where(loaded).select(*position, *PREDICTION, *stamps)
-        failed = fetched.where(~loaded).select(*position, "outcome", "http_status")
+
+        def record(status: str) -> None:
+            events = requests.status_events(accepted, status, batch.sparkSession.sparkContext.applicationId)
+            self.steps.append(events, f"{status}-{batch_id}")
+
         side_by_side(
             batch.sparkSession,
-            lambda: self.predictions.append(predicted, batch_id),
-            lambda: self.failed_urls.append(failed, batch_id),
+            lambda: record("processing"),
             lambda: self.invalid_messages.append(requests.rejected(parsed), batch_id),
+            lambda: self._score(requests.requested_urls(accepted), batch_id),
         )
 
         # Answers are made from what was stored, so the two agree even if a restart finds the web changed.
         stored = self.predictions.read(batch_id)
-        answers = requests.results(accepted, stored).withColumn("processing_time_seconds", F.lit(seconds))
+        positions = stored.unionByName(self.failed_urls.read(batch_id), allowMissingColumns=True)
         envelope = [F.current_timestamp().alias("appended_at"), F.to_json(F.struct("*")).alias("payload")]
-        self.result_messages.append(answers.select("msg_offset", "msg_partition", *envelope), batch_id)
+        answers = requests.results(accepted, positions).select("msg_offset", "msg_partition", *envelope)
+        self.result_messages.append(answers, batch_id)
 
         if self.connections.database_url:
-            append_to_database(stored, self.connections.database_url, "batch_predictions")
-        if self.connections.result_topic:
-            Topic.at(self.connections.result_topic).send(self.result_messages.read(batch_id))
+            table = DatabaseTable(self.connections.database_url, "batch_predictions")
+            table.insert_missing(stored, [*MESSAGE, "url_index"])
+        if self.connections.result_queue:
+            queues.send(self.result_messages.read(batch_id), self.connections.result_queue, "result_messages")
+        record("completed")
+
+    def _score(self, urls: DataFrame, batch_id: int) -> None:
+        fetched = requests.with_answers(urls, self._verdicts(urls.select("image_url").distinct(), batch_id))
+        fetched = checkpoint(fetched.fillna({"work_ms": 0.0}))
+        position, times = [*MESSAGE, "url_index", "request_id", "image_url"], ["fetch_ms", "work_ms"]
+        stamps = {"processing_time_ms": F.col("fetch_ms") + F.col("work_ms"), "created_at": F.current_timestamp()}
+        loaded = F.col("outcome") == "ok"
+        predicted = fetched.where(loaded).select(*position, *PREDICTION, *times).withColumns(stamps)
+        failed = fetched.where(~loaded).select(*position, "outcome", "http_status", *times)
+        side_by_side(
+            urls.sparkSession,
+            lambda: self.predictions.append(predicted, batch_id),
+            lambda: self.failed_urls.append(failed, batch_id),
+        )
 
-    def _fetch(self, urls: DataFrame) -> DataFrame:
-        """Rows of `web_images` that cover the URLs, each URL once."""
-        wanted = urls.select("image_url").distinct()
+    def _verdicts(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Verdicts that cover the wanted URLs. One is kept for as long as the model and `web_images` stay the same."""
         if self.connections.live_fetch:
-            return download(wanted, requests.FETCH_TIMEOUT_MS)
-        web = spread(read_table(urls.sparkSession, self.tables, "web_images"))
-        # With too many URLs to broadcast, scoring the unwanted pictures too is cheaper than shuffling all of them.
-        few = wanted.agg(fits_broadcast("image_url")).first()[0]
-        return web.join(F.broadcast(wanted), "image_url", "left_semi") if few else web
+            return requests.check_answers(download(wanted, requests.FETCH_TIMEOUT_MS), self.model)
+        web = read_table(wanted.sparkSession, self.tables, "web_images")
+        basis = hashlib.sha256(repr((self.model.version, self.model.digest, sorted(web.inputFiles()))).encode())
+        current = F.col("basis") == basis.hexdigest()
+
+        def check(part: DataFrame) -> DataFrame:
+            return requests.check_answers(spread(web).join(part, "image_url", "left_semi"), self.model)
+
+        new = wanted.join(self.verdicts.as_of(batch_id - 1).where(current), "image_url", "left_anti")
+        checked = in_broadcast_parts(new, "image_url", check).withColumn("basis", F.lit(basis.hexdigest()))
+        self.verdicts.upsert(checked.drop("content_bytes"), batch_id)
+        return self.verdicts.as_of(batch_id - 1).where(current).unionByName(checked.drop("content_bytes"))
 
 
 def batch_scoring_stream(
@@ -121,10 +144,10 @@ def batch_scoring_stream(
 ) -> DataFrame:
     """Run the worker and return its predictions, one for each requested position whose URL gave a picture.
 
-    It appends to `batch_predictions`, `failed_urls`, `invalid_messages` and the `result_messages` queue.
+    It appends to `batch_predictions`, `failed_urls`, `invalid_messages`, `request_steps` and `result_messages`.
     """
     worker = Worker(tables, Output(spark, output), model_name, connections).run(pace)
-    return worker.predictions.read().drop("processing_time_ms", "created_at")
+    return worker.predictions.read().drop("fetch_ms", "work_ms", "processing_time_ms", "created_at")
 
 
 def batch_result_messages(
@@ -138,8 +161,28 @@ def batch_result_messages(
 ) -> DataFrame:
     """Run the worker and return its answers as a client reads them: each request's totals and ordered predictions."""
     worker = Worker(tables, Output(spark, output), model_name, connections).run(pace)
-    answer = F.from_json("payload", RESULT_MESSAGE, {"mode": "FAILFAST"})
-    return worker.result_messages.read().select(F.inline(F.array(answer))).drop("processing_time_seconds")
+    answers = requests.read_results(worker.result_messages.read())
+    return answers.drop("submitted_at", "fetch_ms", "processing_time_seconds")
+
+
+def batch_request_workflow(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    model_name: str = CLASSIFIER,
+    pace: Pace = Pace(),
+    connections: Connections = Connections(),
+) -> DataFrame:
+    """Submit the requests, let the worker answer them, and return what a lookup of each request id then says.
+
+    That is the result of its latest submission, with the time spent on fetching, decoding and scoring its pictures.
+    """
+    out = Output(spark, output)
+    worker = Worker(tables, out, model_name, connections)
+    accepted = batch_submission(spark, tables, out.location, request_queue=connections.request_queue)
+    answers = requests.read_results(worker.run(pace, inbox=out.location).result_messages.read())
+    return requests.status_lookups(accepted.select("request_id").distinct(), answers)
 
 
 def dead_letter_stream(
@@ -148,11 +191,11 @@ def dead_letter_stream(
     output: str | None = None,
     *,
     pace: Pace = Pace(),
-    request_topic: str | None = None,
+    request_queue: str | None = None,
 ) -> DataFrame:
     """Append the queue's messages that the worker cannot use to `dead_letters`, with the reason."""
     out = Output(spark, output)
     dead_letters = out.journal("dead_letters", DEAD_LETTERS)
-    unusable = requests.rejected(requests.parse(_delivered(spark, tables, pace, request_topic)))
+    unusable = requests.rejected(requests.parse(_delivered(spark, tables, pace, request_queue)))
     run_stream(once_each(unusable, MESSAGE, "appended_at", pace), out, "dead_letters", pace, dead_letters.append)
     return dead_letters.read()

@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from speciesmill.arrow import to_matrix
 from speciesmill.errors import EmptyDatasetError, JobError
+from speciesmill.functions.scores import log_loss
 from speciesmill.imaging.network import Network, forward
 from speciesmill.operators.pictures import with_outputs
 from speciesmill.operators.sampling import TEST, TRAINING, VALIDATION
 from speciesmill.session import map_batches
-from speciesmill.training.head import Score, tally
+from speciesmill.training.head import Score, standing, tally
 
 SUBSETS = (TRAINING, VALIDATION, TEST)
 
 # The class list becomes part of the model, and so has to fit wherever the model does.
 MAX_CLASSES = 100_000
-SHARD_BYTES = 1024 * 1024 * 1024
+PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def features_of(backbone: Network) -> str:
@@ -59,8 +60,14 @@ class Examples:
     row_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, backbones: Sequence[Network], needs: Sequence[str] = (TRAINING,)) -> Examples:
-        """Count the rows, and raise if one of the subsets in `needs` has none."""
+    def of(
+        cls,
+        rows: DataFrame,
+        backbones: Sequence[Network],
+        needs: Sequence[str] = (TRAINING,),
+        classes: Sequence[str] | None = None,
+    ) -> Examples:
+        """Count the rows, and raise if one of the subsets in `needs` has none. `classes` fixes the class list."""
         in_subset = (F.count_if(F.col("subset") == subset).alias(subset) for subset in SUBSETS)
         counts = rows.groupBy("class_name").agg(*in_subset).orderBy("class_name").limit(MAX_CLASSES + 1).collect()
         if len(counts) > MAX_CLASSES:
@@ -70,34 +77,46 @@ class Examples:
             if not sizes[subset]:
                 raise EmptyDatasetError(f"There is no readable image for {subset}.")
         trained = {row.class_name: row[TRAINING] for row in counts if row[TRAINING]}
+        if classes is not None:
+            trained = {name: trained.get(name, 0) for name in classes}
         pixel_bytes = sum(3 * net.image_size**2 for net in backbones if pixels_of(net) in rows.columns)
         feature_bytes = sum(8 * net.width for net in backbones)
         return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes + feature_bytes)
 
-    def shard_count(self, subset: str) -> int:
-        """Shards, and rows per shard, both grow with the root of the row count. The cluster's size plays no role."""
-        rows = self.sizes[subset]
-        return max(4, math.ceil(math.sqrt(rows) / 16), math.ceil(rows * self.row_bytes / SHARD_BYTES))
+    def partitions(self, subset: str) -> int:
+        """Into how many tasks to cut a subset, for work whose method does not depend on that."""
+        return max(4, math.ceil(self.sizes[subset] * self.row_bytes / PARTITION_BYTES))
 
-    def sharded(self, subset: str, *columns: str) -> DataFrame:
+    def sharded(self, subset: str, count: int, *columns: str) -> DataFrame:
         """One subset, hashed by key so that every partition is a fair sample of it."""
         chosen = self.rows.where(F.col("subset") == subset).select("object_key", "class_name", *dict.fromkeys(columns))
-        return chosen.repartition(self.shard_count(subset), "object_key")
+        return chosen.repartition(count, "object_key")
 
     def verdicts(self, backbone: Network, model: Network) -> DataFrame:
-        """Each row's key, class and subset, with the `predicted_class` and `confidence` of a model on the backbone."""
+        """Each row's key, split, class and subset, with what a model on the backbone makes of it.
+
+        That is its `predicted_class` and `confidence`, the `own_probability` of the true class, and whether that
+        class is `in_top_five`. A class that the model lacks has probability 0.
+        """
         classify, classes = _head_of(backbone, model), self.classes
-        labels = ["object_key", "class_name", "subset"]
+        labels = ["object_key", "split", "class_name", "subset"]
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 probabilities = classify(batch)
-                named = batch.select(labels).append_column(
-                    "predicted_class", pa.array(classes).take(probabilities.argmax(axis=1))
-                )
-                yield named.append_column("confidence", pa.array(probabilities.max(axis=1)))
-
-        schema = "object_key string, class_name string, subset string, predicted_class string, confidence double"
+                own, in_top_five = standing(probabilities, class_numbers(batch, classes))
+                verdict = {
+                    "predicted_class": pa.array(classes).take(probabilities.argmax(axis=1)),
+                    "confidence": probabilities.max(axis=1),
+                    "own_probability": own,
+                    "in_top_five": in_top_five,
+                }
+                yield pa.record_batch({name: batch[name] for name in labels} | verdict)
+
+        schema = (
+            "object_key string, split string, class_name string, subset string, "
+            "predicted_class string, confidence double, own_probability double, in_top_five boolean"
+        )
         return map_batches(self.rows.select(*labels, features_of(backbone)), predict, schema)
 
     def scores(self, models: Sequence[tuple[Network, Network]]) -> list[dict[str, Score]]:
@@ -127,6 +146,14 @@ class Examples:
         return scores
 
 
+def scores_of(verdicts: DataFrame) -> dict[str, Score]:
+    """The score on every subset, from `Examples.verdicts`."""
+    right = F.col("predicted_class") == F.col("class_name")
+    totals = (F.count("*"), F.sum(log_loss(F.col("own_probability"))), F.count_if(right), F.count_if("in_top_five"))
+    found = {subset: Score(*sums) for subset, *sums in verdicts.groupBy("subset").agg(*totals).collect()}
+    return dict.fromkeys(SUBSETS, Score()) | found
+
+
 def class_numbers(batch: pa.RecordBatch, classes: Sequence[str]) -> np.ndarray:
     """The position of each row's `class_name` among the classes, or -1."""
     return pc.index_in(batch["class_name"], pa.array(classes)).fill_null(-1).to_numpy()

@@ -10,19 +10,27 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
+from pyspark.errors import PythonException
 
-from speciesmill.errors import require_positive
+from speciesmill.errors import JobError, require_positive
 from speciesmill.functions.draws import SEED, Augmentation
-from speciesmill.imaging.network import Network
+from speciesmill.imaging.network import Layer, Network
 from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDATION
 from speciesmill.operators.schedules import LEARNING_RATE, PlateauRule, Schedule
 from speciesmill.training.examples import Examples
-from speciesmill.training.head import Adam, Head, Score, tally, whitening_matrix
+from speciesmill.training.head import Adam, Head, Score, as_parameters, tally, whitening_matrix
 from speciesmill.training.shards import Labelled, Shards
 
+SHARDS = 4
+# Whitening sums a square matrix of the features in every shard and decomposes it in the application.
+MAX_FEATURES = 4096
+
+Member, Outcome = TypeVar("Member"), TypeVar("Outcome")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -32,9 +40,15 @@ class Settings:
     batch_size: int = BATCH_SIZE
     learning_rate: float = LEARNING_RATE
     seed: int = SEED
+    shards: int = SHARDS
+    """How many copies of the head learn side by side, each from its share of the rows, and are averaged every epoch.
+
+    More shards mean fewer steps per epoch, so this is part of the method and never follows from the size of the data
+    or the cluster. About one per 100,000 training images keeps both the tasks short and the steps many.
+    """
 
     def __post_init__(self):
-        require_positive(epochs=self.epochs, batch_size=self.batch_size)
+        require_positive(epochs=self.epochs, batch_size=self.batch_size, shards=self.shards)
 
 
 class Epoch(NamedTuple):
@@ -70,21 +84,30 @@ class Recipe:
     patience: float = math.inf
     """Stop after this many epochs in a row without a gain in merit."""
 
+    start: tuple[Layer, ...] = ()
+    """Trained layers to go on from, instead of new ones with `hidden` units."""
 
-@dataclass
+
+@dataclass(eq=False)
 class Fitted:
     """A head's progress and, after `fit`, its result."""
 
     recipe: Recipe
-    head: Head
     classes: tuple[str, ...]
-    parameters: np.ndarray
     schedule: Schedule
+    head: Head | None = None
+    state: np.ndarray | None = None
+    """The optimiser's state, averaged over the shards."""
+
     history: list[Epoch] = field(default_factory=list)
     kept_epoch: int = 0
     kept_parameters: np.ndarray | None = None
     error: str | None = None
 
+    @property
+    def parameters(self) -> np.ndarray:
+        return self.state[0].astype(np.float64)
+
     @property
     def learning(self) -> bool:
         return self.error is None and len(self.history) - 1 - self.kept_epoch < self.recipe.patience
@@ -105,30 +128,91 @@ class Fitted:
         return self.recipe.backbone.with_head(self.head.layers(self.kept_parameters), self.classes)
 
 
+class Diary(Protocol):
+    """Keeps what `fit` has done so far, so that it can go on after a stop."""
+
+    def restore(self, everyone: Sequence[Fitted]) -> int:
+        """Take the heads through the epochs on record, and return how many those are."""
+
+    def record(self, epoch: int, everyone: Sequence[Fitted]) -> None:
+        """Put on record the epoch that has just ended."""
+
+
 def fit(
-    examples: Examples, recipes: Sequence[Recipe], settings: Settings, augmentation: Augmentation | None = None
+    examples: Examples,
+    recipes: Sequence[Recipe],
+    settings: Settings,
+    diary: Diary,
+    augmentation: Augmentation | None = None,
 ) -> list[Fitted]:
-    """Train a head per recipe on the training subset. One that diverges gets an `error`; the others go on."""
+    """Train a head per recipe on the training subset. One that raises or diverges gets an `error`; the others go on."""
     backbones = [recipe.backbone for recipe in recipes]
+    everyone = [Fitted(recipe, examples.classes, Schedule(recipe.plateau, recipe.learning_rate)) for recipe in recipes]
+
+    def with_learners(step: Callable[[list[Fitted]], list]) -> dict:
+        outcomes, errors = together_or_alone(step, [fitted for fitted in everyone if fitted.learning])
+        for fitted, error in errors.items():
+            fitted.error = error
+        return outcomes
+
     with (
-        Shards(examples, TRAINING, backbones, settings.seed, augmentation) as training,
+        Shards(examples, TRAINING, backbones, settings.seed, augmentation, settings.shards) as training,
         Shards(examples, VALIDATION, backbones, settings.seed) as validation,
     ):
-        everyone = _start(training, recipes, settings.seed)
-        for epoch in range(settings.epochs):
-            learners = [fitted for fitted in everyone if fitted.learning]
-            if not learners:
+        for fitted, (head, parameters) in with_learners(partial(_start, training, settings.seed)).items():
+            fitted.head, fitted.state = head, Adam.first_state(parameters)
+        for epoch in range(diary.restore(everyone), settings.epochs):
+            if not (seen := with_learners(partial(_learn, training, epoch, settings))):
                 break
-            trained = _learn(training, learners, epoch, settings)
-            for fitted, seen, unseen in zip(learners, trained, _validate(validation, learners)):
-                fitted.close_epoch(Epoch(fitted.schedule.rate, seen.loss, seen.accuracy, unseen.loss, unseen.accuracy))
+            for fitted, unseen in with_learners(partial(_validate, validation)).items():
+                figures = seen[fitted].loss, seen[fitted].accuracy, unseen.loss, unseen.accuracy
+                fitted.close_epoch(Epoch(fitted.schedule.rate, *figures))
+            diary.record(epoch, everyone)
     return everyone
 
 
-def _start(training: Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitted]:
-    """One pass for each backbone's class means and covariance, from which the heads are set up."""
+def together_or_alone(
+    step: Callable[[list[Member]], list[Outcome]], members: list[Member]
+) -> tuple[dict[Member, Outcome], dict[Member, str]]:
+    """Each member's outcome or error. If a step's own code raises for all of them together, each takes it alone.
+
+    Trouble with the cluster is no member's fault, and is raised.
+    """
+    try:
+        return dict(zip(members, step(members) if members else [])), {}
+    except (PythonException, JobError, ArithmeticError, ValueError) as error:
+        if len(members) == 1:
+            return {}, {members[0]: str(error).partition("JVM stacktrace")[0].strip().splitlines()[-1]}
+    outcomes, errors = {}, {}
+    for member in members:
+        outcome, error = together_or_alone(step, [member])
+        outcomes, errors = outcomes | outcome, errors | error
+    return outcomes, errors
+
+
+def _start(training: Shards, seed: int, learners: Sequence[Fitted]) -> list[tuple[Head, np.ndarray]]:
+    """Each learner's head and first parameters."""
+    recipes = [fitted.recipe for fitted in learners]
+    widths = {recipe.backbone.uri: recipe.backbone.width for recipe in recipes if not recipe.start}
+    sizes, starts = _class_statistics(training, widths) if widths else (None, {})
+
+    def started(recipe: Recipe) -> tuple[Head, np.ndarray]:
+        if recipe.start:
+            units = (recipe.backbone.width, *(len(layer.bias) for layer in recipe.start))
+            return Head(units, recipe.dropout), as_parameters(recipe.start)
+        means, centre, whitening = starts[recipe.backbone.uri]
+        head = Head((recipe.backbone.width, *recipe.hidden, len(training.classes)), recipe.dropout, centre, whitening)
+        return head, head.first_parameters(means, sizes, seed)
+
+    return list(map(started, recipes))
+
+
+def _class_statistics(training: Shards, widths: dict[str, int]) -> tuple[np.ndarray, dict[str, tuple]]:
+    """In one pass, the class sizes, and for each backbone its class means, their centre and its whitening."""
     class_count = len(training.classes)
-    widths = {uri: backbone.width for uri, backbone in training.backbones.items()}
+    for uri, width in widths.items():
+        if width > MAX_FEATURES:
+            raise JobError(f"{uri} gives {width:,} features, over the {MAX_FEATURES:,} of a head; let it end in a map.")
 
     def moments(batches: Labelled, shard: int) -> list[np.ndarray]:
         sizes = np.zeros(class_count)
@@ -140,27 +224,21 @@ def _start(training: Shards, recipes: Sequence[Recipe], seed: int) -> list[Fitte
                 sums[uri][class_count:] += values.T @ values
         return [sizes, *sums.values()]
 
-    sizes, *sums = training.total(moments, epoch=0)
+    sizes, *sums = training.total(moments, list(widths), epoch=0)
     samples, starts = sizes.sum(), {}
     for (uri, width), summed in zip(widths.items(), sums):
         class_sums, products = np.split(summed.reshape(-1, width), [class_count])
         means, centre = class_sums / sizes[:, None], class_sums.sum(axis=0) / samples
         within, overall = (products - means.T @ class_sums) / samples, products / samples - np.outer(centre, centre)
         starts[uri] = means, centre, whitening_matrix(within, overall, samples)
-
-    def started(recipe: Recipe) -> Fitted:
-        means, centre, whitening = starts[recipe.backbone.uri]
-        head = Head((recipe.backbone.width, *recipe.hidden, class_count), recipe.dropout, centre, whitening)
-        schedule = Schedule(recipe.plateau, recipe.learning_rate)
-        return Fitted(recipe, head, training.classes, head.first_parameters(means, sizes, seed), schedule)
-
-    return list(map(started, recipes))
+    return sizes, starts
 
 
-def _learn(training: Shards, learners: Sequence[Fitted], epoch: int, settings: Settings) -> list[Score]:
+def _learn(training: Shards, epoch: int, settings: Settings, learners: Sequence[Fitted]) -> list[Score]:
     """Take the learners through one epoch, and return how each did on the way."""
     heads = [(fitted.recipe.backbone.uri, fitted.head) for fitted in learners]
-    starts = [(fitted.parameters, fitted.schedule.rate) for fitted in learners]
+    steps = epoch * math.ceil(training.size / training.count / settings.batch_size)
+    starts = [(fitted.state, fitted.schedule.rate, steps) for fitted in learners]
 
     def descend(batches: Labelled, shard: int) -> list[np.ndarray]:
         optimisers, scores = [Adam(*start) for start in starts], [Score()] * len(heads)
@@ -169,15 +247,13 @@ def _learn(training: Shards, learners: Sequence[Fitted], epoch: int, settings: S
             for n, (uri, head) in enumerate(heads):
                 seen = head.descend(optimisers[n], features[uri], labels, settings.batch_size, randoms[n])
                 scores[n] = scores[n].plus(seen)
-        weighted = (
-            score.samples * optimiser.parameters.astype(np.float64) for score, optimiser in zip(scores, optimisers)
-        )
+        weighted = (score.samples * optimiser.state.astype(np.float64) for score, optimiser in zip(scores, optimisers))
         return [np.array(scores), *weighted]
 
-    totals, *weighted_sums = training.total(descend, epoch)
+    totals, *weighted_sums = training.total(descend, [uri for uri, _ in heads], epoch)
     scores = _as_scores(totals)
     for fitted, score, weighted_sum in zip(learners, scores, weighted_sums):
-        fitted.parameters = weighted_sum / score.samples
+        fitted.state = (weighted_sum / score.samples).reshape(fitted.state.shape).astype(np.float32)
     return scores
 
 
@@ -190,7 +266,7 @@ def _validate(validation: Shards, learners: Sequence[Fitted]) -> list[Score]:
             totals += [tally(head.probabilities(parameters, features[uri]), labels) for uri, head, parameters in states]
         return [totals]
 
-    return _as_scores(*validation.total(evaluate))
+    return _as_scores(*validation.total(evaluate, [uri for uri, _, _ in states]))
 
 
 def _as_scores(totals: np.ndarray) -> list[Score]:

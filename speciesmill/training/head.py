@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,8 +26,9 @@ class Head:
     dropout: tuple[float, ...]
     """The share of each layer's inputs that is dropped in training."""
 
-    centre: np.ndarray
-    whitening: np.ndarray
+    centre: np.ndarray | None = None
+    whitening: np.ndarray | None = None
+    """None for a head that goes on from trained layers, which take the features as they are."""
 
     @property
     def parameter_count(self) -> int:
@@ -58,7 +60,7 @@ class Head:
         return parameters
 
     def whitened(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.centre) @ self.whitening
+        return features if self.whitening is None else (features - self.centre) @ self.whitening
 
     def probabilities(self, parameters: np.ndarray, features: np.ndarray) -> np.ndarray:
         *hidden, (last_weights, last_bias) = self.split(parameters)
@@ -105,12 +107,19 @@ class Head:
     def layers(self, parameters: np.ndarray) -> tuple[Layer, ...]:
         """The head as plain layers over raw features, with centring and whitening folded into the first."""
         (weights, bias), *later = self.split(parameters)
-        folded = self.whitening @ weights
-        dense = [(folded, bias - self.centre @ folded), *later]
+        if self.whitening is not None:
+            weights = self.whitening @ weights
+            bias = bias - self.centre @ weights
+        dense = [(weights, bias), *later]
         activations = ["relu"] * len(later) + ["softmax"]
         return tuple(Layer(weights.T, bias, activation) for (weights, bias), activation in zip(dense, activations))
 
 
+def as_parameters(layers: Sequence[Layer]) -> np.ndarray:
+    """Trained layers as the flat vector of a head without whitening."""
+    return np.concatenate([np.vstack([layer.weights.T, layer.bias]).ravel() for layer in layers])
+
+
 def whitening_matrix(within_classes: np.ndarray, overall: np.ndarray, samples: float) -> np.ndarray:
     """The inverse square root of the within-class covariance, damped the more the fewer samples back it."""
     width = len(overall)
@@ -144,12 +153,16 @@ class Score(NamedTuple):
         return self.in_top_five / self.samples if self.samples else None
 
 
-def tally(probabilities: np.ndarray, labels: np.ndarray) -> Score:
-    """Label -1 stands for a class that the head does not have, which is always wrong."""
+def standing(probabilities: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each label's probability, and whether it is in the top five. Label -1 is a class that the head does not have."""
     known = labels >= 0
     own = np.where(known, probabilities[np.arange(len(labels)), labels], 0.0)
+    return own, known & ((probabilities > own[:, None]).sum(axis=1) < 5)
+
+
+def tally(probabilities: np.ndarray, labels: np.ndarray) -> Score:
+    own, in_top_five = standing(probabilities, labels)
     loss = -np.log(np.maximum(own, PROBABILITY_FLOOR))
-    in_top_five = known & ((probabilities > own[:, None]).sum(axis=1) < 5)
     return Score(
         *map(float, (len(labels), loss.sum(), (probabilities.argmax(axis=1) == labels).sum(), in_top_five.sum()))
     )
@@ -158,12 +171,17 @@ def tally(probabilities: np.ndarray, labels: np.ndarray) -> Score:
 class Adam:
     """The optimiser of Kingma and Ba (2015) with its usual decay rates, moving its own copy of the parameters.
 
-    The copy is in single precision, which halves the time of a step.
+    Its `state` has three rows: the parameters, and the running means of the gradient and of its square. It is in
+    single precision, which halves the time of a step.
     """
 
-    def __init__(self, parameters: np.ndarray, rate: float):
-        self.parameters, self.rate, self.steps = parameters.astype(np.float32), rate, 0
-        self.mean, self.mean_square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
+    def __init__(self, state: np.ndarray, rate: float, steps: int = 0):
+        self.state, self.rate, self.steps = state.astype(np.float32), rate, steps
+        self.parameters, self.mean, self.mean_square = self.state
+
+    @staticmethod
+    def first_state(parameters: np.ndarray) -> np.ndarray:
+        return np.stack([parameters, 0 * parameters, 0 * parameters]).astype(np.float32)
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1

@@ -16,26 +16,31 @@ from speciesmill.operators.sampling import TEST, TRAINING
 from speciesmill.session import checkpoint
 from speciesmill.sources.catalog import small_frame
 from speciesmill.training.examples import Examples, features_of
-from speciesmill.training.steps import Dataset, describe_data, prepare
+from speciesmill.training.steps import Dataset, describe_backbone, describe_data, prepare
 from speciesmill.training.tracking import Run, Tracker
 
 LAYER = "class_name string, images bigint, weights array<double>, bias double, objective double"
 MAX_ITERATIONS = 1000
 
-# Thresholds tried per feature. What a forest shuffles is its split histograms, which grow with this number.
-FOREST_BINS = 16
-
 
 def _vector(backbone: Network) -> Column:
     return array_to_vector(F.col(features_of(backbone))).alias("features")
 
 
+def _begin(tracker: Tracker, run: Run, dataset: Dataset, backbone: Network) -> Examples:
+    describe_backbone(run, backbone)
+    tracker.start(run.run_id, [run])
+    examples = prepare(tracker, run.run_id, dataset, [backbone])
+    describe_data(run, examples)
+    return examples
+
+
 def _training_points(examples: Examples, backbone: Network) -> DataFrame:
     """The training subset in an order that depends on the keys alone, which makes a seeded fit repeatable."""
     label = (F.array_position(texts(examples.classes), F.col("class_name")) - 1).cast("double")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.classes))}}
     return checkpoint(
-        examples.sharded(TRAINING, features_of(backbone))
+        examples.sharded(TRAINING, examples.partitions(TRAINING), features_of(backbone))
         .sortWithinPartitions("object_key")
         .select(_vector(backbone), label.alias("label", metadata=nominal))
     )
@@ -45,9 +50,8 @@ def fit_softmax(
     tracker: Tracker, run: Run, dataset: Dataset, backbone: Network, penalty: float, tolerance: float
 ) -> None:
     """Minimise mean cross-entropy plus `penalty` times the squared weights; save the model and the table `layer`."""
-    examples = prepare(tracker, run.run_id, dataset, [backbone])
-    describe_data(run, examples, backbone)
     run.params.update(optimizer="L-BFGS", penalty=penalty, tolerance=tolerance)
+    examples = _begin(tracker, run, dataset, backbone)
     if len(examples.classes) == 1:
         # MLlib would give the only class an infinite bias.
         weights, biases, objectives = np.zeros((1, backbone.width)), np.zeros(1), [0.0]
@@ -73,10 +77,9 @@ def prove_forest(
     tracker: Tracker, run: Run, dataset: Dataset, backbone: Network, trees: int, depth: int, seed: int
 ) -> None:
     """Train and save a forest, load it back, store its `verdicts`, and note its test scores on the run."""
-    examples = prepare(tracker, run.run_id, dataset, [backbone])
-    describe_data(run, examples, backbone)
     run.params.update(model_type="RandomForest", trees=trees, max_depth=depth, seed=seed)
-    grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, seed=seed)
+    examples = _begin(tracker, run, dataset, backbone)
+    grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     trained = grower.fit(_training_points(examples, backbone))
 
     importances = trained.featureImportances.toArray().tolist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -12,8 +13,8 @@ from speciesmill.errors import RegistryError
 from speciesmill.functions.scores import texts
 from speciesmill.imaging.network import Network
 from speciesmill.operators.registry import PRODUCTION, UNSTAGED, registrations
-from speciesmill.sources.catalog import Tables
-from speciesmill.sources.models import as_model_file
+from speciesmill.sources.catalog import Tables, read_table
+from speciesmill.sources.models import as_record
 from speciesmill.sources.registry_log import RegistryLog, event, transition
 from speciesmill.sources.sinks import Output
 
@@ -42,17 +43,33 @@ def release(
         notes = [event("set_tag", tag_key=key, text_value=value) for key, value in tags.items()]
         notes.append(event("describe", text_value=description))
         log.record_one(model.name, number, event("register", run_id=run_id), *notes)
-    # A file that was saved under this number or a later one, but never registered, would be taken for that version.
-    clashing = (F.col("model_name") == model.name) & (F.col("model_version") >= number)
-    model_files = output.continued(tables, "model_files", ~clashing)
-    descriptions = _inherited_descriptions(model_files.read(), model)
-    numbered = replace(model, uri=f"models/{model.name}/{number}", version=number, descriptions=descriptions)
-    model_files.append(as_model_file(output.spark, numbered), f"run-{run_id}")
+    numbered = replace(model, uri=f"models/{model.name}/{number}", version=number)
+    _add_model_file(output, tables, numbered, f"run-{run_id}")
     if stage != UNSTAGED and (registered is None or as_logged().stage == UNSTAGED):
         log.record_one(model.name, number, transition(stage, archive_existing=stage == PRODUCTION))
     return as_logged()
 
 
+def _add_model_file(output: Output, tables: Tables, model: Network, entry: str) -> None:
+    """Every saved model stays, except one that has this very number or address without having been registered.
+
+    Scorers would take that for the new version, so it is moved to `displaced_model_files`, with a warning.
+    """
+    model_files = output.namesake(tables, "model_files")
+    if model_files.has(entry):
+        return
+    saved = model_files.read() if model_files.has(0) else read_table(output.spark, tables, "model_files")
+    same_version = (F.col("model_name") == model.name) & (F.col("model_version") == model.version)
+    clashes = same_version | (F.col("model_uri") == model.uri)
+    if not saved.where(clashes).isEmpty():
+        output.journal("displaced_model_files", saved.schema).append(saved.where(clashes), entry)
+        logging.getLogger(__name__).warning("An unregistered file in the place of %s was set aside.", model.uri)
+        if model_files.has(0):
+            output.restart("model_files", saved.where(~clashes))
+    described = replace(model, descriptions=_inherited_descriptions(saved, model))
+    output.continued(tables, "model_files", ~clashes).append_records([as_record(described)], entry)
+
+
 def _inherited_descriptions(model_files: DataFrame, model: Network) -> tuple[str | None, ...]:
     """Pictures say nothing about a species, so each class keeps the latest description that an earlier version had."""
     described = (

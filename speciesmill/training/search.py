@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PythonException
+
 from speciesmill.imaging.network import Network
 from speciesmill.operators.runs import FINAL_ACCURACY
 from speciesmill.operators.sweeps import NEW_BEST_TAG, WINNER_TAG, Trial
 from speciesmill.sources.models import BACKBONE_PREFIX
 from speciesmill.training import steps
-from speciesmill.training.fit import Recipe, Settings, fit
+from speciesmill.training.diary import TrackedDiary
+from speciesmill.training.examples import Examples
+from speciesmill.training.fit import Recipe, Settings, fit, together_or_alone
 from speciesmill.training.tracking import Run, Tracker
 
 
@@ -22,7 +26,7 @@ def search(
     settings: Settings,
 ) -> list[Run]:
     """Train all trials together, save the winner's model, and return a run per trial, ready to be logged."""
-    examples = steps.prepare(tracker, sweep.run_id, dataset, backbones)
+    examples, errors = _prepare_sound_backbones(tracker, sweep, dataset, backbones)
     by_name = {backbone.uri.removeprefix(BACKBONE_PREFIX): backbone for backbone in backbones}
     runs, recipes = {}, {}
     for trial in trials:
@@ -32,18 +36,22 @@ def search(
         run.params.update(
             trial=trial.trial, base_model=trial.backbone, learning_rate=trial.learning_rate, dropout=trial.dropout
         )
-        steps.describe_data(run, examples, by_name.get(trial.backbone))
-        if trial.backbone in by_name:
-            recipes[trial] = Recipe(by_name[trial.backbone], trial.learning_rate, dropout=(trial.dropout,))
-        else:
+        steps.describe_data(run, examples)
+        if (backbone := by_name.get(trial.backbone)) is None:
             run.fail(f"There is no model file {BACKBONE_PREFIX}{trial.backbone}.")
+        elif backbone in errors:
+            run.fail(errors[backbone])
+        else:
+            recipes[trial] = Recipe(backbone, trial.learning_rate, dropout=(trial.dropout,))
+            steps.describe_recipe(run, recipes[trial], settings)
 
-    models = {}
-    for trial, fitted in zip(recipes, fit(examples, list(recipes.values()), settings)):
-        steps.describe_fit(runs[trial], fitted, settings)
+    models, diary = {}, TrackedDiary(tracker, sweep.run_id, [runs[trial] for trial in recipes])
+    tracker.start(sweep.run_id, diary.runs)
+    for trial, fitted in zip(recipes, fit(examples, list(recipes.values()), settings, diary)):
         if fitted.error:
             runs[trial].fail(fitted.error)
         else:
+            steps.describe_fit(runs[trial], fitted, diary)
             models[trial] = fitted.network()
 
     scored = examples.scores([(recipes[trial].backbone, model) for trial, model in models.items()])
@@ -58,3 +66,19 @@ def search(
         runs[winner].tags[WINNER_TAG] = True
         tracker.save_model(runs[winner], models[winner])
     return list(runs.values())
+
+
+def _prepare_sound_backbones(
+    tracker: Tracker, sweep: Run, dataset: steps.Dataset, backbones: Sequence[Network]
+) -> tuple[Examples, dict[Network, str]]:
+    """The examples with the features of every backbone that runs, and the errors of the others."""
+
+    def try_out(tried: list[Network]) -> list[None]:
+        dataset.decoded(tried).write.format("noop").mode("append").save()
+        return [None] * len(tried)
+
+    try:
+        return steps.prepare(tracker, sweep.run_id, dataset, backbones), {}
+    except PythonException:
+        sound, errors = together_or_alone(try_out, list(backbones))
+        return steps.prepare(tracker, sweep.run_id, dataset, list(sound)), errors

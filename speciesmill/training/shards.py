@@ -40,9 +40,11 @@ class Shards:
         backbones: Sequence[Network],
         seed: int,
         augmentation: Augmentation | None = None,
+        count: int | None = None,
     ):
-        self.rows = examples.sharded(subset, *map(pixels_of if augmentation else features_of, backbones))
-        self.count, self.classes = examples.shard_count(subset), examples.classes
+        self.count = count or examples.partitions(subset)
+        self.classes, self.size = examples.classes, examples.sizes[subset]
+        self.rows = examples.sharded(subset, self.count, *map(pixels_of if augmentation else features_of, backbones))
         self.backbones = {backbone.uri: backbone for backbone in backbones}
         self.seed, self.augmentation = seed, augmentation
 
@@ -57,9 +59,12 @@ class Shards:
         self.shared.unpersist()
 
     def total(
-        self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], epoch: int | None = None
+        self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], uris: Sequence[str], epoch: int | None = None
     ) -> list[np.ndarray]:
-        """Add up, place by place, the vectors that each shard gives. An epoch shuffles and augments the rows."""
+        """Add up, place by place, the vectors that each shard gives from the features of the backbones `uris`.
+
+        An epoch shuffles and augments the rows.
+        """
         rows, shared = self.rows, self.shared
         if epoch is not None:
             rows = rows.sortWithinPartitions(epoch_ticket(F.lit(epoch), self.seed), "object_key")
@@ -68,8 +73,9 @@ class Shards:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = TaskContext.get().partitionId()
+            classes, backbones = shared.value
             with np.errstate(all="ignore"):
-                vectors = of_shard(_labelled(batches, *shared.value), shard)
+                vectors = of_shard(_labelled(batches, classes, {uri: backbones[uri] for uri in uris}), shard)
             for place, vector in enumerate(vectors):
                 yield pa.record_batch({"place": [place], "shard": [shard], "vector": to_lists(vector.reshape(1, -1))})
 

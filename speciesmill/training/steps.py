@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from speciesmill.errors import JobError
 from speciesmill.functions.draws import Augmentation
@@ -17,7 +18,8 @@ from speciesmill.operators.sampling import TEST, TRAINING, VALIDATION, stratifie
 from speciesmill.session import side_by_side
 from speciesmill.sources.catalog import Tables, spread
 from speciesmill.sources.models import BACKBONE_PREFIX
-from speciesmill.training.examples import Examples, extract
+from speciesmill.training.diary import TrackedDiary
+from speciesmill.training.examples import Examples, extract, scores_of
 from speciesmill.training.fit import Fitted, Recipe, Settings, fit
 from speciesmill.training.head import Score
 from speciesmill.training.release import release
@@ -47,55 +49,70 @@ class Dataset:
 
     needs: Sequence[str] = (TRAINING,)
     augmentation: Augmentation | None = None
+    classes: Sequence[str] | None = None
+    """The model's classes, if they are not to be those of the training subset."""
 
     @classmethod
     def stratified(cls, images: DataFrame, seed: int) -> Dataset:
         """All the images, whatever their split; a random fifth of each class validates."""
         return cls(images, lambda rows: stratified_split(rows, seed=seed))
 
+    @classmethod
+    def by_split(cls, images: DataFrame, classes: Sequence[str] | None = None) -> Dataset:
+        """The images in the subsets that their folders name."""
+        split = F.col("split")
+        subset = F.when(split == "train", TRAINING).when(split == "val", VALIDATION).otherwise(TEST)
+        return cls(images, lambda rows: rows.withColumn("subset", subset), classes=classes)
+
+    def decoded(self, backbones: Sequence[Network]) -> DataFrame:
+        images = spread(self.images.select("object_key", "split", "class_name", "content"))
+        return extract(images, backbones, self.augmentation is not None)
+
 
 def prepare(tracker: Tracker, owner: str, dataset: Dataset, backbones: Sequence[Network]) -> Examples:
     """Extract features into the folder of a run or sweep, note the unreadable images there, and split the rest."""
-    images = spread(dataset.images.select("object_key", "split", "class_name", "content"))
-    decoded = tracker.save_table(owner, "features", extract(images, backbones, dataset.augmentation is not None))
+    decoded = tracker.save_table(owner, "features", dataset.decoded(backbones))
     examples, _ = side_by_side(
         tracker.spark,
-        lambda: Examples.of(dataset.assign(readable(decoded)), backbones, dataset.needs),
+        lambda: Examples.of(dataset.assign(readable(decoded)), backbones, dataset.needs, dataset.classes),
         lambda: tracker.save_table(owner, "unreadable_images", unreadable(decoded)),
     )
     return examples
 
 
-def describe_data(run: Run, examples: Examples, backbone: Network | None) -> None:
-    """Note on the run what it is trained on."""
-    run.params.update(
-        num_classes=len(examples.classes),
-        train_samples=examples.sizes[TRAINING],
-        val_samples=examples.sizes[VALIDATION],
-        test_samples=examples.sizes[TEST],
-    )
-    if backbone:
-        base_model = backbone.uri.removeprefix(BACKBONE_PREFIX)
-        run.params.update(base_model=base_model, image_size=backbone.image_size, scaling=backbone.scaling)
+def describe_backbone(run: Run, backbone: Network) -> None:
+    base_model = backbone.uri.removeprefix(BACKBONE_PREFIX)
+    run.params.update(base_model=base_model, image_size=backbone.image_size, scaling=backbone.scaling)
 
 
-def describe_fit(run: Run, fitted: Fitted, settings: Settings) -> None:
-    """Note on the run how its head was trained, epoch by epoch."""
-    recipe = fitted.recipe
+def describe_recipe(run: Run, recipe: Recipe, settings: Settings) -> None:
+    """Note on the run how its head is to be trained."""
+    describe_backbone(run, recipe.backbone)
     run.params.update(
         asdict(settings),
         learning_rate=recipe.learning_rate,
         dropout=",".join(map(str, recipe.dropout)),
         hidden_layers=",".join(map(str, recipe.hidden)),
         optimizer="Adam",
-        trained_params=fitted.head.parameter_count,
-        kept_epoch=fitted.kept_epoch,
     )
-    for step, epoch in enumerate(fitted.history):
-        run.measure(epoch._asdict(), step)
-    if recipe.merit and fitted.history:
+
+
+def describe_data(run: Run, examples: Examples) -> None:
+    """Note on the run what it is trained on."""
+    run.params.update(
+        num_classes=len(examples.classes),
+        train_samples=examples.sizes[TRAINING],
+        val_samples=examples.sizes[VALIDATION],
+        test_samples=examples.sizes[TEST],
+    )
+
+
+def describe_fit(run: Run, fitted: Fitted, diary: TrackedDiary) -> None:
+    """Note on the run which epoch of its head was kept."""
+    run.params.update(trained_params=fitted.head.parameter_count, kept_epoch=fitted.kept_epoch)
+    if fitted.recipe.merit:
         kept = fitted.history[fitted.kept_epoch]
-        run.measure({"best_val_accuracy": kept.val_accuracy, "best_val_loss": kept.val_loss})
+        run.measure(diary.as_logged({"best_val_accuracy": kept.val_accuracy, "best_val_loss": kept.val_loss}))
 
 
 def final_metrics(by_subset: Mapping[str, Score]) -> dict[str, float | None]:
@@ -107,28 +124,27 @@ def train(
 ) -> None:
     """Train, save, evaluate and log one classifier, unless the run is on record already.
 
-    The closing metrics and the run's `verdicts` come from the model as loaded back from its file. With `percent`,
-    accuracies other than the closing ones are logged in percent.
+    A run that was stopped goes on after its last finished epoch. The closing metrics and the run's `verdicts` come
+    from the model as loaded back from its file. With `percent`, the other accuracies are logged in percent.
     """
     if tracker.runs.has(run.run_id):
         return
+    describe_recipe(run, recipe, settings)
+    diary = TrackedDiary(tracker, run.run_id, [run], percent)
     with tracker.attempt(run):
+        tracker.start(run.run_id, [run])
         examples = prepare(tracker, run.run_id, dataset, [recipe.backbone])
-        describe_data(run, examples, recipe.backbone)
-        [fitted] = fit(examples, [recipe], settings, dataset.augmentation)
-        describe_fit(run, fitted, settings)
+        describe_data(run, examples)
+        if recipe.start:
+            starting = examples.verdicts(recipe.backbone, recipe.backbone.with_head(recipe.start, examples.classes))
+            tracker.save_table(run.run_id, "starting_verdicts", starting)
+        [fitted] = fit(examples, [recipe], settings, diary, dataset.augmentation)
         if fitted.error:
             raise JobError(fitted.error)
-        if percent:
-            run.metrics.update({key: 100 * value for key, value in run.metrics.items() if key[0].endswith("accuracy")})
+        describe_fit(run, fitted, diary)
         tracker.save_model(run, fitted.network())
-        loaded = tracker.load_model(run.run_id)
-        [scores], _ = side_by_side(
-            tracker.spark,
-            lambda: examples.scores([(recipe.backbone, loaded)]),
-            lambda: tracker.save_table(run.run_id, "verdicts", examples.verdicts(recipe.backbone, loaded)),
-        )
-        run.measure(final_metrics(scores))
+        verdicts = examples.verdicts(recipe.backbone, tracker.load_model(run.run_id))
+        run.measure(final_metrics(scores_of(tracker.save_table(run.run_id, "verdicts", verdicts))))
     tracker.log(run.run_id, [run])
 
 

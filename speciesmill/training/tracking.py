@@ -10,16 +10,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speciesmill.imaging.network import Network
-from speciesmill.session import side_by_side
 from speciesmill.sources import files
-from speciesmill.sources.catalog import read_parquet, small_frame
-from speciesmill.sources.models import as_model_file, load_networks
+from speciesmill.sources.catalog import RUN_STARTS, read_parquet, write_small
+from speciesmill.sources.models import as_record, load_networks
 from speciesmill.sources.schemas import TABLES
 from speciesmill.sources.sinks import Output, publish
 
@@ -78,23 +79,45 @@ class Tracker:
         self.runs, self.metrics, self.tags = (
             output.journal(name, TABLES[name]) for name in ("training_runs", "run_metrics", "run_tags")
         )
+        self.starts = output.journal(RUN_STARTS, TABLES["training_runs"])
+
+    def start(self, entry: str, runs: Sequence[Run]) -> None:
+        """Record runs as RUNNING, with the parameters known so far. They are listed so until `log` has their end."""
+        for journal in (self.runs, self.metrics):
+            files.make_folder(self.spark, journal.path)
+        if (notes := self._start_notes(entry)) % 2 == 0:
+            running = [run.as_row() | {"status": "RUNNING", "end_ms": None} for run in runs]
+            self.starts.append_records(running, f"{entry}-{notes}")
+
+    def _start_notes(self, entry: str) -> int:
+        """How many notes there are under a name. They alternate between the start of an attempt and its failure."""
+        return next(number for number in count() if not self.starts.has(f"{entry}-{number}"))
 
     def log(self, entry: str, runs: Sequence[Run]) -> None:
-        """Record runs together under one name. Their own rows come last, so a run that is listed is complete."""
-        logged_ms = _now_ms()
-        metrics = [
-            {"run_id": run.run_id, "metric": name, "step": step, "metric_value": value, "logged_ms": logged_ms}
-            for run in runs
-            for (name, step), value in run.metrics.items()
-        ]
+        """Record the end of runs under one name. Their own rows come last, so a run that has ended is complete."""
+        self.log_metrics(entry, {run.run_id: run.metrics for run in runs})
         tags = [
             {"run_id": run.run_id, "tag_key": key, "tag_value": str(value)}
             for run in runs
             for key, value in run.tags.items()
         ]
-        for journal, rows in ((self.metrics, metrics), (self.tags, tags), (self.runs, [run.as_row() for run in runs])):
-            if rows:
-                journal.append(small_frame(self.spark, rows, journal.schema).coalesce(1), entry)
+        if tags:
+            self.tags.append_records(tags, entry)
+        self.runs.append_records([run.as_row() for run in runs], entry)
+
+    def log_metrics(self, entry: str, points: Mapping[str, Mapping[tuple[str, int], float]]) -> None:
+        """Record values, given by run id and then by metric and step."""
+        rows = [
+            {"run_id": run_id, "metric": name, "step": step, "metric_value": value, "logged_ms": _now_ms()}
+            for run_id, own in points.items()
+            for (name, step), value in own.items()
+        ]
+        self.metrics.append_records(rows, entry)
+
+    def logged_metrics(self, entry: str) -> DataFrame:
+        """The closing values that were logged under a name, and those of its epochs."""
+        pattern = f"{files.without_wildcards(self.metrics.path)}/entry={entry}*"
+        return read_parquet(self.spark, self.metrics.schema, pattern)
 
     @contextmanager
     def attempt(self, run: Run) -> Iterator[None]:
@@ -105,6 +128,10 @@ class Tracker:
             failed = replace(run, run_id=uuid.uuid4().hex, params={**run.params, "attempt_of": run.run_id})
             failed.fail(error)
             self.log(failed.run_id, [failed])
+            if (notes := self._start_notes(run.run_id)) % 2 == 1:
+                started = self.starts.read(f"{run.run_id}-{notes - 1}")
+                ended = started.withColumns({"status": F.lit("FAILED"), "end_ms": F.lit(_now_ms())})
+                self.starts.append(ended, f"{run.run_id}-{notes}")
             raise
 
     def path(self, run_id: str, name: str) -> str:
@@ -121,22 +148,25 @@ class Tracker:
     def read_table(self, run_id: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(run_id, f"{name}.parquet"))
 
+    def save_bytes(self, run_id: str, name: str, content: bytes) -> None:
+        self.save(run_id, name, lambda path: files.write_bytes(self.spark, path, content))
+
     def save_json(self, run_id: str, name: str, document: Any) -> None:
-        text = json.dumps(document, ensure_ascii=False, indent=2)
-        self.save(run_id, f"{name}.json", lambda path: files.write_bytes(self.spark, path, text.encode()))
+        self.save_bytes(run_id, f"{name}.json", json.dumps(document, ensure_ascii=False, indent=2).encode())
 
     def save_class_map(self, run_id: str, classes: Sequence[str]) -> None:
         self.save_json(run_id, "class_names", dict(enumerate(classes)))
         self.save_json(run_id, "class_indices", {name: number for number, name in enumerate(classes)})
 
-    def save_model(self, run: Run, model: Network) -> None:
+    def save_network(self, folder: str, run: Run, model: Network) -> None:
         """Save a classifier in the layout of `model_files`. It gets its version only when it is registered."""
-        unregistered = replace(model, uri=f"runs/{run.run_id}/model", name=run.experiment, version=0)
-        side_by_side(
-            self.spark,
-            lambda: self.save(run.run_id, "model.parquet", as_model_file(self.spark, unregistered).write.parquet),
-            lambda: self.save_class_map(run.run_id, model.classes),
-        )
+        unregistered = as_record(replace(model, uri=f"runs/{folder}/model", name=run.experiment, version=0))
+        self.save(folder, "model.parquet", partial(write_small, self.spark, [unregistered], TABLES["model_files"]))
+
+    def save_model(self, run: Run, model: Network) -> None:
+        """Save a run's final classifier and its class map."""
+        self.save_network(run.run_id, run, model)
+        self.save_class_map(run.run_id, model.classes)
 
     def load_model(self, run_id: str) -> Network:
         return load_networks(read_parquet(self.spark, TABLES["model_files"], self.path(run_id, "model.parquet")))[0]

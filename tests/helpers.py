@@ -41,6 +41,20 @@ def using_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(60)
+        return {listed.apply(n).executionId(): listed.apply(n).physicalPlanDescription() for n in range(listed.size())}
+
+    plans, before = [], max(latest(), default=-1)
+    yield plans
+    plans += (plan for number, plan in latest().items() if number > before)
+
+
 def at(seconds: float) -> datetime:
     """A UTC time, without a zone like all times in the tests, that many seconds after START."""
     return START + timedelta(seconds=seconds)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from speciesmill.errors import JobError
+from speciesmill.functions.grades import display_name, folder_name
 from speciesmill.operators import sampling
 from speciesmill.plans import dataset
+from speciesmill.sources import folders
 from speciesmill.sources.folders import escape, unescape
 from tests import awkward
 from tests.helpers import LIKE_A_CLUSTER, assert_same, by, rows, using_settings, write_tables, written, written_lines
@@ -52,6 +54,25 @@ def test_a_delivery_can_be_a_folder_tree(spark, empty_tables, tmp_path, output):
     assert [path for path, row in scanned.items() if row["is_image"]] == ["processed_images/val/pike/é 1%.png"]
 
 
+def test_hidden_and_empty_files_arrive_however_the_listing_is_cut(spark, empty_tables, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_WALK", 3)
+    pictures = {"_a.png": b"a", ".b.png": b"b", "empty.png": b"", "_deep/.er/c.png": b"c"}
+    sent = {
+        f"processed_images/train/pike/{name}": content for name, content in pictures.items()
+    } | {"annotations/a": b""}
+    for name, content in sent.items():
+        (tmp_path / "delivery" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "delivery" / name).write_bytes(content)
+    dataset.dataset_upload(spark, empty_tables, output, delivery_folder=str(tmp_path / "delivery"))
+    assert {f"datasets/{name}": content for name, content in sent.items()}.items() <= contents(spark, output).items()
+    listing = folders.scan_folder(spark, str(tmp_path / "delivery")).drop("content")
+    assert not listing.inputFiles() and "EvalPython" not in listing._jdf.queryExecution().executedPlan().toString()
+
+
+def test_display_names_lead_back_to_folder_names(spark):
+    assert spark.range(1).select(folder_name(display_name(F.lit("silver_bream")))).first()[0] == "silver_bream"
+
+
 @pytest.mark.parametrize("missing", ["processed_images", "annotations"])
 def test_an_incomplete_delivery_is_refused(spark, tmp_path, output, missing):
     objects = [

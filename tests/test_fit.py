@@ -40,7 +40,7 @@ def test_exported_layers_need_no_whitening():
 
 
 def test_adam_first_moves_by_the_rate_and_then_converges():
-    optimiser = Adam(np.array([3.0, -2.0]), 0.1)
+    optimiser = Adam(Adam.first_state(np.array([3.0, -2.0])), 0.1)
     optimiser.step(2 * optimiser.parameters)
     assert optimiser.parameters == pytest.approx([2.9, -1.9])
     for _ in range(500):

@@ -5,11 +5,14 @@ import pytest
 
 from speciesmill.errors import JobError
 from speciesmill.imaging.graphs import run_graph
+from speciesmill.imaging.network import forward
 from speciesmill.plans import pictures, scoring, training
+from speciesmill.sources.models import load_networks
 from speciesmill.training.fit import Settings
 from tests.brute_force import network_input
 from tests.helpers import by, rows
 from tests.scenes import Scene
+from tests.test_training import logged
 
 KERNELS = np.random.default_rng(0).normal(size=(6, 3, 3, 3)).astype(np.float32)
 SIZE = 5
@@ -29,26 +32,33 @@ def message(*fields) -> bytes:
     return b"".join(field(*pair) for pair in fields)
 
 
-def convolutional_graph(channels_last: bool) -> bytes:
-    """A convolution with KERNELS, a ReLU, and the mean over the picture."""
+def convolutional_graph(channels_last: bool, ending: str = "pooled", batch: int | bytes = 1) -> bytes:
+    """A convolution with KERNELS and a ReLU. It ends "pooled", or in a map with channels "first" or "last"."""
 
-    def node(operator, *inputs, attributes=()):
-        return 1, message(*((1, name) for name in inputs), (2, operator), (4, operator), *attributes)
+    def node(operator, *inputs, name=None, axes=()):
+        order = [(5, message((1, b"perm"), *((8, axis) for axis in axes), (20, 7)))] if axes else []
+        return 1, message(*((1, source) for source in inputs), (2, name or operator), (4, operator), *order)
 
     def floats(name, *shape):
-        dimensions = message(*((1, message((1, length))) for length in shape))
-        return message((1, name), (2, message((1, message((1, 1), (2, dimensions))))))
-
-    shape, axes = ((1, SIZE, SIZE, 3), (0, 3, 1, 2)) if channels_last else ((1, 3, SIZE, SIZE), (0, 1, 2, 3))
+        axes = message(*((1, message((1 if isinstance(length, int) else 2, length))) for length in (batch, *shape)))
+        return message((1, name), (2, message((1, message((1, 1), (2, axes))))))
+
+    shape, axes = ((SIZE, SIZE, 3), (0, 3, 1, 2)) if channels_last else ((3, SIZE, SIZE), (0, 1, 2, 3))
+    last, result = {
+        "pooled": (node(b"GlobalAveragePool", b"Relu", name=b"output"), (len(KERNELS), 1, 1)),
+        "first": (node(b"Identity", b"Relu", name=b"output"), (len(KERNELS), 3, 3)),
+        "last": (node(b"Transpose", b"Relu", name=b"output", axes=(0, 2, 3, 1)), (3, 3, len(KERNELS))),
+    }[ending]
     graph = message(
-        node(b"Transpose", b"picture", attributes=[(5, message((1, b"perm"), *((8, axis) for axis in axes), (20, 7)))]),
+        node(b"Transpose", b"picture", axes=axes),
         node(b"Conv", b"Transpose", b"kernels"),
         node(b"Relu", b"Conv"),
-        node(b"GlobalAveragePool", b"Relu"),
+        last,
         (2, b"backbone"),
         (5, message(*((1, length) for length in KERNELS.shape), (2, 1), (8, b"kernels"), (9, KERNELS.tobytes()))),
         (11, floats(b"picture", *shape)),
-        (12, floats(b"GlobalAveragePool", 1, len(KERNELS), 1, 1)),
+        (12, floats(b"Conv", len(KERNELS), 3, 3)),
+        (12, floats(b"output", *result)),
     )
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
@@ -59,15 +69,19 @@ def by_hand(picture: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("channels_last", [True, False])
-def test_either_channel_order(channels_last):
-    graph, inputs = convolutional_graph(channels_last), np.random.default_rng(1).normal(size=(4, SIZE, SIZE, 3))
+@pytest.mark.parametrize("ending", ["pooled", "first", "last"])
+@pytest.mark.parametrize("batch", [1, 3, b"any"])
+def test_one_feature_per_channel_in_either_channel_order(channels_last, ending, batch):
+    graph = convolutional_graph(channels_last, ending, batch)
+    inputs = np.random.default_rng(1).normal(size=(10, SIZE, SIZE, 3))
+    assert np.array_equal(run_graph(graph, inputs)[5:6], run_graph(graph, inputs[5:6]))
     assert run_graph(graph, inputs) == pytest.approx(np.array(list(map(by_hand, inputs))), abs=1e-5)
     assert run_graph(graph, inputs[:0]).shape == (0, 6)
 
 
 def test_an_imported_backbone_is_trained_on_and_served(spark, awkward_tables, tmp_path, output):
     exported = tmp_path / "backbone.onnx"
-    exported.write_bytes(convolutional_graph(channels_last=False))
+    exported.write_bytes(convolutional_graph(channels_last=False, ending="first"))
     options = {"name": "conv", "onnx_file": str(exported), "image_size": SIZE, "scaling": "standard"}
     assert rows(pictures.import_backbone(spark, awkward_tables, output, **options)) == [
         {"model_uri": "backbones/conv", "features": 6}
@@ -88,3 +102,25 @@ def test_an_imported_backbone_is_trained_on_and_served(spark, awkward_tables, tm
         key: row["confidence"] for key, row in trained.items()
     }
     assert len(rows(training.train_best_checkpoint(spark, tables, **brief))) == 1
+
+
+def test_a_pooled_backbone_keeps_its_first_most_accurate_epoch(spark, tiny_tables, tmp_path, output):
+    exported, options = tmp_path / "backbone.onnx", {"image_size": SIZE, "scaling": "unit"}
+    exported.write_bytes(convolutional_graph(channels_last=True, ending="last", batch=b"any"))
+    settings = Settings(epochs=4, learning_rate=0.1)
+    result = training.train_pooled_backbone(
+        spark, tiny_tables, output, onnx_file=str(exported), settings=settings, **options
+    )
+
+    accuracies = logged(spark, output, "val_accuracy")
+    best = accuracies.index(max(accuracies))
+    [saved], [so_far] = (
+        load_networks(spark.read.parquet(f"{output}/runs/*/{name}model.parquet")) for name in ("", f"epoch={best}/")
+    )
+    assert len(accuracies) == 4 and saved.digest == so_far.digest
+    found = by("object_key", result)
+    for image in Scene(tiny_tables).readable_images:
+        row, scaled = found.pop(image["object_key"]), np.reshape(network_input(image["rgb"], options), (SIZE, SIZE, 3))
+        assert row["features"] == pytest.approx(by_hand(scaled), abs=1e-5)
+        assert row["confidence"] == pytest.approx(forward(saved.layers, np.array([row["features"]])).max())
+    assert not found

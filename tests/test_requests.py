@@ -1,11 +1,14 @@
 """Submitting, fetching and answering batch requests."""
 
+import io
 import json
 import time
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from speciesmill.errors import JobError
 from speciesmill.operators import joins
@@ -14,7 +17,7 @@ from speciesmill.sources import external
 from speciesmill.sources.catalog import small_frame
 from speciesmill.streaming import worker
 from tests import awkward
-from tests.helpers import assert_same, at, by, input_rows, rows, written
+from tests.helpers import assert_same, at, by, input_rows, rows, write_tables, written
 from tests.scenes import Scene, message_key
 
 
@@ -88,33 +91,92 @@ def test_the_worker_predicts_answers_and_sets_the_rest_aside(spark, scene, outpu
     assert all(
         row["processing_time_ms"] > 0 and row["created_at"] for row in written(spark, output, "batch_predictions")
     )
-    assert all(
-        json.loads(row["payload"])["processing_time_seconds"] > 0 for row in written(spark, output, "result_messages")
-    )
+    for answer in (json.loads(row["payload"]) for row in written(spark, output, "result_messages")):
+        work = answer["processing_time_seconds"] - answer["fetch_ms"] / 1000
+        assert work > 0 if answer["successful"] else work >= 0
+        assert answer["total_images"] or answer["processing_time_seconds"] == 0
     failed = written(spark, output, "failed_urls")
     assert len(failed) == len(scene.positions()) - len(predictions)
     assert all(row["outcome"] == scene.outcome(row["image_url"]) for row in failed)
     assert len(written(spark, output, "invalid_messages")) == worker.dead_letter_stream(spark, scene.tables).count()
 
 
-def test_the_worker_uses_the_outside_systems_it_is_given(spark, awkward_tables, monkeypatch):
-    """The web, the database and the topic are stand-ins."""
+def test_the_worker_uses_the_outside_systems_it_is_given(spark, awkward_tables, output, monkeypatch):
+    """The web, the database and the topic are stand-ins. The topic is down once, so a micro-batch is replayed."""
     url, picture, inserted, sent = awkward.URLS[0], awkward.PICTURES[3], [], []
     web = partial(external.download, get=lambda wanted, timeout: (200, picture) if wanted == url else (404, None))
     monkeypatch.setattr(worker, "download", web)
-    monkeypatch.setattr(worker, "append_to_database", lambda batch, address, table: inserted.extend(rows(batch)))
-    monkeypatch.setattr(external.Topic, "send", lambda topic, messages: sent.extend(rows(messages)))
+    monkeypatch.setattr(external.DatabaseTable, "append", lambda table, batch: inserted.extend(rows(batch)))
+    monkeypatch.setattr(
+        external.DatabaseTable, "read", lambda table, own: small_frame(own, inserted, worker.PREDICTIONS)
+    )
+    monkeypatch.setattr(external.Topic, "send", lambda topic, messages: 1 / 0)
+    connections = worker.Connections(result_queue="kafka://a:1/results", database_url="jdbc:none", live_fetch=True)
+    with pytest.raises(StreamingQueryException):
+        worker.batch_scoring_stream(spark, awkward_tables, output, connections=connections)
 
-    connections = worker.Connections(result_topic="kafka://a:1/results", database_url="jdbc:none", live_fetch=True)
-    result = rows(worker.batch_scoring_stream(spark, awkward_tables, connections=connections))
+    del inserted[::2]
+    monkeypatch.setattr(external.Topic, "send", lambda topic, messages: sent.extend(rows(messages)))
+    result = rows(worker.batch_scoring_stream(spark, awkward_tables, output, connections=connections))
     scene = Scene(awkward_tables)
     assert_same(result, [row for row in expected_predictions(scene) if row["image_url"] == url])
-    assert result and len(inserted) == len(result) and len(sent) == len(scene.requests())
+    assert_same([{name: row[name] for name in result[0]} for row in inserted], result)
+    assert len(sent) == len(scene.requests())
+
+
+def test_submissions_go_to_a_topic_once(spark, awkward_tables, output, monkeypatch):
+    """The topic is a stand-in."""
+    sent = []
+    monkeypatch.setattr(external.Topic, "send", lambda topic, messages: sent.extend(rows(messages)))
+    for _ in range(2):
+        requests.batch_submission(spark, awkward_tables, output, request_queue="kafka://a:1/requests")
+    assert len(sent) == len(Scene(awkward_tables).requests())
+
+
+def test_the_worker_scores_only_requested_urls_however_many(spark, awkward_tables, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1500)
+    unwanted = {"image_url": "never asked for", "http_status": 200, "elapsed_ms": 1, "content": awkward.PICTURES[0]}
+    tables, scene = write_tables(tmp_path, web_images=[*awkward.TABLES["web_images"], unwanted]), Scene(awkward_tables)
+    assert_same(rows(worker.batch_scoring_stream(spark, [tables, awkward_tables], output)), expected_predictions(scene))
+    scored = sorted(row["image_url"] for row in written(spark, output, "url_verdicts"))
+    assert scored == sorted({place["image_url"] for place in scene.positions()} & set(scene.web))
 
 
-def test_the_worker_copes_with_too_many_urls_to_broadcast(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    assert_same(rows(worker.batch_scoring_stream(spark, awkward_tables)), expected_predictions(Scene(awkward_tables)))
+def test_the_whole_way_from_submission_to_lookup(spark, awkward_tables, tmp_path, output):
+    scene, queues = Scene(awkward_tables), worker.Connections(str(tmp_path / "asked"), str(tmp_path / "answered"))
+    found = by("request_id", worker.batch_request_workflow(spark, awkward_tables, output, connections=queues))
+    submitted = sorted(
+        zip(scene.requests(), expected_answers(scene)),
+        key=lambda pair: (pair[0][0]["appended_at"], *message_key(pair[0][0]).values()),
+    )
+    expected = {}
+    for (message, body), answer in submitted:
+        fetch_ms = sum(min(scene.web[url]["elapsed_ms"], 10_000) for url in body["image_urls"] if url in scene.web)
+        expected[body["request_id"]] = {
+            "request_id": body["request_id"],
+            "status": "completed",
+            "submissions": expected.get(body["request_id"], {}).get("submissions", 0) + 1,
+            "submitted_at": message["appended_at"],
+            **{name: answer[name] for name in ("total_images", "successful", "failed", "results")},
+            "fetch_ms": fetch_ms,
+            "processing_time_seconds": pytest.approx(fetch_ms / 1000, abs=answer["total_images"]),
+        }
+    assert found == expected
+
+    assert by("request_id", worker.batch_request_workflow(spark, awkward_tables, output, connections=queues)) == found
+    steps = Counter(row["status"] for row in written(spark, output, "request_steps"))
+    assert steps == dict.fromkeys(["queued", "processing", "completed"], len(submitted))
+    known = next(iter(found))
+    looked_up = by("request_id", requests.request_lookup(spark, queues.result_queue, request_ids=[known, "unheard of"]))
+    assert looked_up[known] == found[known] and looked_up["unheard of"]["status"] == "processing"
+
+
+def test_a_download_of_any_size_is_kept(monkeypatch):
+    """The answer is a stand-in."""
+    answer = type("Answer", (io.BytesIO,), {"status": 200})(bytes(70_000_000))
+    monkeypatch.setattr(external.urllib.request, "urlopen", lambda url, timeout: answer)
+    status, body = external.http_get("https://example.com/large.png", 60)
+    assert (status, len(body)) == (200, 70_000_000)
 
 
 def test_downloads_record_each_failure_and_go_on(spark):

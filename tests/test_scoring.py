@@ -2,6 +2,8 @@
 
 import json
 import math
+import re
+from dataclasses import replace
 from datetime import timedelta
 from hashlib import md5
 from statistics import fmean
@@ -9,12 +11,24 @@ from statistics import fmean
 import pytest
 
 from speciesmill.errors import JobError, ModelNotFoundError
+from speciesmill.operators.scoring import split_traffic
 from speciesmill.plans import scoring
 from speciesmill.sources import models
+from speciesmill.sources.catalog import read_table
 from speciesmill.streaming import worker
 from tests import awkward
 from tests.brute_force import cache_labels, network_output, prediction
-from tests.helpers import assert_same, by, rows, write_tables, written, written_lines
+from tests.helpers import (
+    assert_same,
+    at,
+    by,
+    executed_plans,
+    rows,
+    using_settings,
+    write_tables,
+    written,
+    written_lines,
+)
 
 
 def digest(upload):
@@ -207,8 +221,45 @@ def test_a_served_model_is_needed_but_pictures_are_not(spark, awkward_tables, tm
     assert rows(job(spark, [no_pictures, awkward_tables])) == []
 
 
-def test_networks_too_large_to_broadcast_are_refused(spark, awkward_tables, monkeypatch):
+@pytest.mark.parametrize("job", [scoring.evaluate_model_versions, scoring.version_agreement])
+def test_versions_that_do_not_fit_one_broadcast_are_scored_in_groups(spark, awkward_tables, monkeypatch, job):
+    together = rows(job(spark, awkward_tables))
     monkeypatch.setattr(models, "MAX_WEIGHTS", 600)
-    with pytest.raises(JobError, match="choose fewer"):
-        scoring.evaluate_model_versions(spark, awkward_tables)
-    assert list(by("model_version", scoring.evaluate_model_versions(spark, awkward_tables, versions=[2]))) == [2]
+    assert_same(rows(job(spark, awkward_tables)), together)
+    monkeypatch.setattr(models, "MAX_WEIGHTS", 100)
+    with pytest.raises(JobError, match="too many"):
+        job(spark, awkward_tables)
+
+
+def test_a_second_run_reuses_live_entries_and_a_rerun_changes_nothing(spark, awkward_tables, tmp_path, output):
+    def answered(name, *uploads):
+        sent = [
+            {"upload_id": second, "received_at": at(second), "content": awkward.PICTURES[n]} for second, n in uploads
+        ]
+        tables = [write_tables(tmp_path / name, uploads=sent), awkward_tables]
+        return by("upload_id", scoring.online_scoring_cached(spark, tables, output))
+
+    first, later = answered("first", (0, 0)), [(60, 0), (61, 1), (3600, 0), (3601, 0)]
+    second = answered("second", *later)
+    assert {number: row["cached"] for number, row in second.items()} == {60: True, 61: False, 3600: False, 3601: True}
+    assert second[60] == first[0] | {"upload_id": 60, "cached": True}
+    assert answered("second again", *later) == second and answered("first again", (0, 0)) == first
+
+
+@pytest.mark.parametrize("job", [scoring.online_scoring_cached, scoring.class_probabilities, scoring.ab_traffic_split])
+def test_no_picture_is_sorted_or_shuffled(spark, awkward_tables, tmp_path, job):
+    parts = 2 * spark.sparkContext.defaultParallelism
+    for start in range(parts):
+        write_tables(tmp_path, uploads=awkward.TABLES["uploads"][start::parts])
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), executed_plans(spark) as plans:
+        rows(job(spark, [str(tmp_path), awkward_tables]))
+    moved = [found for plan in plans for found in re.findall(r"\) (?:Exchange|Sort)\w*.*\nInput .*", plan)]
+    assert moved and not any("content" in step for step in moved)
+
+
+def test_an_upload_runs_through_its_own_arm_only(spark, awkward_tables):
+    sound = models.load_served_model(spark, awkward_tables)
+    uploads = read_table(spark, awkward_tables, "uploads")
+    in_a = split_traffic(uploads, sound, sound).where("arm = 'A'")
+    only_a = uploads.where(uploads.client_id.isin(list(by("client_id", in_a))))
+    assert_same(rows(split_traffic(only_a, sound, replace(sound, scaling="raises when used"))), rows(in_a))

@@ -1,10 +1,9 @@
 """Writes are all or nothing, happen once, and never destroy anything."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
+from speciesmill import session
 from speciesmill.errors import JobError
 from speciesmill.session import shared_folder
 from speciesmill.sources.catalog import read_table, small_frame
@@ -60,7 +59,12 @@ def test_default_output_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(JobError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_warehouse_stands_in_for_the_shared_folder_unless_a_cluster_cannot_reach_it(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    with monkeypatch.context() as patch, pytest.raises(JobError, match="folder that all executors share"):
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        shared_folder(spark)
+    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))

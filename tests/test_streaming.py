@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,12 @@ from speciesmill.cli import all_jobs
 from speciesmill.plain_sql import statements
 from speciesmill.sources import sinks
 from speciesmill.sources.sinks import Output
-from speciesmill.streaming import records, serving, worker
+from speciesmill.streaming import records, serving, uploads, worker
 from speciesmill.streaming.runner import Pace
 from tests import awkward
+from tests.brute_force import prediction, replay_registry
 from tests.helpers import assert_same, at, by, rows, run_sql, using_settings, write_tables, written
-from tests.scenes import Scene
+from tests.scenes import Scene, pixels
 from tests.test_requests import expected_answers, expected_predictions
 
 STREAMED_TABLES = {
@@ -28,7 +30,7 @@ STREAMED_TABLES = {
     "metric_ingest_stream": ["run_metrics"],
     "registry_state_stream": ["registry_events"],
 }
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(bytes_per_batch=1)
 
 
 @pytest.fixture(autouse=True)
@@ -53,8 +55,7 @@ def run_with_a_crash(run, folder, inputs: dict[str, list[dict]]):
         publish(*arguments)
         raise RuntimeError("crash made up for the test")
 
-    inside_or_while_feeding = (StreamingQueryException, RuntimeError)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(inside_or_while_feeding, match="made up for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
         patch.setattr(sinks, "publish", publish_and_die)
         run()
     return rows(run())
@@ -86,17 +87,73 @@ def test_the_worker_survives_a_crash(spark, awkward_tables, tmp_path, output):
     assert_same(rows(worker.batch_result_messages(spark, tables, output)), expected_answers(scene))
 
 
-@pytest.mark.parametrize("feeding", [{"live": True, "pace": FILE_BY_FILE}, {"portions": 3}], ids=["live", "replay"])
-def test_the_cache_keeps_its_entries_across_a_crash(spark, awkward_tables, tmp_path, output, feeding):
-    in_order = sorted(awkward.TABLES["prediction_log"], key=lambda call: (call["predicted_at"], call["prediction_id"]))
+@pytest.mark.parametrize("in_order", [True, False])
+def test_the_cache_keeps_its_entries_across_a_crash_and_late_calls(spark, awkward_tables, tmp_path, output, in_order):
+    log = sorted(shuffled("prediction_log"), key=lambda call: call["predicted_at"] if in_order else 0)
     result = run_with_a_crash(
-        lambda: serving.cache_stream(spark, str(tmp_path), output, **feeding), tmp_path, {"prediction_log": in_order}
+        lambda: serving.cache_stream(spark, str(tmp_path), output, pace=FILE_BY_FILE), tmp_path, {"prediction_log": log}
     )
     assert_same(result, run_sql(statements()["cache_stream"], awkward_tables))
     expected = run_sql(statements()["cache_outcomes"], awkward_tables)
-    assert_same(
-        [{name: row[name] for name in expected[0]} for row in written(spark, output, "cache_outcomes")], expected
+    appended = sorted(written(spark, output, "cache_outcomes"), key=lambda row: row["batch"])
+    latest = {row["prediction_id"]: {name: row[name] for name in expected[0]} for row in appended}
+    assert_same(list(latest.values()), expected)
+
+
+def served_responses(scene, uploads):
+    """The uploads answered one after the other."""
+    events = [event for event in awkward.TABLES["registry_events"] if event["model_name"] == awkward.CLASSIFIER]
+    entries, failed = {}, dict.fromkeys(["model_version", "species_id", "species_name", "confidence", "scored_at"])
+    for upload in sorted(uploads, key=lambda upload: (upload["received_at"], upload["upload_id"])):
+        now, content = upload["received_at"], upload["content"]
+        versions, _ = replay_registry([event for event in events if event["event_at"] <= now])
+        serving = {row["model_version"] for row in versions if row["stage"] == "Production"} & set(scene.classifiers)
+        status = 503 if not serving else 400 if pixels(content) is None else 200
+        hit = status == 200 and content in entries and (now - entries[content]["scored_at"]).total_seconds() < 3600
+        if status == 200 and not hit:
+            answer = prediction(pixels(content), scene.classifiers[max(serving)])
+            entries[content] = {"model_version": max(serving), **answer, "scored_at": now}
+        answer = entries[content] if status == 200 else failed
+        yield {"upload_id": upload["upload_id"], "http_status": status, "cached": hit, **answer}
+
+
+def test_uploads_are_served_through_promotions_late_files_and_a_crash(spark, awkward_tables, tmp_path, output):
+    promotions = [timedelta(days=days, hours=-3) for days in (0, 2, 4, 5)]
+    sent = [row | {"received_at": row["received_at"] + promotions[row["upload_id"] % 4]} for row in shuffled("uploads")]
+    options, scene = {"cache_folder": str(tmp_path / "cache"), "pace": FILE_BY_FILE}, Scene(awkward_tables)
+    result = run_with_a_crash(
+        lambda: uploads.upload_serving_stream(spark, [str(tmp_path), awkward_tables], output, **options),
+        tmp_path,
+        {"uploads": sent},
     )
+    assert_same(result, list(served_responses(scene, sent)))
+    assert {(row["http_status"], row["model_version"]) for row in result} == {
+        (503, None),
+        (400, None),
+        (200, 1),
+        (200, 2),
+    }
+
+    last_miss = max((row for row in result if row["scored_at"]), key=lambda row: row["scored_at"])
+    again = [row | {"upload_id": 10**7} for row in sent if row["upload_id"] == last_miss["upload_id"]]
+    tables = [write_tables(tmp_path / "next", uploads=again), awkward_tables]
+    assert rows(uploads.upload_serving_stream(spark, tables, **options)) == [
+        last_miss | {"upload_id": 10**7, "cached": True}
+    ]
+
+
+def test_the_registry_stream_reads_only_the_buckets_that_it_touches(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(sinks.StreamTable, "MERGE_EVERY", 16)
+
+    def after_registering(number, name):
+        event = {"event_id": number, "event_at": at(0), "model_version": number, "event_type": "register"}
+        tables = write_tables(tmp_path, registry_events=[event | {"model_name": name}])
+        return set(by("model_name", records.registry_state_stream(spark, tables, output)))
+
+    after_registering(1, "a")
+    [history] = Path(output).glob("stage_events.parquet/batch=0/bucket=*/*.parquet")
+    history.write_bytes(b"spoilt for the test, so that reading it would fail")
+    assert after_registering(2, "b") == {"a", "b"}
 
 
 def test_a_late_event_corrects_the_registry_and_a_deletion_removes_the_row(spark, tmp_path, output):

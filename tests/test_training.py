@@ -13,10 +13,11 @@ from speciesmill.errors import EmptyDatasetError, InvalidEnvironmentError, JobEr
 from speciesmill.plain_sql import statements
 from speciesmill.plans import registry, scoring, tracking, training, workflow
 from speciesmill.sources import sinks
-from speciesmill.training import steps
+from speciesmill.sources.catalog import read_table
+from speciesmill.training import fit, steps
 from speciesmill.training.fit import Settings
 from tests import awkward
-from tests.brute_force import nearest_mean_accuracy, prediction
+from tests.brute_force import nearest_mean_accuracy, network_output, prediction
 from tests.helpers import assert_same, at, by, input_rows, rows, run_sql, write_tables, written
 from tests.scenes import Scene, first_fifth, with_pixels
 
@@ -157,6 +158,106 @@ def test_a_job_stopped_after_any_write_finishes_without_a_second_version(spark,
     assert {(version, "Archived"), (version + 1, "Production")} <= stages(spark, output).items()
 
 
+def test_a_run_stopped_in_an_epoch_keeps_the_earlier_ones_and_goes_on_there(spark, tiny_tables, output, monkeypatch):
+    def history(folder):
+        return rows(
+            training.train_best_checkpoint(spark, tiny_tables, folder, settings=Settings(epochs=4)).orderBy("epoch")
+        )
+
+    def learn(shards, epoch, *arguments, learn=fit._learn):
+        begun.append(epoch)
+        if begun == [0, 1, 2]:
+            raise KeyboardInterrupt
+        return learn(shards, epoch, *arguments)
+
+    begun, undisturbed = [], history(None)
+    monkeypatch.setattr(fit, "_learn", learn)
+    with pytest.raises(KeyboardInterrupt):
+        history(output)
+    [run] = rows(read_table(spark, output, "training_runs"))
+    assert (run["status"], params_of(run)["epochs"], params_of(run)["shards"]) == ("RUNNING", "4", "4")
+    assert logged(spark, output, "val_loss") == [epoch["val_loss"] for epoch in undisturbed[:2]]
+    assert Path(output, "runs", run["run_id"], "epoch=0", "model.parquet").exists()
+
+    assert history(output) == undisturbed and begun == [0, 1, 2, 2, 3]
+    assert [run["status"] for run in rows(read_table(spark, output, "training_runs"))] == ["FINISHED"]
+
+
+@pytest.mark.parametrize(
+    "job", [training.train_and_promote, training.train_staged_model, training.train_best_checkpoint]
+)
+def test_training_gains_over_its_untrained_start(spark, tiny_tables, tmp_path, job):
+    def final_loss(settings):
+        folder = str(tmp_path / str(settings.epochs))
+        job(spark, tiny_tables, folder, settings=settings)
+        return only(logged(spark, folder, "final_train_loss"))
+
+    untrained = final_loss(Settings(epochs=1, learning_rate=0.0))
+    assert final_loss(Settings(epochs=4, batch_size=1)) < 0.95 * untrained
+
+
+def test_many_shards_still_learn(spark, tables, output):
+    result = by(
+        "object_key", training.train_and_promote(spark, tables, output, settings=Settings(3, 4, 0.01, shards=40))
+    )
+    to_beat = baseline(Scene(tables), "small", keys_in(result, "training"), keys_in(result, "validation"))
+    first, *_, last = logged(spark, output, "val_loss")
+    assert accuracy(result, "validation") >= to_beat and last < 0.95 * first
+
+
+def test_new_backbone_weights_train_anew_and_no_saved_model_is_lost(spark, awkward_tables, tmp_path, output):
+    pictures = {f"processed_images/train/{'ab'[n % 2]}/{n}.png": awkward.PICTURES[n] for n in range(8)}
+    tables, (small, *others) = store(tmp_path / "store", pictures, awkward_tables), awkward.TABLES["model_files"]
+    altered = small | {"layers": [layer | {"bias": [1.0] * 9} for layer in small["layers"]]}
+    for version, folders in enumerate([tables, [write_tables(tmp_path / "new", model_files=[altered]), *tables]], 1):
+        result = rows(training.train_and_promote(spark, folders, output, settings=Settings(epochs=1)))
+        assert only(row["model_version"] for row in result) == version
+
+    kept, displaced = (
+        {row["model_uri"] for row in written(spark, output, f"{name}model_files")} for name in ("", "displaced_")
+    )
+    assert displaced == {"models/1", "models/2"}
+    new = {f"models/{awkward.CLASSIFIER}/{version}" for version in (1, 2)}
+    assert kept == {row["model_uri"] for row in (small, *others)} - displaced | new
+
+
+def test_too_many_features_are_refused_before_they_are_whitened(spark, awkward_tables, output, monkeypatch):
+    monkeypatch.setattr(fit, "MAX_FEATURES", 8)
+    with pytest.raises(JobError, match="9 features"):
+        training.train_and_promote(spark, awkward_tables, output)
+    assert [run["status"] for run in rows(read_table(spark, output, "training_runs"))] == ["FAILED"]
+
+
+def test_fine_tuning_improves_the_served_model_and_archives_nothing(spark, tables, output):
+    scene = Scene(tables)
+    names = [entry["name"] for entry in scene.served["classes"]]
+    result = by("object_key", training.fine_tune_served_model(spark, tables, output))
+    [tuned] = [row for row in written(spark, output, "model_files") if row["model_version"] == scene.next_version]
+    known = [image for image in scene.readable_images if image["class_name"] in names]
+    assert set(result) == {image["object_key"] for image in known}
+    for moment, model in (("before", scene.served), ("after", tuned)):
+        for image in known:
+            row, own = result[image["object_key"]], network_output(image["rgb"], model)[
+                names.index(image["class_name"])
+            ]
+            assert row[f"predicted_{moment}"] == prediction(image["rgb"], model)["species_name"]
+            assert row[f"probability_{moment}"] == pytest.approx(own)
+
+    train, test = ([row for row in result.values() if row["split"] == split] for split in ("train", "test"))
+    loss, right = {}, {}
+    for moment in ("before", "after"):
+        loss[moment] = fmean(-np.log(max(row[f"probability_{moment}"], 1e-7)) for row in train)
+        right[moment] = fmean(row[f"predicted_{moment}"] == row["class_name"] for row in test)
+    assert loss["after"] < 0.9 * loss["before"] and right["after"] >= 0.95 * right["before"]
+    assert all(
+        old["weights"] != new["weights"] for old, new in zip(scene.served["layers"], tuned["layers"], strict=True)
+    )
+
+    training.fine_tune_served_model(spark, [output, tables], output)
+    before = {row["model_version"]: row["stage"] for row in scene.versions}
+    assert stages(spark, output) == before | {scene.next_version: "Staging"}
+
+
 def test_staged_model(spark, tables, output):
     scene = Scene(tables)
     result = by("object_key", training.train_staged_model(spark, tables, output))
@@ -279,6 +380,17 @@ def test_failed_trials_are_recorded_and_the_search_goes_on(spark, awkward_tables
     assert "backbones/absent" in errors[0] and "diverged" in errors[2]
 
 
+def test_a_backbone_that_raises_fails_only_its_own_trials(spark, awkward_tables, tmp_path, output):
+    saved = [
+        row | {"scaling": "sepia"} if "large" in row["model_uri"] else row for row in awkward.TABLES["model_files"]
+    ]
+    tables = [write_tables(tmp_path, model_files=saved), awkward_tables]
+    board = rows(training.grid_search_training(spark, tables, output, epochs=1).orderBy("trial"))
+    assert [row["status"] for row in board] == ["finished"] * 8 + ["failed"] * 4
+    errors = [params_of(run)["error"] for run in written(spark, output, "training_runs") if run["status"] == "FAILED"]
+    assert len(errors) == 4 and all("sepia" in error for error in errors)
+
+
 def test_a_search_in_which_all_trials_fail_has_no_winner(spark, awkward_tables):
     board = rows(training.grid_search_training(spark, awkward_tables, backbones=("absent",)))
     assert len(board) == 4 and only((row["status"], row["is_winner"]) for row in board) == ("failed", False)
