@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 
 class OpenBins:
-    """Bins by their free room. Leaf r of the tree holds r while a bin has that room; a parent holds its greater child."""
+    """Bins by their free room. Leaf r holds r while a bin has that room; a parent holds its greater child."""
 
     def __init__(self, capacity: int):
         self.leaves = 1 << capacity.bit_length()
@@ -39,7 +39,7 @@ class OpenBins:
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """The bins, each as the positions of its items. Sizes are from 1 to `capacity`; equal ones go in their own order."""
+    """The bins, each as the positions of its items. Sizes are from 1 to `capacity`; equal ones keep their order."""
     bins: list[list[int]] = []
     open_bins = OpenBins(capacity)
     for item in sorted(range(len(sizes)), key=lambda item: -sizes[item]):

@@ -60,6 +60,7 @@ _FURNITURE_WORDS = set(
 _WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DIGITS = re.compile("[0-9]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _SHORT_BLOCK = 120
 
 
@@ -73,7 +74,8 @@ def read_page(host: str, html: str) -> tuple:
     reader = _Reader(host)
     # Some Python versions raise on a marked section that they do not know; a browser takes it for a comment.
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
-    reader.close()
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     features = {}
     for place, text, link_chars in reader.blocks:

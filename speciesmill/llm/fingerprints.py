@@ -24,7 +24,7 @@ from speciesmill.llm.batches import chunk_function
 from speciesmill.llm.corpus import spare_name, utf8
 from speciesmill.llm.parsing import parse
 
-SKETCH_SIZE = 64
+SKETCH_SIZE = 128
 SHORTEST_PHRASE = 12
 """In bytes. Shorter phrases are common to unrelated texts of one language."""
 

@@ -27,7 +27,7 @@ LEAST_WORDS = 50
 _HASH_BYTES = 16
 _ANCHORS = (
     "array<struct<fingerprint: binary, before: binary, after: binary, "
-    "reaches: array<struct<left: int, right: int, first_line: int, last_line: int>>>>"
+    "reaches: array<struct<left: int, right: int, first_line: int, last_line: int, next_line: int>>>>"
 )
 
 
@@ -99,7 +99,7 @@ def windows(words: Sequence[int], least_lines: int, least_words: int) -> Iterato
 def winnow(text: bytes, least_lines: int, least_words: int) -> list[tuple]:
     """The lines that are the least of some window, each with its neighbours' hashes and how far its windows reach."""
     lines = {number: line for number, raw in enumerate(text.split(b"\n")) if (line := raw.strip())}
-    numbers, hashes = list(lines), list(map(xxh3_128_digest, lines.values()))
+    numbers, hashes = [*lines, len(text) + 1], list(map(xxh3_128_digest, lines.values()))
     words = [len(line.split(None, least_words)) for line in lines.values()]
     selected: dict[int, list[tuple[int, int]]] = {}
     for first, last in sorted(set(windows(words, least_lines, least_words))):
@@ -109,7 +109,7 @@ def winnow(text: bytes, least_lines: int, least_words: int) -> list[tuple]:
             hashes[at],
             b"".join(reversed(hashes[spans[0][0] : at])),
             b"".join(hashes[at + 1 : max(last for _, last in spans) + 1]),
-            [(at - first, last - at, numbers[first], numbers[last]) for first, last in spans],
+            [(at - first, last - at, numbers[first], numbers[last], numbers[last + 1]) for first, last in spans],
         )
         for at, spans in selected.items()
     ]
@@ -125,21 +125,20 @@ def _later_runs(docs: DataFrame, least_lines: int, least_words: int) -> DataFram
     matched = lookup(anchors, repeated, ["fingerprint"], "semi")
 
     def extended(side: str, lines: str) -> Column:
-        return F.substring(F.col(side), F.lit(1), F.col(lines) * _HASH_BYTES).alias(side)
+        return F.substring(F.col(side), F.lit(1), F.col(lines) * _HASH_BYTES)
 
     match = ["fingerprint", "before", "after"]
     position = F.struct("document", "first_line")
-    extensions = matched.select("*", F.inline("reaches")).select(
-        "fingerprint", extended("before", "left"), extended("after", "right"), "document", "first_line", "last_line"
-    )
+    both_ways = {"before": extended("before", "left"), "after": extended("after", "right")}
+    extensions = matched.select("*", F.inline("reaches")).withColumns(both_ways).drop("reaches", "left", "right")
     extensions = stored(extensions, "line-matches")
     sources = extensions.groupBy(*match).agg(F.min(position).alias("source"), F.count("*").alias("count"))
     later = lookup(extensions, sources.where(F.col("count") > 1), match, "inner").where(position > F.col("source"))
 
-    # Matches that overlap or touch grow into one run.
+    # Matches that overlap, or that only blank lines part, grow into one run.
     in_order = Window.partitionBy("document").orderBy("first_line", "last_line")
-    covered = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.withColumn("opens", F.coalesce(F.col("first_line") > covered + 1, F.lit(True)))
+    covered = F.max("next_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = later.withColumn("opens", F.coalesce(F.col("first_line") > covered, F.lit(True)))
     return (
         opened.withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("document", "run")

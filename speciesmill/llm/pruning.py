@@ -11,7 +11,7 @@ from speciesmill.llm.dom import Role
 _ATTENUATION = 0.9
 # Even text that never changes weighs a little, so that a site of near copies still has a main branch.
 _LEAST_WEIGHT = 0.1
-_LONG_TEXT = 400
+_PARAGRAPH, _LONG_TEXT = 150, 400
 _TEXT_ROLES = (Role.PROSE, Role.NAMED_PROSE, Role.HEADLINE)
 
 
@@ -87,13 +87,20 @@ def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
         branch = pending.pop()
         kept.add(branch)
         # Measured against the branch itself, so that an article that many pages share is not taken apart.
-        least = threshold * min(branch.peak, 1)
-        pending += (
-            child for child in branch.children if child.role not in (Role.BOX, Role.NAMED_PROSE) or child.peak >= least
-        )
+        pending += (child for child in branch.children if not _is_insert(child, branch, threshold * branch.peak))
     return [branch in kept for branch in branches]
 
 
+def _is_insert(branch: Branch, article: Branch, least: float) -> bool:
+    """Whether a branch inside an article is noise, or a box of entries under a fixed heading beside the paragraphs."""
+    if branch.role not in (Role.BOX, Role.NAMED_PROSE):
+        return False
+    fixed_heading = any(child.role in _TEXT_ROLES and child.peak < least for child in branch.children[:1])
+    has_entries = sum(child.weight for child in branch.children if child.role == Role.BOX) > branch.weight / 2
+    beside_paragraphs = any(child.role == Role.PROSE and child.chars >= _PARAGRAPH for child in article.children)
+    return branch.peak < least or (fixed_heading and has_entries and beside_paragraphs)
+
+
 def _may_hold_article(branch: Branch, page_weight: float) -> bool:
     """Furniture does not, unless it wraps the headline and most of the page, as a form around everything does."""
     return branch.role != Role.FURNITURE or (branch.has_headline and branch.weight > page_weight / 2)

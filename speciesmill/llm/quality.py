@@ -61,10 +61,10 @@ class Features:
 class Ftrl:
     """The update rule. Its state has two rows: the sum of adjusted gradients, and the sum of squared gradients."""
 
-    rate: float = 0.5
-    smoothing: float = 0.05
-    l1: float = 0.02
-    l2: float = 0.1
+    rate: float = 4.0
+    smoothing: float = 0.5
+    l1: float = 0.01
+    l2: float = 0.01
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         pull, squares = state

@@ -21,12 +21,10 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,7 +188,7 @@ def _segment_lists(
 
 def _save(address: str, values: np.ndarray) -> None:
     """Write under a name of this attempt's own and then rename, so that nobody sees half a file."""
-    system, path = FileSystem.from_uri(quote(address, safe="/:@"))
+    system, path = files.in_task(address)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as stream:
         np.save(stream, values)

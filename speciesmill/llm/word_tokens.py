@@ -55,14 +55,15 @@ class SentenceTokenizer:
         return pack_ids([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.spellings))])
 
     def _spellings(self) -> dict[int, str]:
-        """What the tokenizer makes of each letter inside a word, so that a word of these can go straight to its model."""
+        """What the tokenizer makes of each letter inside a word, so that such words can go straight to its model."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         added = (token.content.strip(_STOPS.decode()) for token in self.tokenizer.get_added_tokens_decoder().values())
         if splitter is None or any(content.isalpha() for content in added):
             return {}
 
         def pieces(text: str) -> list[str]:
-            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
 
         alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
         return {ord(letter): own for letter, own in alone.items() if pieces(f"a{letter}a.") == [f"a{own}a", "."]}
