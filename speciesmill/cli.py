@@ -62,9 +62,10 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    given = vars(build_parser().parse_args(arguments))
-    job = all_jobs()[given["job"]]
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    jobs = jobs or all_jobs()
+    given = vars(build_parser(jobs).parse_args(arguments))
+    job = jobs[given["job"]]
     spark = build_session(given["job"])
     try:
         if _writes(job) and not given["output"]:
@@ -80,12 +81,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="speciesmill", description="Spark jobs for the life cycle of a picture classifier."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
