@@ -2,6 +2,9 @@
 
 A pre-token that is a token as it stands is found by a minimal perfect hash. Any other is merged from its bytes, which
 are kept in a linked list, with a heap of the pairs that can merge; so even a huge one takes only n log n steps.
+
+The ids are those of tiktoken, except that the two may know different versions of Unicode, and then cut a text
+differently next to a letter that only one of them knows. Decoding gives back the text either way.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from speciesmill.llm.bpe import decode_ids, encode_texts
 from speciesmill.llm.corpus import read_corpus
 from speciesmill.llm.credentials import RULES, with_credentials
 from speciesmill.llm.embedding_dedup import embedding_groups
+from speciesmill.llm.fingerprints import with_fingerprints
 from speciesmill.llm.line_dedup import drop_repeated_lines
 from speciesmill.llm.packing import Windows, pack_in_order
 from speciesmill.llm.quality import QualityModel, train_quality_model, with_quality_score
@@ -37,7 +38,7 @@ def secret_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("credentials", lambda part: part.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return with_credentials(spread(read_corpus(spark, tables).select("doc_id", "text"))).select(
+    return with_credentials(read_corpus(spark, tables)).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES if rule.strong),
         F.sha2(listed(F.filter("credentials", lambda part: part.strong)), 256).alias("base_sha256"),
@@ -63,7 +64,12 @@ def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def bpe_round_trip(spark: SparkSession, tables: Tables, tokenizer_folder: str | None = None) -> DataFrame:
+def document_fingerprints(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per document, the fingerprint by which `fingerprints.likeness` compares it with others."""
+    return with_fingerprints(spread(read_corpus(spark, tables).select("doc_id", "text"))).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, tables: Tables, *, tokenizer_folder: str | None = None) -> DataFrame:
     """Per document, its number of byte-level BPE tokens, and digests of the ids and of what they decode to."""
     ranks = read_vocabulary(BYTE_RANKS, tokenizer_folder)
     docs = spread(read_corpus(spark, tables).select("doc_id", "text"))
@@ -76,7 +82,7 @@ def bpe_round_trip(spark: SparkSession, tables: Tables, tokenizer_folder: str |
 
 
 def token_shards(
-    spark: SparkSession, tables: Tables, folder: str | None = None, tokenizer_folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Write all documents as packed id matrices, by default in the shared folder, and return one row per sequence."""
     folder = folder or new_folder(spark, "token-shards")
@@ -117,6 +123,6 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
-def packed_pieces(spark: SparkSession, tables: Tables, tokenizer_folder: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, tables: Tables, *, tokenizer_folder: str | None = None) -> DataFrame:
     """Per piece of a document, where it lies in the document and in its training sequence."""
     return pack_documents(read_corpus(spark, tables), tokenizer_folder).drop("token_ids")

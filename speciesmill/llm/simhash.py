@@ -5,8 +5,8 @@ large part by every probe. So the trees are sharded by the pigeonhole rule: two
 on some blocks of bits, and each value of such blocks is a bucket with a tree of its own. A crowded bucket gets
 several trees, and its fingerprints probe them all. No link is lost either way.
 
-The trees are built on the executors and stay a table with one row per shard. Spark broadcasts that table when it
-measures it to be below its broadcast threshold. Beyond it, each shard is copied only to the tasks that probe it.
+The trees are built on the executors, as a table with one row per shard. That table is broadcast while its counted
+size is at most BROADCAST_BYTES. Beyond that, each shard is copied by a shuffle to just the tasks that probe it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from speciesmill.operators.joins import lookup
 from speciesmill.session import checkpoint, map_batches, ship_package
 
 SEED = 42
+BROADCAST_BYTES = 10 * 1024 * 1024
+_BYTES_PER_NODE = 24
 _SHINGLES_PER_STEP = 1 << 15
 _PRINTS_PER_BUCKET = 64
 _MOST_MASKS = 64
@@ -117,6 +119,8 @@ def hamming_links(prints: DataFrame, radius: int, tree_size: int = 2048, shard_s
     forests = members.groupBy("shard").applyInArrow(_grow, f"shard bigint, {arrays}")
     probes = in_trees(placed.withColumn("target", F.explode(F.sequence(F.lit(0).cast("bigint"), "part"))), "target")
     blocks = probes.groupBy("shard", "part").agg(F.collect_list(F.struct("node", "tree")).alias("probes"))
+    if placed.count() * _BYTES_PER_NODE <= BROADCAST_BYTES:
+        forests = F.broadcast(forests)
     return map_batches(lookup(blocks, forests, ["shard"], "inner"), partial(_probe, radius=radius), LINK)
 
 

@@ -62,7 +62,9 @@ def test_any_three_flipped_bits_leave_one_bucket_shared(prints):
     assert prints / 2 ** min(distance(mask, 0) for mask in masks) < 256
 
 
-def test_crowded_buckets_are_split_without_losing_a_link(spark, like_a_cluster):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_crowded_buckets_are_split_without_losing_a_link(spark, like_a_cluster, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("speciesmill.llm.simhash.BROADCAST_BYTES", broadcast_bytes)
     prints = crowded_prints(500).tolist()
     nodes = small_frame(spark, [{"node": node} for node in prints], "node bigint")
     links = [(row["node"], row["parent"]) for row in rows(hamming_links(nodes, 3, tree_size=8, shard_size=100))]

@@ -72,7 +72,7 @@ def test_odd_rows_come_back_whole_whatever_the_partitioning(spark, tmp_path, ran
 
 
 def test_the_sample_corpus_is_packed_tightly(spark, tables, output, byte_encoding):
-    index, layout = rows(token_shards(spark, tables, output)), Layout(4096, 50256, 50256)
+    index, layout = rows(token_shards(spark, tables, folder=output)), Layout(4096, 50256, 50256)
     docs = [(doc["doc_id"], doc["text"]) for doc in input_rows(tables, "documents")]
     assert segments_in(output, index, layout) == segments_of(docs, byte_encoding, layout)
     assert sum(row["n_tokens"] for row in index) > 0.99 * 4096 * len(index)
