@@ -26,11 +26,12 @@ class Role(IntEnum):
     PROSE = 1
     NAMED_PROSE = 2
     HEADLINE = 3
-    GRID = 4
-    BOX = 5
-    MAIN = 6
-    ARTICLE = 7
-    FURNITURE = 8
+    HEADING = 4
+    GRID = 5
+    BOX = 6
+    MAIN = 7
+    ARTICLE = 8
+    FURNITURE = 9
 
 
 # Element names of HTML, by what they mean for the text.
@@ -51,12 +52,13 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(_HEADINGS | {"p"}, _HEADINGS),
 }
-# Words that authors put into the class, id or role of what surrounds an article.
+# Words that authors put into the class, id or role of what surrounds an article, and of the article itself.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DIGITS = re.compile("[0-9]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -116,10 +118,10 @@ def _describe(tag: str, names: str, in_article: bool) -> tuple[str, Role | None]
     is_header = tag == "header" or "header" in words
     if tag not in _BLOCKS:
         return label, None
-    if words & _FURNITURE_WORDS or (not in_article if is_header else tag in _FURNITURE):
+    if words & _FURNITURE_WORDS or (not (in_article or words & _ARTICLE_WORDS) if is_header else tag in _FURNITURE):
         return label, Role.FURNITURE
-    if tag == "h1":
-        return label, Role.HEADLINE
+    if tag in _HEADINGS:
+        return label, Role.HEADLINE if tag == "h1" else Role.HEADING
     if tag in _PROSE:
         return label, Role.NAMED_PROSE if words else Role.PROSE
     return label, {"article": Role.ARTICLE, "main": Role.MAIN}.get(tag, Role.GRID if tag in _GRID else Role.BOX)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from speciesmill.llm.dom import Role
 
@@ -11,8 +11,8 @@ from speciesmill.llm.dom import Role
 _ATTENUATION = 0.9
 # Even text that never changes weighs a little, so that a site of near copies still has a main branch.
 _LEAST_WEIGHT = 0.1
-_PARAGRAPH, _LONG_TEXT = 150, 400
-_TEXT_ROLES = (Role.PROSE, Role.NAMED_PROSE, Role.HEADLINE)
+_LONG_TEXT = 400
+_TEXT_ROLES = (Role.PROSE, Role.NAMED_PROSE, Role.HEADLINE, Role.HEADING)
 
 
 @dataclass(eq=False)
@@ -37,8 +37,14 @@ class Branch:
     importance: float = 0.0
     peak: float = 0.0
     weight: float = 0.0
-    has_headline: bool = False
+    headline_weight: float = 0.0
     has_landmark: bool = False
+    has_furniture: bool = False
+    is_plain_grid: bool = False
+
+    @property
+    def has_headline(self) -> bool:
+        return self.headline_weight > 0
 
     @property
     def own_weight(self) -> float:
@@ -49,6 +55,26 @@ class Branch:
         """The weight of the text that stands right in this element or in its paragraphs."""
         return self.own_weight + sum(child.weight for child in self.children if child.role in _TEXT_ROLES)
 
+    @property
+    def is_thread(self) -> bool:
+        """Whether its text lies in entries of several fields but no heading, as comments have an author and a text."""
+        entries = [
+            child
+            for child in self.children
+            if child.role == Role.BOX
+            and len(child.children) + bool(child.chars) > 1
+            and not any(part.role == Role.HEADING or part.has_headline for part in child.children)
+        ]
+        listed = len(entries) > len({entry.label for entry in entries})
+        titled = bool(entries) and self.children[0].role == Role.HEADING
+        return (listed or titled) and not self.has_headline and sum(entry.weight for entry in entries) > self.weight / 2
+
+    @property
+    def claim(self) -> float:
+        """How strongly it competes with its siblings for holding the article."""
+        only_headline = self.weight <= self.headline_weight
+        return self.weight * 8**self.has_landmark * 8 ** (self.has_headline and not only_headline) / 4**self.is_thread
+
     def sum_up(self, threshold: float) -> None:
         """Work out the composite importance and the other totals, once the children have theirs."""
         self.all_chars = self.chars + sum(child.all_chars for child in self.children)
@@ -59,9 +85,11 @@ class Branch:
         self.peak = max(self.importance, own / (self.chars or 1), *(child.peak for child in self.children))
         self.weight = self.own_weight + sum(child.weight for child in self.children)
         is_headline = self.role == Role.HEADLINE and self.content >= threshold
-        self.has_headline = is_headline or any(child.has_headline for child in self.children)
+        self.headline_weight = self.weight if is_headline else sum(child.headline_weight for child in self.children)
         is_landmark = self.role in (Role.MAIN, Role.ARTICLE)
         self.has_landmark = is_landmark or any(child.has_landmark for child in self.children)
+        self.is_plain_grid = self.role == Role.GRID and all(child.is_plain_grid for child in self.children)
+        self.has_furniture |= any(child.has_furniture or child.role == Role.FURNITURE for child in self.children)
 
 
 def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
@@ -76,9 +104,9 @@ def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
         branches[branch.parent].children.append(branch)
     for branch in reversed(branches):
         branch.sum_up(threshold)
-    page_weight = branches[0].weight
+    page = replace(branches[0])
     for branch in reversed(branches):
-        branch.children = [child for child in branch.children if child.weight and _may_hold_article(child, page_weight)]
+        branch.children = [child for child in branch.children if child.weight and _may_hold_article(child, page)]
         branch.sum_up(threshold)
 
     kept: set[Branch] = set()
@@ -92,18 +120,21 @@ def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
 
 
 def _is_insert(branch: Branch, article: Branch, least: float) -> bool:
-    """Whether a branch inside an article is noise, or a box of entries under a fixed heading beside the paragraphs."""
-    if branch.role not in (Role.BOX, Role.NAMED_PROSE):
-        return False
-    fixed_heading = any(child.role in _TEXT_ROLES and child.peak < least for child in branch.children[:1])
-    has_entries = sum(child.weight for child in branch.children if child.role == Role.BOX) > branch.weight / 2
-    beside_paragraphs = any(child.role == Role.PROSE and child.chars >= _PARAGRAPH for child in article.children)
-    return branch.peak < least or (fixed_heading and has_entries and beside_paragraphs)
+    """Whether a branch inside an article is noise, or a thread that stands beside the article's paragraphs."""
+    if branch.is_thread and any(child.role == Role.PROSE for child in article.children):
+        return branch.children[0].role == Role.HEADING or branch.children[0].peak < least
+    return branch.role in (Role.BOX, Role.NAMED_PROSE) and branch.peak < least
 
 
-def _may_hold_article(branch: Branch, page_weight: float) -> bool:
-    """Furniture does not, unless it wraps the headline and most of the page, as a form around everything does."""
-    return branch.role != Role.FURNITURE or (branch.has_headline and branch.weight > page_weight / 2)
+def _may_hold_article(branch: Branch, page: Branch) -> bool:
+    """Furniture does not, unless it only wraps the article, as a form around the page or a box "with sidebar" does."""
+    if branch.role != Role.FURNITURE or (branch.has_headline and branch.has_landmark):
+        return True
+    if branch.weight <= page.weight / 2:
+        return False
+    if page.has_headline:
+        return branch.has_headline
+    return branch.has_landmark if page.has_landmark else branch.has_furniture
 
 
 def _article_branches(branch: Branch, threshold: float, kept: set[Branch]) -> list[Branch]:
@@ -111,19 +142,20 @@ def _article_branches(branch: Branch, threshold: float, kept: set[Branch]) -> li
     beside: list[Branch] = []
     marked = False
     while branch.children and branch.role != Role.ARTICLE:
-        best = max(branch.children, key=lambda child: child.weight * 8**child.has_landmark * 4**child.has_headline)
+        best = max(branch.children, key=lambda child: child.claim)
         if best.role in _TEXT_ROLES or (branch.prose_weight >= best.weight and not best.has_landmark):
             break
         marked = marked or branch.role == Role.MAIN
         parts = _parts_with(best, branch, threshold)
         if any(part.role in _TEXT_ROLES for part in parts) and branch.content >= threshold:
             kept.add(branch)
-        if sum(_alike(part, best) for part in parts) > 1:
+        is_data_table = best.is_plain_grid and any(part.has_headline for part in beside + parts)
+        if is_data_table or sum(_alike(part, best) for part in parts) > 1:
             return beside + parts
         beside += (part for part in parts if part is not best)
         branch = best
-    vouched = marked or branch.has_landmark or branch.all_chars >= _LONG_TEXT <= branch.weight / _LEAST_WEIGHT
-    if not (vouched or branch.peak >= threshold):
+    is_long = min(branch.all_chars, branch.weight / _LEAST_WEIGHT) >= _LONG_TEXT
+    if not (marked or branch.has_landmark or is_long or branch.peak >= threshold):
         return beside
     if branch.role != Role.PAGE:
         return [*beside, branch]
@@ -141,11 +173,16 @@ def _parts_with(body: Branch, parent: Branch, threshold: float) -> list[Branch]:
     headlines = [] if body.has_headline else [place for place in range(at) if siblings[place].has_headline]
     first = headlines[-1] if headlines else at
     encloses_article = not body.has_landmark and not body.has_headline and parent.role != Role.PAGE
+    is_layout_cell = body.role == Role.GRID and 2 * body.claim > sum(sibling.claim for sibling in siblings)
+    may_continue = not is_layout_cell and (not body.has_headline or parent.role == Role.MAIN)
+    may_be_lead = body.has_headline and body.role == Role.BOX and not body.has_landmark
 
     def belongs(place: int, sibling: Branch) -> bool:
-        is_text = sibling.role in _TEXT_ROLES or (bool(headlines) and sibling.prose_weight > sibling.weight / 2)
-        continues = _alike(sibling, body) and not (body.has_headline and place < at)
-        return first <= place < at or continues or (encloses_article and is_text)
+        is_prose = sibling.prose_weight > sibling.weight / 2
+        is_text = sibling.role in _TEXT_ROLES or (bool(headlines) and is_prose)
+        follows_lead = may_be_lead and place == at + 1 and is_prose and sibling.weight > body.weight / 2
+        continues = may_continue and _alike(sibling, body) and not (body.has_headline and place < at)
+        return first <= place < at or continues or follows_lead or (encloses_article and is_text)
 
     return [
         sibling

@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     prune = value_function(spark, lambda: partial(kept_nodes, threshold=threshold), "array<boolean>")
     verdicts = scored.groupBy("layout").agg(in_order.alias("nodes")).select("layout", prune("nodes").alias("kept"))
 
-    judged = parsed.select("page_id", "url", "layout", "blocks").join(broadcast_if_small(verdicts), "layout")
+    judged = lookup(parsed, broadcast_if_small(verdicts), ["layout"], "inner")
     blocks = F.filter("blocks", lambda block: F.col("kept")[block["place"]])
     return judged.select("page_id", "url", F.array_join(blocks["text"], "\n").alias("text"))
 

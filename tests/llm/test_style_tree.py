@@ -30,6 +30,13 @@ LAYOUTS = {
     "table": "<table><tr><td colspan=2>{notice}<tr><td>{menu}{links}<td><h1>{title}</h1>{body}<tr><td>{legal}</table>",
     "wrapped": "<form><div>{menu}</div><div class='c'><h1>{title}</h1><div class='d'>{body}</div>"
     "<div class='e'>{comments}</div></div><div>Page {number} of 900</div></form>",
+    "untitled form": "<form><nav>{menu}</nav><div><h2>{title}</h2>{body}</div><footer>{advert}</footer></form>",
+    "own header": "<div id='header'><h1>Site</h1></div><div><div class='entry-header'><h1>{title}</h1></div>"
+    "<div class='entry-body'>{body}</div></div><div class='comments-area'>{comments}</div>",
+    "bare adverts": "<div><p>{advert}</p></div><div><h1>{title}</h1>{body}</div><div><p>{advert}</p></div>",
+    "cells": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{advert}<tr><td>{comments}</table>",
+    "lead": "<div><div class='t'><h1>{title}</h1><p>{lead}</div><div class='b'>{rest}</div></div><div>{comments}</div>",
+    "data table": "<div>{menu}</div><div><h1>{title}</h1><table>{cells}</table></div>",
     "flat": "{menu}<h1>{title}</h1>{body}<div>{legal}</div>",
     "sections": "<div class='m'>{menu}</div><div class='k'><h2>{title}</h2>{sections}</div><div>{legal}</div>",
     "boxes": "<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div>{notice}</div>",
@@ -46,6 +53,9 @@ def site_page(layout, number, rng):
         "body": "".join(f"<p>{text}</p>" for text in paragraphs),
         "sections": "".join(f"<section><p>{text}</p></section>" for text in paragraphs),
         "boxes": "".join(f"<div>{text}</div>" for text in paragraphs),
+        "lead": paragraphs[0],
+        "rest": "".join(f"<p>{text}</p>" for text in paragraphs[1:]),
+        "cells": "".join(f"<tr><td>{text}" for text in paragraphs),
         "breaks": "<br><br>".join(paragraphs),
         "comments": "<h3>Readers write</h3>"
         + "".join(comment.format(sentence(rng, 2), prose(rng, 2)) for _ in range(rng.randint(0, 6))),
@@ -119,7 +129,9 @@ def test_a_site_of_near_copies_keeps_its_article(spark):
     assert {row["text"] for row in rows(extract_main_text(pages(spark, records)))} == {text}
 
 
-def test_the_sample_pages(spark, tables):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_the_sample_pages(spark, like_a_cluster, monkeypatch, tables, broadcast_bytes):
+    monkeypatch.setattr("speciesmill.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_bytes)
     found = by("page_id", page_texts(spark, tables))
     for page in input_rows(tables, "pages"):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
