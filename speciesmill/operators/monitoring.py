@@ -20,7 +20,7 @@ from speciesmill.operators.calls import (
     with_species_names,
 )
 from speciesmill.operators.joins import broadcast_if_small, lookup
-from speciesmill.operators.ordered import Running, first_rows, row_position, running_max, running_sum, with_running
+from speciesmill.operators.ordered import first_rows, row_position, running_max, running_sum, with_running
 from speciesmill.session import checkpoint
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -259,7 +259,8 @@ def estimated_distinct_images(log: DataFrame, precision: int = 15) -> DataFrame:
         .groupBy("day")
         .agg(F.count("*").alias("calls"), F.hll_sketch_agg("picture", precision).alias("sketch"))
     )
-    return with_running(daily, [], ["day"], so_far=Running(F.col("sketch"), F.hll_union_agg, F.hll_union)).select(
+    # There is one row per day, so one window can hold them all.
+    return daily.withColumn("so_far", F.hll_union_agg("sketch").over(Window.orderBy("day"))).select(
         "day",
         "calls",
         F.hll_sketch_estimate("sketch").alias("distinct_images"),
