@@ -51,7 +51,7 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class WordMemory(dict):
-    """The packed ids of the words that a task has met. It starts afresh when full, which changes no result."""
+    """The packed ids of the words met so far. When full it forgets the later half, as frequent words come early."""
 
     def __init__(self, encode: Callable[[AnyStr], bytes]):
         super().__init__()
@@ -60,7 +60,8 @@ class WordMemory(dict):
     def __missing__(self, word: AnyStr) -> bytes:
         ids = self.encode(word)
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            while len(self) > _REMEMBERED_WORDS // 2:
+                self.popitem()
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids

@@ -6,6 +6,7 @@ That is exact for tokenizers that drop white space and merge nothing across it.
 from __future__ import annotations
 
 import re
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,7 +17,6 @@ ENDS_SENTENCE = 1 << 31
 """Set on the last id of a sentence."""
 
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}(?!\S)|[。！？]""")
-_STOPS = b".,!?;:"
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _PROBE = " It's  Zoë's 1,204th\n\ncafé, isn't it?! Ja.\tNein: naïve\r\nДа "
 
@@ -26,7 +26,8 @@ class SentenceTokenizer:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.spellings = self._spellings()
+        self.tokenize, self.spellings = self.tokenizer.model.tokenize, self._spellings()
+        self.stops = "".join(mark for mark in punctuation if self._pieces(f"a{mark}") == ["a", mark]).encode()
         self.is_plain = re.compile(f"[{''.join(map(chr, self.spellings))}]+" if self.spellings else "(?!)").fullmatch
         self.memory = WordMemory(self._encode_word)
         self.by_word = self.memory.join(_PROBE.encode().split()) == self._encode_whole(_PROBE)
@@ -46,24 +47,22 @@ class SentenceTokenizer:
         return pack_ids(ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(_STOPS)
+        stem = word.rstrip(self.stops)
         letters = stem.decode(errors="replace")
         if not self.is_plain(letters):
             return self._encode_whole(word.decode(errors="replace"))
         if stem != word:
             return self.memory[stem] + self.memory[word[len(stem) :]]
-        return pack_ids([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.spellings))])
+        return pack_ids([token.id for token in self.tokenize(letters.translate(self.spellings))])
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalized)] if splitter else [normalized]
 
     def _spellings(self) -> dict[int, str]:
         """What the tokenizer makes of each letter inside a word, so that such words can go straight to its model."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        added = (token.content.strip(_STOPS.decode()) for token in self.tokenizer.get_added_tokens_decoder().values())
-        if splitter is None or any(content.isalpha() for content in added):
+        if any(token.content[0].isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
             return {}
-
-        def pieces(text: str) -> list[str]:
-            normalized = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
-
-        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
-        return {ord(letter): own for letter, own in alone.items() if pieces(f"a{letter}a.") == [f"a{own}a", "."]}
+        alone = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        return {ord(letter): own for letter, own in alone.items() if self._pieces(f"a{letter}a") == [f"a{own}a"]}

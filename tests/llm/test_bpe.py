@@ -31,7 +31,7 @@ def test_a_whole_token_is_not_merged_and_a_tie_goes_to_the_left():
     assert encoder.merge(b"aaaaa") == [256, 256, ord("a")]
 
 
-def test_a_full_memory_starts_afresh(monkeypatch):
+def test_a_full_memory_makes_room(monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_WORDS", 3)
     memory = WordMemory(str.encode)
     assert memory.join("abcabdefa") == b"abcabdefa" and len(memory) <= 3
