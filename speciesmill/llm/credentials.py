@@ -7,6 +7,8 @@ if a complementary part stands near them in the same paragraph.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +64,14 @@ RULES = (
     Rule("blank line", SCOPE_END, r"(\n[\x20\t\r]*\n\s*)"),
 )
 
+# Without a strong part or a secret, nothing in a text can be reported. Each of those kinds leaves one of these traces,
+# which are far cheaper to look for than the rules themselves.
+_TRACES = {
+    r"""[:=](?<=(?i:word|wd|secret|token|key|pass|pin|["'\x20]).)""": ("assign", "passcode"),
+    f"{_BASE64}{{20}}": ("access", "hex", "opaque"),
+    "://": ("userinfo",),
+}
+
 
 def with_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """The documents with a column `credentials`: the reported parts by start, then in the order of RULES.
@@ -143,9 +153,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
     Spark's pattern functions return no positions, so these are running sums of the lengths of matches and gaps.
     """
-    # Without a strong part or a secret, nothing in a text can be reported.
-    needed = "|".join(rule.pattern for rule in RULES if rule.strong or rule.role == SECRET)
-    suspects = docs.where(F.col("text").rlike(needed))
+    text, patterns = F.col("text"), {rule.kind: rule.pattern for rule in RULES}
+    confirmed = (text.rlike(trace) & text.rlike("|".join(map(patterns.get, kinds))) for trace, kinds in _TRACES.items())
+    suspects = docs.where(reduce(or_, confirmed))
     matches = F.concat(*(_measured_matches(number, rule) for number, rule in enumerate(RULES)))
     measured = suspects.select(document_key().alias("document"), matches.alias("matches")).dropDuplicates(["document"])
 
