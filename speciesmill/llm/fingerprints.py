@@ -4,7 +4,7 @@ A fingerprint is binary: the 8-byte name of the whole text, followed by the leas
 4 bytes each, in rising order. The first tells equal texts, and the others are a sample that two texts share as far
 as they share passages, wherever in them those stand.
 
-Texts are parsed whole, in memory that is proportional to the longest one. A null text is empty, and the fingerprint
+Texts are parsed whole, in about twelve times the memory of the longest. A null text is empty, and the fingerprint
 of that is eight zero bytes. Every row keeps its place, repeated or not, and no rows give no rows. A column with the
 name of an output is replaced.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speciesmill.errors import require_positive
-from speciesmill.llm.batches import chunk_function
+from speciesmill.llm.batches import chunk_function, in_chunks
 from speciesmill.llm.corpus import spare_name, utf8
 from speciesmill.llm.parsing import parse
 
@@ -90,7 +91,8 @@ def fingerprints_of(texts: list[bytes], sketch_size: int = SKETCH_SIZE, shortest
 
 def _fingerprint_lists(lists: pa.ListArray, sketch_size: int, shortest: int) -> pa.Array:
     texts = lists.flatten().dictionary_encode()
-    prints = pa.array(fingerprints_of(texts.dictionary.to_pylist(), sketch_size, shortest), pa.binary())
+    parts = (fingerprints_of(chunk.to_pylist(), sketch_size, shortest) for chunk in in_chunks([texts.dictionary]))
+    prints = pa.array(chain.from_iterable(parts), pa.binary())
     offsets = lists.offsets.to_numpy()
     return pa.ListArray.from_arrays(offsets - offsets[0], prints.take(texts.indices))
 

@@ -138,7 +138,7 @@ def _later_runs(docs: DataFrame, least_lines: int, least_words: int) -> DataFram
     # Matches that overlap, or that only blank lines part, grow into one run.
     in_order = Window.partitionBy("document").orderBy("first_line", "last_line")
     covered = F.max("next_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.withColumn("opens", F.coalesce(F.col("first_line") > covered, F.lit(True)))
+    opened = later.distinct().withColumn("opens", F.coalesce(F.col("first_line") > covered, F.lit(True)))
     return (
         opened.withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("document", "run")

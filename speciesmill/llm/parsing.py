@@ -14,6 +14,9 @@ import numpy as np
 
 # Four tosses take 64-bit names to at most 128, 14, 8 and finally 6 colours.
 _TOSSES = 4
+WINDOW = 1 << 17
+# Blocks this far from the ends of a window are cut as in the whole text.
+_MARGIN = 8
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_FIRST, _MIX_SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -46,18 +49,40 @@ class Level(NamedTuple):
 def parse(texts: Sequence[bytes]) -> Iterator[Level]:
     """The levels above the bytes, lowest first. A text's last level is its root alone; an empty text has none."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    names = _BYTE_NAMES.take(np.frombuffer(b"".join(texts), np.uint8))
+    names = np.frombuffer(b"".join(texts), np.uint8)
     opens_text = np.zeros(len(names), bool)
     opens_text[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-    level = Level(names, np.ones(len(names), np.int32), opens_text, np.flatnonzero(sizes))
+    level = Level(names, np.broadcast_to(1, len(names)), opens_text, np.flatnonzero(sizes))
     while len(level.names):
-        level = _merge_blocks(_merge_runs(level))
+        level = _next_level(level)
         yield level
         if (root := level.is_root()).any():
             unfinished = level.texts[~root[level.opens_text]]
             level = Level(level.names[~root], level.lengths[~root], level.opens_text[~root], unfinished)
 
 
+def _next_level(level: Level) -> Level:
+    """Merge in overlapping windows. As cuts are local this changes no phrase, and it bounds the working memory."""
+    parts, start, size, settled_bytes = [], 0, WINDOW, 0
+    while True:
+        names, lengths, opens_text = (values[start : start + size] for values in level[:3])
+        names = _BYTE_NAMES.take(names) if names.dtype == np.uint8 else names
+        window = Level(names, lengths.astype(np.int32), np.append(True, opens_text[1:]), level.texts)
+        merged = _merge_blocks(_merge_runs(window))
+        ends = np.cumsum(merged.lengths)
+        first = np.searchsorted(ends, settled_bytes, side="right")
+        if start + size >= len(level.names):
+            parts.append([values[first:] for values in merged[:3]])
+            return Level(*map(np.concatenate, zip(*parts)), level.texts)
+        if len(ends) <= first + 2 * _MARGIN:
+            size *= 2
+            continue
+        parts.append([values[first:-_MARGIN] for values in merged[:3]])
+        resume = ends[-2 * _MARGIN - 1]
+        start += np.searchsorted(np.cumsum(window.lengths), resume, side="right")
+        size, settled_bytes = WINDOW, ends[-_MARGIN - 1] - resume
+
+
 def _merge_runs(level: Level) -> Level:
     """Name each run of one symbol after the symbol and its count, so that all neighbours differ."""
     starts = np.flatnonzero(level.opens_text | np.append(True, level.names[1:] != level.names[:-1]))

@@ -109,7 +109,8 @@ def train_quality_model(
     """
     require_positive(max_examples=max_examples, epochs=epochs, shards=shards)
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    known = usable.groupBy("doc_id").agg(F.avg(label).alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    present = docs.select("doc_id").distinct()
+    known = usable.groupBy("doc_id").agg(F.avg(label).alias("label")).join(present, "doc_id")
     chosen = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(max_examples)
     texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = (

@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from speciesmill.llm import parsing
 from speciesmill.llm.fingerprints import fingerprints_of, likeness, phrase_signatures, with_fingerprints
-from speciesmill.llm.parsing import parse
 from speciesmill.sources.catalog import small_frame
 from tests.helpers import by, rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -20,7 +20,7 @@ TEXTS = st.lists(st.text("ab c", max_size=80).map(str.encode) | st.binary(max_si
 @given(TEXTS)
 def test_every_level_tiles_its_texts_and_the_last_is_one_phrase(texts):
     counts = {number: [len(text)] for number, text in enumerate(texts) if text}
-    for level in parse(texts):
+    for level in parsing.parse(texts):
         owners = level.text_of_each(np.arange(len(level.names)))
         for number in level.texts:
             assert level.lengths[owners == number].sum() == len(texts[number])
@@ -36,6 +36,17 @@ def test_a_fingerprint_depends_on_its_own_text_alone(texts):
     assert len(set(together)) == len(set(texts))
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_parsing_in_windows_changes_nothing(monkeypatch, seed):
+    rng = random.Random(seed)
+    pieces = ["a", "ab", "a" * 900, "abc" * 400, *(prose(rng, 3) for _ in range(5))]
+    texts = ["".join(rng.choices(pieces, k=rng.choice([0, 1, 1, 40]))).encode() for _ in range(30)]
+    monkeypatch.setattr(parsing, "WINDOW", 10**9)
+    whole = fingerprints_of(texts)
+    monkeypatch.setattr(parsing, "WINDOW", 150 + seed)
+    assert fingerprints_of(texts) == whole
+
+
 def test_a_passage_has_the_same_interior_phrases_at_any_offset(spark):
     rng = random.Random(5)
     passage, offsets = prose(rng, 120), [0, 1, 2, 7, 100, 1001]
