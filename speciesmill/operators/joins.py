@@ -13,6 +13,7 @@ from speciesmill.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ENTRY_OVERHEAD_BYTES = 64
+_SCANS_WORTH_A_SHUFFLE = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,10 +40,13 @@ def fits_broadcast(text: Column | str) -> Column:
 def in_broadcast_parts(table: DataFrame, key: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The union of what `use` makes of each part of a table, cut by key into as many parts as it takes to broadcast.
 
-    The parts are computed one after the other. Pictures joined to them are scanned once per part and never shuffled.
+    The parts are computed one after the other. Pictures joined to them are scanned once per part instead of shuffled,
+    unless the parts are so many that one shuffle costs less.
     """
     kept = checkpoint(table)
     count = max(1, math.ceil(kept.agg(_table_bytes(F.to_json(F.struct("*")))).first()[0] / BROADCAST_LIMIT_BYTES))
+    if count > _SCANS_WORTH_A_SHUFFLE:
+        return checkpoint(use(kept))
     parts = (kept.where(F.pmod(F.xxhash64(key), F.lit(count)) == number) for number in range(count))
     return reduce(DataFrame.union, (checkpoint(use(F.broadcast(part))) for part in parts))
 

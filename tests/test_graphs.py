@@ -118,6 +118,7 @@ def test_a_pooled_backbone_keeps_its_first_most_accurate_epoch(spark, tiny_table
         load_networks(spark.read.parquet(f"{output}/runs/*/{name}model.parquet")) for name in ("", f"epoch={best}/")
     )
     assert len(accuracies) == 4 and saved.digest == so_far.digest
+    assert logged(spark, output, "train_loss")[-1] < 0.95 * logged(spark, output, "train_loss")[0]
     found = by("object_key", result)
     for image in Scene(tiny_tables).readable_images:
         row, scaled = found.pop(image["object_key"]), np.reshape(network_input(image["rgb"], options), (SIZE, SIZE, 3))

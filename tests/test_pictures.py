@@ -103,7 +103,7 @@ def test_augmented_images_are_their_originals_under_the_recorded_parameters(spar
 
 def test_a_network_with_a_large_input_gets_few_pictures_at_a_time(spark):
     def count(decoded):
-        return [pa.array([len(decoded)] * len(decoded))]
+        return [pa.array([len(decoded.pictures)] * len(decoded.pictures))]
 
     uploads = frame(spark, "uploads", [{"content": content} for content in awkward.PICTURES]).coalesce(1)
     for size, expected in ((8, len(awkward.PICTURES)), (224, 19)):

@@ -133,8 +133,9 @@ def test_submissions_go_to_a_topic_once(spark, awkward_tables, output, monkeypat
     assert len(sent) == len(Scene(awkward_tables).requests())
 
 
-def test_the_worker_scores_only_requested_urls_however_many(spark, awkward_tables, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1500)
+@pytest.mark.parametrize("limit", [2000, 1], ids=["in parts", "by shuffle"])
+def test_the_worker_scores_only_requested_urls(spark, awkward_tables, tmp_path, output, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     unwanted = {"image_url": "never asked for", "http_status": 200, "elapsed_ms": 1, "content": awkward.PICTURES[0]}
     tables, scene = write_tables(tmp_path, web_images=[*awkward.TABLES["web_images"], unwanted]), Scene(awkward_tables)
     assert_same(rows(worker.batch_scoring_stream(spark, [tables, awkward_tables], output)), expected_predictions(scene))

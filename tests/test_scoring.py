@@ -212,6 +212,7 @@ def test_without_a_staged_model_both_arms_use_the_served_one(spark, awkward_tabl
         scoring.ab_traffic_split,
         worker.batch_scoring_stream,
         worker.batch_result_messages,
+        worker.batch_request_workflow,
     ],
 )
 def test_a_served_model_is_needed_but_pictures_are_not(spark, awkward_tables, tmp_path, job):

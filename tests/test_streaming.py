@@ -142,6 +142,13 @@ def test_uploads_are_served_through_promotions_late_files_and_a_crash(spark, awk
     ]
 
 
+def test_without_a_served_model_every_upload_is_turned_away(spark, empty_tables, tmp_path):
+    assert rows(uploads.upload_serving_stream(spark, empty_tables)) == []
+    tables = [write_tables(tmp_path, uploads=awkward.TABLES["uploads"]), empty_tables]
+    answers = [tuple(row.values())[1:] for row in rows(uploads.upload_serving_stream(spark, tables))]
+    assert answers == [(503, False, *[None] * 5)] * len(awkward.TABLES["uploads"])
+
+
 def test_the_registry_stream_reads_only_the_buckets_that_it_touches(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(sinks.StreamTable, "MERGE_EVERY", 16)
 

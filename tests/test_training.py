@@ -502,6 +502,8 @@ def test_the_workflow_resumes_at_the_stage_that_failed(spark, tables, output, mo
         "model_version": scene.next_version,
         "stage": "Production",
     }
+    losses = logged(spark, output, "val_loss")
+    assert len(losses) == chosen["epochs"] and losses[-1] < losses[0]
     assert f"{measured:.4f}" in spark.read.parquet(f"{output}/runs/*/report.parquet").first().report
 
 
