@@ -141,7 +141,7 @@ class _Reader(HTMLParser):
         self.link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("html", "head", "body"):
+        if tag in ("html", "head", "body") or (tag == "a" and "href" not in dict(attrs)):
             return
         if tag in _VOID:
             if tag in ("br", "hr") and not self.stack[-1].unseen:

@@ -57,9 +57,9 @@ def pack_in_order(
     one piece. `start` counts the document's ids before the piece and `offset` the sequence's. token_ids are packed as
     little-endian 32-bit integers. Sequence ids rise with doc_id, but are not consecutive from one run to the next.
 
-    A null or empty text is `end_id` alone. Repeated rows are packed as often as they occur. A hash of the text orders
-    rows that share a doc_id, and stands in for a null one. Of equally good cuts the later are taken, so partitioning
-    changes nothing. Other columns are ignored, and no rows give no rows.
+    A null or empty text is `end_id` alone. Repeated rows are packed as often as they occur. Rows that share a doc_id
+    stream through one task, ordered by a hash of the text, which also stands in for a null doc_id. Of equally good
+    cuts the later are taken, so partitioning changes nothing. Other columns are ignored, and no rows give no rows.
     """
     require_positive(length=windows.length, stride=windows.stride)
     context = docs.sparkSession.sparkContext

@@ -11,6 +11,7 @@ from speciesmill.llm.dom import Role
 _ATTENUATION = 0.9
 # Even text that never changes weighs a little, so that a site of near copies still has a main branch.
 _LEAST_WEIGHT = 0.1
+_LINK_WEIGHT = 0.01
 _LONG_TEXT = 400
 _TEXT_ROLES = (Role.PROSE, Role.NAMED_PROSE, Role.HEADLINE, Role.HEADING)
 
@@ -48,7 +49,7 @@ class Branch:
 
     @property
     def own_weight(self) -> float:
-        return (self.chars - 0.99 * self.link_chars) * max(self.content, _LEAST_WEIGHT)
+        return (self.chars - (1 - _LINK_WEIGHT) * self.link_chars) * max(self.content, _LEAST_WEIGHT)
 
     @property
     def prose_weight(self) -> float:
@@ -97,7 +98,7 @@ def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
 
     A branch is noise if neither it nor anything in it reaches the threshold. Adverts and comments change from page to
     page like an article, so two more things go: what the markup itself calls furniture, and what lies beside the
-    branch that carries most of the importance. Inside that branch, plain paragraphs, lists and tables always stay.
+    branch that carries most of the importance. Inside that branch, a plain paragraph stays even if it recurs.
     """
     branches = [Branch(**node) for node in nodes]
     for branch in branches[1:]:
@@ -120,7 +121,9 @@ def kept_nodes(nodes: Iterable[Mapping], threshold: float) -> list[bool]:
 
 
 def _is_insert(branch: Branch, article: Branch, least: float) -> bool:
-    """Whether a branch inside an article is noise, or a thread that stands beside the article's paragraphs."""
+    """Whether a branch inside an article is noise, a list of links, or a thread beside the paragraphs."""
+    if branch.children and not branch.has_headline and branch.weight < 2 * _LINK_WEIGHT * branch.all_chars:
+        return branch.role != Role.GRID
     if branch.is_thread and any(child.role == Role.PROSE for child in article.children):
         return branch.children[0].role == Role.HEADING or branch.children[0].peak < least
     return branch.role in (Role.BOX, Role.NAMED_PROSE) and branch.peak < least

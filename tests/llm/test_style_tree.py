@@ -37,6 +37,7 @@ LAYOUTS = {
     "cells": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{advert}<tr><td>{comments}</table>",
     "lead": "<div><div class='t'><h1>{title}</h1><p>{lead}</div><div class='b'>{rest}</div></div><div>{comments}</div>",
     "data table": "<div>{menu}</div><div><h1>{title}</h1><table>{cells}</table></div>",
+    "inner links": "<a name=top><div>{menu}</div><article><h1><a href=x>{title}</a></h1>{body}{links}</article>",
     "flat": "{menu}<h1>{title}</h1>{body}<div>{legal}</div>",
     "sections": "<div class='m'>{menu}</div><div class='k'><h2>{title}</h2>{sections}</div><div>{legal}</div>",
     "boxes": "<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div>{notice}</div>",
