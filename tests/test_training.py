@@ -186,14 +186,17 @@ def test_a_run_stopped_in_an_epoch_keeps_the_earlier_ones_and_goes_on_there(spar
 @pytest.mark.parametrize(
     "job", [training.train_and_promote, training.train_staged_model, training.train_best_checkpoint]
 )
-def test_training_gains_over_its_untrained_start(spark, tiny_tables, tmp_path, job):
-    def final_loss(settings):
+def test_training_gains_over_its_untrained_start(spark, tables, tmp_path, job):
+    """The saved model may be that of the first epoch, if no later one is more accurate, so it need not gain as much."""
+
+    def losses(settings):
         folder = str(tmp_path / str(settings.epochs))
-        job(spark, tiny_tables, folder, settings=settings)
-        return only(logged(spark, folder, "final_train_loss"))
+        job(spark, tables, folder, settings=settings)
+        return logged(spark, folder, "val_loss")[-1], only(logged(spark, folder, "final_train_loss"))
 
-    untrained = final_loss(Settings(epochs=1, learning_rate=0.0))
-    assert final_loss(Settings(epochs=4, batch_size=1)) < 0.95 * untrained
+    untrained, untrained_as_saved = losses(Settings(epochs=1, learning_rate=0.0))
+    trained, trained_as_saved = losses(Settings(epochs=3, batch_size=4))
+    assert trained < 0.95 * untrained and trained_as_saved < untrained_as_saved
 
 
 def test_many_shards_still_learn(spark, tables, output):
