@@ -2,9 +2,7 @@
 
 A pre-token that is a token as it stands is found by a minimal perfect hash. Any other is merged from its bytes, which
 are kept in a linked list, with a heap of the pairs that can merge; so even a huge one takes only n log n steps.
-
-The ids are those of tiktoken, except that the two may know different versions of Unicode, and then cut a text
-differently next to a letter that only one of them knows. Decoding gives back the text either way.
+The ids are those that tiktoken gives, and decoding gives back the text.
 """
 
 from __future__ import annotations
@@ -16,13 +14,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speciesmill.llm.batches import chunk_function, value_function
 from speciesmill.llm.corpus import utf8
 from speciesmill.llm.perfect_hash import PerfectHash
+from speciesmill.llm.pre_tokens import Splitter
 from speciesmill.llm.vocabularies import ID_TYPE, SPLIT_PATTERN, WordMemory, pack_ids, parse_ranks
 
 _NO_TOKEN = -1
@@ -77,11 +75,12 @@ def encode_texts(
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A
     column named `output` is replaced. No rows give no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(parse_ranks(rank_file)))
+    shared = docs.sparkSession.sparkContext.broadcast((Splitter(pattern), Encoder(parse_ranks(rank_file))))
 
     def start() -> Callable[[bytes], bytes]:
-        memory, pre_tokens = WordMemory(encoder.value.encode), regex.compile(pattern).findall
-        return lambda raw: memory.join(pre_tokens(raw.decode(errors="replace"), concurrent=False))
+        splitter, encoder = shared.value
+        memory = WordMemory(encoder.encode)
+        return lambda raw: memory.join(splitter.split(raw.decode(errors="replace")))
 
     return docs.withColumn(output, value_function(docs.sparkSession, start, "binary")(utf8(text)))
 

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from speciesmill.llm import vocabularies
 from speciesmill.llm.bpe import Encoder, decode_ids, encode_texts
 from speciesmill.llm.perfect_hash import PerfectHash
+from speciesmill.llm.pre_tokens import Splitter
 from speciesmill.llm.queries import bpe_round_trip
-from speciesmill.llm.vocabularies import WordMemory, pack_ids
+from speciesmill.llm.vocabularies import SPLIT_PATTERN, WordMemory, pack_ids, parse_ranks
 from speciesmill.sources.catalog import small_frame
 from tests.helpers import by, input_rows, rows
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
@@ -41,7 +42,8 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, like_a_
     rng = random.Random(7)
     alphabet = "".join(filter(None, ODD_TEXTS[:-2]))
     texts = ODD_TEXTS * 2 + ["".join(rng.choices(alphabet, k=200)) for _ in range(200)]
-    texts += ["".join(rng.choices("etaoin", k=30_000)), "".join(map(chr, range(0x500))), " " * 3000]
+    texts += ["".join(rng.choices("etaoin", k=30_000)), "".join(map(chr, range(0x3000))), " " * 3000]
+    texts += ["a\u088f's \U00011de0's \U000323b0'll"]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))
     found = rows(decode_ids(encode_texts(docs, rank_file), rank_file))
     assert len(found) == len(texts)
@@ -50,6 +52,14 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, like_a_
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_letters_and_digits_of_any_unicode_version_are_cut_as_in_tiktoken(rank_file, byte_encoding):
+    splitter, memory = Splitter(SPLIT_PATTERN), WordMemory(Encoder(parse_ranks(rank_file)).encode)
+    for first in [*range(0, 0xD800, 256), *range(0xE000, 0x40000, 256)]:
+        # The apostrophe joins a sign before it, but not a letter or a digit.
+        text = "".join(f"{chr(code)}'s" for code in range(first, first + 256))
+        assert memory.join(splitter.split(text)) == pack_ids(byte_encoding.encode_ordinary(text)), hex(first)
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, rank_file):
     cases = {None: b"", pack_ids([64]): b"a", pack_ids([64, 60_000]): None, pack_ids([2**32 - 1]): None, b"abc": None}
     packed = small_frame(spark, [{"token_ids": ids} for ids in cases], "token_ids binary")
