@@ -16,10 +16,10 @@ from __future__ import annotations
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from functools import cache, partial
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ from speciesmill.errors import JobError, require_positive
 from speciesmill.llm.batches import in_chunks
 from speciesmill.llm.best_fit import best_fit_decreasing
 from speciesmill.llm.corpus import utf8
+from speciesmill.llm.pre_tokens import Splitter
 from speciesmill.llm.vocabularies import ID_TYPE, SPLIT_PATTERN, parse_ranks
 from speciesmill.session import map_batches
 from speciesmill.sources import files
@@ -171,12 +172,12 @@ def _segment_lists(
     batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str, layout: Layout, most_bytes: int
 ) -> Iterator[list[Segment]]:
     """The segments of a task's documents: one list, or more if repeated rows gave the task too much to hold."""
-    encoding = tiktoken.Encoding("shards", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    id_type = "<u2" if max(encoding.max_token_value, layout.end_id, layout.pad_id) < 2**16 else ID_TYPE
+    encode = _text_encoder(ranks, pattern)
+    id_type = "<u2" if max(*ranks.values(), layout.end_id, layout.pad_id) < 2**16 else ID_TYPE
     segments, held = [], 0
     for chunk in in_chunks(batches):
         for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-            ids = np.append(encoding.encode_to_numpy(text.decode(errors="replace")), layout.end_id).astype(id_type)
+            ids = np.append(encode(text.decode(errors="replace")), layout.end_id).astype(id_type)
             segments += (Segment(doc_id, at, ids[at : at + layout.length]) for at in range(0, len(ids), layout.length))
             held += len(text) + _ROW_OVERHEAD_BYTES
             if held >= most_bytes:
@@ -186,6 +187,22 @@ def _segment_lists(
         yield segments
 
 
+def _text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], np.ndarray]:
+    @cache
+    def cutting_by(split_pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("shards", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return cutting_by(pattern).encode_to_numpy(text)
+        except ValueError:
+            # Its matcher runs out of stack on a million blanks in a row. Such a text is cut here and only merged there.
+            merged = map(cutting_by("(?s).+").encode_ordinary, Splitter(pattern).split(text))
+            return np.fromiter(chain.from_iterable(merged), ID_TYPE)
+
+    return encode
+
+
 def _save(address: str, values: np.ndarray) -> None:
     """Write under a name of this attempt's own and then rename, so that nobody sees half a file."""
     system, path = files.in_task(address)

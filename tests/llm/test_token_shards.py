@@ -78,5 +78,13 @@ def test_the_sample_corpus_is_packed_tightly(spark, tables, output, byte_encodin
     assert sum(row["n_tokens"] for row in index) > 0.99 * 4096 * len(index)
 
 
+def test_a_million_blanks_in_a_row_come_back_whole(spark, output, rank_file, byte_encoding):
+    text, layout = "Before" + "\n" * 1_200_001 + "and after.", Layout(2**17, 50256, 50256)
+    index = rows(write_token_shards(documents(spark, [text]), output, rank_file, layout))
+    found = [token for _, _, ids in sorted(segments_in(output, index, layout)) for token in ids]
+    before, pair, after = map(byte_encoding.encode_ordinary, ["Before", "\n\n", "\nand after."])
+    assert found == [*before, *pair * 600_000, *after, layout.end_id]
+
+
 def test_no_documents(spark, output, rank_file):
     assert rows(write_token_shards(documents(spark, []), output, rank_file, LAYOUT)) == []
