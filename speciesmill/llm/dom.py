@@ -63,6 +63,7 @@ _WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DIGITS = re.compile("[0-9]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 _SHORT_BLOCK = 120
 
 
@@ -74,8 +75,7 @@ def read_page(host: str, html: str) -> tuple:
     characters, its style: the sequence of its children. `content` is a digest of the features.
     """
     reader = _Reader(host)
-    # Some Python versions raise on a marked section that they do not know; a browser takes it for a comment.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    reader.feed(_safe_to_parse(html))
     if not _UNFINISHED_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
@@ -90,6 +90,15 @@ def read_page(host: str, html: str) -> tuple:
     return layout, _digest(repr((layout, list(features)))), reader.nodes, [*styles, *features.values()], blocks
 
 
+def _safe_to_parse(html: str) -> str:
+    """The same page to a browser, without what Python's parser raises on: marked sections and numbers of many digits.
+
+    A marked section is a comment. Eight digits are enough to put a character reference beyond the last code point.
+    """
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    return _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
+
+
 def _digest(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 

@@ -113,6 +113,7 @@ def test_odd_pages(spark, like_a_cluster):
         "<P>One\n  <B>bo</B>ld<p>Two<!-- <p>no --><style>p{}</style><span hidden>no</span></div></i>": "One bold\nTwo",
         "<article><h2>T</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table><p>end": "T\na\nb\n1\n2\nend",
         "<p title='a > b'>cut off <![oops]> here<a href='": "cut off here",
+        f"<p>&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};": "A \ufffd \ufffd",
         "<div>" * 3000 + "deep": "deep",
         f"<article><p>{long}</p></article>": long,
     }
