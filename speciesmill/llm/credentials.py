@@ -45,12 +45,7 @@ RULES = (
     Rule("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", strong=True),
     Rule("hex", SECRET, "([0-9a-f]{24,})", strong=True),
     Rule("opaque", SECRET, rf"""(?<![^\s"'=:,(>])(?={_BASE64}{{32}})(?!//){_MIXED}({_BASE64}+={{0,2}})"""),
-    # A value that `assign` takes whole is left to it.
-    Rule(
-        "passcode",
-        SECRET,
-        f"(?<![A-Za-z])(?i:(?:pass|pwd|pin){_IS}|passw(?:or)?d{_IS}(?!{_PLAIN}{{6,}}+(?!{_ANY})))({_ANY}+)",
-    ),
+    Rule("passcode", SECRET, f"(?<![A-Za-z])(?i:password|passwd|pass|pwd|pin){_IS}({_ANY}+)"),
     Rule("userinfo", SECRET, r"://[^\s:/@]*+:([^\s/@<>]++)(?=@)"),
     Rule(
         "account",
@@ -151,7 +146,8 @@ def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
 def _candidates(docs: DataFrame) -> DataFrame:
     """One row per match of a rule, with its position and the number of its paragraph.
 
-    Spark's pattern functions return no positions, so these are running sums of the lengths of matches and gaps.
+    Spark's pattern functions return no positions, so these are running sums of the lengths of matches and gaps. A weak
+    match is left out if an earlier rule found the very same span in the same role.
     """
     text, patterns = F.col("text"), {rule.kind: rule.pattern for rule in RULES}
     confirmed = (text.rlike(trace) & text.rlike("|".join(map(patterns.get, kinds))) for trace, kinds in _TRACES.items())
@@ -175,7 +171,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
         "end_byte",
     )
     scope = F.count_if(F.col("role") == SCOPE_END).over(Window.partitionBy("document").orderBy("start"))
-    return spans.withColumn("scope", scope).where(F.col("role") != SCOPE_END)
+    is_new = F.col("rule") == F.min("rule").over(Window.partitionBy("document", "start", "end", "role"))
+    scoped = spans.withColumns({"scope": scope, "counts": F.col("strong") | is_new})
+    return scoped.where(F.col("counts") & (F.col("role") != SCOPE_END)).drop("counts")
 
 
 def _measured_matches(number: int, rule: Rule) -> Column:

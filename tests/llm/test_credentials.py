@@ -59,6 +59,12 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
             assert [part["linked_to"] for part in parts] == [parts[1]["start"], parts[0]["start"]]
 
 
+def test_a_long_chain_of_assignments_is_one_part(spark):
+    text = "user=bob " + "password=" * 200_000
+    found = [(part["kind"], part["start"], part["end"]) for part in reported(spark, [text])[0]]
+    assert found == [("account", 5, 8), ("assign", 18, len(text))]
+
+
 def test_redaction_of_odd_rows(spark):
     many = "é token=abcdef123 " * 20_000
     cases = [
