@@ -3,20 +3,27 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns of `documents`, with n_chars counted anew where a text has changed; any other column of the input is dropped.
 Null lang, source and n_chars are carried along, texts are read whole, and no rows give no rows.
+
+On the command line: `python corpus_pipeline.py run --tables FOLDER --output FOLDER`.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speciesmill.cli import main
 from speciesmill.llm import queries
-from speciesmill.llm.corpus import read_corpus, stored
+from speciesmill.llm.corpus import corpus_version, read_corpus, write_compressed
 from speciesmill.llm.credentials import redact_credentials
 from speciesmill.llm.line_dedup import drop_repeated_lines
 from speciesmill.llm.quality import with_quality_score
 from speciesmill.llm.simhash import drop_near_duplicates
+from speciesmill.session import new_folder
 from speciesmill.sources.catalog import spread
+from speciesmill.sources.sinks import publish
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -68,9 +75,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet in the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet, and the next stage reads it from there.
+
+    The results lie in the shared folder, or in `output` as `corpus-VERSION/STAGE.parquet`. A stopped run that is given
+    the same `output` goes on after its last finished stage, unless the documents or labels have changed since.
+    """
+    if output:
+        folder = f"{output}/corpus-{corpus_version(spark, sf_dir, 'documents', 'labels')}"
+    else:
+        folder = new_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        publish(spark, folder, f"{name}.parquet", lambda path: write_compressed(stage(spark, docs, sf_dir), path))
+        docs = spark.read.parquet(f"{folder}/{name}.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

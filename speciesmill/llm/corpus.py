@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def read_corpus(spark: SparkSession, tables: Tables, name: str = "documents") ->
     return read_parquet(spark, SCHEMAS[name], table_path(spark, tables, name))
 
 
+def corpus_version(spark: SparkSession, tables: Tables, *names: str) -> str:
+    """A digest of the paths, sizes and dates of the tables' files, which changes when any of them does."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.union, (read_corpus(spark, tables, name).select(file) for name in names))
+    return files.distinct().agg(F.hex(F.bit_xor("file"))).first()[0] or "empty"
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null taken as empty."""
     return F.coalesce(F.col(column), F.lit(""))
@@ -59,8 +68,13 @@ def attach(docs: DataFrame, findings: DataFrame, value: Column | str, name: str)
     return joined.withColumn(name, F.col(found)).drop(key, found)
 
 
+def write_compressed(frame: DataFrame, path: str) -> None:
+    """As Parquet with row groups small enough that a task can read long texts from them in little memory."""
+    frame.write.options(**{"compression": "zstd", "parquet.block.size": 32 * 1024 * 1024}).parquet(path)
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Compute the frame once into a compressed table in the shared folder, from which each reader takes its columns."""
     path = new_folder(frame.sparkSession, label)
-    frame.write.options(**{"compression": "zstd", "parquet.block.size": 32 * 1024 * 1024}).parquet(path)
+    write_compressed(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

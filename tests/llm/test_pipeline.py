@@ -4,9 +4,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from speciesmill import cli
 from speciesmill.llm.corpus import SCHEMAS, stored
 from speciesmill.sources.catalog import small_frame
-from tests.helpers import input_rows, rows
+from tests.helpers import input_rows, rows, written
 from tests.llm.samples import with_clashing_columns
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -64,6 +65,35 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables,
         assert packed == len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spark, tmp_path, output, monkeypatch):
+    def stage(name):
+        def apply(spark, docs, tables):
+            begun.append(name)
+            if begun == ["first", "second"]:
+                raise KeyboardInterrupt
+            return docs
+
+        return name, apply
+
+    def add_row(table, doc_id):
+        small_frame(spark, [{"doc_id": doc_id}], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet", "append")
+
+    def run():
+        assert cli.main(["run", "--tables", str(tmp_path), "--output", output], {"run": corpus_pipeline.run}) == 0
+        return sorted(row["doc_id"] for row in written(spark, f"{output}/results", "run"))
+
+    begun = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    add_row("documents", 1)
+    add_row("labels", 1)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    assert run() == [1] and begun == ["first", "second", "second"]
+    add_row("documents", 2)
+    assert run() == [1, 2] and begun[3:] == ["first", "second"]
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     for name in ("documents", "labels"):
         small_frame(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
