@@ -2,8 +2,9 @@
 
 In any orthonormal basis, the cosine of two unit vectors is at most their product over the leading axes plus the
 product of the lengths of what remains. The principal axes make that remainder shrink fastest, so nearly all pairs
-are ruled out after a fraction of the dimensions. Tiles are runs along the first axis, and tiles too far apart on it
-never meet. The others all do: no link is missed, and the work grows with the square of the distinct vectors.
+are ruled out after a fraction of the dimensions. Tiles are runs along the first axis, and tiles or blocks of them too
+far apart on it never meet. The others all do: no link is missed, and the work grows with the square of the distinct
+vectors. A vector is shuffled once for each tile that it meets, so tiles are as large as a task's memory allows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speciesmill.arrow import to_matrix
@@ -30,12 +31,15 @@ from speciesmill.session import checkpoint, map_batches
 MOST_ROTATED_DIMENSIONS = 2048
 """Bounds the matrix that is collected and broadcast. Further dimensions count towards the remainder's length."""
 
+TILE_VALUES = 4 * 1024 * 1024
+"""Bounds the components in a tile, and so a task's memory, however long the vectors are."""
+
 _BLOCK_ROWS = 512
 _ROUNDING_SLACK = 1e-3
 _GRID = 1_000_000
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 8192) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 65_536) -> DataFrame:
     """One row per row of `vectors`: vec_id, n_links, component_id and kept.
 
     Two rows are linked if the cosine of their `embedding`, in double precision, is at least the threshold. n_links
@@ -43,6 +47,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: int
     row's own. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     nor do vectors of different lengths. Repeated rows are copies, linked to each other. A null vec_id is never the
     least, unless a group has no other. Other columns are ignored, and no rows give no rows.
+
+    A tile has at most `tile_rows` vectors. The result does not depend on that.
     """
     require_positive(tile_rows=tile_rows)
     if not -1 <= threshold <= 1:
@@ -60,7 +66,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_rows: int
     axes = spark.sparkContext.broadcast(PrincipalAxes.fit(distinct, threshold))
     along = distinct.withColumn("lead", chunk_function(spark, lambda: axes.value.lead, "double")(vector))
     numbered = with_running(along, [], ["width", "lead", "digest"], node=row_position())
-    nodes = checkpoint(numbered.withColumn("tile", F.floor((F.col("node") - 1) / tile_rows)))
+    nodes = checkpoint(numbered.withColumn("tile", F.floor((F.col("node") - 1) / _tile_size(distinct, tile_rows))))
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_tiles(rows, axes.value, threshold)
@@ -140,9 +146,21 @@ def _second_moments(batches: Iterator[pa.RecordBatch], width: int, rotated: int)
     yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
 
 
+def _tile_size(vectors: DataFrame, most_rows: int) -> Column:
+    """The vectors in a tile: as many as fit, but few enough to leave a pair of tiles for every core."""
+    tiles = math.ceil(math.sqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    share = max(math.ceil(vectors.count() / tiles), _BLOCK_ROWS)
+    return F.least(F.lit(min(share, most_rows)), F.ceil(TILE_VALUES / F.col("width")))
+
+
+def _reach(threshold: float) -> float:
+    """How far apart on any one axis two linked unit vectors can be."""
+    return math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK
+
+
 def _tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs of tiles (low, high) that are close enough on the first axis, once under each of their two tiles."""
-    reach = math.ceil((math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK) * _GRID)
+    reach = math.ceil(_reach(threshold) * _GRID)
     extents = nodes.groupBy("width", "tile").agg(F.array(F.min("lead"), F.max("lead")).alias("ends"))
     ends = extents.select("width", "tile", F.explode("ends").alias("end"))
     in_reach = Window.partitionBy("width").orderBy(F.floor(F.col("end") * _GRID))
@@ -158,12 +176,13 @@ class Comparison:
     def __init__(self, vectors: np.ndarray, axes: PrincipalAxes, threshold: float):
         self.vectors, self.squares, self.threshold = vectors, np.einsum("ij,ij->i", vectors, vectors), threshold
         coordinates = axes.coordinates(_units(vectors))
-        remaining = np.sqrt(np.maximum(1 - np.cumsum(coordinates**2, axis=1), 0))
-        self.stages = []
+        self.leads, self.stages = coordinates[:, 0].copy(), []
         # Two more columns make one product also add this stage's suffix norms and take back those of the last.
-        before = np.zeros(len(vectors))
+        before, unseen = np.zeros(len(vectors)), np.ones(len(vectors))
         for start, stop in zip((0, *axes.stops), axes.stops):
-            own, after = coordinates[:, start:stop], remaining[:, stop - 1]
+            own = coordinates[:, start:stop]
+            unseen -= np.einsum("ij,ij->i", own, own)
+            after = np.sqrt(np.maximum(unseen, 0))
             self.stages.append([np.column_stack([own, after, sign * before]).astype(np.float32) for sign in (1, -1)])
             before = after
 
@@ -192,8 +211,11 @@ def _compare_tiles(rows: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.
     comparison = Comparison(_scaled(rows["embedding"].combine_chunks(), rows["width"][0].as_py()), axes, threshold)
     low, high = (np.flatnonzero(tiles == tile) for tile in (tiles[0], tiles[-1]))
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for block_rows in np.array_split(low, math.ceil(len(low) / _BLOCK_ROWS)):
-        for block_columns in np.array_split(high, math.ceil(len(high) / _BLOCK_ROWS)):
+    row_blocks, column_blocks = (np.array_split(tile, math.ceil(len(tile) / _BLOCK_ROWS)) for tile in (low, high))
+    for block_rows in row_blocks:
+        for block_columns in column_blocks:
+            if comparison.leads[block_columns[0]] - comparison.leads[block_rows[-1]] > _reach(threshold):
+                break
             if block_rows[0] < block_columns[-1]:
                 left, right = comparison.links(block_rows, block_columns)
                 np.add.at(links, left, copies[right])

@@ -24,19 +24,30 @@ def clusters(width, decay):
     return np.vstack([matrix, matrix[:40], matrix[:5]]).astype(np.float32)
 
 
-@pytest.mark.parametrize("width, decay, tile_rows", [(48, 1.0, 100), (6, 0.5, 37), (64, 0.95, 8192)])
-def test_links_and_groups_equal_those_of_all_pairs(spark, like_a_cluster, width, decay, tile_rows):
-    matrix = clusters(width, decay)
+def groups_of_all_pairs(matrix):
     units = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     least = least_reachable(range(len(units)), zip(*np.nonzero(linked)))
-    found = by("vec_id", embedding_groups(vectors(spark, enumerate(matrix.tolist())), tile_rows=tile_rows))
-    assert found == {
+    return {
         vec_id: {"vec_id": vec_id, "n_links": linked[vec_id].sum(), "component_id": root, "kept": root == vec_id}
         for vec_id, root in least.items()
     }
 
 
+@pytest.mark.parametrize("width, decay, tile_rows", [(48, 1.0, 100), (6, 0.5, 37), (64, 0.95, 8192)])
+def test_links_and_groups_equal_those_of_all_pairs(spark, like_a_cluster, width, decay, tile_rows):
+    matrix = clusters(width, decay)
+    found = by("vec_id", embedding_groups(vectors(spark, enumerate(matrix.tolist())), tile_rows=tile_rows))
+    assert found == groups_of_all_pairs(matrix)
+
+
+def test_tiles_cut_to_fit_in_memory_and_skipped_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("speciesmill.llm.embedding_dedup.TILE_VALUES", 3 * 1100)
+    matrix = (np.random.default_rng(1).normal(size=(5000, 3)) * [1, 0.8, 0.6]).astype(np.float32)
+    found = by("vec_id", embedding_groups(vectors(spark, enumerate(matrix.tolist()))))
+    assert found == groups_of_all_pairs(matrix)
+
+
 def test_each_stage_bounds_the_cosine_more_tightly_and_the_first_rules_out_most_pairs():
     matrix = np.random.default_rng(0).normal(size=(300, 64))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
