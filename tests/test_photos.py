@@ -79,17 +79,29 @@ def test_baseline_and_progressive_jpeg(spark, size, kind):
     assert np.abs(decode_rgb(baseline) - wanted).max() <= 6 and np.abs(decode_rgb(baseline) - wanted).mean() < 1
 
 
-def test_a_jpeg_with_restart_markers():
-    # Made up for the test: two flat grey blocks, each coded on its own as a step of +15 from zero.
+def flat_jpeg(width, channels, extra_segment, data):
+    """Made up for the tests: one row of blocks, in which the bits 011110 code a flat block as a step of +15."""
+    names = range(1, channels + 1)
     segments = [
         (0xDB, bytes([0, *[8] * 64])),
-        (0xC0, bytes([8, 0, 8, 0, 16, 1, 1, 0x11, 0])),
+        (0xC0, bytes([8, 0, 8, 0, width, channels, *(value for name in names for value in (name, 0x11, 0))])),
         (0xC4, bytes([0x00, 1, *[0] * 15, 4, 0x10, 1, *[0] * 15, 0])),
-        (0xDD, bytes([0, 1])),
-        (0xDA, bytes([1, 1, 0, 0, 63, 0])),
+        extra_segment,
+        (0xDA, bytes([channels, *(value for name in names for value in (name, 0)), 0, 63, 0])),
     ]
     header = b"".join(struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body for marker, body in segments)
-    assert np.array_equal(decode_rgb(b"\xff\xd8" + header + b"\x7b\xff\xd0\x7b\xff\xd9"), np.full((8, 16, 3), 143))
+    return b"\xff\xd8" + header + data + b"\xff\xd9"
+
+
+def test_a_jpeg_with_restart_markers():
+    content = flat_jpeg(16, 1, (0xDD, bytes([0, 1])), b"\x7b\xff\xd0\x7b")
+    assert np.array_equal(decode_rgb(content), np.full((8, 16, 3), 143))
+
+
+@pytest.mark.parametrize("transform, colour", [(0, [80, 80, 80]), (2, [51, 72, 48])])
+def test_a_jpeg_of_four_inks(transform, colour):
+    content = flat_jpeg(8, 4, (0xEE, b"Adobe" + bytes([0, 100, 0, 0, 0, 0, transform])), b"\x79\xe7\x9e")
+    assert np.array_equal(decode_rgb(content), np.full((8, 8, 3), colour))
 
 
 @pytest.mark.parametrize("progressive", [False, True])
