@@ -1,10 +1,13 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing (Schleimer et al., 2003).
 
 A window is a shortest run of lines that is worth deleting. The least line hash in each window is its fingerprint,
-so two occurrences of such a run are guaranteed to select the same line. Only the selected lines are shuffled, with
+so two occurrences of such a run are guaranteed to select the same line. The selected lines are shuffled, with
 the hashes of their neighbours. Positions that share a fingerprint are joined, and each match is extended to the left
 and to the right over those neighbours. Matches are grouped instead of paired: a line that a third of the corpus
 shares costs one row per position, and a match is found whichever earlier document it is with.
+
+A short line can recur by chance, so by itself it is no window. The hashes of all short lines are counted as well, and
+one that is frequent is boilerplate whatever its neighbours are.
 """
 
 from __future__ import annotations
@@ -21,23 +24,29 @@ from speciesmill.llm.batches import value_function
 from speciesmill.llm.corpus import attach, document_key, spare_name, stored, utf8
 from speciesmill.operators.joins import lookup
 
-LEAST_LINES = 3
-LEAST_WORDS = 50
+LEAST_LINES = 2
+LEAST_WORDS = 20
+LEAST_COUNT = 3
 
 _HASH_BYTES = 16
 _ANCHORS = (
-    "array<struct<fingerprint: binary, before: binary, after: binary, "
+    "array<struct<fingerprint: binary, needed: int, before: binary, after: binary, "
     "reaches: array<struct<left: int, right: int, first_line: int, last_line: int, next_line: int>>>>"
 )
 
 
-def repeated_runs(docs: DataFrame, least_lines: int = LEAST_LINES, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame,
+    least_lines: int = LEAST_LINES,
+    least_words: int = LEAST_WORDS,
+    least_count: int | None = LEAST_COUNT,
+) -> DataFrame:
     """One row per run that `drop_repeated_lines` deletes.
 
     The columns are doc_id, first_line and last_line (from 0, both included), and source_doc_id and source_line, where
     the beginning of the run occurs first.
     """
-    return _later_runs(docs, least_lines, least_words).select(
+    return _later_runs(docs, least_lines, least_words, least_count).select(
         "document.doc_id",
         "first_line",
         "last_line",
@@ -46,10 +55,16 @@ def repeated_runs(docs: DataFrame, least_lines: int = LEAST_LINES, least_words:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES, least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    least_lines: int = LEAST_LINES,
+    least_words: int = LEAST_WORDS,
+    least_count: int | None = LEAST_COUNT,
+) -> DataFrame:
     """The documents without the later occurrences of repeated runs, and with their count of `lines_removed`.
 
-    A run counts if it has at least `least_lines` lines or at least `least_words` words. Lines are compared without
+    A run counts if it has at least `least_lines` lines or at least `least_words` words. So does any single line
+    that the corpus has at least `least_count` times, unless `least_count` is None. Lines are compared without
     outer ASCII white space, and blank lines neither count nor break a run. The first occurrence stays: the one in the
     least doc_id, with null ids last and a digest of the text settling ties, and there the one that starts first.
 
@@ -57,7 +72,7 @@ def drop_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES, least_w
     and long ones are read whole. Rows that are equal in doc_id and text are one document and get the same result. A
     column named lines_removed is replaced. No rows give no rows.
     """
-    runs = _later_runs(docs, least_lines, least_words).groupBy("document")
+    runs = _later_runs(docs, least_lines, least_words, least_count).groupBy("document")
     found = runs.agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
     deleted, lines = spare_name(docs, "_deleted"), spare_name(docs, "_lines")
     firsts, lasts = F.col(deleted)["first_line"], F.col(deleted)["last_line"]
@@ -96,49 +111,62 @@ def windows(words: Sequence[int], least_lines: int, least_words: int) -> Iterato
                 other += step
 
 
-def winnow(text: bytes, least_lines: int, least_words: int) -> list[tuple]:
-    """The lines that are the least of some window, each with its neighbours' hashes and how far its windows reach."""
+def winnow(text: bytes, least_lines: int, least_words: int, least_count: int | None = None) -> list[tuple]:
+    """The lines that are the least of some window, each with its neighbours' hashes and how far its windows reach.
+
+    These need two occurrences to match. With `least_count`, every short line follows by itself and needs that many.
+    """
     lines = {number: line for number, raw in enumerate(text.split(b"\n")) if (line := raw.strip())}
     numbers, hashes = [*lines, len(text) + 1], list(map(xxh3_128_digest, lines.values()))
     words = [len(line.split(None, least_words)) for line in lines.values()]
     selected: dict[int, list[tuple[int, int]]] = {}
     for first, last in sorted(set(windows(words, least_lines, least_words))):
         selected.setdefault(hashes.index(min(hashes[first : last + 1]), first), []).append((first, last))
-    return [
+    anchors = [
         (
             hashes[at],
+            2,
             b"".join(reversed(hashes[spans[0][0] : at])),
             b"".join(hashes[at + 1 : max(last for _, last in spans) + 1]),
             [(at - first, last - at, numbers[first], numbers[last], numbers[last + 1]) for first, last in spans],
         )
         for at, spans in selected.items()
     ]
+    return anchors + [
+        (hashes[at], least_count, b"", b"", [(0, 0, numbers[at], numbers[at], numbers[at + 1])])
+        for at, length in enumerate(words)
+        if least_count and length < least_words
+    ]
 
 
-def _later_runs(docs: DataFrame, least_lines: int, least_words: int) -> DataFrame:
+def _later_runs(docs: DataFrame, least_lines: int, least_words: int, least_count: int | None) -> DataFrame:
     require_positive(least_lines=least_lines, least_words=least_words)
-    select = partial(winnow, least_lines=least_lines, least_words=least_words)
+    if least_count is not None:
+        require_positive(least_count=least_count)
+    select = partial(winnow, least_lines=least_lines, least_words=least_words, least_count=least_count)
     selected = value_function(docs.sparkSession, lambda: select, _ANCHORS)(utf8())
     per_document = docs.select(document_key().alias("document"), selected.alias("anchors"))
     anchors = stored(per_document.select("document", F.inline("anchors")), "line-anchors")
-    repeated = anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    matched = lookup(anchors, repeated, ["fingerprint"], "semi")
+    line, often_enough = ["fingerprint", "needed"], F.col("count") >= F.col("needed")
+    repeated = anchors.groupBy(*line).count().where(often_enough).drop("count")
+    matched = lookup(anchors, repeated, line, "semi")
 
     def extended(side: str, lines: str) -> Column:
         return F.substring(F.col(side), F.lit(1), F.col(lines) * _HASH_BYTES)
 
-    match = ["fingerprint", "before", "after"]
+    match = [*line, "before", "after"]
     position = F.struct("document", "first_line")
     both_ways = {"before": extended("before", "left"), "after": extended("after", "right")}
     extensions = matched.select("*", F.inline("reaches")).withColumns(both_ways).drop("reaches", "left", "right")
-    extensions = stored(extensions, "line-matches")
+    # Repeated rows are one document, and must not make its lines frequent.
+    extensions = stored(extensions.distinct(), "line-matches")
     sources = extensions.groupBy(*match).agg(F.min(position).alias("source"), F.count("*").alias("count"))
-    later = lookup(extensions, sources.where(F.col("count") > 1), match, "inner").where(position > F.col("source"))
+    later = lookup(extensions, sources.where(often_enough), match, "inner").where(position > F.col("source"))
 
     # Matches that overlap, or that only blank lines part, grow into one run.
     in_order = Window.partitionBy("document").orderBy("first_line", "last_line")
     covered = F.max("next_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.distinct().withColumn("opens", F.coalesce(F.col("first_line") > covered, F.lit(True)))
+    opened = later.withColumn("opens", F.coalesce(F.col("first_line") > covered, F.lit(True)))
     return (
         opened.withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("document", "run")
