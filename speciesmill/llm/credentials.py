@@ -2,7 +2,7 @@
 
 A credential has up to three parts: who it belongs to, the secret, and where it is used. Some matches are convincing
 by themselves. Others, such as a user name, a host or a long random string, are harmless alone, and are reported only
-if a complementary part stands near them in the same paragraph.
+if a complementary part stands in the same paragraph.
 """
 
 from __future__ import annotations
@@ -72,8 +72,9 @@ def with_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """The documents with a column `credentials`: the reported parts by start, then in the order of RULES.
 
     A part is (start, kind, end, role, strong, linked_to). Positions count code points from 0, and `end` is exclusive.
-    linked_to is the start of the nearest complementary part at most `reach` code points away in the same paragraph,
+    linked_to is the start of the nearest complementary part in the same paragraph, however far away that is,
     the earlier one on a tie, or null. Secrets complement identifiers and endpoints, and those complement secrets.
+    `reach` is the distance in code points up to which parts are compared in pairs; no result depends on it.
 
     Texts are searched whole; null and empty ones get an empty list. Every row keeps its place, also if it is repeated
     or its doc_id is null or shared. A column of the same name is replaced, and no rows give no rows.
@@ -119,7 +120,7 @@ def redact_credentials(docs: DataFrame, marker: str = MARKER, reach: int = REACH
 
 
 def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
-    """The strong parts, and the weak ones that the interval join finds a complement for."""
+    """The strong parts, and the weak ones that have a complement in their paragraph."""
     require_positive(reach=reach)
     parts = checkpoint(_candidates(docs))
 
@@ -134,15 +135,28 @@ def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
     offered = in_cells(0, "other", F.col("role") == SECRET)
     gap = F.greatest(F.col("other.start") - F.col("part.end"), F.col("part.start") - F.col("other.end"))
     nearest = F.min(F.when(gap <= reach, F.struct(gap.alias("gap"), F.col("other.start").alias("start"))))
+    is_secret = F.col("role") == SECRET
+    beyond_reach = F.when(is_secret, _nearest_in_scope(~is_secret)).otherwise(_nearest_in_scope(is_secret))
     return (
         asking.join(offered, ["document", "scope", "cell", "secret"], "left")
-        .groupBy("document", "part")
+        .groupBy("document", "scope", "part")
         .agg(nearest["start"].alias("linked_to"))
-        .where(F.col("part.strong") | F.col("linked_to").isNotNull())
-        .select("document", "part.*", "linked_to")
+        .select("document", "scope", "part.*", "linked_to")
+        .withColumn("linked_to", F.coalesce("linked_to", beyond_reach))
+        .where(F.col("strong") | F.col("linked_to").isNotNull())
     )
 
 
+def _nearest_in_scope(offered: Column) -> Column:
+    """The start of the paragraph's nearest offered part, the earlier one on a tie, for a part that overlaps none."""
+    start, end, scope = F.col("start"), F.col("end"), Window.partitionBy("document", "scope")
+    # Both frames grow from the first row. One that runs to the last row would be computed anew for each part.
+    before = F.max(F.when(offered, F.struct(end, (end - start).alias("length")))).over(scope.orderBy(start))
+    after = F.min(F.when(offered, start)).over(scope.orderBy(start.desc()))
+    after_is_nearer = before.isNull() | (after - end < start - before["end"])
+    return F.when(after_is_nearer, after).otherwise(before["end"] - before["length"])
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
     """One row per match of a rule, with its position and the number of its paragraph.
 

@@ -46,7 +46,9 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"{ACCESS}\n{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS)],
         f"{ACCESS}{' ' * 256}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
-        f"{ACCESS}{' ' * 257}{OPAQUE}": [("access", ACCESS)],
+        f"{ACCESS}{' ' * 257}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
+        f"{ACCESS}{' ' * 257}\n\n{OPAQUE}": [("access", ACCESS)],
+        f"pwd=x{' ' * 9000}user=bob": [("passcode", "x"), ("account", "bob")],
         f"{OPAQUE}{' ' * 256}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
         "DB_USER=bob password: ab!": [("account", "bob"), ("passcode", "ab!")],
         "postgres://bob:s3!x@db.example.com:5432/app": [("userinfo", "s3!x"), ("url", "db.example.com:5432")],
@@ -59,6 +61,32 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
             assert [part["linked_to"] for part in parts] == [parts[1]["start"], parts[0]["start"]]
 
 
+def test_every_part_links_to_the_nearest_complement_of_its_paragraph(spark, like_a_cluster):
+    rng = random.Random(5)
+    pieces = [("", ACCESS, False), ("user=", "bob", False), ("host=", "db", False)]
+    pieces += [("", HEX, True), ("pwd=", "x", True)]
+    texts, wanted = [], []
+    for _ in range(200):
+        text, scope, parts, links = "", 0, [], {}
+        for name, value, secret in rng.choices(pieces, k=rng.randint(1, 9)):
+            parts.append((len(text + name), len(text + name + value), scope, secret))
+            gap = rng.choice([" ", " " * 300, " " * 300, " " * 700, "\n\n"])
+            text, scope = text + name + value + gap, scope + (gap == "\n\n")
+        for start, end, scope, secret in parts:
+            others = [(max(a - end, start - b), a) for a, b, *side in parts if side == [scope, not secret]]
+            if others or text[start:end] in (ACCESS, HEX):
+                links[start] = min(others)[1] if others else None
+        texts.append(text)
+        wanted.append(links)
+    assert [{part["start"]: part["linked_to"] for part in parts} for parts in reported(spark, texts)] == wanted
+
+
+def test_a_secret_far_from_its_identifier_is_redacted(spark):
+    text = f"{ACCESS}\n{'filler ' * 100}\naws_secret_access_key = {OPAQUE}"
+    [row] = rows(redact_credentials(documents(spark, [text])))
+    assert row["text"] == text.replace(ACCESS, "<redacted>").replace(OPAQUE, "<redacted>")
+
+
 def test_a_long_chain_of_assignments_is_one_part(spark):
     text = "user=bob " + "password=" * 200_000
     found = [(part["kind"], part["start"], part["end"]) for part in reported(spark, [text])[0]]
