@@ -71,7 +71,8 @@ _TRACES = {
 def with_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """The documents with a column `credentials`: the reported parts by start, then in the order of RULES.
 
-    A part is (start, kind, end, role, strong, linked_to). Positions count code points from 0, and `end` is exclusive.
+    A part is (start, kind, end, role, strong, linked_to, match_start). Positions count code points from 0, and `end`
+    is exclusive. `start` is that of the value, and match_start that of the whole match, with a name such as `token=`.
     linked_to is the start of the nearest complementary part in the same paragraph, however far away that is,
     the earlier one on a tie, or null. Secrets complement identifiers and endpoints, and those complement secrets.
     `reach` is the distance in code points up to which parts are compared in pairs; no result depends on it.
@@ -79,7 +80,7 @@ def with_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Texts are searched whole; null and empty ones get an empty list. Every row keeps its place, also if it is repeated
     or its doc_id is null or shared. A column of the same name is replaced, and no rows give no rows.
     """
-    part = F.struct("start", "kind", "end", "role", "strong", "linked_to")
+    part = F.struct("start", "kind", "end", "role", "strong", "linked_to", "match_start")
     in_order = F.array_sort(F.collect_list(F.struct("start", "rule", part.alias("part"))))["part"]
     found = _reported_parts(docs, reach).groupBy("document").agg(in_order.alias("parts"))
     attached = attach(docs, found, "parts", "credentials")
@@ -181,6 +182,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         *(rule[name].alias(name) for name in ("kind", "role", "strong")),
         (F.col("end") - F.col("span.chars")).alias("start"),
         "end",
+        (F.col("end") - F.col("match_chars")).alias("match_start"),
         (F.col("end_byte") - F.col("span.bytes")).alias("first_byte"),
         "end_byte",
     )
@@ -191,7 +193,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 
 def _measured_matches(number: int, rule: Rule) -> Column:
-    """For each match in turn, the size of its span and how far its end lies beyond the end of the match before."""
+    """For each match in turn, its size, that of its span, and how far it ends beyond the end of the match before."""
 
     def size(*texts: Column) -> Column:
         return F.struct(sum(map(F.length, texts)).alias("chars"), sum(map(F.octet_length, texts)).alias("bytes"))
@@ -208,5 +210,6 @@ def _measured_matches(number: int, rule: Rule) -> Column:
             index.alias("index"),
             size(found["gap"], found["match"]).alias("advance"),
             size(found["span"]).alias("span"),
+            F.length(found["match"]).alias("match_chars"),
         ),
     )

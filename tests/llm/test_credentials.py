@@ -15,9 +15,9 @@ HEX = "0123456789abcdef" * 2
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 
-def strong_spans(text):
+def strong_spans(text, group=2):
     text = text or ""
-    spans = [(*found.span(2), "assign") for found in ASSIGN.finditer(text) if len(found[2]) >= 6]
+    spans = [(*found.span(group), "assign") for found in ASSIGN.finditer(text) if len(found[2]) >= 6]
     spans += [(*found.span(), "access") for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [(*found.span(), "hex") for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[0])
@@ -121,7 +121,7 @@ def test_redaction_of_odd_rows(spark):
 def test_scan_of_the_sample_corpus(spark, tables):
     found = by("doc_id", secret_scan(spark, tables))
     for doc in input_rows(tables, "documents"):
-        spans, row = strong_spans(doc["text"]), found.pop(doc["doc_id"])
+        spans, row = strong_spans(doc["text"], group=0), found.pop(doc["doc_id"])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
@@ -129,5 +129,20 @@ def test_scan_of_the_sample_corpus(spark, tables):
     assert not found
 
 
+def test_the_scan_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f"😀 Token = '{HEX}'": ("assign:2:43,hex:11:43", "assign:2:43,hex:11:43"),
+        f"{ACCESS}SECRET=abcdef": ("access:0:26,assign:20:33", "access:0:26,assign:20:33"),
+        "user=bob password=hunter22!x": ("assign:9:26", "account:5:8,assign:9:26,passcode:18:28"),
+        "token=short": ("", ""),
+        None: ("", ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by("doc_id", secret_scan(spark, str(tmp_path)))
+    for number, (base, spans) in enumerate(cases.values()):
+        assert found[number]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
+        assert found[number]["spans"] == spans
+
+
 def test_no_documents(spark):
     assert rows(with_credentials(with_clashing_columns(documents(spark, [])))) == []
