@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from speciesmill.arrow import to_lists, to_vectors
 from speciesmill.errors import require_positive
 from speciesmill.functions.draws import SEED, Augmentation
-from speciesmill.imaging.codec import Reduced, decode_reduced, decode_rgb
+from speciesmill.imaging.codec import Reduced, decode_many, decode_rgb
 from speciesmill.imaging.network import Network
 from speciesmill.imaging.picture import STRIP_PIXELS, UnreadablePicture
 from speciesmill.imaging.pixels import augment, scale, stack_size
@@ -81,18 +81,14 @@ def map_pictures(
 def computed_columns(contents: pa.Array, compute: Compute, sizes: Iterable[int], route: Any = None) -> list[pa.Array]:
     """What a task makes of some contents: the problem, the computed columns and the milliseconds spent on each."""
     distinct = contents.dictionary_encode(null_encoding="encode")
-    pictures, problems, clock = [], [], [time.perf_counter()]
-    for content in distinct.dictionary:
-        try:
-            pictures.append(decode_reduced(content.as_py(), sizes))
-            problems.append(None)
-        except UnreadablePicture as error:
-            problems.append(str(error))
-        clock.append(time.perf_counter())
+    outcomes = list(decode_many((content.as_py() for content in distinct.dictionary), sizes))
+    pictures = [outcome for outcome, _ in outcomes if isinstance(outcome, Reduced)]
+    problems = [None if isinstance(outcome, Reduced) else outcome for outcome, _ in outcomes]
+    decoding, started = np.array([seconds for _, seconds in outcomes]), time.perf_counter()
     good = np.array([problem is None for problem in problems])
     slots = pa.array(np.cumsum(good) - 1, mask=~good).take(distinct.indices)
     computed = [column.take(slots) for column in compute(Decoded(pictures, route))]
-    work_ms = pa.array(1000 * (np.diff(clock) + good * (time.perf_counter() - clock[-1]) / max(1, len(pictures))))
+    work_ms = pa.array(1000 * (decoding + good * (time.perf_counter() - started) / max(1, len(pictures))))
     return [pa.array(problems, pa.string()).take(distinct.indices), *computed, work_ms.take(distinct.indices)]
 
 

@@ -120,6 +120,41 @@ def test_a_cut_jpeg_is_unreadable_and_a_damaged_one_raises_nothing_else(spark, p
         decode_rgb(content[:-12] + content[-2:])
 
 
+def plainly(outcome):
+    """A reason for being unreadable as it is, and a reduced picture as values that can be compared."""
+    if isinstance(outcome, str):
+        return outcome
+    return outcome.width, outcome.height, outcome.channel_sums.tolist(), outcome.resized[16].tobytes()
+
+
+def decoded_alone(content):
+    try:
+        return plainly(decode_reduced(content, [16]))
+    except UnreadablePicture as error:
+        return str(error)
+
+
+def test_a_batch_of_jpegs_is_not_read_code_by_code(spark, monkeypatch):
+    monkeypatch.setattr(codec, "Image", None)
+    files = [saved_as(spark, photo(*size), "jpeg", kind) for size in ((1, 1), (90, 61)) for kind in (COLOUR, GREY)]
+    contents = [content + bytes(padding) for content in files for padding in range(20)]
+    wanted, found = list(map(decoded_alone, contents)), []
+    monkeypatch.setattr(jpeg, "_read_blocks", lambda *arguments: pytest.fail("A file was read by itself."))
+    computed_columns(pa.array(contents), lambda decoded: found.extend(decoded.pictures) or [], [16])
+    assert list(map(plainly, found)) == wanted
+
+
+def test_files_decoded_together_give_what_each_gives_alone(spark):
+    sound = saved_as(spark, photo(20, 17), "jpeg")
+    contents = [None, b"", sound, png.encode_png(photo(5, 4)), saved_as(spark, photo(20, 17), "jpeg", progressive=True)]
+    contents += [flat_jpeg(16, 1, (0xDD, bytes([0, 1])), data) for data in (b"\x7b\xff\xd0\x7b", b"\x79\xef")]
+    # The damage is made up for the test.
+    for place in range(len(sound)):
+        contents += [sound[:place] + bytes([byte]) + sound[place + 1 :] for byte in (0, 0x41, 0xFF)]
+        contents.append(sound[:place] + sound[-2:])
+    assert [plainly(outcome) for outcome, _ in codec.decode_many(contents, [16])] == list(map(decoded_alone, contents))
+
+
 @pytest.mark.parametrize("kind", [COLOUR, GREY, DEEP_GREY, ONE_BIT])
 @pytest.mark.parametrize("interlaced", [False, True])
 def test_every_depth_of_png_plain_and_interlaced(spark, kind, interlaced):
