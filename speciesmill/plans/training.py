@@ -29,7 +29,7 @@ from speciesmill.sources.models import CLASSIFIER, load_backbone, load_backbones
 from speciesmill.sources.pictures import read_images
 from speciesmill.sources.sinks import Output
 from speciesmill.training import mllib, steps
-from speciesmill.training.examples import features_of
+from speciesmill.training.examples import features_of, only_scales
 from speciesmill.training.fit import SHARDS, Recipe, Settings, highest_accuracy, lowest_loss
 from speciesmill.training.search import search
 from speciesmill.training.steps import Dataset
@@ -215,7 +215,9 @@ def fine_tune_served_model(
         raise JobError("Only a model of ReLU layers under one softmax layer can be trained further.")
     images, known = read_images(spark, tables), F.array_contains(texts(served.classes), F.col("class_name"))
     dataset, stem = Dataset.by_split(images.where(known), served.classes), replace(served, layers=())
-    run = Run(identity(images, "tuning", model_name, served.version, served.digest, settings), model_name, "tuning")
+    dataset = replace(dataset, keep_pixels=only_scales(stem))
+    run_id = identity(images, "tuning", model_name, served.version, served.digest, settings, dataset.keep_pixels)
+    run = Run(run_id, model_name, "tuning")
     run.params.update(base_version=served.version)
     tracker.save_table(run.run_id, "unknown_class_images", images.where(~known).select("object_key", "class_name"))
     recipe = Recipe(stem, settings.learning_rate, dropout=(0.0,) * len(served.layers), start=served.layers)

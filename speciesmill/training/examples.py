@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.arrow import to_matrix
+from speciesmill.arrow import to_matrix, to_pictures
 from speciesmill.errors import EmptyDatasetError, JobError
 from speciesmill.functions.scores import log_loss
 from speciesmill.imaging.network import Network, forward
@@ -40,9 +40,24 @@ def pixels_of(backbone: Network) -> str:
 
 
 def extract(images: DataFrame, backbones: Sequence[Network], keep_pixels: bool = False) -> DataFrame:
-    """Decode each image once and run all backbones on it. Pixels are needed if training is to augment them."""
+    """Decode each image once and run all backbones on it. Pixels are needed if training is to augment them.
+
+    Where pixels are kept, a backbone that only scales them gets no features, which would be eight times their size.
+    """
     resized = {pixels_of(backbone): backbone for backbone in backbones} if keep_pixels else {}
-    return with_outputs(images, {features_of(backbone): backbone for backbone in backbones}, resized)
+    computed = (backbone for backbone in backbones if not (keep_pixels and only_scales(backbone)))
+    return with_outputs(images, {features_of(backbone): backbone for backbone in computed}, resized)
+
+
+def only_scales(backbone: Network) -> bool:
+    return not (backbone.layers or backbone.graph)
+
+
+def stored_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
+    """The backbone's features from the column that `Examples.column_of` names."""
+    if features_of(backbone) in batch.schema.names:
+        return to_matrix(batch[features_of(backbone)], backbone.width)
+    return backbone.outputs_of_resized(to_pictures(batch[pixels_of(backbone)], backbone.image_size))
 
 
 @dataclass(frozen=True)
@@ -80,9 +95,13 @@ class Examples:
         if classes is not None:
             trained = {name: trained.get(name, 0) for name in classes}
         pixel_bytes = sum(3 * net.image_size**2 for net in backbones if pixels_of(net) in rows.columns)
-        feature_bytes = sum(8 * net.width for net in backbones)
+        feature_bytes = sum(8 * net.width for net in backbones if features_of(net) in rows.columns)
         return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes + feature_bytes)
 
+    def column_of(self, backbone: Network) -> str:
+        """The name of the column with this backbone's features, or with the pixels that stand for them."""
+        return features_of(backbone) if features_of(backbone) in self.rows.columns else pixels_of(backbone)
+
     def partitions(self, subset: str) -> int:
         """Into how many tasks to cut a subset, for work whose method does not depend on that."""
         return max(4, math.ceil(self.sizes[subset] * self.row_bytes / PARTITION_BYTES))
@@ -117,7 +136,7 @@ class Examples:
             "object_key string, split string, class_name string, subset string, "
             "predicted_class string, confidence double, own_probability double, in_top_five boolean"
         )
-        return map_batches(self.rows.select(*labels, features_of(backbone)), predict, schema)
+        return map_batches(self.rows.select(*labels, self.column_of(backbone)), predict, schema)
 
     def scores(self, models: Sequence[tuple[Network, Network]]) -> list[dict[str, Score]]:
         """For each (backbone, model on it), its score on every subset. One pass serves all models."""
@@ -137,7 +156,7 @@ class Examples:
                     ]
                 )
 
-        inputs = self.rows.select("class_name", "subset", *sorted({features_of(backbone) for backbone, _ in models}))
+        inputs = self.rows.select("class_name", "subset", *sorted({self.column_of(backbone) for backbone, _ in models}))
         schema = ", ".join(["model bigint", "subset string", *(f"{name} double" for name in Score._fields)])
         scores = [dict.fromkeys(SUBSETS, Score()) for _ in models]
         summed = map_batches(inputs, count, schema).groupBy("model", "subset").sum(*Score._fields)
@@ -161,5 +180,9 @@ def class_numbers(batch: pa.RecordBatch, classes: Sequence[str]) -> np.ndarray:
 
 def _head_of(backbone: Network, model: Network) -> Callable[[pa.RecordBatch], np.ndarray]:
     """The model's probabilities from a batch's stored features, without running the backbone again."""
-    column, width, layers = features_of(backbone), backbone.width, model.layers[len(backbone.layers) :]
+    layers = model.layers[len(backbone.layers) :]
+    if only_scales(backbone):
+        return lambda batch: forward(layers, stored_features(batch, backbone))
+    # Naming the backbone itself would send its weights along with every task.
+    column, width = features_of(backbone), backbone.width
     return lambda batch: forward(layers, to_matrix(batch[column], width))

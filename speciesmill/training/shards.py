@@ -12,14 +12,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speciesmill.arrow import to_lists, to_matrix, to_pictures, to_vectors
+from speciesmill.arrow import to_lists, to_pictures, to_vectors
 from speciesmill.functions.draws import Augmentation
 from speciesmill.functions.numbers import floor_div
 from speciesmill.imaging.network import Network
 from speciesmill.imaging.pixels import augment, stack_size
 from speciesmill.operators.sampling import epoch_ticket
 from speciesmill.session import map_batches
-from speciesmill.training.examples import Examples, class_numbers, features_of, pixels_of
+from speciesmill.training.examples import Examples, class_numbers, pixels_of, stored_features
 
 # The most shards whose vectors one task, or the application itself, adds up at once.
 FAN_IN = 32
@@ -44,7 +44,8 @@ class Shards:
     ):
         self.count = count or examples.partitions(subset)
         self.classes, self.size = examples.classes, examples.sizes[subset]
-        self.rows = examples.sharded(subset, self.count, *map(pixels_of if augmentation else features_of, backbones))
+        columns = map(pixels_of if augmentation else examples.column_of, backbones)
+        self.rows = examples.sharded(subset, self.count, *columns)
         self.backbones = {backbone.uri: backbone for backbone in backbones}
         self.seed, self.augmentation = seed, augmentation
 
@@ -103,14 +104,10 @@ def _sum_in_order(group: pa.Table) -> np.ndarray:
 
 def _labelled(batches: Iterator[pa.RecordBatch], classes: Sequence[str], backbones: dict[str, Network]) -> Labelled:
     for batch in batches:
-        read = _augmented_features if "draws" in batch.schema.names else _stored_features
+        read = _augmented_features if "draws" in batch.schema.names else stored_features
         yield {uri: read(batch, backbone) for uri, backbone in backbones.items()}, class_numbers(batch, classes)
 
 
-def _stored_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
-    return to_matrix(batch[features_of(backbone)], backbone.width)
-
-
 def _augmented_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:
     features, size = np.empty((len(batch), backbone.width)), backbone.image_size
     step = stack_size(size, size)

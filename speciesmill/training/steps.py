@@ -52,6 +52,9 @@ class Dataset:
     classes: Sequence[str] | None = None
     """The model's classes, if they are not to be those of the training subset."""
 
+    keep_pixels: bool = False
+    """Store the resized pictures also if they are not to be augmented."""
+
     @classmethod
     def stratified(cls, images: DataFrame, seed: int) -> Dataset:
         """All the images, whatever their split; a random fifth of each class validates."""
@@ -66,7 +69,7 @@ class Dataset:
 
     def decoded(self, backbones: Sequence[Network]) -> DataFrame:
         images = spread(self.images.select("object_key", "split", "class_name", "content"))
-        return extract(images, backbones, self.augmentation is not None)
+        return extract(images, backbones, self.keep_pixels or self.augmentation is not None)
 
 
 def prepare(tracker: Tracker, owner: str, dataset: Dataset, backbones: Sequence[Network]) -> Examples:
