@@ -71,7 +71,7 @@ def _warp(pictures: np.ndarray, band: np.ndarray, draws: Mapping[str, np.ndarray
     x = (x - draws["shear"] * y) * (1 - 2 * draws["flip"])
     rows = np.rint(y + middle_y).clip(0, height - 1).astype(np.intp)
     columns = np.rint(x + middle_x).clip(0, width - 1).astype(np.intp)
-    return pictures[np.arange(count)[:, None, None], rows, columns]
+    return pictures.reshape(-1, 3).take((np.arange(count)[:, None, None] * height + rows) * width + columns, axis=0)
 
 
 def _jitter(bands: list[np.ndarray], brightness: np.ndarray, contrast: np.ndarray) -> list[np.ndarray]:

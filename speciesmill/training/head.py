@@ -12,6 +12,14 @@ import numpy as np
 from speciesmill.functions.scores import PROBABILITY_FLOOR
 from speciesmill.imaging.network import Layer, relu, softmax
 
+# So many parameters, with their gradient and running means, stay in the processor's cache through a step.
+_PARAMETERS_AT_ONCE = 32_768
+_LINE_BYTES = 64
+
+# The running means of a unit that never fires shrink into subnormal numbers, on which arithmetic is many times slower.
+# They are set to zero well before, at sizes that no longer move a parameter.
+_NEGLIGIBLE_MEAN, _NEGLIGIBLE_MEAN_SQUARE, _STEPS_PER_SWEEP = 1e-24, 1e-33, 64
+
 
 @dataclass(frozen=True, eq=False)
 class Head:
@@ -96,12 +104,13 @@ class Head:
         probabilities = softmax(values)
         error = probabilities / len(labels)
         error[np.arange(len(labels)), labels] -= 1 / len(labels)
-        gradient = np.empty_like(parameters)
+        [gradient] = _aligned(1, len(parameters), parameters.dtype)
         for depth, (of_weights, of_bias) in reversed(list(enumerate(self.split(gradient)))):
             inputs, gate = trail[depth]
-            of_weights[:], of_bias[:] = inputs.T @ error, error.sum(axis=0)
+            np.matmul(inputs.T, error, out=of_weights)
+            error.sum(axis=0, out=of_bias)
             if depth:
-                error = error @ layers[depth][0].T * gate
+                error = np.multiply((layers[depth][0] @ error.T).T, gate, order="C")
         return gradient, probabilities
 
     def layers(self, parameters: np.ndarray) -> tuple[Layer, ...]:
@@ -176,8 +185,10 @@ class Adam:
     """
 
     def __init__(self, state: np.ndarray, rate: float, steps: int = 0):
-        self.state, self.rate, self.steps = state.astype(np.float32), rate, steps
+        self.state, self.rate, self.steps = _aligned(*state.shape), rate, steps
+        self.state[:] = state
         self.parameters, self.mean, self.mean_square = self.state
+        self.scratch = _aligned(2, _PARAMETERS_AT_ONCE)
 
     @staticmethod
     def first_state(parameters: np.ndarray) -> np.ndarray:
@@ -185,7 +196,23 @@ class Adam:
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.mean_square += 0.001 * (gradient**2 - self.mean_square)
         unbiased_rate = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.parameters -= unbiased_rate * self.mean / (np.sqrt(self.mean_square) + 1e-8)
+        for start in range(0, len(gradient), _PARAMETERS_AT_ONCE):
+            part = slice(start, start + _PARAMETERS_AT_ONCE)
+            parameters, mean, mean_square = self.state[:, part]
+            change, spread = self.scratch[:, : len(parameters)]
+            mean += np.multiply(np.subtract(gradient[part], mean, out=change), 0.1, out=change)
+            np.subtract(np.square(gradient[part], out=change), mean_square, out=change)
+            mean_square += np.multiply(change, 0.001, out=change)
+            np.add(np.sqrt(mean_square, out=spread), 1e-8, out=spread)
+            parameters -= np.divide(np.multiply(mean, unbiased_rate, out=change), spread, out=change)
+        if self.steps % _STEPS_PER_SWEEP == 0:
+            self.mean[np.abs(self.mean) < _NEGLIGIBLE_MEAN] = 0
+            self.mean_square[self.mean_square < _NEGLIGIBLE_MEAN_SQUARE] = 0
+
+
+def _aligned(rows: int, width: int, dtype: np.dtype = np.float32) -> np.ndarray:
+    """An empty matrix whose rows each start on a cache line, so that no vector instruction has to touch two."""
+    row_bytes = -(-width * np.dtype(dtype).itemsize // _LINE_BYTES) * _LINE_BYTES
+    room = np.empty(rows * row_bytes + _LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _LINE_BYTES :][: rows * row_bytes].view(dtype).reshape(rows, -1)[:, :width]

@@ -1,5 +1,7 @@
 """The arithmetic of training, and its distribution over shards."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,27 @@ def test_adam_first_moves_by_the_rate_and_then_converges():
     assert optimiser.parameters == pytest.approx([0, 0], abs=1e-6)
 
 
+def test_adam_follows_its_formula_to_the_last_bit_without_copying_the_parameters():
+    start, *gradients = np.random.default_rng(1).normal(size=(4, 100_003)).astype(np.float32)
+    optimiser, (parameters, mean, mean_square) = Adam(Adam.first_state(start), 0.01), Adam.first_state(start)
+    for steps, gradient in enumerate(gradients, start=1):
+        mean += 0.1 * (gradient - mean)
+        mean_square += 0.001 * (gradient**2 - mean_square)
+        parameters -= 0.01 * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(mean_square) + 1e-8)
+        tracemalloc.start()
+        optimiser.step(gradient)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.array_equal(optimiser.state, [parameters, mean, mean_square]) and peak < gradient.nbytes / 10
+
+
+def test_a_unit_that_stops_firing_leaves_no_subnormal_numbers():
+    optimiser = Adam(Adam.first_state(np.ones(2)), 0.001)
+    for step in range(1200):
+        optimiser.step(np.array([step == 0, 1], np.float32))
+    assert optimiser.mean.tolist() == [0, pytest.approx(1)]
+
+
 def test_summing_shards_in_a_tree_changes_nothing(spark, awkward_tables, monkeypatch):
     def history():
         return rows(training.train_best_checkpoint(spark, awkward_tables, settings=Settings(epochs=2)))
