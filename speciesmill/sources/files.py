@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -74,3 +77,15 @@ def rename(spark: SparkSession, source: str, destination: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     system.mkdirs(target)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a name of its own inside `parent`, and remove just that folder after the `with` block."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    system, made = _resolve(spark, path)
+    system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)

@@ -72,7 +72,8 @@ class Examples:
     sizes: dict[str, int]
     """The number of rows in each subset."""
 
-    row_bytes: int
+    column_bytes: dict[str, int]
+    """What one row holds in each column of pixels or features."""
 
     @classmethod
     def of(
@@ -94,9 +95,9 @@ class Examples:
         trained = {row.class_name: row[TRAINING] for row in counts if row[TRAINING]}
         if classes is not None:
             trained = {name: trained.get(name, 0) for name in classes}
-        pixel_bytes = sum(3 * net.image_size**2 for net in backbones if pixels_of(net) in rows.columns)
-        feature_bytes = sum(8 * net.width for net in backbones if features_of(net) in rows.columns)
-        return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes + feature_bytes)
+        pixel_bytes = {pixels_of(net): 3 * net.image_size**2 for net in backbones if pixels_of(net) in rows.columns}
+        feature_bytes = {features_of(net): 8 * net.width for net in backbones if features_of(net) in rows.columns}
+        return cls(rows, tuple(trained), tuple(trained.values()), sizes, pixel_bytes | feature_bytes)
 
     def column_of(self, backbone: Network) -> str:
         """The name of the column with this backbone's features, or with the pixels that stand for them."""
@@ -104,7 +105,7 @@ class Examples:
 
     def partitions(self, subset: str) -> int:
         """Into how many tasks to cut a subset, for work whose method does not depend on that."""
-        return max(4, math.ceil(self.sizes[subset] * self.row_bytes / PARTITION_BYTES))
+        return max(4, math.ceil(self.sizes[subset] * sum(self.column_bytes.values()) / PARTITION_BYTES))
 
     def sharded(self, subset: str, count: int, *columns: str) -> DataFrame:
         """One subset, hashed by key so that every partition is a fair sample of it."""

@@ -1,8 +1,8 @@
 """Distributed mini-batch training by parameter averaging (McDonald, Hall and Mann, 2010).
 
 The training rows are hashed into shards that stay cached on the executors. In each epoch Spark reshuffles every
-shard, a task takes its own copy of the head through that shard in mini-batches, and the copies are averaged. Only
-parameters and totals ever leave the executors. Several heads can learn in the same passes, as in a grid search.
+shard, a copy of the head is taken through each shard in mini-batches, and the copies are averaged. Only
+parameters and totals ever reach the application. Several heads can learn in the same passes, as in a grid search.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from speciesmill.operators.sampling import BATCH_SIZE, EPOCHS, TRAINING, VALIDAT
 from speciesmill.operators.schedules import LEARNING_RATE, PlateauRule, Schedule
 from speciesmill.training.examples import Examples
 from speciesmill.training.head import Adam, Head, Score, as_parameters, tally, whitening_matrix
-from speciesmill.training.shards import Labelled, Shards
+from speciesmill.training.shards import Fold, Labelled, Shards
 
 SHARDS = 4
 # Whitening sums a square matrix of the features in every shard and decomposes it in the application.
@@ -31,6 +31,9 @@ MAX_FEATURES = 4096
 
 Member, Outcome = TypeVar("Member"), TypeVar("Outcome")
 
+Descent = tuple[list[Adam], list[Score], list[np.random.Generator]]
+"""Where each head stands, part of the way through a shard."""
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -214,17 +217,18 @@ def _class_statistics(training: Shards, widths: dict[str, int]) -> tuple[np.ndar
         if width > MAX_FEATURES:
             raise JobError(f"{uri} gives {width:,} features, over the {MAX_FEATURES:,} of a head; let it end in a map.")
 
-    def moments(batches: Labelled, shard: int) -> list[np.ndarray]:
-        sizes = np.zeros(class_count)
-        sums = {uri: np.zeros((class_count + width, width)) for uri, width in widths.items()}
-        for features, labels in batches:
-            sizes += np.bincount(labels, minlength=class_count)
-            for uri, values in features.items():
-                np.add.at(sums[uri], labels, values)
-                sums[uri][class_count:] += values.T @ values
-        return [sizes, *sums.values()]
-
-    sizes, *sums = training.total(moments, list(widths), epoch=0)
+    def start(shard: int) -> list[np.ndarray]:
+        return [np.zeros(class_count), *(np.zeros((class_count + width, width)) for width in widths.values())]
+
+    def add_moments(moments: list[np.ndarray], batch: Labelled) -> list[np.ndarray]:
+        (sizes, *sums), (features, labels) = moments, batch
+        sizes += np.bincount(labels, minlength=class_count)
+        for summed, values in zip(sums, features.values()):
+            np.add.at(summed, labels, values)
+            summed[class_count:] += values.T @ values
+        return moments
+
+    sizes, *sums = training.total(Fold(start, add_moments, list), list(widths), epoch=0)
     samples, starts = sizes.sum(), {}
     for (uri, width), summed in zip(widths.items(), sums):
         class_sums, products = np.split(summed.reshape(-1, width), [class_count])
@@ -240,17 +244,23 @@ def _learn(training: Shards, epoch: int, settings: Settings, learners: Sequence[
     steps = epoch * math.ceil(training.size / training.count / settings.batch_size)
     starts = [(fitted.state, fitted.schedule.rate, steps) for fitted in learners]
 
-    def descend(batches: Labelled, shard: int) -> list[np.ndarray]:
-        optimisers, scores = [Adam(*start) for start in starts], [Score()] * len(heads)
+    def set_out(shard: int) -> Descent:
         randoms = [np.random.default_rng([abs(settings.seed), epoch, shard]) for _ in heads]
-        for features, labels in batches:
-            for n, (uri, head) in enumerate(heads):
-                seen = head.descend(optimisers[n], features[uri], labels, settings.batch_size, randoms[n])
-                scores[n] = scores[n].plus(seen)
+        return [Adam(*start) for start in starts], [Score()] * len(heads), randoms
+
+    def descend(descent: Descent, batch: Labelled) -> Descent:
+        (optimisers, scores, randoms), (features, labels) = descent, batch
+        for n, (uri, head) in enumerate(heads):
+            seen = head.descend(optimisers[n], features[uri], labels, settings.batch_size, randoms[n])
+            scores[n] = scores[n].plus(seen)
+        return descent
+
+    def weigh(descent: Descent) -> list[np.ndarray]:
+        optimisers, scores, _ = descent
         weighted = (score.samples * optimiser.state.astype(np.float64) for score, optimiser in zip(scores, optimisers))
         return [np.array(scores), *weighted]
 
-    totals, *weighted_sums = training.total(descend, [uri for uri, _ in heads], epoch)
+    totals, *weighted_sums = training.total(Fold(set_out, descend, weigh), [uri for uri, _ in heads], epoch)
     scores = _as_scores(totals)
     for fitted, score, weighted_sum in zip(learners, scores, weighted_sums):
         fitted.state = (weighted_sum / score.samples).reshape(fitted.state.shape).astype(np.float32)
@@ -260,13 +270,13 @@ def _learn(training: Shards, epoch: int, settings: Settings, learners: Sequence[
 def _validate(validation: Shards, learners: Sequence[Fitted]) -> list[Score]:
     states = [(fitted.recipe.backbone.uri, fitted.head, fitted.parameters) for fitted in learners]
 
-    def evaluate(batches: Labelled, shard: int) -> list[np.ndarray]:
-        totals = np.array([Score()] * len(states))
-        for features, labels in batches:
-            totals += [tally(head.probabilities(parameters, features[uri]), labels) for uri, head, parameters in states]
-        return [totals]
+    def evaluate(totals: np.ndarray, batch: Labelled) -> np.ndarray:
+        features, labels = batch
+        totals += [tally(head.probabilities(parameters, features[uri]), labels) for uri, head, parameters in states]
+        return totals
 
-    return _as_scores(*validation.total(evaluate, [uri for uri, _, _ in states]))
+    fold = Fold(lambda shard: np.array([Score()] * len(states)), evaluate, lambda totals: [totals])
+    return _as_scores(*validation.total(fold, [uri for uri, _, _ in states]))
 
 
 def _as_scores(totals: np.ndarray) -> list[Score]:

@@ -190,6 +190,10 @@ class Adam:
         self.parameters, self.mean, self.mean_square = self.state
         self.scratch = _aligned(2, _PARAMETERS_AT_ONCE)
 
+    def __reduce__(self) -> tuple:
+        """Pickled by itself, each row would become a copy that no longer follows the state."""
+        return Adam, (self.state, self.rate, self.steps)
+
     @staticmethod
     def first_state(parameters: np.ndarray) -> np.ndarray:
         return np.stack([parameters, 0 * parameters, 0 * parameters]).astype(np.float32)

@@ -1,9 +1,17 @@
-"""Examples cached on the executors in shards, and sums taken over those shards."""
+"""Examples cached on the executors in shards, and sums taken over those shards.
+
+A shard that is too large for one task is run as a relay. Each task reads one leg, a range of the epoch's order, and
+hands its progress on to the next. What a task reads is thus bounded, however few the shards and however many the rows.
+"""
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +26,37 @@ from speciesmill.functions.numbers import floor_div
 from speciesmill.imaging.network import Network
 from speciesmill.imaging.pixels import augment, stack_size
 from speciesmill.operators.sampling import epoch_ticket
-from speciesmill.session import map_batches
-from speciesmill.training.examples import Examples, class_numbers, pixels_of, stored_features
+from speciesmill.session import map_batches, shared_folder
+from speciesmill.sources import files
+from speciesmill.training.examples import PARTITION_BYTES, Examples, class_numbers, pixels_of, stored_features
 
 # The most shards whose vectors one task, or the application itself, adds up at once.
 FAN_IN = 32
+# Spark's default limit for an Arrow batch.
+_BATCH_BYTES = 64 * 1024 * 1024
 
 _PARTIAL_SUMS = "place bigint, shard bigint, vector array<double>"
+_BATONS = "shard int, baton binary"
+
+Labelled = tuple[dict[str, np.ndarray], np.ndarray]
+"""A batch of a shard: the features under each backbone's URI, and the class numbers."""
+
+
+class Fold(NamedTuple):
+    """Work on a shard, batch by batch. Its progress can be pickled, so that another task can go on from it."""
 
-Labelled = Iterator[tuple[dict[str, np.ndarray], np.ndarray]]
-"""A shard, batch by batch: the features under each backbone's URI, and the class numbers."""
+    start: Callable[[int], Any]
+    """The progress before the first batch, from the shard's number."""
+
+    step: Callable[[Any, Any], Any]
+    """The progress after one more batch."""
+
+    vectors: Callable[[Any], Sequence[np.ndarray]]
+    """What the shard gives, from the progress after its last batch."""
 
 
 class Shards:
-    """One subset of the examples, a shard per partition. It is cached inside a `with` block."""
+    """One subset of the examples, in as many partitions per shard as it has legs. It is cached in a `with` block."""
 
     def __init__(
         self,
@@ -44,8 +69,10 @@ class Shards:
     ):
         self.count = count or examples.partitions(subset)
         self.classes, self.size = examples.classes, examples.sizes[subset]
-        columns = map(pixels_of if augmentation else examples.column_of, backbones)
-        self.rows = examples.sharded(subset, self.count, *columns)
+        columns = dict.fromkeys(map(pixels_of if augmentation else examples.column_of, backbones))
+        self.row_bytes = sum(examples.column_bytes[column] for column in columns)
+        self.legs = _leg_count(self.size * self.row_bytes / count) if count else 1
+        self.rows = examples.sharded(subset, self.count * self.legs, *columns)
         self.backbones = {backbone.uri: backbone for backbone in backbones}
         self.seed, self.augmentation = seed, augmentation
 
@@ -59,28 +86,99 @@ class Shards:
         self.rows.unpersist()
         self.shared.unpersist()
 
-    def total(
-        self, of_shard: Callable[[Labelled, int], Sequence[np.ndarray]], uris: Sequence[str], epoch: int | None = None
-    ) -> list[np.ndarray]:
-        """Add up, place by place, the vectors that each shard gives from the features of the backbones `uris`.
+    def total(self, fold: Fold, uris: Sequence[str], epoch: int | None = None) -> list[np.ndarray]:
+        """Add up, place by place, the vectors that each shard gives from its batches, `Labelled` for backbones `uris`.
 
-        An epoch shuffles and augments the rows.
+        An epoch shuffles and augments the rows. Without one they have no order, and each partition counts as a shard.
         """
-        rows, shared = self.rows, self.shared
-        if epoch is not None:
-            rows = rows.sortWithinPartitions(epoch_ticket(F.lit(epoch), self.seed), "object_key")
-            if self.augmentation:
-                rows = rows.withColumn("draws", self.augmentation.draws("object_key", F.lit(epoch), self.seed))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = TaskContext.get().partitionId()
+        shared = self.shared
+
+        def step(progress: Any, batch: pa.RecordBatch) -> Any:
             classes, backbones = shared.value
             with np.errstate(all="ignore"):
-                vectors = of_shard(_labelled(batches, classes, {uri: backbones[uri] for uri in uris}), shard)
-            for place, vector in enumerate(vectors):
-                yield pa.record_batch({"place": [place], "shard": [shard], "vector": to_lists(vector.reshape(1, -1))})
-
-        return _add_up(map_batches(rows.drop("object_key"), run, _PARTIAL_SUMS), self.count)
+                return fold.step(progress, _labelled(batch, classes, {uri: backbones[uri] for uri in uris}))
+
+        over_batches = fold._replace(step=step)
+        if epoch is not None and self.legs > 1:
+            return self._relay(over_batches, epoch)
+        rows = self.rows if epoch is None else self._in_order(self.rows, epoch)
+        partial_sums = map_batches(rows.drop("object_key"), partial(_run_shard, over_batches), _PARTIAL_SUMS)
+        return _add_up(partial_sums, self.count * self.legs)
+
+    def _in_order(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """Each partition in the epoch's order, with its draws. A baton has no key, and comes first."""
+        ticket = F.when(F.col("object_key").isNotNull(), epoch_ticket(F.lit(epoch), self.seed))
+        rows = rows.sortWithinPartitions(ticket, "object_key")
+        if self.augmentation:
+            rows = rows.withColumn("draws", self.augmentation.draws("object_key", F.lit(epoch), self.seed))
+        return rows
+
+    def _relay(self, fold: Fold, epoch: int) -> list[np.ndarray]:
+        """Take all shards through one leg after another. The rows are first filed by leg, so none reads another's."""
+        spark = self.rows.sparkSession
+        most_rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        batch_rows = min(math.ceil(_BATCH_BYTES / self.row_bytes), most_rows if most_rows > 0 else math.inf)
+        # Tickets are uniform, so equal ranges of them hold about equally many rows.
+        upper_half = F.shiftright(epoch_ticket(F.lit(epoch), self.seed), 32) + 2**31
+        marked = self.rows.withColumn("leg", F.shiftright(upper_half * self.legs, 32))
+        with files.temporary_folder(spark, shared_folder(spark), "legs") as folder:
+            marked.write.option("parquet.enable.dictionary", False).partitionBy("leg").parquet(f"{folder}/rows")
+            filed = spark.read.schema(marked.schema).parquet(f"{folder}/rows")
+            filed = filed.withColumn("shard", F.pmod(F.hash("object_key"), F.lit(self.count)))
+
+            def run(leg: int, batons: DataFrame, last: bool) -> DataFrame:
+                rows = filed.where(F.col("leg") == leg).drop("leg").unionByName(batons, allowMissingColumns=True)
+                rows = self._in_order(rows.repartitionById(self.count, "shard"), epoch).drop("object_key")
+                return map_batches(rows, partial(_run_leg, fold, batch_rows, last), _PARTIAL_SUMS if last else _BATONS)
+
+            batons = spark.range(self.count).selectExpr("int(id) as shard", "binary(null) as baton")
+            for leg in range(self.legs - 1):
+                run(leg, batons, last=False).write.parquet(f"{folder}/batons-{leg}")
+                batons = spark.read.schema(_BATONS).parquet(f"{folder}/batons-{leg}")
+            return _add_up(run(self.legs - 1, batons, last=True), self.count)
+
+
+def _leg_count(shard_bytes: float) -> int:
+    """A relay moves all rows again in every epoch, which does not pay for a shard that it would only halve."""
+    legs = math.ceil(shard_bytes / PARTITION_BYTES)
+    return legs if legs > 2 else 1
+
+
+def _run_shard(fold: Fold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard = TaskContext.get().partitionId()
+    yield from _partial_sums(fold, shard, reduce(fold.step, batches, fold.start(shard)))
+
+
+def _run_leg(fold: Fold, batch_rows: int, last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go on from the baton in the first row.
+
+    Rows that do not fill a batch travel in the next baton, so batches end where they would in a shard of one leg.
+    """
+    first = next(batches)
+    shard, baton = first["shard"][0].as_py(), first["baton"][0].as_py()
+    progress, waiting = pickle.loads(baton) if baton else (fold.start(shard), pa.table(first[:0]))
+    for batch in chain([first[1:]], batches):
+        waiting = pa.concat_tables([waiting, pa.table(batch)])
+        while len(waiting) >= batch_rows:
+            progress, waiting = fold.step(progress, _one_batch(waiting[:batch_rows])), waiting[batch_rows:]
+    if last:
+        yield from _partial_sums(fold, shard, fold.step(progress, _one_batch(waiting)) if len(waiting) else progress)
+    else:
+        # A slice would be pickled with all the rows that it was cut from.
+        baton = pickle.dumps((progress, waiting.take(np.arange(len(waiting)))))
+        yield pa.record_batch({"shard": first["shard"][:1], "baton": [baton]})
+
+
+def _one_batch(rows: pa.Table) -> pa.RecordBatch:
+    [batch] = rows.combine_chunks().to_batches()
+    return batch
+
+
+def _partial_sums(fold: Fold, shard: int, progress: Any) -> Iterator[pa.RecordBatch]:
+    with np.errstate(all="ignore"):
+        vectors = fold.vectors(progress)
+    for place, vector in enumerate(vectors):
+        yield pa.record_batch({"place": [place], "shard": [shard], "vector": to_lists(vector.reshape(1, -1))})
 
 
 def _add_up(partial_sums: DataFrame, shards: int) -> list[np.ndarray]:
@@ -102,10 +200,9 @@ def _sum_in_order(group: pa.Table) -> np.ndarray:
     return sum(vector.values.to_numpy() for vector in group.sort_by("shard")["vector"])
 
 
-def _labelled(batches: Iterator[pa.RecordBatch], classes: Sequence[str], backbones: dict[str, Network]) -> Labelled:
-    for batch in batches:
-        read = _augmented_features if "draws" in batch.schema.names else stored_features
-        yield {uri: read(batch, backbone) for uri, backbone in backbones.items()}, class_numbers(batch, classes)
+def _labelled(batch: pa.RecordBatch, classes: Sequence[str], backbones: dict[str, Network]) -> Labelled:
+    read = _augmented_features if "draws" in batch.schema.names else stored_features
+    return {uri: read(batch, backbone) for uri, backbone in backbones.items()}, class_numbers(batch, classes)
 
 
 def _augmented_features(batch: pa.RecordBatch, backbone: Network) -> np.ndarray:

@@ -1,10 +1,17 @@
 """How much the tasks of a training job have to read."""
 
+from pathlib import Path
+
+import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from speciesmill.plans import training
+from speciesmill.session import map_batches, shared_folder
+from speciesmill.sources.files import temporary_folder
 from speciesmill.training.fit import Settings
 from speciesmill.training.shards import Shards
+from tests.helpers import using_settings
 from tests.scenes import Scene
 
 
@@ -20,3 +27,70 @@ def test_fine_tuning_deals_out_one_byte_per_input_value(spark, awkward_tables, m
     assert [[kind for _, kind in inputs.dtypes] for inputs in dealt] == [["binary"], ["binary"]]
     sizes = dealt[0].select(F.octet_length(*dealt[0].columns)).distinct().collect()
     assert sizes == [(3 * Scene(awkward_tables).served["image_size"] ** 2,)]
+
+
+def limit_tasks(monkeypatch, most_bytes):
+    monkeypatch.setattr("speciesmill.training.shards.PARTITION_BYTES", most_bytes, raising=False)
+
+
+def test_no_task_reads_all_of_a_large_shard(spark, tables, monkeypatch):
+    class Greatest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, one, other):
+            return max(one, other)
+
+    def tune():
+        most_rows = spark.sparkContext.accumulator(0, Greatest())
+
+        def map_and_count(frame, function, schema):
+            def counted(batches):
+                batches = list(batches)
+                most_rows.add(sum(map(len, batches)))
+                return function(iter(batches))
+
+            return map_batches(frame, counted, schema)
+
+        monkeypatch.setattr("speciesmill.training.shards.map_batches", map_and_count)
+        tuned = training.fine_tune_served_model(spark, tables, settings=Settings(epochs=2, shards=2))
+        return sorted(tuned.collect()), most_rows.value
+
+    whole, whole_shard = tune()
+    limit_tasks(monkeypatch, 100 * 3 * Scene(tables).served["image_size"] ** 2)
+    relayed, longest_leg = tune()
+    assert whole_shard > 350 and longest_leg < 130
+    assert relayed == whole
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("legs-*"))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "most_bytes"),
+    [
+        (training.train_staged_model, {"settings": Settings(epochs=2, batch_size=4, shards=3)}, 1_200),
+        (training.grid_search_training, {"epochs": 1, "batch_size": 4, "shards": 1}, 30_000),
+        (training.fine_tune_served_model, {"settings": Settings(epochs=1, shards=33)}, 160),
+    ],
+    ids=["augmented", "many_heads", "empty_legs"],
+)
+def test_legs_change_no_bit_of_the_result(spark, tiny_tables, monkeypatch, job, options, most_bytes):
+    legs = []
+
+    def enter(shards, enter=Shards.__enter__):
+        legs.append(shards.legs)
+        return enter(shards)
+
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        whole = sorted(job(spark, tiny_tables, **options).collect())
+        limit_tasks(monkeypatch, most_bytes)
+        monkeypatch.setattr(Shards, "__enter__", enter)
+        assert sorted(job(spark, tiny_tables, **options).collect()) == whole
+    assert max(legs) > 1
+
+
+def test_a_temporary_folder_goes_after_an_error_and_takes_nothing_else_along(spark, tmp_path):
+    (tmp_path / "legs").mkdir()
+    with pytest.raises(InterruptedError), temporary_folder(spark, str(tmp_path), "legs") as folder:
+        Path(folder, "rows").touch()
+        raise InterruptedError
+    assert list(tmp_path.iterdir()) == [tmp_path / "legs"]
