rolling_confidence: number a client's calls in one shuffle

Symptom: rolling_confidence wrote 103 MB and read 127 MB of shuffle for a 42 MB log.
Evidence: Each call was shuffled three times just to get its number: to drop copies (24 MB, read twice), into ranges (31 MB) and by slice (31 MB). Only very busy clients need slices.
Fix: Slice only the clients that would fill over half a partition. All others lose their copies and get their numbers in one window. The blocks and the means are unchanged, to the last bit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 308 s, shuffle 1.06 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.57 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1011 -> 667 s, shuffle 6.48 -> 2.55 GB, spill 0.02 -> 0.00 GB, read 1.37 -> 3.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 336 -> 318 s, shuffle 1.04 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from speciesmill.operators.joins import lookup
@@ -10,9 +10,17 @@ from speciesmill.operators.joins import lookup
 UNKNOWN_SPECIES = "Unknown"
 
 
-def distinct_calls(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per call with just the given columns, so that no more than those is shuffled."""
-    return log.select("prediction_id", *columns).distinct()
+def distinct_calls(log: DataFrame, *columns: Column | str, window: WindowSpec | None = None) -> DataFrame:
+    """One row per call with just the given columns, so that no more than those is shuffled.
+
+    If the calls go through a `window` next, their copies are dropped in its shuffle and sort. It must be partitioned
+    or ordered by prediction_id and each of the columns, so that only copies tie.
+    """
+    rows = log.select("prediction_id", *columns)
+    if window is None:
+        return rows.distinct()
+    first_copy = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
 
 
 def is_error() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from speciesmill.errors import require_positive
@@ -19,7 +19,7 @@ from speciesmill.operators.calls import (
     uses_cache,
     with_species_names,
 )
-from speciesmill.operators.joins import broadcast_if_small, lookup
+from speciesmill.operators.joins import broadcast_if_small, hot_keys, lookup
 from speciesmill.operators.ordered import first_rows, row_position, running_max, running_sum, with_running
 from speciesmill.session import checkpoint
 
@@ -151,9 +151,23 @@ def confidence_by_class(log: DataFrame, classifiers: DataFrame) -> DataFrame:
     )
 
 
-def _client_calls(log: DataFrame, *columns: str) -> DataFrame:
-    known = log.where(is_scored() & F.col("client_id").isNotNull())
-    return distinct_calls(known, "client_id", "predicted_at", "confidence", *columns)
+def _scored_for_client() -> Column:
+    return is_scored() & F.col("client_id").isNotNull()
+
+
+def _client_calls(log: DataFrame, *columns: str, window: WindowSpec | None = None) -> DataFrame:
+    known = log.where(_scored_for_client())
+    return distinct_calls(known, "client_id", "predicted_at", "confidence", *columns, window=window)
+
+
+def _numbered_client_calls(log: DataFrame) -> DataFrame:
+    """Each client's scored calls with their `call_no`. Only clients too busy for one task pay for being sliced."""
+    order = ["predicted_at", "prediction_id", "confidence"]
+    busy = F.col("client_id").isin(list(hot_keys(log.where(_scored_for_client()), "client_id")))
+    sliced = with_running(_client_calls(log.where(busy)), ["client_id"], order, call_no=row_position())
+    history = Window.partitionBy("client_id").orderBy(*order)
+    whole = _client_calls(log.where(~busy), window=history).withColumn("call_no", F.row_number().over(history))
+    return sliced.unionByName(whole)
 
 
 def rolling_confidence(log: DataFrame, calls: int = 100) -> DataFrame:
@@ -162,15 +176,15 @@ def rolling_confidence(log: DataFrame, calls: int = 100) -> DataFrame:
     A client's calls are averaged in blocks; the tail of each block is also lent to the next one.
     """
     require_positive(calls=calls)
-    numbered = with_running(
-        _client_calls(log), ["client_id"], ["predicted_at", "prediction_id"], call_no=row_position()
-    )
+    numbered = _numbered_client_calls(log)
     call_no, block_size = F.col("call_no"), 100 * calls
     own_block = floor_div(call_no, block_size)
     in_block = Window.partitionBy("client_id", "block").orderBy(call_no)
     total = F.col("so_far") - F.lag("so_far", calls, 0.0).over(in_block)
     return (
         numbered.withColumn("block", F.explode(F.sequence(own_block, floor_div(call_no + calls - 1, block_size))))
+        # Blocks get tasks of their own, so that no task holds its calls in two sorts at once.
+        .repartition("client_id", "block")
         .withColumn("so_far", F.sum("confidence").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("mean_confidence", total / F.least(call_no, F.lit(calls)))
         .where(F.col("block") == own_block)

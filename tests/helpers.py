@@ -4,6 +4,7 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -55,6 +56,26 @@ def executed_plans(spark):
     plans += (plan for number, plan in latest().items() if number > before)
 
 
+def shuffled_rows(spark, job) -> int:
+    """How many rows are written to shuffles for the frame that `job` returns, and for its checkpoints on the way."""
+
+    def written_by(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written_by(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written_by(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written_by(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    frame_type = type(spark.range(0))
+    with patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as checkpoints:
+        result = job()
+    result.collect()
+    computed = [result, *(call.args[0] for call in checkpoints.call_args_list)]
+    return sum(written_by(step._jdf.queryExecution().executedPlan()) for step in computed)
+
+
 def at(seconds: float) -> datetime:
     """A UTC time, without a zone like all times in the tests, that many seconds after START."""
     return START + timedelta(seconds=seconds)
