late_arrivals: follow the log minute by minute, in one shuffle

Symptom: late_arrivals wrote 79 MB and read 104 MB of shuffle for a 42 MB log, to return 336 rows.
Evidence: One running maximum over the whole log shuffled every call three times: to drop copies (25 MB, read twice), into ranges (25 MB) and by slice (28 MB).
Fix: Carry the maximum over one row per minute of logging. One window per minute then drops copies and finds the late calls. A minute too busy for one task, such as a backfill, is still sliced. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 229 -> 178 s, shuffle 0.81 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.42 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 134 -> 38 MB; at 6 GB of input CPU 720 -> 352 s, shuffle 4.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.50 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 302 -> 51 MB; with hot keys, at 1 GB of input CPU 214 -> 196 s, shuffle 0.81 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.42 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 38 MB.

@@ -252,17 +252,47 @@ def version_in_use(log: DataFrame, production_spans: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(log: DataFrame, wait_seconds: int = 10 * MINUTE) -> DataFrame:
-    """Per hour, the calls that reached the log after a call made more than `wait_seconds` later than they were."""
+def _with_newest_so_far(log: DataFrame) -> DataFrame:
+    """Each call with `newest`, the greatest predicted_at that the log holds once the call has reached it.
+
+    Each minute of logging is followed by itself. It opens with an extra row, without a logged_at, that has the newest
+    predicted_at of all earlier minutes. Only minutes too busy for one task pay for being sliced.
+    """
+    before_all = F.lit(-(2**63))
+    minute = F.coalesce(floor_div(F.unix_seconds("logged_at"), MINUTE), before_all).alias("minute")
+    arrivals = log.select("prediction_id", "logged_at", "predicted_at", minute)
+    minutes = arrivals.groupBy("minute").agg(F.max("predicted_at").alias("newest"))
+    carried = with_running(minutes, [], ["minute"], predicted_at=running_max(F.col("newest"), before=True))
+    opened = arrivals.unionByName(checkpoint(carried.drop("newest").dropna()), allowMissingColumns=True)
+
     # Among calls logged at one instant the older ones come first, so none of them makes another late.
     as_logged = ["logged_at", "predicted_at"]
-    arrivals = distinct_calls(log, *as_logged)
-    tracked = with_running(arrivals, [], [*as_logged, "prediction_id"], newest=running_max(F.col("predicted_at")))
-    return tracked.groupBy(start_of("predicted_at", HOUR).alias("hour_start")).agg(
+    order = [*as_logged, "prediction_id"]
+    busy = F.col("minute").isin(list(hot_keys(arrivals, "minute")))
+    bursts = distinct_calls(opened.where(busy), "minute", *as_logged)
+    sliced = with_running(bursts, ["minute"], order, newest=running_max(F.col("predicted_at")))
+
+    # Calls in time order compress well, so partitions merged by their shuffled size would make for larger sorts.
+    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_minute = opened.where(~busy).repartition(partitions, "minute")
+    in_minute = Window.partitionBy("minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    others = distinct_calls(by_minute, "minute", *as_logged, window=in_minute)
+    whole = others.withColumn("newest", F.max("predicted_at").over(in_minute))
+    is_call = F.col("logged_at").isNotNull() | (F.col("minute") == before_all)
+    return sliced.unionByName(whole).where(is_call).drop("minute")
+
+
+def late_arrivals(log: DataFrame, wait_seconds: int = 10 * MINUTE) -> DataFrame:
+    """Per hour, the calls that reached the log after a call made more than `wait_seconds` later than they were."""
+    # As timestamps, whole hours collide in the aggregate's fast hash map, which then takes memory for a second one.
+    hour = F.unix_seconds(start_of("predicted_at", HOUR)).alias("hour_start")
+    tracked = _with_newest_so_far(log)
+    hourly = tracked.groupBy(hour).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("newest") > plus_seconds("predicted_at", wait_seconds)).alias("late_calls"),
         F.max(seconds_between("predicted_at", "logged_at")).alias("max_delay_seconds"),
     )
+    return hourly.withColumn("hour_start", F.timestamp_seconds("hour_start"))
 
 
 def estimated_distinct_images(log: DataFrame, precision: int = 15) -> DataFrame:

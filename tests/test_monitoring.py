@@ -1,5 +1,7 @@
 """Reports that follow the order of the prediction log: that they are exact by either route, and what they shuffle."""
 
+from collections import defaultdict
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -85,3 +87,39 @@ def test_a_busy_client_is_numbered_by_many_tasks(spark):
     log = steady_log(spark).withColumn("client_id", F.greatest("client_id", F.lit(30)))
     tasks = monitoring._numbered_client_calls(log).groupBy(F.spark_partition_id()).agg(F.count_if(F.col("call_no") > 0))
     assert max(calls for _, calls in tasks.collect()) < CALLS / 5
+
+
+@pytest.mark.parametrize("busy", [slice(0), slice(0, None, 2), slice(None)], ids=["none", "some", "all"])
+@pytest.mark.parametrize("wait", [0, 600])
+def test_late_arrivals_are_the_same_whichever_minutes_are_busy(spark, monkeypatch, busy, wait):
+    # A call without a logged_at comes first, so a recent one would make nearly all others late.
+    calls = [call for call in odd_calls() if "logged_at" in call or call.get("predicted_at", at(-4000)) < at(-3000)]
+    once = {(call.get("logged_at"), call.get("predicted_at"), call.get("prediction_id")) for call in calls}
+    hours = defaultdict(list)
+    for logged, made, _ in once:
+        before = (other for earlier, other, _ in once if other and logged and (not earlier or earlier < logged))
+        late = bool(made) and any(other > made + timedelta(seconds=wait) for other in before)
+        delays = [(logged - made).total_seconds()] if logged and made else []
+        hours[made and made.replace(minute=0, second=0, microsecond=0)].append((late, delays))
+    expected = [
+        {
+            "hour_start": hour,
+            "calls": len(found),
+            "late_calls": sum(late for late, _ in found),
+            "max_delay_seconds": max((delay for _, delays in found for delay in delays), default=None),
+        }
+        for hour, found in hours.items()
+    ]
+
+    monkeypatch.setattr(monitoring, "hot_keys", lambda log, key: dict(sorted(log.groupBy(key).count().collect())[busy]))
+    assert_same(rows(monitoring.late_arrivals(frame(spark, "prediction_log", calls), wait)), expected)
+
+
+def test_late_arrivals_shuffles_a_call_once(spark):
+    assert shuffled_rows(spark, lambda: monitoring.late_arrivals(steady_log(spark))) < 1.1 * CALLS
+
+
+def test_calls_logged_at_one_instant_are_followed_by_many_tasks(spark):
+    log = steady_log(spark).withColumn("logged_at", F.greatest("logged_at", F.timestamp_seconds(F.lit(3600))))
+    tasks = monitoring._with_newest_so_far(log).groupBy(F.spark_partition_id()).agg(F.count("newest"))
+    assert max(calls for _, calls in tasks.collect()) < CALLS / 5
