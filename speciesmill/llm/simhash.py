@@ -5,8 +5,10 @@ large part by every probe. So the trees are sharded by the pigeonhole rule: two
 on some blocks of bits, and each value of such blocks is a bucket with a tree of its own. A crowded bucket gets
 several trees, and its fingerprints probe them all. No link is lost either way.
 
-The trees are built on the executors, as a table with one row per shard. That table is broadcast while its counted
-size is at most BROADCAST_BYTES. Beyond that, each shard is copied by a shuffle to just the tasks that probe it.
+The trees are built on the executors, as a table with one row per shard. That table is broadcast while it takes at
+most BROADCAST_BYTES. Beyond that, a bucket with a single tree is probed in the task that builds it, as its probes are
+the tree's own fingerprints. Only the trees of crowded buckets are then sent to their probes: by broadcast if those
+fit, and otherwise by a shuffle to just the tasks that probe them.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from speciesmill.llm.batches import value_function
 from speciesmill.llm.bk_forest import Forest
 from speciesmill.llm.components import LINK, least_of_component, links_to_roots, unite
 from speciesmill.llm.corpus import attach, document_key, spare_name, utf8
-from speciesmill.operators.joins import lookup
+from speciesmill.operators.joins import broadcast_if_small, lookup
 from speciesmill.session import checkpoint, map_batches, ship_package
 
 SEED = 42
@@ -36,6 +38,7 @@ _BYTES_PER_NODE = 24
 _SHINGLES_PER_STEP = 1 << 15
 _PRINTS_PER_BUCKET = 64
 _MOST_MASKS = 64
+_SAMPLED_PER_TREE = 32
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -105,11 +108,27 @@ def hamming_links(prints: DataFrame, radius: int, tree_size: int = 2048, shard_s
     masks = bucket_masks(radius, total)
     shards = max(prints.sparkSession.sparkContext.defaultParallelism, math.ceil(total * len(masks) / shard_size))
 
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
-    entries = prints.select("node", F.explode(buckets).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    entries = prints.select("node", F.explode(F.lit(masks)).alias("mask")).withColumn("bucket", bucket)
+    if total * len(masks) * _BYTES_PER_NODE <= BROADCAST_BYTES:
+        shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+        return _links_by_sent_trees(entries, shared, radius, tree_size, shards)
+
+    # The sample only chooses how many trees a bucket gets, on which no group depends.
+    sampled = min(1.0, _SAMPLED_PER_TREE / tree_size)
+    sizes = entries.sample(sampled, seed=SEED).groupBy("bucket").agg((F.count("*") / sampled).alias("count"))
+    crowded = broadcast_if_small(sizes.where(F.col("count") > tree_size))
+    single = lookup(entries, crowded, ["bucket"], "left_anti").withColumn("shard", F.pmod("bucket", F.lit(shards)))
+    # The few masks compress in a shuffle and the buckets' hashes do not, so those are worked out again after it.
+    members = single.select("shard", "mask", "node").repartition("shard").select("shard", bucket.alias("tree"), "node")
+    in_place = members.groupBy("shard").applyInArrow(lambda shard: _grow_and_probe(shard, radius), LINK)
+    return in_place.union(_links_by_sent_trees(entries, crowded, radius, tree_size, shards))
+
+
+def _links_by_sent_trees(entries: DataFrame, sizes: DataFrame, radius: int, tree_size: int, shards: int) -> DataFrame:
+    """The links within the buckets that `sizes` has a `count` for, found by sending their trees to the probes."""
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / tree_size))
-    placed = checkpoint(lookup(entries, shared, ["bucket"], "inner").select("node", "bucket", part.alias("part")))
+    placed = checkpoint(lookup(entries, sizes, ["bucket"], "inner").select("node", "bucket", part.alias("part")))
 
     def in_trees(rows: DataFrame, part: str) -> DataFrame:
         return rows.withColumn("tree", F.xxhash64("bucket", part)).withColumn("shard", F.pmod("tree", F.lit(shards)))
@@ -155,3 +174,9 @@ def _probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
             for asking, found in forest.search(probes, trees, radius):
                 unite(roots, indices[asking], indices[len(probes) + found])
             yield links_to_roots(nodes, roots)
+
+
+def _grow_and_probe(members: pa.Table, radius: int) -> pa.Table:
+    probes = members.select(["node", "tree"]).to_struct_array().combine_chunks()
+    shard = _grow(members).append_column("probes", pa.ListArray.from_arrays([0, len(probes)], probes))
+    return pa.Table.from_batches(_probe(shard.to_batches(), radius))
