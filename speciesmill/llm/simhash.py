@@ -5,10 +5,10 @@ large part by every probe. So the trees are sharded by the pigeonhole rule: two
 on some blocks of bits, and each value of such blocks is a bucket with a tree of its own. A crowded bucket gets
 several trees, and its fingerprints probe them all. No link is lost either way.
 
-The trees are built on the executors, as a table with one row per shard. That table is broadcast while it takes at
-most BROADCAST_BYTES. Beyond that, a bucket with a single tree is probed in the task that builds it, as its probes are
-the tree's own fingerprints. Only the trees of crowded buckets are then sent to their probes: by broadcast if those
-fit, and otherwise by a shuffle to just the tasks that probe them.
+The trees are built on the executors, as a table with one row per shard. That table is broadcast while it is sure to
+fit in BROADCAST_BYTES. Beyond that, a bucket that is not crowded is probed in the task that builds it, as its probes
+are its own fingerprints. Only the trees of crowded buckets are then sent to their probes: by broadcast if those fit,
+and otherwise by a shuffle to just the tasks that probe them.
 """
 
 from __future__ import annotations
@@ -106,7 +106,8 @@ def hamming_links(prints: DataFrame, radius: int, tree_size: int = 2048, shard_s
     ship_package(prints.sparkSession)
     total = prints.count()
     masks = bucket_masks(radius, total)
-    shards = max(prints.sparkSession.sparkContext.defaultParallelism, math.ceil(total * len(masks) / shard_size))
+    cores = prints.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(total * len(masks) / shard_size))
 
     bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
     entries = prints.select("node", F.explode(F.lit(masks)).alias("mask")).withColumn("bucket", bucket)
@@ -118,10 +119,10 @@ def hamming_links(prints: DataFrame, radius: int, tree_size: int = 2048, shard_s
     sampled = min(1.0, _SAMPLED_PER_TREE / tree_size)
     sizes = entries.sample(sampled, seed=SEED).groupBy("bucket").agg((F.count("*") / sampled).alias("count"))
     crowded = broadcast_if_small(sizes.where(F.col("count") > tree_size))
-    single = lookup(entries, crowded, ["bucket"], "left_anti").withColumn("shard", F.pmod("bucket", F.lit(shards)))
-    # The few masks compress in a shuffle and the buckets' hashes do not, so those are worked out again after it.
-    members = single.select("shard", "mask", "node").repartition("shard").select("shard", bucket.alias("tree"), "node")
-    in_place = members.groupBy("shard").applyInArrow(lambda shard: _grow_and_probe(shard, radius), LINK)
+    # The few masks compress in a shuffle and the buckets' hashes do not, so only the masks are sent along.
+    single = lookup(entries, crowded, ["bucket"], "left_anti").select("mask", "node").dropna()
+    tasks = max(cores, math.ceil(total / shard_size))
+    in_place = map_batches(single.repartition(tasks, bucket), partial(_grow_and_probe, radius=radius), LINK)
     return in_place.union(_links_by_sent_trees(entries, crowded, radius, tree_size, shards))
 
 
@@ -176,7 +177,16 @@ def _probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
             yield links_to_roots(nodes, roots)
 
 
-def _grow_and_probe(members: pa.Table, radius: int) -> pa.Table:
-    probes = members.select(["node", "tree"]).to_struct_array().combine_chunks()
-    shard = _grow(members).append_column("probes", pa.ListArray.from_arrays([0, len(probes)], probes))
-    return pa.Table.from_batches(_probe(shard.to_batches(), radius))
+def _grow_and_probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """The links within a partition of whole buckets. Those of each mask are one shard."""
+    if not (held := list(batches)):
+        return
+    members = pa.Table.from_batches(held)
+    masks, nodes = members["mask"].to_numpy(), members["node"].to_numpy()
+    for mask in np.unique(masks).tolist():
+        prints = np.sort(nodes[masks == mask])
+        roots = np.arange(len(prints))
+        trees = prints & mask
+        for asking, found in Forest.grow(prints, trees).search(prints, trees, radius):
+            unite(roots, asking, found)
+        yield links_to_roots(prints, roots)

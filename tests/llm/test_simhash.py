@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from speciesmill.llm.bk_forest import Forest
 from speciesmill.llm.queries import simhash_duplicates
 from speciesmill.llm.simhash import bucket_masks, drop_near_duplicates, hamming_links, simhash, simhash_groups
 from speciesmill.sources.catalog import small_frame
-from tests.helpers import by, input_rows, rows
+from tests.helpers import by, input_rows, rows, shuffled_rows
 from tests.llm.samples import ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns
 
 UNSIGNED = 2**64 - 1
@@ -37,6 +38,24 @@ def crowded_prints(count):
     return np.array(sorted({rng.choice(centres) ^ flip for flip in flips}), np.uint64).view(np.int64)
 
 
+def scattered_prints(spark, count):
+    return spark.range(count).select(F.xxhash64("id").alias("node"))
+
+
+def pairs_around(radius, count):
+    """Pairs of fingerprints far from all others, in turn just within the radius and just beyond it."""
+    rng, prints = random.Random(4), set()
+    for number in range(count):
+        one = rng.getrandbits(64)
+        prints |= {one, one ^ sum(1 << bit for bit in rng.sample(range(64), radius + number % 2))}
+    return np.array(sorted(prints), np.uint64).view(np.int64)
+
+
+@pytest.fixture
+def nothing_broadcast(like_a_cluster, monkeypatch):
+    monkeypatch.setattr("speciesmill.llm.simhash.BROADCAST_BYTES", -1)
+
+
 @pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "x " * 70_000], ids=lambda text: repr(text)[:20])
 def test_fingerprint_is_the_majority_of_the_shingle_hashes(text):
     assert simhash((text or "").encode()) & UNSIGNED == plain_simhash(text)
@@ -72,6 +91,27 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, like_a_cluster,
     assert least_reachable(prints, links) == least_reachable(prints, near)
 
 
+@pytest.mark.parametrize(("radius", "tree_size"), [(0, 2048), (1, 2048), (3, 2048), (3, 40), (6, 2048), (16, 2048)])
+def test_buckets_probed_in_place_lose_no_link(spark, nothing_broadcast, radius, tree_size):
+    prints = [*crowded_prints(400).tolist(), *pairs_around(radius, 300).tolist()]
+    nodes = small_frame(spark, [{"node": node} for node in [*prints, None]], "node bigint")
+    links = [(row["node"], row["parent"]) for row in rows(hamming_links(nodes, radius, tree_size, shard_size=100))]
+    near = [pair for pair in combinations(prints, 2) if distance(*pair) <= radius]
+    assert least_reachable(prints, links) == least_reachable(prints, near)
+
+
+def test_a_large_corpus_shuffles_a_fingerprint_once_per_mask(spark):
+    entries = 150_000 * len(bucket_masks(3, 150_000))
+    assert shuffled_rows(spark, lambda: hamming_links(scattered_prints(spark, 150_000), 3)) < 1.05 * entries
+
+
+def test_more_fingerprints_get_more_tasks_and_not_larger_ones(spark, nothing_broadcast):
+    prints = scattered_prints(spark, 2000)
+    twins = prints.union(prints.select(F.col("node").bitwiseXOR(1)))
+    tasks = hamming_links(twins, 3, shard_size=100).groupBy(F.spark_partition_id()).count()
+    assert max(links for _, links in tasks.collect()) < 250
+
+
 def test_groups_of_the_sample_corpus(spark, tiny_tables):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in input_rows(tiny_tables, "documents")}
     near = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 3]
@@ -100,3 +140,8 @@ def test_odd_rows_leave_exactly_one_row_per_group(spark):
 
 def test_no_documents(spark):
     assert rows(drop_near_duplicates(documents(spark, []))) == []
+
+
+def test_odd_rows_and_no_rows_when_nothing_is_broadcast(spark, nothing_broadcast):
+    test_odd_rows_leave_exactly_one_row_per_group(spark)
+    test_no_documents(spark)
