@@ -159,6 +159,18 @@ def bucket_masks(radius: int, prints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks such that two fingerprints within the radius that agree under `mask` agree under one of them too.
+
+    Each adds one of radius + 1 blocks of the other bits, unless those are too short to save comparisons.
+    """
+    others, blocks = [bit for bit in range(64) if not mask >> bit & 1], radius + 1
+    if 2 ** (len(others) // blocks) <= blocks:
+        return [mask]
+    block_bits = [sum(1 << bit for bit in others[block::blocks]) for block in range(blocks)]
+    return (np.array(block_bits, np.uint64).view(np.int64) | mask).tolist()
+
+
 def _grow(members: pa.Table) -> pa.Table:
     members = members.sort_by([("node", "ascending"), ("tree", "ascending")])
     forest = Forest.grow(members["node"].to_numpy(), members["tree"].to_numpy())
@@ -178,7 +190,11 @@ def _probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
 
 
 def _grow_and_probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """The links within a partition of whole buckets. Those of each mask are one shard."""
+    """The links within a partition of whole buckets. Those of each mask are one shard.
+
+    Buckets fill up as the corpus grows, and a probe walks much of its tree. Cutting them finer here keeps the trees
+    small without shuffling more.
+    """
     if not (held := list(batches)):
         return
     members = pa.Table.from_batches(held)
@@ -186,7 +202,12 @@ def _grow_and_probe(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
     for mask in np.unique(masks).tolist():
         prints = np.sort(nodes[masks == mask])
         roots = np.arange(len(prints))
-        trees = prints & mask
-        for asking, found in Forest.grow(prints, trees).search(prints, trees, radius):
-            unite(roots, asking, found)
+        for finer in finer_masks(mask, radius):
+            _, first, trees = np.unique(prints & finer, return_index=True, return_inverse=True)
+            # Those already linked to their tree's first fingerprint need not probe: any other one finds them.
+            probes = np.flatnonzero(roots != roots[first[trees]])
+            probed = np.flatnonzero(np.isin(trees, trees[probes]))
+            forest = Forest.grow(prints[probed], trees[probed])
+            for asking, found in forest.search(prints[probes], trees[probes], radius):
+                unite(roots, probes[asking], probed[found])
         yield links_to_roots(prints, roots)

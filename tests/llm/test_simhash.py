@@ -3,15 +3,25 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from speciesmill.llm.bk_forest import Forest
+from speciesmill.llm.bk_forest import Forest, hamming
 from speciesmill.llm.queries import simhash_duplicates
-from speciesmill.llm.simhash import bucket_masks, drop_near_duplicates, hamming_links, simhash, simhash_groups
+from speciesmill.llm.simhash import (
+    _grow_and_probe,
+    bucket_masks,
+    drop_near_duplicates,
+    finer_masks,
+    hamming_links,
+    simhash,
+    simhash_groups,
+)
 from speciesmill.sources.catalog import small_frame
 from tests.helpers import by, input_rows, rows, shuffled_rows
 from tests.llm.samples import ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns
@@ -81,6 +91,24 @@ def test_any_three_flipped_bits_leave_one_bucket_shared(prints):
     assert prints / 2 ** min(distance(mask, 0) for mask in masks) < 256
 
 
+@pytest.mark.parametrize("prints", [10, 10**8, 10**11])
+def test_any_three_flipped_bits_leave_one_finer_bucket_shared(prints):
+    masks = [finer for mask in bucket_masks(3, prints) for finer in finer_masks(mask, 3)]
+    flips = (sum(1 << bit for bit in bits) for bits in combinations(range(64), 3))
+    assert all(any(not flip & mask for mask in masks) for flip in flips)
+
+
+@pytest.mark.parametrize("per_bucket", [4, 64])
+def test_fuller_buckets_take_under_one_comparison_per_fingerprint(per_bucket):
+    rng, mask = np.random.default_rng(5), bucket_masks(3, 10**6)[0]
+    prints = rng.integers(-(2**63), 2**63, 6400)
+    prints = prints & ~mask | np.repeat(prints[::per_bucket], per_bucket) & mask
+    members = pa.record_batch({"mask": np.full(len(prints), mask), "node": prints})
+    with patch("speciesmill.llm.bk_forest.hamming", side_effect=hamming) as compared:
+        list(_grow_and_probe(iter([members]), 3))
+    assert sum(len(call.args[0]) for call in compared.call_args_list) < len(prints)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_crowded_buckets_are_split_without_losing_a_link(spark, like_a_cluster, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("speciesmill.llm.simhash.BROADCAST_BYTES", broadcast_bytes)
