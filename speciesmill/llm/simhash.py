@@ -39,6 +39,7 @@ _SHINGLES_PER_STEP = 1 << 15
 _PRINTS_PER_BUCKET = 64
 _MOST_MASKS = 64
 _SAMPLED_PER_TREE = 32
+_PROBES_PER_TASK = 1 << 15
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -138,9 +139,11 @@ def _links_by_sent_trees(entries: DataFrame, sizes: DataFrame, radius: int, tree
     members = in_trees(placed, "part").select("shard", "tree", "node")
     forests = members.groupBy("shard").applyInArrow(_grow, f"shard bigint, {arrays}")
     probes = in_trees(placed.withColumn("target", F.explode(F.sequence(F.lit(0).cast("bigint"), "part"))), "target")
-    blocks = probes.groupBy("shard", "part").agg(F.collect_list(F.struct("node", "tree")).alias("probes"))
     if placed.count() * _BYTES_PER_NODE <= BROADCAST_BYTES:
         forests = F.broadcast(forests)
+        # A probe is much work for its few bytes, so tasks that Spark merges by size would be few and long.
+        probes = probes.repartition(1 + probes.count() // _PROBES_PER_TASK, "shard", "part")
+    blocks = probes.groupBy("shard", "part").agg(F.collect_list(F.struct("node", "tree")).alias("probes"))
     return map_batches(lookup(blocks, forests, ["shard"], "inner"), partial(_probe, radius=radius), LINK)
 
 

@@ -23,7 +23,7 @@ from speciesmill.llm.simhash import (
     simhash_groups,
 )
 from speciesmill.sources.catalog import small_frame
-from tests.helpers import by, input_rows, rows, shuffled_rows
+from tests.helpers import by, input_rows, rows, shuffled_rows, using_settings
 from tests.llm.samples import ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns
 
 UNSIGNED = 2**64 - 1
@@ -140,6 +140,14 @@ def test_more_fingerprints_get_more_tasks_and_not_larger_ones(spark, nothing_bro
     assert max(links for _, links in tasks.collect()) < 250
 
 
+def test_a_crowded_bucket_is_probed_by_several_tasks_however_few_its_bytes(spark):
+    prints = scattered_prints(spark, 1500).select(F.col("node").bitwiseOR(bucket_masks(3, 3000)[0]).alias("node"))
+    twins = prints.union(prints.select(F.col("node").bitwiseXOR(2)))
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        tasks = hamming_links(twins, 3, tree_size=40).select(F.spark_partition_id()).distinct()
+        assert tasks.count() >= 3
+
+
 def test_groups_of_the_sample_corpus(spark, tiny_tables):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in input_rows(tiny_tables, "documents")}
     near = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 3]
