@@ -46,11 +46,17 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 
 
 def least_of_component(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
-    """(node, least): the least `value` in each node's component. `nodes` has one row per node."""
-    rooted = nodes.join(component_roots(links), "node", "left")
-    rooted = checkpoint(rooted.select("node", value, F.coalesce("parent", "node").alias("root")))
-    least = rooted.groupBy("root").agg(F.min(value).alias("least"))
-    return lookup(rooted.drop(value), least, ["root"], "inner").drop("root")
+    """(node, least): the least `value` in each node's component. `nodes` has one row per node.
+
+    A node without links, as most are, keeps its own value and is not shuffled to find it.
+    """
+    roots = component_roots(links)
+    linked = roots.union(roots.select(F.col("parent").alias("node"), "parent").distinct())
+    rooted = checkpoint(nodes.join(linked, "node", "left").select("node", value, F.col("parent").alias("root")))
+    grouped = rooted.where(F.col("root").isNotNull())
+    alone = rooted.where(F.col("root").isNull() & F.col("node").isNotNull()).select("node", F.col(value).alias("least"))
+    least = grouped.groupBy("root").agg(F.min(value).alias("least"))
+    return lookup(grouped.drop(value), least, ["root"], "inner").drop("root").unionByName(alone)
 
 
 def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,9 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from speciesmill.llm.components import LINK, component_roots, unite
+from speciesmill.llm.components import LINK, component_roots, least_of_component, unite
 from speciesmill.sources.catalog import small_frame
-from tests.helpers import by
+from tests.helpers import by, shuffled_rows
 from tests.llm.samples import least_reachable
 
 
@@ -26,3 +26,17 @@ def test_a_long_chain_and_a_hub_that_no_task_sees_whole(spark, like_a_cluster):
     found = {node: row["parent"] for node, row in by("node", component_roots(links, links_per_task=40)).items()}
     wanted = least_reachable({node for pair in pairs for node in pair}, pairs)
     assert found == {node: root for node, root in wanted.items() if node != root}
+
+
+def test_least_values_with_lone_nodes_nulls_and_repeated_links(spark, like_a_cluster):
+    values = {1: 30, 2: 10, 3: None, 4: 40, 5: None, 6: None, 7: None, 8: 80, 11: 5, 12: 6, None: 0}
+    nodes = spark.createDataFrame(list(values.items()), "node bigint, value bigint")
+    links = spark.createDataFrame([(2, 1), (1, 2), (3, 2), (6, 7), (8, 8), (4, None), (11, 10), (12, 10)], LINK)
+    found = sorted(map(tuple, least_of_component(nodes, links, "value").collect()))
+    assert found == [(1, 10), (2, 10), (3, 10), (4, 40), (5, None), (6, None), (7, None), (8, 80), (11, 5), (12, 5)]
+
+
+def test_a_node_without_links_is_shuffled_once(spark, like_a_cluster):
+    nodes = spark.range(5000).selectExpr("id AS node", "-id AS value")
+    links = small_frame(spark, [{"node": 2, "parent": 1}], LINK)
+    assert shuffled_rows(spark, lambda: least_of_component(nodes, links, "value")) < 5100
